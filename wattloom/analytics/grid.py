@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.catalog import GRID_FREQUENCY, GRID_VOLTAGE
+from wattloom.functions.epochs import HOUR
 from wattloom.functions.numbers import finite
+from wattloom.functions.readings import reading_time
 from wattloom.operators.frames import stack, union_all
 from wattloom.operators.joins import lookup
 from wattloom.operators.keyed import keyed, newest
-from wattloom.operators.series import device_series, runs
+from wattloom.operators.series import device_series, last_of, runs, with_earlier
 from wattloom.schemas import KEY
 from wattloom.sources.scratch import materialize
 
@@ -23,19 +25,32 @@ ALLOWED_BANDS = {GRID_VOLTAGE: (207.0, 253.0), GRID_FREQUENCY: (49.5, 50.5)}
 _SLACK = 1 + 1e-10
 
 
-def excursions(readings: DataFrame, bands: Mapping[str, tuple[float, float]] = ALLOWED_BANDS, max_step: int = 3_600) -> DataFrame:
-    """Episodes of consecutive readings outside a metric's band on one side, at most `max_step` seconds apart."""
+def excursions(
+    readings: DataFrame, bands: Mapping[str, tuple[float, float]] = ALLOWED_BANDS, max_step: int = HOUR
+) -> DataFrame:
+    """Episodes of consecutive readings outside a metric's band on one side, at most `max_step` seconds apart.
+
+    Two such readings are consecutive if they follow the same reading inside the band, so once that is
+    known only the few readings outside go any further.
+    """
+    last_inside = {
+        f"{name}_inside_at": last_of(F.when(F.col(name).between(*band), reading_time())) for name, band in bands.items()
+    }
     sides = (F.when(F.col(name) < low, "low").when(F.col(name) > high, "high") for name, (low, high) in bands.items())
-    measured = keyed(readings).select(*KEY, stack(metric=map(F.lit, bands), value=map(finite, bands), side=sides))
+    outside = (
+        with_earlier(keyed(readings).select(*KEY, *bands), device_series(), **last_inside)
+        .select(*KEY, stack(metric=map(F.lit, bands), least=map(finite, bands), side=sides, after=map(F.col, last_inside)))
+        .where(F.isnotnull("side") & (F.col("least") > 0))
+    )
     episodes = runs(
-        measured.where(F.col("value") > 0).withColumns({"least": F.col("value"), "greatest": F.col("value")}),
+        outside.withColumn("greatest", F.col("least")),
         device_series("metric"),
-        F.col("side"),
+        F.struct("side", "after"),
         carry=["side"],
         max_step=max_step,
         measures={"least": F.min, "greatest": F.max},
     )
-    return episodes.where(F.isnotnull("first.side")).selectExpr(
+    return episodes.selectExpr(
         "device_sn",
         "metric",
         "first.collection_time as start_time",

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from wattloom.catalog import DAILY_PRODUCTION, METRIC_COLUMNS, POWER, TOTAL_COLUMNS
 from wattloom.functions.columns import constant
-from wattloom.functions.epochs import readable_time
+from wattloom.functions.epochs import epoch_of, readable_time
 from wattloom.functions.numbers import finite
 from wattloom.functions.readings import reading_time, type_or_unknown
-from wattloom.operators.frames import spread
 from wattloom.operators.keyed import collapse_repeats, keyed
-from wattloom.schemas import KEY
+from wattloom.sources.tables import TierTable
 from wattloom.tiers import INTRADAY, Tier
 
 HEADLINE_METRICS = (POWER, DAILY_PRODUCTION, "total_consumption_power")
@@ -29,6 +28,13 @@ def latest_rows(lake_rows: DataFrame, tier: Tier = INTRADAY, count: int = 5) ->
     return top.select("device_sn", "device_type", "source", readable, "collection_time", *metrics)
 
 
+def latest_stored(lake: TierTable, tier: Tier = INTRADAY, count: int = 5) -> DataFrame:
+    """`latest_rows` of a stored table, from its newest chunk alone if that holds enough of them."""
+    newest_chunk = lake.read_between(epoch_of(tier.chunks.holding(lake.high_water_mark())))
+    recent = latest_rows(newest_chunk, tier, count)
+    return recent if recent.count() == count else latest_rows(lake.read(), tier, count)
+
+
 def _with_metric_name(rows: DataFrame) -> DataFrame:
     name = F.get(constant(METRIC_COLUMNS, "array<string>"), F.col("metric"))
     return rows.withColumn("metric", name)
@@ -49,22 +55,19 @@ def metric_profile(readings: DataFrame) -> DataFrame:
     return _with_metric_name(profile)
 
 
-def metric_quantiles(readings: DataFrame, accuracy: int = 4_000) -> DataFrame:
-    """Quantiles of every metric's finite values by device type, within `1 / accuracy` in rank.
+def metric_quantiles(readings: DataFrame, sketch_size: int = 16_384) -> DataFrame:
+    """Quantiles of every metric's finite values by device type, from KLL sketches.
 
-    All 45 sketches of a type are filled side by side, so only sketches are shuffled.
+    At the default size a quantile's rank is off by about 0.02 percent. All 45 sketches of a type are
+    filled side by side, so only sketches are shuffled.
     """
-    fractions = ", ".join(map(str, _QUANTILES.values()))
-    sketches = ", ".join(
-        f"struct(count({name}) as value_count, percentile_approx({name}, array({fractions}), {accuracy}) as quantiles)"
-        for name in METRIC_COLUMNS
-    )
-    values = spread(keyed(readings), *KEY).select(type_or_unknown(), *(finite(name).alias(name) for name in METRIC_COLUMNS))
+    sketches = F.array(*(F.kll_sketch_agg_double(finite(name), sketch_size) for name in METRIC_COLUMNS))
     found = (
-        values.groupBy("device_type")
-        .agg(F.expr(f"array({sketches})").alias("sketches"))
-        .select("device_type", F.posexplode("sketches").alias("metric", "sketch"))
-        .where(F.col("sketch.value_count") > 0)
+        keyed(readings)
+        .groupBy(type_or_unknown())
+        .agg(F.posexplode(sketches).alias("metric", "sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .where(F.col("value_count") > 0)
     )
-    quantiles = (F.col("sketch.quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES))
-    return _with_metric_name(found.select("device_type", "metric", "sketch.value_count", *quantiles))
+    quantiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in _QUANTILES.items()}
+    return _with_metric_name(found.withColumns(quantiles).drop("sketch"))

@@ -17,7 +17,7 @@ def poll_health(judged_polls: DataFrame) -> DataFrame:
     asked = judged_polls.select(
         "outcome",
         F.transform(
-            "entries",
+            F.when(F.col("success"), F.col("entries")),
             lambda entry: F.struct(
                 entry["device_sn"].alias("serial"), F.when(live.is_valid(entry), entry["collection_time"]).alias("time")
             ),

@@ -12,23 +12,25 @@ from wattloom.catalog import ALARM, GRID_FREQUENCY, GRID_VOLTAGE, NORMAL, POWER
 from wattloom.functions.numbers import finite, is_finite, ratio
 from wattloom.functions.readings import dc_input
 from wattloom.operators.frames import spread
-from wattloom.schemas import KEY
 from wattloom.sources.scratch import cached
 
 PROBABILITY = "alarm_probability"
 
+# A missing feature is given an unremarkable value, so that it is no evidence of an alarm.
+_USUAL_VALUES = {"voltage": 230.0, "frequency_drift": 0.0, "efficiency": 0.95, "load": 0.25, "loss": 0.01}
 
-def _features() -> dict[str, Column]:
-    """A missing measurement is replaced by an unremarkable one, so that it is no evidence of an alarm."""
-    power, rating = finite(POWER), finite("rated_power")
-    measured_or_usual = {
-        "voltage": (F.nullif(F.col(GRID_VOLTAGE), F.lit(0.0)), 230.0),
-        "frequency_drift": (F.abs(F.nullif(F.col(GRID_FREQUENCY), F.lit(0.0)) - 50), 0.0),
-        "efficiency": (ratio(power, dc_input()), 0.95),
-        "load": (ratio(power, rating), 0.25),
-        "loss": (ratio(dc_input() - power, rating), 0.01),
+
+def _with_features(readings: DataFrame) -> DataFrame:
+    power, rating, supplied = finite(POWER), finite("rated_power"), F.col("dc_input")
+    measured = {
+        "voltage": F.nullifzero(GRID_VOLTAGE),
+        "frequency_drift": F.abs(F.nullifzero(GRID_FREQUENCY) - 50),
+        "efficiency": ratio(power, supplied),
+        "load": ratio(power, rating),
+        "loss": ratio(supplied - power, rating),
     }
-    return {name: F.when(is_finite(value), value).otherwise(usual) for name, (value, usual) in measured_or_usual.items()}
+    filled = {name: F.coalesce(finite(name), F.lit(usual)) for name, usual in _USUAL_VALUES.items()}
+    return readings.withColumn("dc_input", dc_input()).withColumns(measured).withColumns(filled)
 
 
 def has_label() -> Column:
@@ -40,10 +42,8 @@ def fit_alarm_model(readings: DataFrame, seed: int = 0) -> PipelineModel:
 
     Without any labelled reading the model answers one half.
     """
-    features = _features()
-    labelled = readings.where(has_label()).select(
-        *KEY, (F.col("device_state") == ALARM).cast("double").alias("label"), *(value.alias(name) for name, value in features.items())
-    )
+    label = (F.col("device_state") == ALARM).cast("double").alias("label")
+    labelled = _with_features(readings.where(has_label())).select(label, *_USUAL_VALUES)
     # Alarms sit in the thin tails of voltage and frequency, which takes many bins to resolve.
     forest = RandomForestRegressor(
         predictionCol=PROBABILITY,
@@ -54,11 +54,11 @@ def fit_alarm_model(readings: DataFrame, seed: int = 0) -> PipelineModel:
         featureSubsetStrategy="0.8",
         seed=seed,
     )
-    with cached(spread(labelled, *KEY)) as training:
+    with cached(spread(labelled)) as training:
         if training.count() == 0:
             return PipelineModel([SQLTransformer(statement=f"SELECT *, 0.5d AS {PROBABILITY} FROM __THIS__")])
-        return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), forest]).fit(training)
+        return Pipeline(stages=[VectorAssembler(inputCols=list(_USUAL_VALUES), outputCol="features"), forest]).fit(training)
 
 
 def with_alarm_probability(readings: DataFrame, model: PipelineModel) -> DataFrame:
-    return model.transform(readings.withColumns(_features())).selectExpr(*readings.columns, PROBABILITY)
+    return model.transform(_with_features(readings)).selectExpr(*readings.columns, PROBABILITY)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Steps = Sequence[dict[str, Column]]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -24,14 +26,16 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *by)
 
 
-def evaluate_once(rows: DataFrame, columns: Mapping[str, Column], keep: Iterable[str]) -> DataFrame:
-    """The columns to `keep` plus costly new ones, behind a generator.
+def derive(rows: DataFrame, steps: Steps) -> DataFrame:
+    """Add the columns of the last step, computed once per row. Earlier steps name the values it builds on.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, which would
-    parse a document again for every mention in a later filter. It does not do so across a generator.
+    parse a document again for every mention in a later filter. The generator used here stops that.
     """
-    new = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*(name for name in keep if name not in columns), F.inline(F.array(new)))
+    *intermediate, final = steps
+    new = F.struct(*(column.alias(name) for name, column in final.items()))
+    kept = (name for name in rows.columns if name not in final)
+    return reduce(lambda frame, step: frame.withColumns(step), intermediate, rows).select(*kept, F.inline(F.array(new)))
 
 
 def stack(**columns: Iterable[Column]) -> Column:
@@ -45,10 +49,13 @@ def widen(rows: DataFrame, columns: Mapping[str, str], absent: float | None = No
 
     Of a name that comes twice the last value counts. `columns` maps each wanted name to its column.
     """
-    last_first = rows.withColumns({"names": F.reverse("names"), "values": F.reverse("values")})
     fallback = "null" if absent is None else f"{absent}d"
-    picked = (
-        f"coalesce(get(values, int(array_position(names, '{name}')) - 1), {fallback}) as `{column}`"
+    last_values = ", ".join(
+        f"coalesce(get(sent.values, int(array_position(sent.names, '{name}')) - 1), {fallback}) as `{column}`"
         for name, column in columns.items()
     )
-    return last_first.selectExpr("* except (names, values)", *picked)
+    # As a lambda's argument the lists are computed once, and the lookups stay out of one giant generated method.
+    last_first = "struct(reverse(names) as names, reverse(values) as values)"
+    return rows.selectExpr(
+        "* except (names, values)", f"inline(transform(array({last_first}), sent -> struct({last_values})))"
+    )

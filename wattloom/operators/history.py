@@ -8,6 +8,7 @@ response, an item without a value counts as 0.0, and a metric that was never sen
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from wattloom.catalog import API_NAMES, HISTORY_METRICS, METRICS, PERIOD_METRICS
 from wattloom.functions import strict_json as strict
 from wattloom.functions.columns import all_of, none_null, translate
 from wattloom.functions.numbers import is_finite, parse_decimal
-from wattloom.operators.frames import evaluate_once, spread, widen
+from wattloom.operators.frames import Steps, derive, spread, widen
 from wattloom.operators.live import HTTP_OK
 
 OK = "ok"
@@ -65,12 +66,8 @@ def is_refused() -> Column:
     return ~F.col("verdict").isin(OK, "http_error")
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's `verdict` and `error`, and the `envelope` and `records` of those that are ok.
-
-    The verdict is the first that applies of http_error, bad_json, bad_shape, unknown_metric, bad_value
-    and ok. The payload is kept only where it was refused.
-    """
+@cache
+def _judging_steps() -> Steps:
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
     payload = F.when(answered, F.col("payload"))
     document, records, faulty = F.col("_document"), F.col("_records"), F.col("_faulty")
@@ -100,32 +97,35 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         .when(F.size(unknown) > 0, finding("unknown_metric", "not in the catalog", names(unknown)))
         .when(F.size(faulty) > 0, finding("bad_value", "not a number", names(faulty)))
     )
-    parsed = (
-        spread(responses, "response_id")
-        .withColumns(
-            {
-                "_document": strict.parse_value(payload),
-                "_records": F.transform(strict.object_of(dataList=_RECORDS).read(payload)["dataList"], _read_record),
-            }
-        )
-        .withColumns(
-            {
-                "_envelope": _read_header(document),
-                "_signature": F.schema_of_variant(strict.member(document, "dataList")),
-                "_faulty": F.filter(F.flatten(records["items"]), lambda item: ~(is_finite(item["value"]) & is_known(item))),
-            }
-        )
-        .withColumn("_fault", fault)
-    )
     ok = F.isnull("_fault")
-    judgement = {
-        "verdict": F.coalesce("_fault.verdict", F.lit(OK)),
-        "error": F.col("_fault.error"),
-        "payload": F.when(~ok, payload),
-        "envelope": F.when(ok, F.col("_envelope")),
-        "records": F.when(ok, records),
-    }
-    return evaluate_once(parsed, judgement, keep=responses.columns)
+    return (
+        {
+            "_document": strict.parse_value(payload),
+            "_records": F.transform(strict.object_of(dataList=_RECORDS).read(payload)["dataList"], _read_record),
+        },
+        {
+            "_envelope": _read_header(document),
+            "_signature": F.schema_of_variant(strict.member(document, "dataList")),
+            "_faulty": F.filter(F.flatten(records["items"]), lambda item: ~(is_finite(item["value"]) & is_known(item))),
+        },
+        {"_fault": fault},
+        {
+            "verdict": F.coalesce("_fault.verdict", F.lit(OK)),
+            "error": F.col("_fault.error"),
+            "payload": F.when(~ok, payload),
+            "envelope": F.when(ok, F.col("_envelope")),
+            "records": F.when(ok, records),
+        },
+    )
+
+
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Add each response's `verdict` and `error`, and the `envelope` and `records` of those that are ok.
+
+    The verdict is the first that applies of http_error, bad_json, bad_shape, unknown_metric, bad_value
+    and ok. The payload is kept only where it was refused.
+    """
+    return derive(spread(responses, "response_id"), _judging_steps())
 
 
 def items(judged: DataFrame) -> DataFrame:

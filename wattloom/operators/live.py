@@ -7,6 +7,8 @@ row, on batches and streams alike.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from wattloom.catalog import API_NAMES, METRICS
 from wattloom.functions import strict_json as strict
 from wattloom.functions.columns import constant, none_null
 from wattloom.functions.numbers import is_finite, parse_decimal
-from wattloom.operators.frames import evaluate_once, spread, widen
+from wattloom.operators.frames import Steps, derive, spread, widen
 
 HTTP_OK = 200
 WHOLE_ENVELOPE = -1
@@ -71,9 +73,9 @@ def is_valid(entry: Column) -> Column:
     return (F.array_size(entry["not_numeric"]) == 0) & (F.array_size(entry["missing"]) == 0)
 
 
-def judge_envelopes(rows: DataFrame, payload: Column) -> DataFrame:
-    """Add `error_code` and `error` for malformed envelopes, and `success` and `entries` for the others."""
-    signature, envelope, entries = F.col("_signature"), F.col("_envelope"), F.col("_entries")
+@cache
+def _judging_steps() -> Steps:
+    payload, signature, envelope, entries = map(F.col, ("payload", "_signature", "_envelope", "_entries"))
     is_object = signature.startswith("OBJECT").eqNullSafe(True)
     is_whole = none_null(*(envelope[name] for name in _MEMBERS)) & F.forall(entries, _is_whole)
     error = (
@@ -81,21 +83,23 @@ def judge_envelopes(rows: DataFrame, payload: Column) -> DataFrame:
         .when(~_ENVELOPE.fits(signature), F.concat(F.lit("unexpected members or types: "), signature))
         .when(~is_whole, "a member is missing or null, or a state or time is not a whole number")
     )
-    parsed = (
-        rows.withColumns(
-            {"_signature": F.schema_of_variant(strict.parse_value(payload)), "_envelope": _ENVELOPE.read(payload)}
-        )
-        .withColumn("_entries", F.transform(F.transform(envelope["deviceDataList"], _read_entry), _with_faults))
-        .withColumn("_error", error)
+    well_formed = F.isnull("_error")
+    return (
+        {"_signature": F.schema_of_variant(strict.parse_value(payload)), "_envelope": _ENVELOPE.read(payload)},
+        {"_entries": F.transform(F.transform(envelope["deviceDataList"], _read_entry), _with_faults)},
+        {"_error": error},
+        {
+            "error_code": F.when(~is_object, "bad_json").when(~well_formed, "bad_envelope"),
+            "error": F.col("_error"),
+            "success": F.when(well_formed, envelope["success"]),
+            "entries": F.when(well_formed, entries),
+        },
     )
-    well_formed = F.col("_error").isNull()
-    judgement = {
-        "error_code": F.when(~is_object, "bad_json").when(~well_formed, "bad_envelope"),
-        "error": F.col("_error"),
-        "success": F.when(well_formed, envelope["success"]),
-        "entries": F.when(well_formed, entries),
-    }
-    return evaluate_once(parsed, judgement, keep=rows.columns)
+
+
+def judge_envelopes(rows: DataFrame) -> DataFrame:
+    """Judge each `payload`: add `error_code` and `error` if it is malformed, else `success` and `entries`."""
+    return derive(rows, _judging_steps())
 
 
 def judge_polls(polls: DataFrame) -> DataFrame:
@@ -109,8 +113,8 @@ def judge_polls(polls: DataFrame) -> DataFrame:
         F.when(~answered, "http_error").when(refused, "refused").when(F.col("success"), "processed").otherwise("skipped")
     )
     has_dead_letter = refused | ~F.forall("entries", is_valid)
-    judged = judge_envelopes(spread(polls, "poll_id"), F.when(answered, F.col("payload")))
-    return judged.withColumns({"outcome": outcome, "payload": F.when(answered & has_dead_letter, F.col("payload"))})
+    judged = judge_envelopes(spread(polls, "poll_id").withColumn("payload", F.when(answered, F.col("payload"))))
+    return judged.withColumns({"outcome": outcome, "payload": F.when(has_dead_letter, F.col("payload"))})
 
 
 def device_entries(judged: DataFrame, *keep: str) -> DataFrame:

@@ -7,6 +7,7 @@ sent, and their time as the service wrote it: epoch digits for intraday readings
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from wattloom.functions import strict_json as strict
 from wattloom.functions.epochs import first_second
 from wattloom.functions.labels import parse_label
 from wattloom.functions.numbers import parse_digits
-from wattloom.operators.frames import evaluate_once, spread
+from wattloom.operators.frames import Steps, derive, spread
 from wattloom.schemas import KEY
 from wattloom.tiers import BACKFILL, DEAD_LETTER_TOPIC, INTRADAY, LIVE_TOPIC, PERIOD_TIERS, REALTIME
 
@@ -93,12 +94,8 @@ def encode_stored(readings: DataFrame) -> DataFrame:
     return encode(spread(readings, *KEY), topic, body, origin=["collection_time"])
 
 
-def decode(messages: DataFrame, metrics: Sequence[str] = METRIC_COLUMNS) -> DataFrame:
-    """Read messages of any data topic as lake rows with the given metrics.
-
-    Mistyped members read as null. A message that yields no key gets a `reason` (bad_json, no_serial,
-    no_time, bad_granularity or bad_time), and only such a message keeps its body.
-    """
+@cache
+def _decoding_steps(metrics: tuple[str, ...]) -> Steps:
     members, time_text = F.col("_members"), F.col("_time_text")
     is_live, is_intraday = F.col("topic") == LIVE_TOPIC, F.col("topic") == INTRADAY.topic
     has_period = members["granularity"].isin([tier.granularity for tier in PERIOD_TIERS]).eqNullSafe(True)
@@ -115,22 +112,30 @@ def decode(messages: DataFrame, metrics: Sequence[str] = METRIC_COLUMNS) -> Data
         .when(is_intraday | has_period, "bad_time")
         .otherwise("bad_granularity")
     )
-    parsed = (
-        spread(messages, "message_id")
-        .withColumn("_members", strict.read_object(body_text(), _IDENTITY_MEMBERS | dict.fromkeys(metrics, "double")))
-        .withColumn("_time_text", F.when(~is_live, strict.text_or_digits(members["collection_time"])))
-        .withColumns({"_serial": strict.text_or_digits(members["device_sn"]), "_time": time})
+    return (
+        {"_members": strict.read_object(body_text(), _IDENTITY_MEMBERS | dict.fromkeys(metrics, "double"))},
+        {"_time_text": F.when(~is_live, strict.text_or_digits(members["collection_time"]))},
+        {"_serial": strict.text_or_digits(members["device_sn"]), "_time": time},
+        {
+            "reason": reason,
+            "device_sn": F.col("_serial"),
+            "device_type": strict.text_or_digits(members["device_type"]),
+            "device_state": F.when(is_live, members["device_state"]),
+            "collection_time": F.col("_time"),
+            "granularity": F.when(~is_live, members["granularity"]),
+            "source": F.when(is_live, REALTIME).when(is_intraday, BACKFILL),
+            "_members": members,
+        },
     )
-    fields = {
-        "reason": reason,
-        "device_sn": F.col("_serial"),
-        "device_type": strict.text_or_digits(members["device_type"]),
-        "device_state": F.when(is_live, members["device_state"]),
-        "collection_time": F.col("_time"),
-        "granularity": F.when(~is_live, members["granularity"]),
-        "source": F.when(is_live, REALTIME).when(is_intraday, BACKFILL),
-    }
-    decoded = evaluate_once(parsed, fields | {"_members": members}, keep=messages.columns)
+
+
+def decode(messages: DataFrame, metrics: Sequence[str] = METRIC_COLUMNS) -> DataFrame:
+    """Read messages of any data topic as lake rows with the given metrics.
+
+    Mistyped members read as null. A message that yields no key gets a `reason` (bad_json, no_serial,
+    no_time, bad_granularity or bad_time), and only such a message keeps its body.
+    """
+    decoded = derive(spread(messages, "message_id"), _decoding_steps(tuple(metrics)))
     return decoded.selectExpr(
         "* except (body, _members)",
         "if(reason is null, null, body) as body",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,6 +25,11 @@ def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], inputs: Itera
     return [future.result() for future in started]
 
 
+def together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run different jobs at once. The first failure is raised after all of them have ended."""
+    side_by_side(spark, operator.call, jobs)
+
+
 def attempt_tier(job: Callable[[Tier], object], tier: Tier) -> Failures:
     """Run one tier's job. A failure is logged and returned, so that it does not stop the other tiers."""
     try:

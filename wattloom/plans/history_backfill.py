@@ -7,7 +7,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from wattloom import schemas
 from wattloom.operators import backfill, history, messages
 from wattloom.operators.frames import union_all
 from wattloom.operators.keyed import newest
-from wattloom.parallel import Failures, attempt_tier
+from wattloom.parallel import Failures, attempt_tier, for_each_tier
 from wattloom.schemas import KEY, REQUEST_KEY
 from wattloom.sources.files import Location
 from wattloom.sources.journal import Journal
@@ -55,11 +54,31 @@ class HistoryBackfill:
         self.refused = refused_response_table(root)
 
     def run(self, devices: DataFrame, tiers: Sequence[Tier] = TIERS) -> Failures:
-        """Backfill the tiers in turn, so that they do not compete for the service."""
+        """Backfill the tiers and return those that failed, whose cursors stay where they were.
+
+        The tiers are fetched in turn, so that they do not compete for the service.
+        """
+        spark = devices.sparkSession
+        tiers = [tier for tier in tiers if tier.granularity in self.settings.default_starts]
         failures: Failures = {}
-        for tier in tiers:
-            if tier.granularity in self.settings.default_starts:
-                failures |= attempt_tier(partial(self._run_tier, devices), tier)
+        answers: dict[Tier, DataFrame] = {}
+        if not tiers:
+            return failures
+
+        with staged(self.starts(devices, tiers)) as starts, ExitStack() as stages:
+
+            def fetch(tier: Tier) -> None:
+                requests = self.requests(starts.where(F.col("granularity") == tier.granularity))
+                answers[tier] = stages.enter_context(self.fetched(requests))
+
+            def publish(tier: Tier) -> None:
+                self.topics.publish(_messages(tier, answers[tier]), f"{tier.name}-{uuid.uuid4().hex}")
+
+            for tier in tiers:
+                failures |= attempt_tier(fetch, tier)
+            failures |= for_each_tier(spark, publish, answers)
+            if published := [rows for tier, rows in answers.items() if tier not in failures]:
+                self._record(starts, union_all(published))
         return failures
 
     def starts(self, devices: DataFrame, tiers: Sequence[Tier] = TIERS) -> DataFrame:
@@ -92,19 +111,15 @@ class HistoryBackfill:
     def save_cursors(self, advanced: DataFrame) -> None:
         self.cursors.upsert(advanced.where(F.col("periods_done") > 0))
 
-    def _run_tier(self, devices: DataFrame, tier: Tier) -> None:
-        starts = self.starts(devices, [tier])
-        with self.fetched(self.requests(starts)) as answers:
-            refused = answers.where(history.is_refused())
-            self.refused.insert_absent(refused)
-            self.topics.publish(_messages(tier, answers, refused), f"{tier.name}-{uuid.uuid4().hex}")
-            with staged(backfill.advance_cursors(starts, answers, self.settings.today)) as advanced:
-                self.save_cursors(advanced)
+    def _record(self, starts: DataFrame, answers: DataFrame) -> None:
+        self.refused.insert_absent(answers.where(history.is_refused()))
+        with staged(backfill.advance_cursors(starts, answers, self.settings.today)) as advanced:
+            self.save_cursors(advanced)
 
 
-def _messages(tier: Tier, answers: DataFrame, refused: DataFrame) -> DataFrame:
+def _messages(tier: Tier, answers: DataFrame) -> DataFrame:
     rows = history.stitch_periods(answers, tier.metrics)
-    letters = refused.selectExpr(
+    letters = answers.where(history.is_refused()).selectExpr(
         "device_sn", "device_sn as requested_sn", "period_label", "payload", "verdict as error_code", "error as _error"
     )
     published = messages.encode(rows, F.lit(tier.topic), messages.history_body(tier.metrics), _ORIGIN, reading=KEY)

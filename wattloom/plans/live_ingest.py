@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators import live, messages
+from wattloom.parallel import together
 from wattloom.schemas import BIGINT, INT, KEY, STRING, TIMESTAMP, schema
 from wattloom.sources.files import Location
 from wattloom.sources.journal import Journal
@@ -56,10 +57,13 @@ class LiveIngest:
             refused = live.dead_letters(judged)
             readings = live.readings(judged, "poll_id")
             accepted = messages.encode(readings, F.lit(LIVE_TOPIC), messages.live_body(), _ORIGIN, reading=KEY)
-            self.topics.publish(accepted.unionByName(messages.encode_dead_letters(refused, _ORIGIN)), label)
-            self.dead_letters.insert_absent(refused)
-            self.unmapped_names.add(live.unmapped_names(judged), label)
-            self.outcomes.add(judged, label)
+            together(
+                polls.sparkSession,
+                lambda: self.topics.publish(accepted.union(messages.encode_dead_letters(refused, _ORIGIN)), label),
+                lambda: self.dead_letters.insert_absent(refused),
+                lambda: self.unmapped_names.add(live.unmapped_names(judged), label),
+                lambda: self.outcomes.add(judged, label),
+            )
 
 
 def dead_letter_table(root: Location) -> ChunkedTable:

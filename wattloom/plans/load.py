@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from wattloom.operators.messages import body_text, decode, unusable, usable
 from wattloom.parallel import Failures, for_each_tier
 from wattloom.plans.sync import sync_above_mark, with_time
 from wattloom.schemas import KEY, MESSAGE
-from wattloom.sources.scratch import cached, staged
+from wattloom.sources.scratch import staged
 from wattloom.sources.topics import MessageSource
 from wattloom.sources.warehouse import Warehouse
 from wattloom.tiers import DEAD_LETTER_TOPIC, INTRADAY, PERIOD_TIERS, PERIOD_TOPICS, REALTIME, Tier
@@ -25,42 +26,51 @@ from wattloom.tiers import DEAD_LETTER_TOPIC, INTRADAY, PERIOD_TIERS, PERIOD_TOP
 log = logging.getLogger(__name__)
 
 
-@contextmanager
-def newest_rows(warehouse: Warehouse, messages: DataFrame, metrics: Sequence[str]) -> Iterator[dict[str, DataFrame]]:
-    """Quarantine the unusable messages, then give each topic that has usable ones its rows to write.
+@dataclass(frozen=True)
+class Batch:
+    """`rows` has, for each topic with usable messages, the latest of each key and the key's number of `messages`."""
 
-    A row is the latest message of its key, with the key's number of `messages`. Bodies are parsed once.
-    """
-    with cached(decode(messages, metrics)) as decoded:
-        counts = decoded.groupBy("topic").agg(F.count("*").alias("read"), F.count("reason").alias("refused")).collect()
+    rows: dict[str, DataFrame]
+    refused: DataFrame | None
+
+    def quarantine(self, warehouse: Warehouse) -> None:
+        if self.refused is not None:
+            warehouse.refused_messages.insert_absent(self.refused)
+
+
+@contextmanager
+def prepared(messages: DataFrame, metrics: Sequence[str] = METRIC_COLUMNS) -> Iterator[Batch]:
+    """Decode, deduplicate and count messages in one pass, in which each unusable message is a group of its own."""
+    is_refused = F.isnotnull("reason")
+    decoded = decode(messages.select(MESSAGE.names), metrics).withColumn("alone", F.when(is_refused, F.col("message_id")))
+    with staged(newest(decoded, key=("topic", *KEY, "alone"), also=[F.count("*").alias("messages")])) as rows:
+        counts = rows.groupBy("topic").agg(F.sum("messages"), F.count_if(is_refused)).collect()
         for topic, read, refused in counts:
             log.info("%s: %d messages, %d of them unusable", topic, read, refused)
-        if any(count.refused for count in counts):
-            warehouse.refused_messages.insert_absent(unusable(decoded))
-        topics = [count.topic for count in counts if count.read > count.refused]
-        if not topics:
-            yield {}
-            return
-        with staged(newest(usable(decoded), key=("topic", *KEY), also=[F.count("*").alias("messages")])) as rows:
-            yield {topic: rows.where(F.col("topic") == topic) for topic in topics}
+        yield Batch(
+            {topic: usable(rows).where(F.col("topic") == topic) for topic, read, refused in counts if read > refused},
+            unusable(rows) if any(refused for _, _, refused in counts) else None,
+        )
 
 
 def load_periods(warehouse: Warehouse, source: MessageSource) -> Failures:
     """Load the daily, monthly and yearly topics: the lake takes restated totals, serving only new keys."""
-    with newest_rows(warehouse, source.read(*PERIOD_TOPICS), TOTAL_COLUMNS) as rows:
+    with prepared(source.read(*PERIOD_TOPICS), TOTAL_COLUMNS) as batch:
 
         def load(tier: Tier) -> None:
-            warehouse.lake[tier].upsert(rows[tier.topic])
-            warehouse.serving[tier].insert_absent(with_time(rows[tier.topic]))
+            warehouse.lake[tier].upsert(batch.rows[tier.topic])
+            warehouse.serving[tier].insert_absent(with_time(batch.rows[tier.topic]))
 
-        return for_each_tier(warehouse.root.spark, load, [tier for tier in PERIOD_TIERS if tier.topic in rows])
+        batch.quarantine(warehouse)
+        return for_each_tier(warehouse.root.spark, load, [tier for tier in PERIOD_TIERS if tier.topic in batch.rows])
 
 
 def load_intraday(warehouse: Warehouse, source: MessageSource) -> None:
     """Load intraday history into the lake, where it replaces even live rows whole, and sync serving."""
-    with newest_rows(warehouse, source.read(INTRADAY.topic), METRIC_COLUMNS) as rows:
-        if rows:
-            warehouse.lake[INTRADAY].upsert(rows[INTRADAY.topic])
+    with prepared(source.read(INTRADAY.topic)) as batch:
+        batch.quarantine(warehouse)
+        if batch.rows:
+            warehouse.lake[INTRADAY].upsert(batch.rows[INTRADAY.topic])
     sync_above_mark(warehouse.lake[INTRADAY], warehouse.serving[INTRADAY], INTRADAY)
 
 
@@ -71,7 +81,7 @@ def replay_dead_letters(warehouse: Warehouse, source: MessageSource) -> None:
     """
     letters = spread(source.read(DEAD_LETTER_TOPIC), "message_id")
     stripped = letters.withColumn("payload", live.without_unknown_members(body_text()))
-    with staged(live.judge_envelopes(stripped, F.col("payload")).drop("payload")) as judged:
+    with staged(live.judge_envelopes(stripped).drop("payload")) as judged:
         warehouse.refused_dead_letters.insert_absent(live.refusals(judged, *MESSAGE.names))
         recovered = newest(live.readings(judged, "message_id"), F.struct("message_id", "entry_no"))
         with staged(recovered.withColumns({"granularity": F.lit(None).cast("int"), "source": F.lit(REALTIME)})) as rows:

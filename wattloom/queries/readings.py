@@ -63,7 +63,7 @@ def downsample_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Store one summary row per device and hour, small enough to outlive serving's week, and return the table."""
     hourly = power.hourly_summary(Snapshot(spark, folder).lake())
     table = ChunkedTable(
-        scratch.new_folder(spark, "hourly"), hourly.schema, DayChunks(30, "hour_start"), key=("device_sn", "hour_start")
+        scratch.new_folder(spark, "hourly"), hourly.schema, DayChunks(1, "hour_start"), key=("device_sn", "hour_start")
     )
     table.append(hourly)
     return table.read()

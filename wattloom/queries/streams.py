@@ -1,7 +1,4 @@
-"""Queries that replay the retained messages through the streaming jobs.
-
-The stream is stopped after every batch and restarted from its checkpoint for the next.
-"""
+"""Queries that replay the retained messages through the streaming jobs."""
 
 from __future__ import annotations
 
@@ -17,7 +14,7 @@ from wattloom.parallel import require_success
 from wattloom.plans import sync
 from wattloom.plans.loader import Loader
 from wattloom.queries.sandbox import REPLAY_BATCHES, SNAPSHOT_TIME, restore
-from wattloom.schemas import BIGINT, KEY, STRING, schema
+from wattloom.schemas import BIGINT, INT, KEY, STRING, schema
 from wattloom.sources import scratch
 from wattloom.sources.journal import Journal
 from wattloom.sources.snapshot import Snapshot
@@ -48,19 +45,19 @@ def _run_no(stop: datetime) -> Column:
 
 def _receipts(warehouse: Warehouse) -> Journal:
     """How many messages of each key the stream consumed in each of its runs."""
-    columns = schema(device_sn=STRING, collection_time=BIGINT, run_no=BIGINT, messages=BIGINT)
+    columns = schema(device_sn=STRING, collection_time=BIGINT, run_no=INT, messages=BIGINT)
     return Journal(warehouse.root / "receipts", columns)
 
 
-def _consume(replay: Replay, batch_no: int, warehouse: Warehouse, receipts: Journal | None = None) -> None:
-    """Deliver one batch and run the dual write until it has caught up."""
-
+def _recording_writer(warehouse: Warehouse, receipts: Journal, run_no: int = 1) -> DualWriter:
     def record(rows: DataFrame, batch_id: int) -> None:
-        receipts.add(rows.withColumn("run_no", F.lit(batch_no).cast("bigint")), f"batch-{batch_id}")
+        receipts.add(rows.withColumn("run_no", F.lit(run_no)), f"batch-{batch_id}")
+
+    return DualWriter(warehouse, on_written=record)
 
-    replay.deliver(batch_no)
-    writer = DualWriter(warehouse, on_written=record if receipts else None)
-    runner.catch_up(replay.stream(LIVE_TOPIC), writer, warehouse.checkpoint("live"))
+
+def _stream_all(replay: Replay, handle: runner.BatchHandler, warehouse: Warehouse) -> None:
+    replay.feed(runner.follow(replay.stream(LIVE_TOPIC), handle, warehouse.checkpoint("live"), every_seconds=0))
 
 
 def _with_presence(rows: DataFrame, **tables: DataFrame) -> DataFrame:
@@ -76,8 +73,7 @@ def stream_dual_write(spark: SparkSession, folder: str, batches: int = REPLAY_BA
     snapshot = Snapshot(spark, folder)
     warehouse = restore(snapshot, lake=[INTRADAY], serving=[INTRADAY])
     replay = Replay.in_order_of(snapshot.read(LIVE_TOPIC), "message_id", batches)
-    for batch_no in replay.batches:
-        _consume(replay, batch_no, warehouse)
+    _stream_all(replay, DualWriter(warehouse), warehouse)
     return _with_presence(keyed(warehouse.lake[INTRADAY].read()), in_serving=warehouse.serving[INTRADAY].read())
 
 
@@ -88,7 +84,9 @@ def stream_checkpoint_resume(spark: SparkSession, folder: str, stop: datetime =
     receipts = _receipts(warehouse)
     replay = Replay(snapshot.read(LIVE_TOPIC), _run_no(stop))
     for run_no in (1, 2):
-        _consume(replay, run_no, warehouse, receipts)
+        replay.deliver(run_no)
+        writer = _recording_writer(warehouse, receipts, run_no)
+        runner.catch_up(replay.stream(LIVE_TOPIC), writer, warehouse.checkpoint("live"))
     counts = (F.sum(F.when(F.col("run_no") == no, F.col("messages")).otherwise(0)).alias(f"run{no}_messages") for no in (1, 2))
     stored = warehouse.lake[INTRADAY].read().select(*KEY, "message_id", POWER)
     return stored.join(receipts.read().groupBy(*KEY).agg(*counts), list(KEY))
@@ -100,8 +98,7 @@ def stream_late_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = restore(snapshot, lake=[INTRADAY], serving=[INTRADAY])
     receipts = _receipts(warehouse)
     replay = Replay(snapshot.read(LIVE_TOPIC), _six_hour_block())
-    for block in replay.batches:
-        _consume(replay, block, warehouse, receipts)
+    _stream_all(replay, _recording_writer(warehouse, receipts), warehouse)
     streamed = receipts.read().groupBy(*KEY).agg(F.count("*").alias("batches"))
     report = _with_presence(streamed, was_in_lake=snapshot.lake(), was_in_serving=snapshot.serving())
     for name, table in (("lake_power", warehouse.lake[INTRADAY]), ("serving_power", warehouse.serving[INTRADAY])):
@@ -117,9 +114,12 @@ def stream_serving_recovery(
     warehouse = restore(snapshot, lake=[INTRADAY], serving=[INTRADAY])
     during_outage = Warehouse(warehouse.root, serving=lambda tier: _UnreachableTable())
     replay = Replay(snapshot.read(LIVE_TOPIC), _six_hour_block())
-    for block in replay.batches:
-        _consume(replay, block, during_outage if block == epoch_of(outage) else warehouse)
 
+    def write(messages: DataFrame, batch_id: int) -> None:
+        is_down = replay.batches[batch_id] == epoch_of(outage)
+        DualWriter(during_outage if is_down else warehouse)(messages, batch_id)
+
+    _stream_all(replay, write, warehouse)
     serving = warehouse.serving[INTRADAY]
     before_repair = scratch.materialize(serving.read().select(*KEY))
     sync.reconcile(warehouse.lake[INTRADAY], serving, INTRADAY, now)
@@ -146,9 +146,7 @@ def restart_loader(spark: SparkSession, folder: str, stop: datetime = STOP_TIME)
 def _build_view(spark: SparkSession, folder: str, view_type: type[views.LiveView], batches: int) -> DataFrame:
     view = view_type(scratch.new_folder(spark, "view"))
     replay = Replay.in_order_of(Snapshot(spark, folder).read(*view.topics), "message_id", batches)
-    for batch_no in replay.batches:
-        replay.deliver(batch_no)
-        view.catch_up(replay)
+    replay.feed(view.follow(replay, every_seconds=0))
     return view.read()
 
 

@@ -37,8 +37,18 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the folder's entries that match a glob pattern."""
-        found = self.file_system.globStatus((self / pattern).hadoop_path) or ()
-        return sorted(status.getPath().getName() for status in found)
+        found = self.file_system.globStatus((self / pattern).hadoop_path)
+        if not found:
+            return []
+        # Fetched as one text of the form {path,path}, since a call into the JVM costs far more than a name.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = paths[0].toString().rpartition("/")[0]
+        return sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
+
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def rename_to(self, target: Location) -> None:
         if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from wattloom.session import tuned_for_wide_rows
 from wattloom.sources.files import Location
 
 
@@ -28,7 +29,8 @@ class Journal:
     def add(self, rows: DataFrame, label: str) -> None:
         if not self.has(label):
             pending = self.location / "pending" / uuid.uuid4().hex
-            rows.selectExpr(*self.schema.names).write.parquet(pending.uri)
+            with tuned_for_wide_rows(rows.sparkSession):
+                rows.selectExpr(*self.schema.names).write.parquet(pending.uri)
             self.take_over(pending, label)
 
     def take_over(self, folder: Location, label: str) -> None:

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.session import tuned_for_wide_rows
 from wattloom.sources.files import Location
 
 _made_here: set[str] = set()
@@ -56,7 +57,8 @@ def discard(location: Location) -> bool:
 
 def store(rows: DataFrame, location: Location) -> DataFrame:
     """Write the rows as a new Parquet table and return it as read back."""
-    rows.write.parquet(location.uri)
+    with tuned_for_wide_rows(rows.sparkSession):
+        rows.write.parquet(location.uri)
     return location.spark.read.schema(rows.schema).parquet(location.uri)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from wattloom.functions.columns import packed
 from wattloom.functions.epochs import in_span
 from wattloom.schemas import KEY
+from wattloom.session import tuned_for_wide_rows
 from wattloom.sources import scratch
 from wattloom.sources.files import Location
 from wattloom.sources.layouts import Layout, TimeChunks
@@ -57,6 +58,9 @@ class ParquetTable:
     times, so anything costly or derived from this table should be staged first.
     """
 
+    # Up to this size, rewriting the touched partitions is cheaper than finding out which of them change.
+    always_rewrite_bytes = 32 << 20
+
     def __init__(self, location: Location, schema: StructType, layout: Layout, key: Sequence[str] = KEY):
         self.location = location
         self.schema = schema
@@ -120,7 +124,8 @@ class ParquetTable:
         """
         offered = self.partitions_of(rows)
         stored = offered.keys() & self.partitions()
-        matched, changed = self._compare(rows, stored)
+        is_small = sum(self._folder(name).size() for name in stored) <= self.always_rewrite_bytes
+        matched, changed = ({}, stored) if is_small else self._compare(rows, stored)
         rewritten = changed | (offered.keys() - stored)
         extended = {name for name in stored - changed if matched.get(name, 0) < offered[name]}
         if rewritten:
@@ -138,18 +143,17 @@ class ParquetTable:
 
     def _compare(self, rows: DataFrame, partitions: set[str]) -> tuple[dict[str, int], set[str]]:
         """How many offered keys each partition holds, and which hold one with other values or twice."""
-        if not partitions:
-            return {}, set()
         values = packed(name for name in self.schema.names if name not in self.key)
         stored = self.read(partitions).select(*self.key, values.alias("stored"))
-        found = (
+        per_partition = (
             stored.join(rows.select(*self.key, values.alias("offered")), self.key)
             .groupBy(self.key)
             .agg((F.bool_or(F.col("stored") != F.col("offered")) | (F.count("*") > 1)).alias("changed"))
             .groupBy(self._partition_name().alias("name"))
             .agg(F.count("*").alias("matched"), F.bool_or("changed").alias("changed"))
-            .collect()
         )
+        with tuned_for_wide_rows(stored.sparkSession):
+            found = per_partition.collect()
         return {row.name: row.matched for row in found}, {row.name for row in found if row.changed}
 
     def _partition_name(self) -> Column:
@@ -169,7 +173,8 @@ class ParquetTable:
     def _save(self, rows: DataFrame, mode: str, codec: str = _FAST_CODEC) -> None:
         """Files are sorted by key, so that Parquet statistics narrow a search for one device to a few pages."""
         writer = rows.sortWithinPartitions(self._part, *self.key).write.partitionBy(self._part)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location.uri, mode, compression=codec)
+        with tuned_for_wide_rows(rows.sparkSession):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.location.uri, mode, compression=codec)
 
     def _finish_interrupted_rewrites(self) -> None:
         """Put back partitions that a crash caught between the removal of old files and the arrival of new.

@@ -7,7 +7,9 @@ reading they add `reading`, which identifies it, and `arrival`, which orders the
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from wattloom import schemas
 from wattloom.sources.files import Location
 from wattloom.sources.journal import Journal
+from wattloom.sources.scratch import staged
 
 
 class MessageSource(Protocol):
@@ -33,7 +36,7 @@ class Topics(MessageSource, Protocol):
 
 
 class FileTopics:
-    """Topics in a shared folder, for one producer. A repeated batch is published exactly once.
+    """Topics in a shared folder, for one producing process. A repeated batch is published exactly once.
 
     Every written file is a log partition of its own, numbered after all earlier ones, and a message's id
     is its partition followed by its offset.
@@ -44,6 +47,7 @@ class FileTopics:
 
     def __init__(self, location: Location):
         self.journal = Journal(location, schemas.PUBLISHED_MESSAGE)
+        self._numbering = threading.Lock()
         self._next_partition: int | None = None
 
     def read(self, *topics: str) -> DataFrame:
@@ -55,10 +59,16 @@ class FileTopics:
     def publish(self, messages: DataFrame, label: str) -> None:
         if self.journal.has(label):
             return
+        with ExitStack() as held:
+            if "arrival" in messages.columns:
+                # Sorting reads its input twice, once to find the ranges.
+                messages = held.enter_context(staged(messages)).orderBy("topic", "arrival")
+            held.enter_context(self._numbering)
+            self._append(messages, label)
+
+    def _append(self, messages: DataFrame, label: str) -> None:
         if self._next_partition is None:
             self._next_partition = self._partition_after(self.journal.read(), 0)
-        if "arrival" in messages.columns:
-            messages = messages.orderBy("topic", "arrival")
         message_id = F.col("message_id")
         numbered = messages.withColumn(
             "message_id", F.monotonically_increasing_id() + (self._next_partition << self._OFFSET_BITS)

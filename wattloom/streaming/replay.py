@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.operators.series import quantile_slices
 from wattloom.sources import scratch
@@ -29,6 +30,15 @@ class Replay:
         if batch_no in self.batches:
             self.delivered.take_over(self._waiting / f"batch_no={batch_no}", f"batch-{batch_no}")
 
+    def feed(self, query: StreamingQuery) -> None:
+        """Deliver all batches to a running query, each once it has finished the one before, and stop it."""
+        try:
+            for batch_no in self.batches:
+                self.deliver(batch_no)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
     def read(self, *topics: str) -> DataFrame:
         return self.delivered.read().where(F.col("topic").isin(*topics))
 
