@@ -79,7 +79,10 @@ def test_anomaly_scores_equal_mahalanobis_distances(spark, folder):
         centred = np.column_stack([loads, rows.ac_voltage_rua, rows.ac_output_frequency_r])
         centred -= centred.mean(axis=0)
         expected = (centred @ np.linalg.inv(np.cov(centred.T, bias=True)) * centred).sum(axis=1)
-        np.testing.assert_allclose(rows.score, expected, rtol=1e-7)
+        if len(rows) < 30:
+            assert rows.score.isna().all()
+        else:
+            np.testing.assert_allclose(rows.score, expected, rtol=1e-7)
 
 
 def test_types_without_a_usable_spread_get_no_score(spark):

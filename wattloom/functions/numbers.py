@@ -38,6 +38,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, numerator / denominator)
 
 
+def sketched_median(value: Column) -> Column:
+    """Aggregate in bounded memory: midway between the lower and upper median, as either is biased in small groups."""
+    return (F.percentile_approx(value, 0.5) - F.percentile_approx(-value, 0.5)) / 2
+
+
 def parse_decimal(text: Column) -> Column:
     """ASCII decimal text as a double, else null. Overflow gives infinity: judge it with `is_finite`."""
     return F.when(text.rlike(_DECIMAL_TEXT), text.cast("double"))

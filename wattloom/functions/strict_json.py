@@ -81,10 +81,16 @@ def parse_value(text: Column) -> Column:
 def read_object(text: Column, members: Mapping[str, str]) -> Column:
     """The members as a struct of these types, mistyped ones null; null unless the text is exactly one object."""
     fields = ", ".join(f"{name}: {data_type}" for name, data_type in members.items())
-    pair_type = f"array<struct<{fields}, {_END_MARK}: boolean>>"
-    parsed = F.array(F.from_json(_with_end_mark(text), pair_type, _STANDARD_JSON))
-    whole = F.filter(parsed, lambda pair: F.get(pair, 1)[_END_MARK])
-    return F.get(F.get(whole, 0), 0)
+    read_as = f"pair array<struct<{fields}, {_END_MARK}: boolean>>, faulty_text string"
+    document = F.concat(F.lit('{"pair":'), _with_end_mark(text), F.lit("}"))
+    parsed = F.from_json(document, read_as, _STANDARD_JSON | {"columnNameOfCorruptRecord": "faulty_text"})
+
+    def is_whole(found: Column) -> Column:
+        # `from_json` reads on after a broken string as it does after a mistyped member. Only then is a second look due.
+        is_json = found["faulty_text"].isNull() | F.try_parse_json(found["faulty_text"]).isNotNull()
+        return F.get(found["pair"], 1)[_END_MARK] & is_json
+
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0)["pair"], 0)
 
 
 def member(value: Column, name: str) -> Column:

@@ -1,4 +1,4 @@
-"""Each device's lasting loss of yield, by the year-on-year method."""
+"""Each device's lasting loss of yield, from year-on-year comparisons."""
 
 from __future__ import annotations
 
@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.analytics.energy import production_by_day
+from wattloom.functions.numbers import sketched_median
+from wattloom.operators.frames import stack
 from wattloom.operators.joins import lookup
 from wattloom.sources.scratch import materialize
 
+_YEARS_APART = range(1, 9)
+
 # With fewer devices, a month's median would be the device's own change rather than the weather's.
 _MIN_PEERS = 3
 
@@ -16,48 +20,71 @@ _MIN_PEERS = 3
 _NOTCH = 1.57
 
 
-def degradation(monthly_totals: DataFrame, min_pairs: int = 6) -> DataFrame:
+def degradation(monthly_totals: DataFrame, min_months: int = 6) -> DataFrame:
     """The share of its yield that each device loses per year, with a 95 percent interval.
 
-    Each month is set against the same month a year before, which cancels the seasons. The fleet's median
-    change in that month stands for the weather and is taken out. The median of what remains ignores
-    soiling and outages, which pass, and is the `loss_against_fleet`. Adding the fleet's own long-run trend,
-    over which weather averages out, gives `annual_loss`. Estimates are null below `min_pairs` comparisons.
+    Each month is set against the same month of earlier years, which cancels the seasons. The fleet's median
+    change between the same two months stands for the weather and is taken out. The median of what remains
+    ignores soiling and outages, which pass, and is the `loss_against_fleet`. Adding the fleet's own long-run
+    trend, over which weather averages out, gives `annual_loss`; the interval does not cover that trend's error.
+    Estimates are null unless `min_months` months could be compared.
     """
-    month = F.col("production_day")
-    per_device = Window.partitionBy("device_sn")
-    year_before = per_device.orderBy(F.year(month) * 12 + F.month(month)).rangeBetween(-12, -12)
-    # A device's first and last month are usually incomplete.
-    is_whole = (month > F.min(month).over(per_device)) & (month < F.max(month).over(per_device))
-    changes = materialize(
-        production_by_day(monthly_totals)
-        .withColumn("level", F.when(is_whole, F.log("production_kwh")))
-        .select("device_sn", month.alias("month"), (F.col("level") - F.max("level").over(year_before)).alias("change"))
-    )
+    pair = ["month", "years_apart"]
+    changes = materialize(_yearly_changes(monthly_totals))
     weather = materialize(
-        changes.groupBy("month")
-        .agg(F.percentile_approx("change", 0.5).alias("fleet_change"), F.count("change").alias("peers"))
+        changes.groupBy(pair)
+        .agg(sketched_median(F.col("change")).alias("fleet_change"), F.count("change").alias("peers"))
         .where(F.col("peers") >= _MIN_PEERS)
     )
-    fleet_trend = weather.agg(F.avg("fleet_change")).first()[0] or 0.0
+    # With these weights the mean change equals the least-squares slope through all the years.
+    weight = F.col("years_apart") ** 2
+    fleet_trend = weather.agg(F.sum(F.col("fleet_change") * weight) / F.sum(weight)).first()[0] or 0.0
+
     own_change = F.col("change") - F.coalesce("fleet_change", F.lit(fleet_trend))
-    spread = lookup(changes, weather, ["month"], "left", spread_by=["device_sn"]).groupBy("device_sn").agg(
-        F.count("*").alias("months"),
-        F.count("change").alias("year_pairs"),
-        F.when(F.count("change") >= min_pairs, F.percentile(own_change, [0.25, 0.5, 0.75])).alias("quartiles"),
+    compared = F.count_if(F.col("is_compared") & (F.col("years_apart") == 1))
+    per_device = lookup(changes, weather, pair, "left", spread_by=["device_sn"]).groupBy("device_sn")
+    estimates = per_device.agg(
+        F.count_if(F.col("years_apart") == 1).alias("months"),
+        compared.alias("compared_months"),
+        F.when(compared >= min_months, F.percentile(own_change, [0.25, 0.5, 0.75])).alias("quartiles"),
     )
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-    margin = F.try_divide(_NOTCH * (upper - lower), F.sqrt("year_pairs"))
-
-    def loss(log_change: Column) -> Column:
-        return 1 - F.exp(log_change)
-
-    return spread.select(
+    margin = F.try_divide(_NOTCH * (upper - lower), F.sqrt("compared_months"))
+    return estimates.select(
         "device_sn",
         "months",
-        "year_pairs",
-        loss(median + fleet_trend).alias("annual_loss"),
-        loss(median + fleet_trend + margin).alias("annual_loss_low"),
-        loss(median + fleet_trend - margin).alias("annual_loss_high"),
-        loss(median).alias("loss_against_fleet"),
+        "compared_months",
+        _loss(median + fleet_trend).alias("annual_loss"),
+        _loss(median + fleet_trend + margin).alias("annual_loss_low"),
+        _loss(median + fleet_trend - margin).alias("annual_loss_high"),
+        _loss(median).alias("loss_against_fleet"),
     )
+
+
+def _yearly_changes(monthly_totals: DataFrame) -> DataFrame:
+    """Per device, month and number of `years_apart`, the logarithmic `change` per year; null without both months."""
+    month, level = F.col("month"), F.col("level")
+    per_device = Window.partitionBy("device_sn")
+    by_month = per_device.orderBy(F.year(month) * 12 + F.month(month))
+    # A device's first and last month are usually incomplete.
+    is_whole = (month > F.min(month).over(per_device)) & (month < F.max(month).over(per_device))
+    changes = {
+        f"since_{years}": (level - F.max(level).over(by_month.rangeBetween(-12 * years, -12 * years))) / years
+        for years in _YEARS_APART
+    }
+    return (
+        production_by_day(monthly_totals)
+        .withColumnRenamed("production_day", "month")
+        .withColumn("level", F.when(is_whole, F.log("production_kwh")))
+        .withColumns(changes)
+        .select(
+            "device_sn",
+            month,
+            F.coalesce(*changes).isNotNull().alias("is_compared"),
+            stack(years_apart=map(F.lit, _YEARS_APART), change=map(F.col, changes)),
+        )
+    )
+
+
+def _loss(log_change: Column) -> Column:
+    return 1 - F.exp(log_change)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import deque
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.analytics.energy import production_by_day
 from wattloom.functions.columns import constant
 from wattloom.sources.scratch import materialize
 
-# A century and more. One factor per day is all that ever leaves the executors.
-_MAX_DAYS = 50_000
+_REMEMBERED_PASSES = 40
+_LONGEST_JUMP = 2.0
 
 
 def expected_production(daily_totals: DataFrame, tolerance: float = 1e-7, max_passes: int = 1_000) -> DataFrame:
@@ -18,43 +22,34 @@ def expected_production(daily_totals: DataFrame, tolerance: float = 1e-7, max_pa
 
     The factors are found by iterative proportional fitting: expected and actual production then add up to
     the same for every device and every day. A device's factor follows from its own row, which lists its
-    days, so a pass is one scan that shuffles nothing but partial sums per day.
+    days, so a pass is one scan that shuffles nothing but partial sums per day. One number per calendar day
+    is all that leaves the executors, however large the fleet.
     """
-    produced = materialize(production_by_day(daily_totals).where(F.col("production_kwh") > 0))
-    by_day = produced.groupBy("production_day").agg(F.sum("production_kwh").alias("day_kwh"))
-    calendar = materialize(
-        by_day.limit(_MAX_DAYS + 1).withColumn("day_no", F.row_number().over(Window.orderBy("production_day")) - 1)
-    )
-    day_kwh = [row.day_kwh for row in calendar.orderBy("day_no").collect()]
-    if len(day_kwh) > _MAX_DAYS:
-        raise ValueError(f"production is stated for more than {_MAX_DAYS} different days")
+    day = F.unix_date("production_day").alias("day")
+    produced = materialize(production_by_day(daily_totals).where(day.isNotNull() & (F.col("production_kwh") > 0)))
+    day_kwh = dict(sorted(produced.groupBy(day).sum("production_kwh").collect()))
+    calendar = produced.sparkSession.tvf.posexplode(constant(list(day_kwh), "array<int>")).toDF("day_no", "day")
     devices = materialize(
-        produced.join(F.broadcast(calendar), "production_day")
+        produced.select("*", day)
+        .join(F.broadcast(calendar), "day")
         .groupBy("device_sn")
         .agg(
             F.sum("production_kwh").alias("device_kwh"),
             F.collect_list(F.struct("day_no", "production_day", "production_kwh")).alias("days"),
         )
     )
+    actual = np.array(list(day_kwh.values()))
 
-    def with_device_factor(day_factors: Column) -> DataFrame:
-        exposure = F.aggregate("days.day_no", F.lit(0.0), lambda so_far, day_no: so_far + day_factors[day_no])
-        return devices.withColumn("device_factor", F.col("device_kwh") / exposure)
+    def refit(log_factors: np.ndarray) -> np.ndarray:
+        fitted = _with_device_factor(devices, _day_factors(log_factors))
+        present = fitted.select("device_factor", F.explode("days.day_no").alias("day_no"))
+        capability = [fleet for _, fleet in sorted(present.groupBy("day_no").sum("device_factor").collect())]
+        return np.log(actual / capability)
 
-    factors = [1.0] * len(day_kwh)
-    for _ in range(max_passes):
-        present = with_device_factor(constant(factors, "array<double>")).select("device_factor", F.explode("days.day_no"))
-        capability = dict(present.groupBy("col").agg(F.sum("device_factor")).collect())
-        previous, factors = factors, [kwh / capability[day_no] for day_no, kwh in enumerate(day_kwh)]
-        if all(abs(old / new - 1) <= tolerance for old, new in zip(previous, factors)):
-            break
-    else:
-        raise ArithmeticError(f"the factors did not settle in {max_passes} passes")
-
-    day_factors = constant(factors, "array<double>")
+    day_factors = _day_factors(_fixed_point(refit, np.sqrt(actual), tolerance, max_passes))
     expected = F.col("device_factor") * day_factors[F.col("day_no")]
     return (
-        with_device_factor(day_factors)
+        _with_device_factor(devices, day_factors)
         .select("device_sn", "device_factor", F.inline("days"))
         .select(
             "device_sn",
@@ -64,3 +59,34 @@ def expected_production(daily_totals: DataFrame, tolerance: float = 1e-7, max_pa
             (F.col("production_kwh") / expected).alias("performance"),
         )
     )
+
+
+def _day_factors(logarithms: np.ndarray) -> Column:
+    return constant(np.exp(logarithms).tolist(), "array<double>")
+
+
+def _with_device_factor(devices: DataFrame, day_factors: Column) -> DataFrame:
+    exposure = F.aggregate("days.day_no", F.lit(0.0), lambda so_far, day_no: so_far + day_factors[day_no])
+    return devices.withColumn("device_factor", F.col("device_kwh") / exposure)
+
+
+def _fixed_point(
+    step: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, tolerance: float, max_passes: int
+) -> np.ndarray:
+    """A vector that `step` leaves unchanged, by Anderson acceleration (Walker and Ni, 2011).
+
+    Each guess mixes the recent results so that their errors cancel. Plain repetition would need thousands of
+    passes where devices share only a few days.
+    """
+    guess = np.zeros_like(weights)
+    results, errors = deque(maxlen=_REMEMBERED_PASSES), deque(maxlen=_REMEMBERED_PASSES)
+    for _ in range(max_passes):
+        result = step(guess)
+        if np.all(np.abs(result - guess) <= tolerance):
+            return result
+        results.append(result)
+        errors.append((result - guess) * weights)
+        mixture = np.linalg.lstsq(np.diff(errors, axis=0).T, errors[-1], rcond=1e-10)[0]
+        jump = mixture @ np.diff(results, axis=0)
+        guess = result - jump / max(1.0, np.abs(jump).max() / _LONGEST_JUMP)
+    raise ArithmeticError(f"the factors did not settle in {max_passes} passes")

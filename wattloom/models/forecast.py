@@ -17,8 +17,8 @@ from wattloom.sources.scratch import materialize
 
 _FEATURES = ("previous_kwh", "mean_7d", "mean_30d", "weather_kwh")
 
-# Pulls the weights towards "tomorrow is like today" about as strongly as one training day would.
-_PRIOR_STRENGTH = 1.0
+# The weights of "tomorrow is like today".
+_PERSISTENCE = np.array([1.0, 0.0, 0.0, 0.0])
 
 
 def forecast_cases(daily_totals: DataFrame) -> DataFrame:
@@ -53,16 +53,20 @@ class ProductionForecaster:
 
     @classmethod
     def fit(cls, cases: DataFrame) -> ProductionForecaster:
-        """Least squares in one pass. Each case is divided by its size, so no large plant or spike dominates."""
+        """Least squares in one pass, averaged with "tomorrow is like today".
+
+        Each case is divided by its size, so no large plant or spike dominates. However many devices there are,
+        they share one history of weather; the average guards against months that are unlike it.
+        """
         size = F.greatest(*(F.abs(name) for name in _FEATURES), F.abs("actual_kwh") / 2)
         scaled = cases.where(F.isnotnull("actual_kwh") & (size > 0)).select(
             *((F.col(name) / size).alias(name) for name in (*_FEATURES, "actual_kwh"))
         )
-        products = (F.coalesce(F.sum(F.col(row) * F.col(column)), F.lit(0.0)) for row in _FEATURES for column in scaled.columns)
-        sums = np.reshape(scaled.agg(*products).first(), (len(_FEATURES), -1))
-        prior = _PRIOR_STRENGTH * np.eye(len(_FEATURES))
-        weights = np.linalg.solve(sums[:, :-1] + prior, sums[:, -1] + prior[0])
-        return cls(dict(zip(_FEATURES, weights.tolist())))
+        products = (F.sum(F.col(row) * F.col(column)) for row in _FEATURES for column in scaled.columns)
+        sums = np.reshape([found or 0.0 for found in scaled.agg(*products).first()], (len(_FEATURES), -1))
+        # A ridge as strong as one case keeps the system solvable without any training days.
+        fitted = np.linalg.solve(sums[:, :-1] + np.eye(len(_FEATURES)), sums[:, -1] + _PERSISTENCE)
+        return cls(dict(zip(_FEATURES, ((fitted + _PERSISTENCE) / 2).tolist())))
 
     def forecast(self) -> Column:
         """Finite and never negative."""

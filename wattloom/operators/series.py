@@ -37,11 +37,20 @@ def device_series(*further_keys: str) -> Series:
 
 def quantile_slices(rows: DataFrame, column: str, count: int | None = None) -> Column:
     """Slice numbers from 0 that divide the rows into about equal ranges of a numeric column."""
-    count = count or min(2 * rows.sparkSession.sparkContext.defaultParallelism, _MAX_SLICES)
     if count == 1:
         return F.lit(0)
-    fractions = constant([step / count for step in range(1, count)], "array<double>")
-    borders = sorted(set(rows.agg(F.percentile_approx(column, fractions)).first()[0] or ()))
+    return slices_between(rows, column, rows.agg(slice_borders(rows, column, count)).first()[0])
+
+
+def slice_borders(rows: DataFrame, column: str, count: int | None = None) -> Column:
+    """Aggregate: the values at which to cut the rows into `count` slices, by default two for each core."""
+    count = count or min(2 * rows.sparkSession.sparkContext.defaultParallelism, _MAX_SLICES)
+    return F.percentile_approx(column, constant([step / count for step in range(1, count)], "array<double>"))
+
+
+def slices_between(rows: DataFrame, column: str, borders: Sequence[float] | None) -> Column:
+    """The number of borders below the column's value, found by binary search."""
+    borders = sorted(set(borders or ()))
     data_type = rows.schema[column].dataType.simpleString()
 
     def search(low: int, high: int) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import ClassVar
@@ -28,6 +29,10 @@ class Layout(ABC):
     def partition(self) -> Column:
         """The partition that a row belongs to."""
 
+    def partition_name(self) -> Column:
+        """The partition as it is spelt in the name of its folder."""
+        return self.partition().cast("string")
+
 
 @dataclass(frozen=True)
 class HashBuckets(Layout):
@@ -75,6 +80,11 @@ class DayChunks(TimeChunks):
     def end(self, start: Column) -> Column:
         return F.date_add(start, self.length)
 
+    def with_neighbours(self, chunks: Iterable[str]) -> set[str]:
+        """The named chunks together with the one before and the one after each."""
+        steps = [timedelta(days=sign * self.length) for sign in (-1, 0, 1)]
+        return {str(date.fromisoformat(chunk) + step) for chunk in chunks for step in steps}
+
     def _start(self, day: Column) -> Column:
         return F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self.length)))
 

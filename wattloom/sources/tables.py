@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,7 +85,7 @@ class ParquetTable:
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that the rows belong to, with the number of rows for each."""
-        return dict(rows.groupBy(self._partition_name()).count().collect())
+        return dict(rows.groupBy(self.layout.partition_name()).count().collect())
 
     def scan(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows with their partition column. Files of partitions not asked for are not even listed."""
@@ -102,19 +102,34 @@ class ParquetTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         return self.scan(partitions).drop(self._part)
 
-    def read_matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that share their key, or the given part of it, with one of `rows`."""
-        on = list(on or self.key)
-        return self.read(self.partitions_of(rows)).join(rows.select(on).distinct(), on, "left_semi")
-
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are, without looking at keys."""
         self._save(self._balanced(rows), "append")
 
-    def insert_absent(self, rows: DataFrame) -> None:
-        touched = self.partitions_of(rows)
-        if touched:
-            taken = self.read(touched).select(self.key).join(rows, self.key, "left_semi")
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of the partitions they fall in. They may be derived from this table."""
+        self._save(self._balanced(rows), "overwrite")
+
+    def replace_matching(self, keys: DataFrame, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Put `rows` in place of the stored rows that equal one of `keys` in its columns, in one pass.
+
+        All of them lie in `partitions`, none of which may be left empty.
+        """
+        kept = self.read(partitions).join(keys, keys.columns, "left_anti")
+        self.replace_partitions(kept.unionByName(rows.selectExpr(*self.schema.names)))
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], partitions: Collection[str]) -> None:
+        """Store what `combine` makes of the rows, whose keys may repeat, and the stored rows of the same keys."""
+        keys = rows.select(self.key).distinct()
+        stored = self.read(partitions).join(keys, self.key, "left_semi")
+        self.replace_matching(keys, combine(stored.unionByName(rows, allowMissingColumns=True)), partitions)
+
+    def insert_absent(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Naming the `partitions` that the rows fall in saves a pass over them."""
+        partitions = self.partitions_of(rows) if partitions is None else partitions
+        if partitions:
+            # Stored keys are narrowed to the offered ones first, so that a small batch never shuffles the table.
+            taken = self.read(partitions).select(self.key).join(rows, self.key, "left_semi")
             self.append(rows.join(taken, self.key, "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
@@ -129,17 +144,9 @@ class ParquetTable:
         rewritten = changed | (offered.keys() - stored)
         extended = {name for name in stored - changed if matched.get(name, 0) < offered[name]}
         if rewritten:
-            kept = self.read(changed).join(rows, self.key, "left_anti")
-            self._save(self._balanced(kept.unionByName(self._within(rows, rewritten))), "overwrite")
+            self.replace_matching(rows.select(self.key), self._within(rows, rewritten), changed)
         if extended:
-            taken = self.read(extended).select(self.key).join(rows, self.key, "left_semi")
-            self.append(self._within(rows, extended).join(taken, self.key, "left_anti"))
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what `combine` makes of the rows together with the stored rows of the same keys."""
-        both = self.read_matching(rows).unionByName(rows.selectExpr(*self.schema.names))
-        with scratch.staged(combine(both)) as combined:
-            self.upsert(combined)
+            self.insert_absent(self._within(rows, extended), extended)
 
     def _compare(self, rows: DataFrame, partitions: set[str]) -> tuple[dict[str, int], set[str]]:
         """How many offered keys each partition holds, and which hold one with other values or twice."""
@@ -149,21 +156,18 @@ class ParquetTable:
             stored.join(rows.select(*self.key, values.alias("offered")), self.key)
             .groupBy(self.key)
             .agg((F.bool_or(F.col("stored") != F.col("offered")) | (F.count("*") > 1)).alias("changed"))
-            .groupBy(self._partition_name().alias("name"))
+            .groupBy(self.layout.partition_name().alias("name"))
             .agg(F.count("*").alias("matched"), F.bool_or("changed").alias("changed"))
         )
         with tuned_for_wide_rows(stored.sparkSession):
             found = per_partition.collect()
         return {row.name: row.matched for row in found}, {row.name for row in found if row.changed}
 
-    def _partition_name(self) -> Column:
-        return self.layout.partition().cast("string")
-
     def _folder(self, partition: str) -> Location:
         return self.location / f"{self._part}={partition}"
 
     def _within(self, rows: DataFrame, partitions: set[str]) -> DataFrame:
-        return rows.where(self._partition_name().isin(sorted(partitions))).selectExpr(*self.schema.names)
+        return rows.where(self.layout.partition_name().isin(sorted(partitions)))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather rows by partition; adaptive execution splits the large partitions and joins the small."""
@@ -257,4 +261,4 @@ class ChunkedTable(ParquetTable):
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         oldest = self._retained_from()
-        return super()._balanced(rows.where(self._partition_name() >= oldest) if oldest else rows)
+        return super()._balanced(rows.where(self.layout.partition_name() >= oldest) if oldest else rows)

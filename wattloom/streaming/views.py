@@ -8,6 +8,7 @@ only the partitions that a batch falls in. Applying a batch twice leaves every v
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +23,11 @@ from wattloom.functions.readings import latest, reading_time, type_or_unknown
 from wattloom.operators.frames import union_all
 from wattloom.operators.keyed import newest, oldest
 from wattloom.operators.messages import decode, usable
-from wattloom.operators.series import Series, max_of, quantile_slices, runs, with_earlier
+from wattloom.operators.series import Series, max_of, runs, slice_borders, slices_between, with_earlier
 from wattloom.schemas import BIGINT, DOUBLE, INT, KEY, STRING, schema
 from wattloom.sources.files import Location
 from wattloom.sources.layouts import DayChunks, HashBuckets, Layout
-from wattloom.sources.scratch import cached, staged
+from wattloom.sources.scratch import cached
 from wattloom.sources.tables import ParquetTable
 from wattloom.sources.topics import MessageSource
 from wattloom.streaming import runner
@@ -37,6 +38,29 @@ _BY_READING_DAY = DayChunks(1)
 _DEVICE_DAY = ("device_sn", "day_start")
 
 
+def _day_start() -> Column:
+    return floor_to(reading_time(), DAY).alias("day_start")
+
+
+@dataclass(frozen=True, eq=False)
+class Arrivals:
+    """One batch of usable, decoded messages.
+
+    `days` names the daily partitions that they fall in, and `slice_no` cuts them into equal ranges of `message_id`.
+    """
+
+    readings: DataFrame
+    days: list[str]
+    slice_no: Column
+
+    @classmethod
+    def of(cls, readings: DataFrame) -> Arrivals:
+        days, borders = readings.agg(
+            F.collect_set(_BY_READING_DAY.partition_name()), slice_borders(readings, "message_id")
+        ).first()
+        return cls(readings, days, slices_between(readings, "message_id", borders))
+
+
 class LiveView(ABC):
     """A view stored in `root`, which also holds the position of the stream that feeds it."""
 
@@ -47,8 +71,8 @@ class LiveView(ABC):
         self.root = root
 
     @abstractmethod
-    def apply(self, readings: DataFrame) -> None:
-        """Take in one batch of usable, decoded messages."""
+    def apply(self, batch: Arrivals) -> None:
+        """Take in one batch, which is not empty."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -56,8 +80,9 @@ class LiveView(ABC):
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         with cached(usable(decode(messages, self.metrics))) as readings:
-            if readings.count():
-                self.apply(readings)
+            batch = Arrivals.of(readings)
+            if batch.days:
+                self.apply(batch)
 
     def catch_up(self, source: MessageSource) -> None:
         runner.catch_up(self._stream(source), self, self.root / "checkpoint")
@@ -88,21 +113,21 @@ class ReadingVersions(LiveView):
         columns = schema(schema(message_id=BIGINT), _KEY_SCHEMA, schema(version_no=INT), content)
         self.versions = self._table("versions", columns, key=(*KEY, "version_no"))
 
-    def apply(self, readings: DataFrame) -> None:
+    def apply(self, batch: Arrivals) -> None:
         """Each key's last version from before the batch leads its messages, and runs of equal content follow."""
-        first_ids = readings.groupBy(*KEY).agg(F.min("message_id").alias("first_id"))
-        stored = self.versions.read(self.versions.partitions_of(readings)).join(first_ids, list(KEY))
-        with staged(newest(stored.where(F.col("message_id") < F.col("first_id")))) as known:
-            columns = [*KEY, "message_id", packed(self._CONTENT).alias("content")]
-            series = Series(KEY, "message_id", quantile_slices(readings, "message_id"))
-            found = runs(known.select(columns).union(readings.select(columns)), series, F.col("content"), carry=["content"])
-            numbered = (
-                found.join(known.select(*KEY, "version_no"), list(KEY), "left")
-                .where(F.isnull("version_no") | (F.col("run_no") > 1))
-                .withColumn("version_no", (F.col("run_no") + F.coalesce(F.col("version_no") - 1, F.lit(0))).cast("int"))
-            )
-            with staged(numbered.select("first.message_id", *KEY, "version_no", "first.content.*")) as passed:
-                self.versions.insert_absent(passed)
+        first_ids = batch.readings.groupBy(*KEY).agg(F.min("message_id").alias("first_id"))
+        stored = self.versions.read(batch.days).join(first_ids, list(KEY))
+        is_earlier = F.col("message_id") < F.col("first_id")
+
+        columns = [*KEY, "message_id", packed(self._CONTENT).alias("content")]
+        in_order = newest(stored.where(is_earlier).select(columns)).union(batch.readings.select(columns))
+        found = runs(in_order, Series(KEY, "message_id", batch.slice_no), F.col("content"), carry=["content"])
+        leaders = stored.where(is_earlier).groupBy(*KEY).agg(F.max("version_no").alias("leader_no"))
+        version_no = F.coalesce("leader_no", F.lit(1)) + F.col("run_no").cast("int") - 1
+        numbered = found.join(leaders, list(KEY), "left").select(
+            "first.message_id", *KEY, version_no.alias("version_no"), "first.content.*"
+        )
+        self.versions.append(numbered.join(stored, "message_id", "left_anti"))
 
     def read(self) -> DataFrame:
         return self.versions.read()
@@ -114,18 +139,18 @@ class DeviceStatus(LiveView):
     metrics = (POWER, DAILY_PRODUCTION)
     _CURRENT = (*KEY, "device_state", *metrics)
 
-    def __init__(self, root: Location, buckets: int = 8):
+    def __init__(self, root: Location):
         super().__init__(root)
         current = schema(_KEY_SCHEMA, device_state=INT, **dict.fromkeys(self.metrics, DOUBLE))
         columns = schema(current, messages=BIGINT, late_messages=BIGINT, last_message_id=BIGINT)
-        self.status = self._table("status", columns, HashBuckets("device_sn", buckets), ("device_sn",))
+        # Every poll asks the whole fleet, so a batch would touch all partitions however many there were.
+        self.status = self._table("status", columns, HashBuckets("device_sn", 1), ("device_sn",))
 
-    def apply(self, readings: DataFrame) -> None:
+    def apply(self, batch: Arrivals) -> None:
         """The stored status leads a device's messages as if it were the earliest of them."""
-        is_stored = F.isnotnull("last_message_id")
-        stored = self.status.read_matching(readings).withColumn("message_id", F.col("last_message_id"))
-        arrived = readings.select(*self._CURRENT, "message_id", F.lit(1).alias("messages"))
-        slices = F.when(is_stored, -1).otherwise(quantile_slices(readings, "message_id"))
+        stored = self.status.read().withColumn("message_id", F.col("last_message_id"))
+        arrived = batch.readings.select(*self._CURRENT, "message_id", F.lit(1).alias("messages"))
+        slices = F.when(F.isnotnull("last_message_id"), -1).otherwise(batch.slice_no)
         not_yet_counted = with_earlier(
             stored.unionByName(arrived, allowMissingColumns=True),
             Series(["device_sn"], "message_id", slices),
@@ -133,15 +158,10 @@ class DeviceStatus(LiveView):
             newest_before=max_of(reading_time()),
         ).where(F.isnull("counted_through") | (F.col("message_id") > F.col("counted_through")))
         late = F.coalesce("late_messages", (reading_time() < F.col("newest_before")).cast("bigint"), F.lit(0))
-        totals = [
-            F.sum("messages").alias("all"),
-            F.sum(late).alias("late"),
-            F.max("message_id").alias("last_id"),
-        ]
+        totals = [F.sum("messages").alias("all"), F.sum(late).alias("late"), F.max("message_id").alias("last_id")]
         current = newest(not_yet_counted, F.struct("collection_time", "message_id"), ["device_sn"], totals)
         renamed = ("all as messages", "late as late_messages", "last_id as last_message_id")
-        with staged(current.selectExpr(*self._CURRENT, *renamed)) as rows:
-            self.status.upsert(rows)
+        self.status.replace_partitions(current.selectExpr(*self._CURRENT, *renamed))
 
     def read(self) -> DataFrame:
         return self.status.read().drop("last_message_id")
@@ -159,15 +179,16 @@ class PowerWindows(LiveView):
         columns = schema(schema(window_start=BIGINT, device_type=STRING), statistics)
         self.windows = self._table("windows", columns, DayChunks(1, "window_start"), self._WINDOW_KEY)
 
-    def apply(self, readings: DataFrame) -> None:
-        arrived = readings.select("message_id", *KEY, type_or_unknown(), F.col(POWER).alias("power"))
-        self.firsts.insert_absent(oldest(arrived))
+    def apply(self, batch: Arrivals) -> None:
+        arrived = batch.readings.select("message_id", *KEY, type_or_unknown(), F.col(POWER).alias("power"))
+        self.firsts.insert_absent(oldest(arrived), batch.days)
 
-        touched = readings.select(self._window_starts()).distinct()
-        window_ends = touched.select(F.explode(F.array("window_start", F.col("window_start") + (HOUR - 1))))
-        nearby = self.firsts.read(self.firsts.partitions_of(window_ends.toDF("collection_time")))
+        # Windows reach across midnight in both directions.
+        days = _BY_READING_DAY.with_neighbours(batch.days)
+        touched = batch.readings.select(self._window_starts()).distinct()
         recounted = (
-            nearby.where(is_finite("power"))
+            self.firsts.read(days)
+            .where(is_finite("power"))
             .select("*", self._window_starts())
             .join(touched, "window_start", "left_semi")
             .groupBy(*self._WINDOW_KEY)
@@ -178,8 +199,7 @@ class PowerWindows(LiveView):
                 F.max("power").alias("max_power"),
             )
         )
-        with staged(recounted) as rows:
-            self.windows.upsert(rows)
+        self.windows.replace_matching(touched, recounted, days)
 
     def read(self) -> DataFrame:
         return self.windows.read()
@@ -206,12 +226,11 @@ class ReportingSessions(LiveView):
         columns = schema(device_sn=STRING, day_start=BIGINT, times=ArrayType(BIGINT), sessions=sessions)
         self.days = self._table("sessions", columns, DayChunks(1, "day_start"), _DEVICE_DAY)
 
-    def apply(self, readings: DataFrame) -> None:
-        arrived = readings.select("device_sn", floor_to(reading_time(), DAY).alias("day_start"), reading_time())
-        stored = self.days.read_matching(arrived).select(*_DEVICE_DAY, F.explode("times"))
-        # A day has at most 86,400 distinct times.
-        days = arrived.union(stored).groupBy(*_DEVICE_DAY).agg(F.sort_array(F.collect_set(reading_time())).alias("times"))
+    def apply(self, batch: Arrivals) -> None:
+        arrived = batch.readings.select("device_sn", _day_start(), F.array(reading_time()).alias("times"))
+        self.days.merge(arrived, self._sessions_of_days, batch.days)
 
+    def _sessions_of_days(self, parts: DataFrame) -> DataFrame:
         times, borders = F.col("times"), F.col("borders")
 
         def is_border(index: Column) -> Column:
@@ -223,9 +242,14 @@ class ReportingSessions(LiveView):
                 times[start].alias("start_time"), times[end - 1].alias("end_time"), (end - start).alias("readings")
             )
 
-        cut = days.withColumn("borders", F.filter(F.sequence(F.lit(0), F.size(times)), is_border))
-        with staged(cut.withColumn("sessions", F.transform(F.array_remove(borders, 0), session))) as rows:
-            self.days.upsert(rows)
+        # A day has at most 86,400 distinct times.
+        return (
+            parts.select(*_DEVICE_DAY, F.explode(times).alias("time"))
+            .groupBy(*_DEVICE_DAY)
+            .agg(F.sort_array(F.collect_set("time")).alias("times"))
+            .withColumn("borders", F.filter(F.sequence(F.lit(0), F.size(times)), is_border))
+            .withColumn("sessions", F.transform(F.array_remove(borders, 0), session))
+        )
 
     def read(self) -> DataFrame:
         """A device's window holds at most one part per hour of the calendar, however often it reports."""
@@ -257,14 +281,15 @@ class LiveHistoryMatch(LiveView):
         sides = schema(live_message_id=BIGINT, history_message_id=BIGINT, live_power=DOUBLE, history_power=DOUBLE)
         self.pairs = self._table("pairs", schema(_KEY_SCHEMA, sides))
 
-    def apply(self, readings: DataFrame) -> None:
-        halves, firsts = [], []
+    def apply(self, batch: Arrivals) -> None:
+        halves, firsts = {}, []
         for side, topic in self._SIDES.items():
             message_id, power = f"{side}_message_id", f"{side}_power"
             on_side = F.col("topic") == topic
-            halves += [F.when(on_side, F.col("message_id")).alias(message_id), F.when(on_side, F.col(POWER)).alias(power)]
+            halves |= {message_id: F.when(on_side, F.col("message_id")), power: F.when(on_side, F.col(POWER))}
             firsts += [F.min(message_id).alias(message_id), F.min_by(power, message_id).alias(power)]
-        self.pairs.merge(readings.select(*KEY, *halves), lambda rows: rows.groupBy(*KEY).agg(*firsts))
+        arrived = batch.readings.withColumns(halves).select(self.pairs.schema.names)
+        self.pairs.merge(arrived, lambda rows: rows.groupBy(*KEY).agg(*firsts), batch.days)
 
     def read(self) -> DataFrame:
         status = (
@@ -277,31 +302,37 @@ class LiveHistoryMatch(LiveView):
 
 
 class DailySummary(LiveView):
-    """A summary per device and UTC day. A correction replaces what its earlier version contributed."""
+    """A summary per device and UTC day. A correction replaces what its earlier version contributed.
+
+    The few columns that the summary needs are logged once per key and batch. The log is never rewritten.
+    """
 
     metrics = (POWER, DAILY_PRODUCTION)
 
     def __init__(self, root: Location):
         super().__init__(root)
         reading = schema(_KEY_SCHEMA, message_id=BIGINT, device_state=INT, **dict.fromkeys(self.metrics, DOUBLE))
-        self.current = self._table("readings", schema(reading, day_start=BIGINT))
+        self.log = self._table("readings", reading, key=(*KEY, "message_id"))
         counts = schema(device_sn=STRING, day_start=BIGINT, readings=BIGINT, alarm_readings=BIGINT)
         columns = schema(counts, mean_power=DOUBLE, peak_power=DOUBLE, production_kwh=DOUBLE)
         self.summary = self._table("summary", columns, DayChunks(1, "day_start"), _DEVICE_DAY)
 
-    def apply(self, readings: DataFrame) -> None:
-        arrived = readings.withColumn("day_start", floor_to(reading_time(), DAY))
-        self.current.merge(arrived, newest)
-        touched_days = self.current.read_matching(arrived, _DEVICE_DAY).groupBy(*_DEVICE_DAY)
-        summary = touched_days.agg(
-            F.count("*").alias("readings"),
-            F.count_if(F.col("device_state") == ALARM).alias("alarm_readings"),
-            F.avg(finite(POWER)).alias("mean_power"),
-            F.max(finite(POWER)).alias("peak_power"),
-            latest(finite(DAILY_PRODUCTION)).alias("production_kwh"),
+    def apply(self, batch: Arrivals) -> None:
+        self.log.append(newest(batch.readings.select(self.log.schema.names)))
+        touched = batch.readings.select("device_sn", _day_start()).distinct()
+        logged = self.log.read(batch.days).select("*", _day_start()).join(touched, list(_DEVICE_DAY), "left_semi")
+        summary = (
+            newest(logged)
+            .groupBy(*_DEVICE_DAY)
+            .agg(
+                F.count("*").alias("readings"),
+                F.count_if(F.col("device_state") == ALARM).alias("alarm_readings"),
+                F.avg(finite(POWER)).alias("mean_power"),
+                F.max(finite(POWER)).alias("peak_power"),
+                latest(finite(DAILY_PRODUCTION)).alias("production_kwh"),
+            )
         )
-        with staged(summary) as rows:
-            self.summary.upsert(rows)
+        self.summary.replace_matching(touched, summary, batch.days)
 
     def read(self) -> DataFrame:
         by_day = self.summary.read().withColumn("day_start", utc_day(F.col("day_start")))
