@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.catalog import METRIC_COLUMNS, POWER
-from wattloom.functions.columns import packed
-from wattloom.functions.epochs import DAY, day_number, epoch_of
+from wattloom.catalog import ALARM, METRIC_COLUMNS, NORMAL, OFFLINE, POWER
+from wattloom.functions.columns import fingerprint
+from wattloom.functions.epochs import DAY, HOUR, day_number, epoch_of, floor_to, utc_day
 from wattloom.functions.numbers import is_finite
 from wattloom.functions.readings import latest, reading_day, reading_time
 from wattloom.operators.joins import lookup
@@ -37,8 +37,8 @@ def latest_status(devices: DataFrame, readings: DataFrame, now: datetime, silent
             latest(F.col("device_state")).alias("last_known_state"),
         )
     )
-    last_time = F.col("last_time")
-    status = F.when(last_time.isNull(), "never").when(last_time < moment - silent_after, "silent").otherwise("reporting")
+    is_silent = F.col("last_time") < moment - silent_after
+    status = F.when(F.isnull("last_time"), "never").when(is_silent, "silent").otherwise("reporting")
     return newest.join(devices.select("device_sn", F.lit(True).alias("listed")), "device_sn", "full").select(
         "device_sn", F.isnotnull("listed").alias("is_listed"), status.alias("status"), *newest.columns[1:]
     )
@@ -64,7 +64,7 @@ def reading_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:
         .groupBy("device_sn")
         .agg(F.min("gap_seconds").alias("usual_seconds"))
     )
-    gaps = lookup(intervals, usual, ["device_sn"], spread_by=["gap_end"])
+    gaps = lookup(intervals, materialize(usual), ["device_sn"], spread_by=["gap_end"])
     return gaps.where(F.col("gap_seconds") > factor * F.col("usual_seconds")).withColumn(
         "same_day", day_number(start) == day_number(end)
     )
@@ -85,11 +85,39 @@ def state_intervals(readings: DataFrame) -> DataFrame:
     )
 
 
+def daily_availability(readings: DataFrame, max_hold: int = HOUR) -> DataFrame:
+    """The seconds that each device spent in each state per day, and the share of them that was normal.
+
+    A state holds until the next reading that has one, but for at most `max_hold` seconds, so nights and silences
+    count for nothing. Time is split at midnight.
+    """
+    stated = keyed(readings).where(F.isnotnull("device_state")).select(*KEY, "device_state")
+    spans = with_earlier(stated, device_series(), since=last_of(reading_time()), state=last_of(F.col("device_state")))
+    since, day = F.col("since"), F.col("day_start")
+    until = F.least(reading_time(), since + max_hold)
+    seconds = F.least(until, day + DAY) - F.greatest(since, day)
+
+    def seconds_in(state: int) -> Column:
+        return F.sum(F.when(F.col("state") == state, seconds).otherwise(0))
+
+    return (
+        spans.withColumn("day_start", F.explode(F.sequence(floor_to(since, DAY), until - 1, F.lit(DAY))))
+        .groupBy("device_sn", utc_day(day).alias("reading_day"))
+        .agg(
+            F.sum(seconds).alias("observed_seconds"),
+            seconds_in(NORMAL).alias("normal_seconds"),
+            seconds_in(ALARM).alias("alarm_seconds"),
+            seconds_in(OFFLINE).alias("offline_seconds"),
+            (seconds_in(NORMAL) / F.sum(seconds)).alias("availability"),
+        )
+    )
+
+
 def frozen_runs(readings: DataFrame, min_readings: int = 3) -> DataFrame:
     """Runs of readings equal in every metric while claiming output, the sign of a stuck logger."""
     power = F.col("first")[POWER]
-    found = runs(keyed(readings), device_series(), packed(METRIC_COLUMNS), carry=[POWER])
-    return found.where((F.col("length") >= min_readings) & is_finite(power) & (power > 0)).selectExpr(
+    found = runs(keyed(readings), device_series(), fingerprint(METRIC_COLUMNS), carry=[POWER], min_length=min_readings)
+    return found.where(is_finite(power) & (power > 0)).selectExpr(
         "device_sn",
         "first.collection_time as start_time",
         "last as end_time",

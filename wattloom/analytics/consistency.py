@@ -33,13 +33,14 @@ def high_water_marks(
     served = union_all(keys(tier, rows) for tier, rows in serving.items())
     device_marks = materialize(served.groupBy(per_device).agg(F.max(reading_time()).alias("device_mark")))
     one_per_tier = device_marks.groupBy("tier").agg(F.max("device_mark").alias("tier_mark"))
-    marks = (
+    marks = materialize(
         devices.select(F.explode(F.lit([tier.name for tier in serving])).alias("tier"), "device_sn")
         .join(F.broadcast(one_per_tier), "tier", "left")
         .join(device_marks, per_device, "left")
         .fillna(0)
     )
-    stored = union_all(keys(tier, rows) if tier.is_intraday else keys(tier, rows).distinct() for tier, rows in lake.items())
+    lake_keys = {tier: keys(tier, rows) for tier, rows in lake.items()}
+    stored = union_all(found if tier.is_intraday else found.distinct() for tier, found in lake_keys.items())
     waiting = lookup(stored, marks, per_device).groupBy(per_device).agg(
         *(F.count_if(reading_time() > F.col(mark)).alias(f"above_{mark}") for mark in ("tier_mark", "device_mark"))
     )
@@ -60,7 +61,8 @@ def drift(lake: DataFrame, serving: DataFrame) -> DataFrame:
     return (
         both.where(~F.col("lake").eqNullSafe(F.col("serving")))
         .select(*KEY, status.alias("status"), differing.alias("differing"))
-        .withColumns({"differing_count": F.array_size("differing"), "differing_columns": F.array_join("differing", ",")})
+        .withColumn("differing_count", F.array_size("differing"))
+        .withColumn("differing_columns", F.array_join("differing", ","))
         .drop("differing")
     )
 
@@ -73,9 +75,10 @@ def overwrite_loss(intraday_messages: DataFrame, lake: DataFrame) -> DataFrame:
         return F.sum(F.expr(" + ".join(terms)))
 
     incoming = newest(usable(decode(intraday_messages)).select(*KEY, "message_id", packed(METRIC_COLUMNS).alias("new")))
-    live_rows = lake.where(F.col("source") == REALTIME).select(*KEY, "device_state", packed(METRIC_COLUMNS).alias("old"))
     return (
-        live_rows.join(incoming, list(KEY))
+        lake.where(F.col("source") == REALTIME)
+        .select(*KEY, "device_state", packed(METRIC_COLUMNS).alias("old"))
+        .join(incoming, list(KEY))
         .groupBy("device_sn", reading_day())
         .agg(
             F.count("*").alias("replaced_rows"),

@@ -37,8 +37,9 @@ def production_by_day(totals: DataFrame) -> DataFrame:
 
 def energy_from_counters(readings: DataFrame) -> DataFrame:
     """Daily energy from the rises of each lifetime counter. A fall is a restart, and 0.0 means "not sent"."""
-    counters = keyed(readings).select(*KEY, *(F.when(finite(name) > 0, F.col(name)).alias(name) for name in TOTAL_COLUMNS))
-    with_previous = with_earlier(counters, device_series(), **{f"previous_{name}": last_of(F.col(name)) for name in TOTAL_COLUMNS})
+    sent = (F.when(finite(name) > 0, F.col(name)).alias(name) for name in TOTAL_COLUMNS)
+    previous = {f"previous_{name}": last_of(F.col(name)) for name in TOTAL_COLUMNS}
+    with_previous = with_earlier(keyed(readings).select(*KEY, *sent), device_series(), **previous)
     changes = [F.col(name) - F.col(f"previous_{name}") for name in TOTAL_COLUMNS]
     days = with_previous.groupBy("device_sn", SLICE).agg(
         stack(
@@ -60,6 +61,7 @@ def intraday_against_daily(readings: DataFrame, daily_totals: DataFrame, max_gap
     seconds = reading_time() - F.last(F.when(power.isNotNull(), reading_time()), ignorenulls=True).over(earlier)
     mean_power = (power + F.last(power, ignorenulls=True).over(earlier)) / 2
     covered = F.when(F.isnotnull("mean_power") & (F.col("seconds") <= max_gap), F.col("seconds"))
+    watt_seconds = F.coalesce(F.sum(covered * F.col("mean_power")), F.lit(0.0))
     measured = (
         keyed(readings)
         .withColumn("day_start", floor_to(reading_time(), DAY))
@@ -67,7 +69,7 @@ def intraday_against_daily(readings: DataFrame, daily_totals: DataFrame, max_gap
         .groupBy(day)
         .agg(
             F.coalesce(F.sum(covered), F.lit(0)).alias("covered_seconds"),
-            F.coalesce(F.sum(covered * F.col("mean_power")) / _WATT_SECONDS_PER_KWH, F.lit(0.0)).alias("integrated_kwh"),
+            (watt_seconds / _WATT_SECONDS_PER_KWH).alias("integrated_kwh"),
             F.max(finite(DAILY_PRODUCTION)).alias("counter_kwh"),
         )
     )
@@ -115,7 +117,10 @@ def balance_rollup(devices: DataFrame, daily_totals: DataFrame) -> DataFrame:
     )
     scope = F.get(F.lit(["type_month", "type", "month", "fleet"]), F.grouping_id().cast("int"))
     cube = device_months.cube("type", "month").agg(
-        scope.alias("scope"), F.count_distinct("device_sn").alias("device_count"), F.sum("days").alias("device_days"), *sums
+        scope.alias("scope"),
+        F.count_distinct("device_sn").alias("device_count"),
+        F.sum("days").alias("device_days"),
+        *sums,
     )
     return cube.select(
         "scope",
@@ -148,12 +153,43 @@ def rolling_production(daily_totals: DataFrame) -> DataFrame:
     )
 
 
+def outage_losses(daily_totals: DataFrame) -> DataFrame:
+    """Each run of consecutive days on which a device produced nothing, and the energy that this cost.
+
+    A day's loss is the mean of the devices that did produce, times the device's usual multiple of that mean. It is
+    null for a device that has never produced.
+    """
+    day, kwh = F.col("production_day"), F.col("production_kwh")
+    days = materialize(production_by_day(daily_totals))
+    fleet = materialize(days.where(kwh > 0).groupBy(day).agg(F.avg(kwh).alias("fleet_kwh")))
+    per_device = Window.partitionBy("device_sn")
+
+    def while_producing(name: str) -> Column:
+        return F.sum(F.when(kwh > 0, F.col(name))).over(per_device)
+
+    return (
+        lookup(days, fleet, ["production_day"], "left", spread_by=["device_sn"])
+        .withColumn("multiple", while_producing("production_kwh") / while_producing("fleet_kwh"))
+        .where(kwh == 0)
+        .withColumn("outage", F.unix_date(day) - F.row_number().over(per_device.orderBy(day)))
+        .groupBy("device_sn", "outage")
+        .agg(
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+            F.count("*").alias("days"),
+            F.sum(F.col("multiple") * F.zeroifnull("fleet_kwh")).alias("lost_kwh"),
+        )
+        .drop("outage")
+    )
+
+
 def yield_ranking(readings: DataFrame, daily_totals: DataFrame) -> DataFrame:
     """Each device's daily kWh per rated kW, with its rank in the fleet and the fleet's exact median.
 
     Both come from running counts over slices of a day's distinct yields, so no task sorts the whole fleet.
     """
-    ratings = keyed(readings).where(finite("rated_power") > 0).groupBy("device_sn").agg(latest(F.col("rated_power")).alias("rating"))
+    rated = keyed(readings).where(finite("rated_power") > 0)
+    ratings = rated.groupBy("device_sn").agg(latest(F.col("rated_power")).alias("rating"))
     specific_yield = F.round(F.col("production_kwh") * 1_000 / F.col("rating"), 6)
     yields = materialize(
         production_by_day(daily_totals)
@@ -175,7 +211,7 @@ def yield_ranking(readings: DataFrame, daily_totals: DataFrame) -> DataFrame:
     fleet_sizes = ranks.groupBy("production_day").agg(F.sum("count").alias("fleet"))
     median = (yield_at(F.expr("(fleet + 1) div 2")) + yield_at(F.expr("fleet div 2 + 1"))) / 2 + 0.0
     with_sizes = lookup(ranks, fleet_sizes, ["production_day"], spread_by=["best_first"])
-    medians = with_sizes.groupBy("production_day").agg(median.alias("fleet_median"))
+    medians = materialize(with_sizes.groupBy("production_day").agg(median.alias("fleet_median")))
     return lookup(yields.join(ranks, place), medians, ["production_day"], spread_by=["device_sn"]).select(
         "device_sn", "production_day", "specific_yield", "yield_rank", "fleet_median"
     )

@@ -37,9 +37,10 @@ def excursions(
         f"{name}_inside_at": last_of(F.when(F.col(name).between(*band), reading_time())) for name, band in bands.items()
     }
     sides = (F.when(F.col(name) < low, "low").when(F.col(name) > high, "high") for name, (low, high) in bands.items())
+    by_metric = stack(metric=map(F.lit, bands), least=map(finite, bands), side=sides, after=map(F.col, last_inside))
     outside = (
         with_earlier(keyed(readings).select(*KEY, *bands), device_series(), **last_inside)
-        .select(*KEY, stack(metric=map(F.lit, bands), least=map(finite, bands), side=sides, after=map(F.col, last_inside)))
+        .select(*KEY, by_metric)
         .where(F.isnotnull("side") & (F.col("least") > 0))
     )
     episodes = runs(
@@ -70,17 +71,22 @@ def voltage_baseline(readings: DataFrame, deviations: float = 3.0, max_passes: i
     volts = F.col("volts")
     values = keyed(readings).select("device_sn", finite(GRID_VOLTAGE).alias("volts")).where(volts > 0)
     tally = materialize(values.groupBy("device_sn", "volts").count())
-    limits = tally.groupBy("device_sn").agg(F.min(volts).alias("low"), F.max(volts).alias("high"), F.avg(volts).alias("near"))
+    limits = tally.groupBy("device_sn").agg(
+        F.min(volts).alias("low"), F.max(volts).alias("high"), F.avg(volts).alias("near")
+    )
 
     passes = []
     for done in range(max_passes + 1):
-        kept = lookup(tally, limits, ["device_sn"], spread_by=["volts"]).where(volts.between(F.col("low"), F.col("high")))
-        moments = materialize(_moments(kept))
+        limited = lookup(tally, limits, ["device_sn"], spread_by=["volts"])
+        moments = materialize(_moments(limited.where(volts.between(F.col("low"), F.col("high")))))
         passes.append(moments.withColumn("rounds", F.lit(done)))
         reach = F.col("deviation") * (deviations * _SLACK)
         low, high = F.col("baseline") - reach, F.col("baseline") + reach
         limits = moments.where((F.col("low") < low) | (F.col("high") > high)).select(
-            "device_sn", F.greatest("low", low).alias("low"), F.least("high", high).alias("high"), F.col("baseline").alias("near")
+            "device_sn",
+            F.greatest("low", low).alias("low"),
+            F.least("high", high).alias("high"),
+            F.col("baseline").alias("near"),
         )
         if limits.isEmpty():
             break

@@ -21,7 +21,11 @@ _QUANTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 def latest_rows(lake_rows: DataFrame, tier: Tier = INTRADAY, count: int = 5) -> DataFrame:
     """The newest keys of a tier over all devices, ties by serial, with its headline metrics."""
-    rows = keyed(lake_rows) if tier.is_intraday else collapse_repeats(keyed(lake_rows))
+    rows = keyed(lake_rows)
+    if not tier.is_intraday:
+        # The newest keys lie in at most as many periods, so only those need their repeats collapsed.
+        newest_periods = rows.select(reading_time()).distinct().orderBy(reading_time().desc()).limit(count)
+        rows = collapse_repeats(rows.join(F.broadcast(newest_periods), "collection_time", "left_semi"))
     metrics = HEADLINE_METRICS if tier.is_intraday else TOTAL_COLUMNS
     top = rows.orderBy(reading_time().desc(), "device_sn").limit(count)
     readable = readable_time(reading_time()).alias("readable_time")

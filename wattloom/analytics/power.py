@@ -50,12 +50,16 @@ def hourly_summary(readings: DataFrame) -> DataFrame:
 def resample(readings: DataFrame, step: int = QUARTER_HOUR, max_gap: int = HOUR) -> DataFrame:
     """Each device's power on a regular grid, interpolated across gaps of at most `max_gap` seconds."""
     time, power, time_before, power_before = map(F.col, ("collection_time", "power", "time_before", "power_before"))
-    pairs = with_earlier(_power_points(readings), device_series(), time_before=last_of(time), power_before=last_of(power))
+    points = _power_points(readings)
+    pairs = with_earlier(points, device_series(), time_before=last_of(time), power_before=last_of(power))
     covered_from = F.when(time - max_gap <= time_before, time_before + 1).otherwise(time)
     between = F.col("grid_time") != time
     on_line = power_before + (power - power_before) * (F.col("grid_time") - time_before) / (time - time_before)
     return pairs.select("*", _grid_times(covered_from, time, step)).select(
-        "device_sn", "grid_time", F.when(between, on_line).otherwise(power).alias("power"), between.alias("interpolated")
+        "device_sn",
+        "grid_time",
+        F.when(between, on_line).otherwise(power).alias("power"),
+        between.alias("interpolated"),
     )
 
 

@@ -11,7 +11,7 @@ from wattloom.functions.epochs import HOUR, floor_to
 from wattloom.functions.readings import reading_time
 from wattloom.operators.frames import stack
 from wattloom.operators.keyed import newest
-from wattloom.operators.messages import decode, usable
+from wattloom.operators.messages import decode, first_arrivals, usable
 from wattloom.operators.series import Series, quantile_slices, runs
 from wattloom.schemas import KEY, READING
 from wattloom.sources.scratch import materialize
@@ -81,12 +81,9 @@ def hourly_batches(messages: DataFrame) -> DataFrame:
 
 def arrival_lag(live_messages: DataFrame) -> DataFrame:
     """By hour of arrival, the seconds that readings took to first reach the topic. Quantiles are estimates."""
-    firsts = usable(decode(live_messages, metrics=())).groupBy(*KEY).agg(
-        F.min_by("appended_at", "message_id").alias("appended_at")
-    )
     lag = F.unix_seconds("appended_at") - reading_time()
     quantiles = F.percentile_approx(lag, list(_LAG_QUANTILES.values()))
-    return firsts.groupBy(_arrival_hour()).agg(
+    return first_arrivals(live_messages).groupBy(_arrival_hour()).agg(
         F.count("*").alias("readings"),
         F.count_if(lag < 0).alias("early_readings"),
         F.max(lag).alias("max_lag"),

@@ -57,7 +57,8 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
 
     api = DeviceApi(args.api_url, Credentials.from_environment(), tasks=args.tasks)
     granularities = (tier_named(name).granularity for name in args.tiers)
-    settings = BackfillSettings(default_starts={number: args.since or DEFAULT_STARTS[number] for number in granularities})
+    starts = {number: args.since or DEFAULT_STARTS[number] for number in granularities}
+    settings = BackfillSettings(default_starts=starts)
     collector = Collector(Location(spark, args.state), api, _topics(spark, args.topics), settings)
     collector.follow(api, fleet, args.poll_seconds).awaitTermination()
 

@@ -32,3 +32,12 @@ def translate(text: Column, mapping: Mapping[str, str]) -> Column:
 def packed(columns: Iterable[str]) -> Column:
     """The named columns as one struct. Structs compare with null equal to null and NaN equal to NaN."""
     return F.expr(f"struct({', '.join(f'`{column}`' for column in columns)})")
+
+
+def fingerprint(columns: Iterable[str]) -> Column:
+    """128 bits that stand for the named columns when rows are compared, so that the columns need no shuffle.
+
+    Null equals null and NaN equals NaN. Hashing skips nulls, so which columns are null is hashed as well.
+    """
+    parts = [part for column in columns for part in (f"`{column}`", f"isnull(`{column}`)")]
+    return F.expr(f"array(xxhash64({', '.join(parts)}), xxhash64({', '.join(reversed(parts))}))")

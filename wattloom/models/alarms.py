@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.catalog import ALARM, GRID_FREQUENCY, GRID_VOLTAGE, NORMAL, POWER
-from wattloom.functions.numbers import finite, is_finite, ratio
+from wattloom.functions.numbers import finite, ratio
 from wattloom.functions.readings import dc_input
 from wattloom.operators.frames import spread
 from wattloom.sources.scratch import cached
@@ -57,7 +57,8 @@ def fit_alarm_model(readings: DataFrame, seed: int = 0) -> PipelineModel:
     with cached(spread(labelled)) as training:
         if training.count() == 0:
             return PipelineModel([SQLTransformer(statement=f"SELECT *, 0.5d AS {PROBABILITY} FROM __THIS__")])
-        return Pipeline(stages=[VectorAssembler(inputCols=list(_USUAL_VALUES), outputCol="features"), forest]).fit(training)
+        assembler = VectorAssembler(inputCols=list(_USUAL_VALUES), outputCol="features")
+        return Pipeline(stages=[assembler, forest]).fit(training)
 
 
 def with_alarm_probability(readings: DataFrame, model: PipelineModel) -> DataFrame:

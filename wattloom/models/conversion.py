@@ -23,11 +23,12 @@ def conversion_lines(readings: DataFrame) -> DataFrame:
     complete = keyed(readings).where(all_of(map(is_finite, DC_POWER_COLUMNS)) & has_plausible_power())
     points = complete.select("device_sn", dc_input().alias("x"), F.col(POWER).alias("y")).where(F.col("x") > 0)
     x_varies, y_varies = (F.min(name) < F.max(name) for name in "xy")
+    explained = ratio(F.covar_pop("x", "y") ** 2, F.var_pop("x") * F.var_pop("y"))
     return points.groupBy("device_sn").agg(
         F.count("*").alias("readings"),
         F.when(x_varies, F.regr_slope("y", "x")).alias("slope"),
         F.when(x_varies, F.regr_intercept("y", "x")).alias("intercept"),
-        F.when(x_varies & y_varies, ratio(F.covar_pop("x", "y") ** 2, F.var_pop("x") * F.var_pop("y"))).alias("r_squared"),
+        F.when(x_varies & y_varies, explained).alias("r_squared"),
     )
 
 

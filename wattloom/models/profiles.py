@@ -28,7 +28,8 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     )
     means = [F.col(f"hour_{number}") for number in DAYLIGHT_HOURS]
     shape = F.array(*(mean / F.col("day_sum") for mean in means))
-    return hourly.withColumn("day_sum", total(means)).where(F.col("day_sum") > 0).select("device_sn", "reading_day", shape.alias("shape"))
+    complete = hourly.withColumn("day_sum", total(means)).where(F.col("day_sum") > 0)
+    return complete.select("device_sn", "reading_day", shape.alias("shape"))
 
 
 def assign_clusters(profiles: DataFrame, clusters: int = 3, starts: int = 6) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Steps = Sequence[dict[str, Column]]
 
@@ -15,6 +16,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows with exactly the schema's columns; those they lack are null."""
+    present = set(rows.columns)
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in present}
+    return rows.withColumns(absent).select(schema.names)
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share a scan with fewer splits than cores among all cores, ahead of costly work on each row.
 

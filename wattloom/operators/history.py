@@ -22,9 +22,8 @@ from wattloom.operators.live import HTTP_OK
 
 OK = "ok"
 
-# Items are read as maps, which tell an absent value from a null one and reveal extra members by their size.
 _ITEM = strict.Shape(
-    "map<string, string>",
+    "struct<key: string, name: string, value: string, unit: string>",
     rf"OBJECT<(?:key: STRING, )?(?:name: STRING, )?unit: STRING(?:, value: {strict.ANYTHING.pattern})?>",
 )
 _RECORDS = strict.list_of(strict.object_of(time=strict.TEXT, itemList=strict.list_of(_ITEM)))
@@ -49,14 +48,20 @@ def _read_header(document: Column) -> Column:
 
 
 def _read_item(item: Column) -> Column:
-    """Null unless the item has a unit, exactly one of `key` and `name`, and at most a value besides."""
-    has_value = F.map_contains_key(item, "value")
+    """Null unless the item has a unit and exactly one of `key` and `name`."""
     name = F.coalesce(item["key"], item["name"])
-    value = F.when(has_value, parse_decimal(item["value"])).otherwise(0.0)
-    shaped = none_null(name, item["unit"]) & (F.size(item) == 2 + has_value.cast("int"))
+    value = F.when(item["value"].isNull(), 0.0).otherwise(parse_decimal(item["value"]))
+    shaped = item["unit"].isNotNull() & (item["key"].isNull() != item["name"].isNull())
     return F.when(shaped, F.struct(name.alias("api_name"), value.alias("value"), item["unit"].alias("unit")))
 
 
+def _null_members(payload: Column, document: Column) -> Column:
+    """The item members that are JSON null, which a struct cannot tell from absent ones. Few payloads have any."""
+    records = F.try_variant_get(document, "$.dataList", "array<struct<itemList: array<map<string, string>>>>")
+    members = F.flatten(F.transform(F.flatten(records["itemList"]), F.map_entries))
+    return F.when(payload.contains("null"), F.filter(members, lambda member: member["value"].isNull())["key"])
+
+
 def _read_record(record: Column) -> Column:
     return F.struct(record["time"].alias("time"), F.transform(record["itemList"], _read_item).alias("items"))
 
@@ -87,6 +92,7 @@ def _judging_steps() -> Steps:
         _RECORDS.fits(F.col("_signature"))
         & F.forall(records, lambda record: none_null(record["time"], record["items"]))
         & F.forall(faulty, F.isnotnull)
+        & ~F.arrays_overlap("_nulls", F.lit(["key", "name"])).eqNullSafe(True)
     )
     unknown = F.filter(faulty, lambda item: ~is_known(item))
     fault = (
@@ -96,6 +102,7 @@ def _judging_steps() -> Steps:
         .when(~is_shaped.eqNullSafe(True), finding("bad_shape", "malformed records", F.col("_signature")))
         .when(F.size(unknown) > 0, finding("unknown_metric", "not in the catalog", names(unknown)))
         .when(F.size(faulty) > 0, finding("bad_value", "not a number", names(faulty)))
+        .when(F.array_contains("_nulls", "value"), finding("bad_value", "a value is null"))
     )
     ok = F.isnull("_fault")
     return (
@@ -106,6 +113,7 @@ def _judging_steps() -> Steps:
         {
             "_envelope": _read_header(document),
             "_signature": F.schema_of_variant(strict.member(document, "dataList")),
+            "_nulls": _null_members(payload, document),
             "_faulty": F.filter(F.flatten(records["items"]), lambda item: ~(is_finite(item["value"]) & is_known(item))),
         },
         {"_fault": fault},

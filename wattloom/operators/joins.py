@@ -29,20 +29,23 @@ def lookup(
 ) -> DataFrame:
     """Join many `rows` to a flat `table` with one row per key; `how` is an inner or left join of any kind.
 
-    The table is computed once and measured. It is broadcast if it is small. Otherwise both sides are
-    shuffled, and the rows of each hot key are divided among tasks by their `spread_by` columns.
+    The table is measured first, so a costly one should be materialized. It is broadcast if it is small. Otherwise
+    both sides are shuffled, and the rows of each hot key are divided among tasks by their `spread_by` columns.
     """
     on = list(on)
-    table = scratch.materialize(table)
     if _size_in_memory(table) <= broadcast_bytes:
         return rows.join(F.broadcast(table), on, how)
 
     most_frequent = rows.groupBy(on).count().orderBy(F.desc("count")).limit(_HOT_KEYS)
     shares = scratch.materialize(most_frequent.select(*on, F.ceil(F.col("count") / rows_per_task).alias("_shares")))
     count = F.coalesce("_shares", F.lit(1))
-    divided = rows.join(F.broadcast(shares), on, "left").withColumn("_share", F.pmod(F.xxhash64(*spread_by), count))
-    copied = table.join(F.broadcast(shares), on, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), count - 1)))
-    return divided.drop("_shares").join(copied.drop("_shares"), [*on, "_share"], how).drop("_share")
+
+    def with_share(side: DataFrame, share: Column) -> DataFrame:
+        return side.join(F.broadcast(shares), on, "left").withColumn("_share", share).drop("_shares")
+
+    divided = with_share(rows, F.pmod(F.xxhash64(*spread_by), count))
+    copied = with_share(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return divided.join(copied, [*on, "_share"], how).drop("_share")
 
 
 def _size_in_memory(table: DataFrame) -> int:

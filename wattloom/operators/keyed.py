@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.columns import none_null, packed
 from wattloom.operators.joins import lookup
 from wattloom.schemas import KEY
+from wattloom.sources.scratch import materialize
 
 
 def has_key() -> Column:
@@ -56,7 +57,7 @@ def key_violations(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     Repeats are found on the key columns alone, so only offending rows are shuffled at full width.
     """
     key = [*within, *KEY]
-    repeated = keyed(rows).groupBy(key).count().where(F.col("count") > 1).drop("count")
+    repeated = materialize(keyed(rows).groupBy(key).count().where(F.col("count") > 1).drop("count"))
     offending = rows.where(~has_key()).unionByName(lookup(keyed(rows), repeated, key, spread_by=rows.columns))
     no_serial, no_time = (F.col(name).isNull() for name in KEY)
     violation = (

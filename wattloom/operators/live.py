@@ -65,8 +65,9 @@ def _is_whole(entry: Column) -> Column:
 def _with_faults(entry: Column) -> Column:
     """Add the catalog names without a number, even where a later point overrides them, and those missing."""
     required = constant([metric.api_name for metric in METRICS if metric.required], "array<string>")
-    not_numeric = F.filter(entry["names"], lambda name, index: ~is_finite(entry["values"][index]) & name.isin(*API_NAMES))
-    return entry.withField("not_numeric", not_numeric).withField("missing", F.array_except(required, entry["names"]))
+    names, values = entry["names"], entry["values"]
+    not_numeric = F.filter(names, lambda name, index: ~is_finite(values[index]) & name.isin(*API_NAMES))
+    return entry.withField("not_numeric", not_numeric).withField("missing", F.array_except(required, names))
 
 
 def is_valid(entry: Column) -> Column:
@@ -110,7 +111,10 @@ def judge_polls(polls: DataFrame) -> DataFrame:
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
     refused = F.col("error_code").isNotNull()
     outcome = (
-        F.when(~answered, "http_error").when(refused, "refused").when(F.col("success"), "processed").otherwise("skipped")
+        F.when(~answered, "http_error")
+        .when(refused, "refused")
+        .when(F.col("success"), "processed")
+        .otherwise("skipped")
     )
     has_dead_letter = refused | ~F.forall("entries", is_valid)
     judged = judge_envelopes(spread(polls, "poll_id").withColumn("payload", F.when(answered, F.col("payload"))))

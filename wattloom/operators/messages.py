@@ -47,9 +47,8 @@ def live_body() -> Column:
 
 def history_body(metrics: Sequence[str] = METRIC_COLUMNS) -> Column:
     """A reading or total as JSON with its four identifying members and only its finite metrics."""
-    never_omitted = (
-        f"coalesce({name}::variant, parse_json('null')) as {name}" for name in ("device_sn", "device_type", "granularity")
-    )
+    identity = ("device_sn", "device_type", "granularity")
+    never_omitted = (f"coalesce({name}::variant, parse_json('null')) as {name}" for name in identity)
     return _to_json((*never_omitted, "string(collection_time) as collection_time"), metrics, omit_nulls=True)
 
 
@@ -152,6 +151,12 @@ def unusable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull("reason"))
 
 
+def first_arrivals(messages: DataFrame) -> DataFrame:
+    """Each key with the `appended_at` of its first message."""
+    keys = usable(decode(messages, metrics=()))
+    return keys.groupBy(*KEY).agg(F.min_by("appended_at", "message_id").alias("appended_at"))
+
+
 def header(name: str, data_type: str = "string") -> Column:
     """A column of a published message's origin."""
     return F.col("headers")[name].cast(data_type).alias(name)

@@ -116,6 +116,7 @@ def runs(
     *,
     carry: Sequence[str] = (),
     max_step: int | None = None,
+    min_length: int = 1,
     measures: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> DataFrame:
     """One row for each maximal run of consecutive rows that are equal in `same` and at most `max_step` apart.
@@ -123,6 +124,7 @@ def runs(
     Next to the keys a run has its `run_no` from 1, its `length`, `first` (a struct of its first row's
     order and `carry` columns), `last` (its last row's order) and `next` (the following run's `first`).
     `measures` maps further columns to aggregates that can be applied in steps, such as `max` or `sum`.
+    Runs shorter than `min_length` are left out, most of them before they leave their slice.
     """
     keys, order = series.keys, series.order
     start = F.col("first")[order]
@@ -144,9 +146,8 @@ def runs(
 
     # Pieces are the runs within one slice.
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(order)
-    single = rows.withColumns(
-        {SLICE: series.slice_no, "same": same, "first": F.struct(order, *carry), "last": F.col(order), "length": F.lit(1)}
-    )
+    as_run = {"first": F.struct(order, *carry), "last": F.col(order), "length": F.lit(1)}
+    single = rows.withColumns({SLICE: series.slice_no, "same": same} | as_run)
     numbered = single.withColumns(
         {"opens": (~follows_on(in_slice)).cast("int"), "next": F.lead("first").over(in_slice)}
     ).withColumn("piece_no", F.sum("opens").over(in_slice))
@@ -158,8 +159,10 @@ def runs(
     at_edge = is_first | F.col("next").isNull()
     in_lane = Window.partitionBy(*keys, "lane").orderBy("last")
     runs_since_edge_before = F.when(is_first, (~follows_on(in_lane)).cast("int")).otherwise(F.col("piece_no") - 1)
+    long_enough = F.col("length") >= min_length
     linked = (
-        pieces.withColumns({"lane": F.when(~at_edge, F.col(SLICE)), "same": F.when(at_edge, F.col("same"))})
+        pieces.where(at_edge | long_enough)
+        .withColumns({"lane": F.when(~at_edge, F.col(SLICE)), "same": F.when(at_edge, F.col("same"))})
         .withColumns({"step": runs_since_edge_before, "next": F.coalesce("next", F.lead("first").over(in_lane))})
         .withColumn("count", F.sum("step").over(in_lane))
     )
@@ -168,4 +171,5 @@ def runs(
     # In the shared lane `count` is the run's number; inner runs count on from the run that ends before them.
     runs_before_slice = F.max(F.when(F.col("lane").isNull(), F.col("count") - F.col("piece_no")))
     run_no = runs_before_slice.over(Window.partitionBy(*keys, SLICE)) + F.col("piece_no")
-    return whole.select(*keys, run_no.alias("run_no"), "length", "first", "last", "next", *(measures or ()))
+    found = whole.select(*keys, run_no.alias("run_no"), "length", "first", "last", "next", *(measures or ()))
+    return found.where(long_enough)

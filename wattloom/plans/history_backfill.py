@@ -49,7 +49,8 @@ class HistoryBackfill:
         self.topics = topics
         self.settings = settings
         self.responses = Journal(root / "history_responses", schemas.HISTORY_RESPONSE)
-        self.cursors = ParquetTable(root / "cursors", schemas.CURSOR, HashBuckets("granularity", 16), backfill.CURSOR_KEY)
+        by_tier = HashBuckets("granularity", 16)
+        self.cursors = ParquetTable(root / "cursors", schemas.CURSOR, by_tier, backfill.CURSOR_KEY)
         self.cursors.ensure()
         self.refused = refused_response_table(root)
 

@@ -28,29 +28,33 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Batch:
-    """`rows` has, for each topic with usable messages, the latest of each key and the key's number of `messages`."""
+    """Decoded messages, one for each key and topic. `topics` are those with a usable message."""
 
-    rows: dict[str, DataFrame]
-    refused: DataFrame | None
+    decoded: DataFrame
+    topics: set[str]
+    has_unusable: bool
+
+    def rows(self, topic: str) -> DataFrame:
+        """The latest usable message of each key, with the key's number of `messages`."""
+        return usable(self.decoded).where(F.col("topic") == topic)
 
     def quarantine(self, warehouse: Warehouse) -> None:
-        if self.refused is not None:
-            warehouse.refused_messages.insert_absent(self.refused)
+        if self.has_unusable:
+            warehouse.refused_messages.insert_absent(unusable(self.decoded))
 
 
 @contextmanager
 def prepared(messages: DataFrame, metrics: Sequence[str] = METRIC_COLUMNS) -> Iterator[Batch]:
     """Decode, deduplicate and count messages in one pass, in which each unusable message is a group of its own."""
     is_refused = F.isnotnull("reason")
-    decoded = decode(messages.select(MESSAGE.names), metrics).withColumn("alone", F.when(is_refused, F.col("message_id")))
+    alone = F.when(is_refused, F.col("message_id"))
+    decoded = decode(messages.select(MESSAGE.names), metrics).withColumn("alone", alone)
     with staged(newest(decoded, key=("topic", *KEY, "alone"), also=[F.count("*").alias("messages")])) as rows:
         counts = rows.groupBy("topic").agg(F.sum("messages"), F.count_if(is_refused)).collect()
         for topic, read, refused in counts:
             log.info("%s: %d messages, %d of them unusable", topic, read, refused)
-        yield Batch(
-            {topic: usable(rows).where(F.col("topic") == topic) for topic, read, refused in counts if read > refused},
-            unusable(rows) if any(refused for _, _, refused in counts) else None,
-        )
+        with_keys = {topic for topic, read, refused in counts if read > refused}
+        yield Batch(rows, with_keys, has_unusable=any(refused for _, _, refused in counts))
 
 
 def load_periods(warehouse: Warehouse, source: MessageSource) -> Failures:
@@ -58,19 +62,19 @@ def load_periods(warehouse: Warehouse, source: MessageSource) -> Failures:
     with prepared(source.read(*PERIOD_TOPICS), TOTAL_COLUMNS) as batch:
 
         def load(tier: Tier) -> None:
-            warehouse.lake[tier].upsert(batch.rows[tier.topic])
-            warehouse.serving[tier].insert_absent(with_time(batch.rows[tier.topic]))
+            warehouse.lake[tier].upsert(batch.rows(tier.topic))
+            warehouse.serving[tier].insert_absent(with_time(batch.rows(tier.topic)))
 
         batch.quarantine(warehouse)
-        return for_each_tier(warehouse.root.spark, load, [tier for tier in PERIOD_TIERS if tier.topic in batch.rows])
+        return for_each_tier(warehouse.root.spark, load, [tier for tier in PERIOD_TIERS if tier.topic in batch.topics])
 
 
 def load_intraday(warehouse: Warehouse, source: MessageSource) -> None:
     """Load intraday history into the lake, where it replaces even live rows whole, and sync serving."""
     with prepared(source.read(INTRADAY.topic)) as batch:
         batch.quarantine(warehouse)
-        if batch.rows:
-            warehouse.lake[INTRADAY].upsert(batch.rows[INTRADAY.topic])
+        if INTRADAY.topic in batch.topics:
+            warehouse.lake[INTRADAY].upsert(batch.rows(INTRADAY.topic))
     sync_above_mark(warehouse.lake[INTRADAY], warehouse.serving[INTRADAY], INTRADAY)
 
 

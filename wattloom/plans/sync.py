@@ -67,9 +67,8 @@ def propagate_corrections(lake: ReadableTable, serving: TierTable, tier: Tier) -
         servable(lake.read(), tier)
         .join(served, list(KEY), "left")
         .where(~F.col("old").eqNullSafe(packed(TOTAL_COLUMNS)))
-        .withColumns(
-            {"action": F.when(F.isnull("old"), "insert").otherwise("update"), "old_production": F.col("old")[PRODUCTION]}
-        )
+        .withColumn("action", F.when(F.isnull("old"), "insert").otherwise("update"))
+        .withColumn("old_production", F.col("old")[PRODUCTION])
         .drop("old")
     )
     serving.upsert(changes)

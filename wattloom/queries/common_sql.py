@@ -96,7 +96,7 @@ def live_envelopes(source: str, allow_unknown_members: bool = False) -> str:
     def has_members(document: str, count: int) -> str:
         return "true" if allow_unknown_members else f"coalesce(len(json_keys({document})) = {count}, false)"
 
-    last_values = each("coalesce(arg_max(number, point_no) FILTER (api_name = {0.api_name!r}), 0) AS {0.column}", METRICS)
+    last_value = "coalesce(arg_max(number, point_no) FILTER (api_name = {0.api_name!r}), 0) AS {0.column}"
     required = [metric.api_name for metric in METRICS if metric.required]
     return f"""
 live_documents AS MATERIALIZED (SELECT id, {_object("text")} AS doc FROM ({source})),
@@ -128,7 +128,7 @@ points AS MATERIALIZED (
            {_text("point", "unit")} AS unit
     FROM envelopes JOIN raw_entries USING (id) LEFT JOIN raw_points USING (id, entry_no) WHERE fault IS NULL),
 entries AS (
-    SELECT id, entry_no, device_sn, device_type, device_state, collection_time, {last_values},
+    SELECT id, entry_no, device_sn, device_type, device_state, collection_time, {each(last_value, METRICS)},
            CASE WHEN bool_or(api_name IN ({LIVE_NAMES}) AND number IS NULL) THEN 'bad_number'
                 WHEN count(DISTINCT api_name) FILTER (api_name IN ({each("{!r}", required)})) < {len(required)}
                 THEN 'missing_metric' END AS fault
@@ -146,7 +146,8 @@ raw_records AS MATERIALIZED (
 raw_items AS MATERIALIZED (
     SELECT *, coalesce({_text("item", "key")}, {_text("item", "name")}) AS api_name, {_text("item", "unit")} AS unit,
            CASE WHEN json_exists(item, '$.value') THEN {_decimal(_text("item", "value"))} ELSE 0 END AS metric_value
-    FROM (SELECT response_id, record_no, (generate_subscripts(listed, 1) - 1)::INTEGER AS item_no, unnest(listed) AS item
+    FROM (SELECT response_id, record_no, (generate_subscripts(listed, 1) - 1)::INTEGER AS item_no,
+                 unnest(listed) AS item
           FROM (SELECT response_id, record_no, json_extract(record, '$.itemList[*]') AS listed FROM raw_records))),
 misshapen_responses AS (
     SELECT response_id FROM history_documents
@@ -202,7 +203,8 @@ decoded AS (
     SELECT *, CASE WHEN topic = 'raw_data' THEN 'h1' ELSE left(topic, 2) END AS tier,
            CASE WHEN topic = 'raw_data' OR topic = 'h1_data' AND regexp_full_match(time_text, '[0-9]+')
                 THEN try_cast(time_text AS BIGINT)
-                WHEN topic <> 'h1_data' AND granularity > 1 THEN epoch({label_start("time_text", "granularity")})::BIGINT
+                WHEN topic <> 'h1_data' AND granularity > 1
+                     THEN epoch({label_start("time_text", "granularity")})::BIGINT
            END AS collection_time,
            CASE WHEN NOT is_object THEN 'bad_json' WHEN device_sn IS NULL THEN 'no_serial'
                 WHEN time_text IS NULL THEN 'no_time'

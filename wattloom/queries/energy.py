@@ -42,3 +42,8 @@ def daily_yield_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Devices ranked each day by production per rated kilowatt, next to the fleet's median."""
     snapshot = Snapshot(spark, folder)
     return energy.yield_ranking(snapshot.lake(), snapshot.lake(DAILY))
+
+
+def outage_energy_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's runs of days without production, with the energy lost given the fleet's weather."""
+    return energy.outage_losses(Snapshot(spark, folder).lake(DAILY))

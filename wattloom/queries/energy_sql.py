@@ -28,7 +28,8 @@ days AS (
 pairs AS (
     SELECT device_sn, {day_of()} AS reading_day, collection_time - lag(collection_time) OVER in_time AS length,
            ({POWER} + lag({POWER}) OVER in_time) / 2 AS watts
-    FROM readings WHERE isfinite({POWER}) WINDOW in_time AS (PARTITION BY device_sn, {day_of()} ORDER BY collection_time)),
+    FROM readings WHERE isfinite({POWER})
+    WINDOW in_time AS (PARTITION BY device_sn, {day_of()} ORDER BY collection_time)),
 integrals AS (
     SELECT device_sn, reading_day, sum(length)::BIGINT AS covered, sum(length * watts) / 3600000 AS kwh
     FROM pairs WHERE length <= 3600 GROUP BY ALL)
@@ -72,10 +73,12 @@ WITH {DAILY_PRODUCTION},
 looked_back AS (
     SELECT today.*, earlier.production_kwh AS kwh, today.production_day - earlier.production_day AS days_ago
     FROM daily today JOIN daily earlier
-      ON earlier.device_sn = today.device_sn AND earlier.production_day BETWEEN today.production_day - 365 AND today.production_day)
+      ON earlier.device_sn = today.device_sn
+           AND earlier.production_day BETWEEN today.production_day - 365 AND today.production_day)
 SELECT device_sn, production_day, production_kwh, avg(kwh) FILTER (days_ago < 7) AS mean_7d,
        avg(kwh) FILTER (days_ago < 30) AS mean_30d, count(*) FILTER (days_ago < 30) AS days_30d,
-       sum(kwh) FILTER (days_ago < day(production_day)) AS month_to_date, max(kwh) FILTER (days_ago = 365) AS year_before_kwh
+       sum(kwh) FILTER (days_ago < day(production_day)) AS month_to_date,
+       max(kwh) FILTER (days_ago = 365) AS year_before_kwh
 FROM looked_back GROUP BY device_sn, production_day, production_kwh
 """
 
@@ -91,3 +94,17 @@ SELECT *, rank() OVER (PARTITION BY production_day ORDER BY specific_yield DESC)
        median(specific_yield) OVER (PARTITION BY production_day) AS fleet_median
 FROM yields
 """
+
+OUTAGE_ENERGY_LOSS = f"""
+WITH {DAILY_PRODUCTION},
+fleet AS (SELECT production_day, avg(production_kwh) AS fleet_kwh FROM daily WHERE production_kwh > 0 GROUP BY ALL),
+multiples AS (
+    SELECT device_sn, sum(production_kwh) / sum(fleet_kwh) AS multiple
+    FROM daily JOIN fleet USING (production_day) WHERE production_kwh > 0 GROUP BY device_sn),
+idle AS (
+    SELECT *, production_day - 1 IS DISTINCT FROM lag(production_day) OVER by_day AS opens
+    FROM daily WHERE production_kwh = 0 WINDOW by_day AS (PARTITION BY device_sn ORDER BY production_day)),
+numbered AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY device_sn ORDER BY production_day) AS outage FROM idle)
+SELECT device_sn, min(production_day) AS first_day, max(production_day) AS last_day, count(*) AS days,
+       sum(multiple * coalesce(fleet_kwh, 0)) AS lost_kwh
+FROM numbered LEFT JOIN fleet USING (production_day) LEFT JOIN multiples USING (device_sn) GROUP BY device_sn, outage"""

@@ -85,8 +85,9 @@ def fetch_history_with_retries(spark: SparkSession, folder: str, today: date = T
     with job.fetched(requests) as answers:
         last = scratch.materialize(answers.select(*REQUEST_KEY, "attempt", "verdict", "response_id", "http_status"))
     outcome = F.when(F.isnull("verdict"), "unanswered").when(F.col("verdict") == history.OK, "ok").otherwise("failed")
+    attempts = F.coalesce("attempt", F.lit(0))
     return requests.join(last, list(REQUEST_KEY), "left").select(
-        *REQUEST_KEY, F.coalesce("attempt", F.lit(0)).alias("attempts"), outcome.alias("outcome"), "response_id", "http_status"
+        *REQUEST_KEY, attempts.alias("attempts"), outcome.alias("outcome"), "response_id", "http_status"
     )
 
 

@@ -35,11 +35,11 @@ released AS (
 
 
 def _stitched(metrics: tuple[str, ...], condition: str) -> str:
-    last_values = each("arg_max(metric_value, [metric_group, record_no, item_no]) FILTER (metric = '{0}') AS {0}", metrics)
+    last_value = "arg_max(metric_value, [metric_group, record_no, item_no]) FILTER (metric = '{0}') AS {0}"
     return f"""(
     SELECT 'h' || released.granularity || '_data' AS topic, released.device_sn AS requested_sn, period_label,
            arg_max(own_sn, metric_group) AS device_sn, arg_max(own_type, metric_group) AS device_type,
-           arg_max(own_granularity, metric_group) AS granularity, time_text AS collection_time, {last_values}
+           arg_max(own_granularity, metric_group) AS granularity, time_text AS collection_time, {each(last_value, metrics)}
     FROM released WHERE {condition} GROUP BY released.granularity, released.device_sn, period_label, time_text)"""
 
 
@@ -67,7 +67,8 @@ FROM history_items WHERE own_granularity = 1 GROUP BY own_sn, time_text
 RESOLVE_CURSORS = f"""
 WITH {_REQUESTS}
 SELECT device_sn, granularity,
-       CASE WHEN coalesce(trimmed, '') = '' THEN 'missing' WHEN stored_day IS NULL THEN 'corrupt' ELSE 'stored' END AS origin,
+       CASE WHEN coalesce(trimmed, '') = '' THEN 'missing' WHEN stored_day IS NULL THEN 'corrupt'
+            ELSE 'stored' END AS origin,
        left(start_day::VARCHAR, width) AS start_label, start_day
 FROM starts
 """
@@ -82,7 +83,8 @@ FROM requests
 FETCH_HISTORY_WITH_RETRIES = f"""
 WITH {HISTORY_RESPONSES}, {_REQUESTS},
 tries AS (
-    SELECT *, row_number() OVER (PARTITION BY {_REQUEST} ORDER BY response_id) AS attempt FROM verdicts QUALIFY attempt <= 3),
+    SELECT *, row_number() OVER (PARTITION BY {_REQUEST} ORDER BY response_id) AS attempt FROM verdicts
+    QUALIFY attempt <= 3),
 last_tries AS (
     SELECT * FROM tries WINDOW request AS (PARTITION BY {_REQUEST})
     QUALIFY attempt = coalesce(min(attempt) FILTER (verdict = 'ok') OVER request, max(attempt) OVER request))

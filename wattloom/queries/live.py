@@ -11,6 +11,7 @@ from wattloom.operators import history, live
 from wattloom.operators.keyed import newest
 from wattloom.operators.messages import decode, header
 from wattloom.plans.live_ingest import LiveIngest, dead_letter_table
+from wattloom.schemas import KEY
 from wattloom.sources import scratch
 from wattloom.sources.snapshot import Snapshot
 from wattloom.sources.topics import FileTopics
@@ -26,7 +27,7 @@ def _polls(spark: SparkSession, folder: str) -> DataFrame:
 def latest_from_raw_polls(spark: SparkSession, folder: str) -> DataFrame:
     """The fleet's five newest valid readings, straight from the raw responses."""
     readings = live.readings(live.judge_polls(_polls(spark, folder)), "poll_id")
-    shown = readings.select("poll_id", "entry_no", "device_sn", "device_type", "collection_time", *inspection.HEADLINE_METRICS)
+    shown = readings.select("poll_id", "entry_no", *KEY, "device_type", *inspection.HEADLINE_METRICS)
     return inspection.latest_rows(newest(shown, F.struct("poll_id", "entry_no")).withColumn("source", F.lit(REALTIME)))
 
 

@@ -66,7 +66,8 @@ brought AS (
     FROM asked JOIN entries USING (id, device_sn) WHERE fault IS NULL GROUP BY ALL)
 SELECT device_sn, count(*) AS polls, count(*) FILTER (outcome = 'http_error') AS http_errors,
        count(*) FILTER (outcome = 'refused') AS malformed, count(*) FILTER (outcome = 'skipped') AS unsuccessful,
-       count(*) FILTER (outcome = 'processed' AND own = 0) AS "absent", count(*) FILTER (own > 0 AND valid = 0) AS invalid,
+       count(*) FILTER (outcome = 'processed' AND own = 0) AS "absent",
+       count(*) FILTER (own > 0 AND valid = 0) AS invalid,
        count(*) FILTER (valid > 0) AS delivered, coalesce(max(readings), 0) AS distinct_readings,
        max(newest_time) AS newest_time
 FROM answered LEFT JOIN brought USING (device_sn) GROUP BY device_sn

@@ -36,7 +36,8 @@ UNION ALL SELECT 'serving', * FROM winners ANTI JOIN serving_totals USING ({_TIE
 
 REPLAY_DEAD_LETTERS = f"""
 WITH {live_envelopes(_DEAD_LETTERS, allow_unknown_members=True)}
-SELECT device_sn, device_type, device_state, collection_time, NULL::INTEGER AS granularity, 'realtime' AS source, {ALL_METRICS}
+SELECT device_sn, device_type, device_state, collection_time, NULL::INTEGER AS granularity, 'realtime' AS source,
+       {ALL_METRICS}
 FROM entries ANTI JOIN lake_readings USING (device_sn, collection_time) WHERE fault IS NULL
 QUALIFY row_number() OVER (PARTITION BY device_sn, collection_time ORDER BY id DESC, entry_no DESC) = 1
 """
@@ -58,7 +59,8 @@ final_lake AS (SELECT {_TIER_KEY}, arg_max_null(source, step) AS source FROM lak
 synced AS (
     SELECT * FROM streamed
     UNION ALL SELECT *, 4 FROM final_lake
-              WHERE collection_time > (SELECT coalesce(max(collection_time), 0) FROM streamed WHERE tier = final_lake.tier)),
+              WHERE collection_time > (SELECT coalesce(max(collection_time), 0) FROM streamed
+                                       WHERE tier = final_lake.tier)),
 stores AS (
     SELECT 'lake' AS store, * FROM final_lake
     UNION ALL SELECT 'serving', {_TIER_KEY}, arg_min_null(source, step) FROM synced GROUP BY {_TIER_KEY})

@@ -29,7 +29,8 @@ def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def plan_gap_refetch(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The intraday history requests that holes in the lake call for."""
     snapshot = Snapshot(spark, folder)
-    return consistency.gap_requests(snapshot.table("devices"), snapshot.lake(), DEFAULT_STARTS[INTRADAY.granularity], now.date())
+    first_day = DEFAULT_STARTS[INTRADAY.granularity]
+    return consistency.gap_requests(snapshot.table("devices"), snapshot.lake(), first_day, now.date())
 
 
 def device_latest_status(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -48,6 +49,11 @@ def device_state_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return availability.state_intervals(Snapshot(spark, folder).lake())
 
 
+def daily_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and day, the time spent normal, in alarm and offline, and the share that was normal."""
+    return availability.daily_availability(Snapshot(spark, folder).lake())
+
+
 def frozen_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches in which a logger kept sending the same values under new times."""
     return availability.frozen_runs(Snapshot(spark, folder).lake())
@@ -62,9 +68,8 @@ def approx_active_devices(spark: SparkSession, folder: str) -> DataFrame:
 def downsample_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Store one summary row per device and hour, small enough to outlive serving's week, and return the table."""
     hourly = power.hourly_summary(Snapshot(spark, folder).lake())
-    table = ChunkedTable(
-        scratch.new_folder(spark, "hourly"), hourly.schema, DayChunks(1, "hour_start"), key=("device_sn", "hour_start")
-    )
+    chunks = DayChunks(30, "hour_start")
+    table = ChunkedTable(scratch.new_folder(spark, "hourly"), hourly.schema, chunks, key=("device_sn", "hour_start"))
     table.append(hourly)
     return table.read()
 

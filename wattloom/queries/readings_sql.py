@@ -11,15 +11,18 @@ _LOST_GROUPS = ", ".join(each("{.column} IS NULL", group, " AND ") for group in
 METRIC_PROFILE = f"""
 WITH cells AS (
     SELECT source, metric, {finite("cell")} AS cell
-    FROM (SELECT source, unnest([{each("{!r}", METRIC_COLUMNS)}]) AS metric, unnest([{ALL_METRICS}]) AS cell FROM lake_readings))
-SELECT source, metric, count(*) AS row_count, count(*) - count(cell) AS missing_count, count(*) FILTER (cell = 0) AS zero_count,
+    FROM (SELECT source, unnest([{each("{!r}", METRIC_COLUMNS)}]) AS metric, unnest([{ALL_METRICS}]) AS cell
+          FROM lake_readings))
+SELECT source, metric, count(*) AS row_count, count(*) - count(cell) AS missing_count,
+       count(*) FILTER (cell = 0) AS zero_count,
        min(cell) AS min_value, max(cell) AS max_value, avg(cell) AS mean_value, stddev_pop(cell) AS stddev_value
 FROM cells GROUP BY ALL
 """
 
 PLAN_GAP_REFETCH = f"""
 WITH checked AS (
-    SELECT device_sn, {day_of()} AS period, unnest(generate_series(1, 9)) AS metric_group, unnest([{_LOST_GROUPS}]) AS lost
+    SELECT device_sn, {day_of()} AS period, unnest(generate_series(1, 9)) AS metric_group,
+           unnest([{_LOST_GROUPS}]) AS lost
     FROM lake_readings SEMI JOIN devices USING (device_sn)
     WHERE collection_time >= {epoch_at("2026-04-01")} AND collection_time < {epoch_at("2026-10-04")}),
 spanned AS (
@@ -39,7 +42,8 @@ newest AS (
            arg_max_null({POWER}, collection_time) AS {POWER}, arg_max(device_state, collection_time) AS last_known_state
     FROM readings WHERE collection_time <= {_NOW} GROUP BY device_sn)
 SELECT device_sn, devices.device_sn IS NOT NULL AS is_listed,
-       CASE WHEN last_time IS NULL THEN 'never' WHEN {_NOW} - last_time > 86400 THEN 'silent' ELSE 'reporting' END AS status,
+       CASE WHEN last_time IS NULL THEN 'never' WHEN {_NOW} - last_time > 86400 THEN 'silent'
+            ELSE 'reporting' END AS status,
        last_time, source, {POWER}, last_known_state
 FROM newest FULL JOIN devices USING (device_sn)
 """
@@ -51,7 +55,8 @@ intervals AS (
            gap_end - gap_start AS gap_seconds
     FROM readings QUALIFY gap_start IS NOT NULL),
 usual AS (
-    SELECT device_sn, list_sort(list(gap_seconds))[(count(*) + 1) // 2] AS usual_seconds FROM intervals GROUP BY device_sn)
+    SELECT device_sn, list_sort(list(gap_seconds))[(count(*) + 1) // 2] AS usual_seconds
+    FROM intervals GROUP BY device_sn)
 SELECT *, {day_of("gap_start")} = {day_of("gap_end")} AS same_day
 FROM intervals JOIN usual USING (device_sn) WHERE gap_seconds > 3 * usual_seconds
 """
@@ -60,10 +65,12 @@ DEVICE_STATE_INTERVALS = f"""
 WITH {READINGS},
 islands AS (
     SELECT device_sn, collection_time, device_state,
-           row_number() OVER {_IN_TIME} - row_number() OVER (PARTITION BY device_sn, device_state ORDER BY collection_time) AS island
+           row_number() OVER {_IN_TIME}
+           - row_number() OVER (PARTITION BY device_sn, device_state ORDER BY collection_time) AS island
     FROM readings WHERE device_state IS NOT NULL),
 runs AS (
-    SELECT device_sn, min(collection_time) AS start_time, device_state, max(collection_time) AS last_time, count(*) AS readings
+    SELECT device_sn, min(collection_time) AS start_time, device_state, max(collection_time) AS last_time,
+           count(*) AS readings
     FROM islands GROUP BY device_sn, device_state, island)
 SELECT *, lead(start_time) OVER in_order AS end_time, lead(device_state) OVER in_order AS next_state,
        end_time - start_time AS duration_seconds
@@ -116,7 +123,8 @@ GROUP BY grid_time
 
 CONVERSION_EFFICIENCY_CURVE = f"""
 WITH {READINGS}
-SELECT coalesce(device_type, 'unknown') AS device_type, least(floor(10 * {POWER} / rated_power), 9)::INTEGER AS load_band,
+SELECT coalesce(device_type, 'unknown') AS device_type,
+       least(floor(10 * {POWER} / rated_power), 9)::INTEGER AS load_band,
        count(*) AS readings, count(DISTINCT device_sn) AS device_count, avg({POWER}) AS mean_output,
        sum({POWER}) / sum({DC_INPUT}) AS efficiency
 FROM readings WHERE {DC_INPUT} > 0 AND isfinite(rated_power) AND {POWER} > 0 AND {POWER} <= rated_power GROUP BY ALL
@@ -135,7 +143,8 @@ complete AS (
 means AS (
     SELECT device_sn, {day_of()} AS reading_day, input_no, count(*) AS readings, avg(watts) AS mean_power
     FROM complete GROUP BY ALL)
-SELECT *, CASE WHEN max(mean_power) OVER same_day > 0 THEN mean_power / max(mean_power) OVER same_day END AS share_of_best
+SELECT *, CASE WHEN max(mean_power) OVER same_day > 0
+               THEN mean_power / max(mean_power) OVER same_day END AS share_of_best
 FROM means WINDOW same_day AS (PARTITION BY device_sn, reading_day)
 """
 
@@ -143,16 +152,21 @@ GRID_EXCURSIONS = f"""
 WITH {READINGS},
 sided AS (
     SELECT *, CASE WHEN measured < low THEN 'low' WHEN measured > high THEN 'high' END AS side
-    FROM (SELECT device_sn, collection_time, 'ac_voltage_rua' AS metric, ac_voltage_rua AS measured, 207 AS low, 253 AS high
+    FROM (SELECT device_sn, collection_time, 'ac_voltage_rua' AS metric, ac_voltage_rua AS measured,
+                 207 AS low, 253 AS high
           FROM readings
-          UNION ALL SELECT device_sn, collection_time, 'ac_output_frequency_r', ac_output_frequency_r, 49.5, 50.5 FROM readings)
+          UNION ALL SELECT device_sn, collection_time, 'ac_output_frequency_r', ac_output_frequency_r, 49.5, 50.5
+                    FROM readings)
     WHERE isfinite(measured) AND measured > 0),
 compared AS (
-    SELECT *, side IS DISTINCT FROM lag(side) OVER in_time OR collection_time - lag(collection_time) OVER in_time > 3600 AS opens
+    SELECT *, side IS DISTINCT FROM lag(side) OVER in_time
+              OR collection_time - lag(collection_time) OVER in_time > 3600 AS opens
     FROM sided WINDOW in_time AS (PARTITION BY device_sn, metric ORDER BY collection_time)),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY device_sn, metric ORDER BY collection_time) AS episode FROM compared)
-SELECT device_sn, metric, min(collection_time) AS start_time, max(collection_time) AS end_time, side, count(*) AS readings,
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY device_sn, metric ORDER BY collection_time) AS episode
+    FROM compared)
+SELECT device_sn, metric, min(collection_time) AS start_time, max(collection_time) AS end_time, side,
+       count(*) AS readings,
        CASE side WHEN 'low' THEN min(measured) ELSE max(measured) END AS extreme
 FROM numbered WHERE side IS NOT NULL GROUP BY device_sn, metric, episode, side
 """
@@ -167,7 +181,8 @@ _CLIPPING_PASSES = ", ".join(
 CLIPPED_VOLTAGE_BASELINE = f"""
 WITH {READINGS},
 kept_0 AS (
-    SELECT device_sn, ac_voltage_rua AS volts, 0 AS passes FROM readings WHERE isfinite(ac_voltage_rua) AND ac_voltage_rua > 0),
+    SELECT device_sn, ac_voltage_rua AS volts, 0 AS passes FROM readings
+    WHERE isfinite(ac_voltage_rua) AND ac_voltage_rua > 0),
 {_CLIPPING_PASSES},
 stages AS (
     SELECT device_sn, passes, count(*) AS size, avg(volts) AS mean, stddev_pop(volts) AS spread
@@ -185,3 +200,18 @@ SELECT seen_on + days_ago AS reading_day, (sum(readings) FILTER (days_ago = 0)):
        {each("count(DISTINCT device_sn) FILTER (days_ago < {0}) AS devices_{0}d", (1, 7, 30))}
 FROM aged GROUP BY reading_day HAVING min(days_ago) = 0
 """
+
+DAILY_AVAILABILITY = f"""
+WITH {READINGS},
+spans AS (
+    SELECT device_sn, device_state, collection_time AS since, lead(collection_time) OVER {_IN_TIME} AS next_time,
+           least(next_time, since + 3600) AS until, {floor_to("since", 86400)} + 86400 AS midnight
+    FROM readings WHERE device_state IS NOT NULL QUALIFY next_time IS NOT NULL),
+parts AS (
+    SELECT device_sn, device_state, since, least(until, midnight) - since AS held FROM spans
+    UNION ALL SELECT device_sn, device_state, midnight, until - midnight FROM spans WHERE until > midnight)
+SELECT device_sn, {day_of("since")} AS reading_day, sum(held)::BIGINT AS observed_seconds,
+       sum(if(device_state = 1, held, 0))::BIGINT AS normal_seconds,
+       sum(if(device_state = 2, held, 0))::BIGINT AS alarm_seconds,
+       sum(if(device_state = 3, held, 0))::BIGINT AS offline_seconds, normal_seconds / observed_seconds AS availability
+FROM parts GROUP BY device_sn, reading_day"""

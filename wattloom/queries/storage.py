@@ -95,7 +95,7 @@ def partition_by_time_chunk(spark: SparkSession, folder: str) -> DataFrame:
 def compact_aged_chunks(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Compact the aged serving chunks and list every chunk with its size before and after."""
     warehouse = restore(Snapshot(spark, folder), serving=TIERS)
-    before = materialize(maintenance.list_storage(warehouse.serving).select(*_CHUNK, F.col("bytes").alias("bytes_before")))
+    before = materialize(maintenance.list_storage(warehouse.serving).selectExpr(*_CHUNK, "bytes as bytes_before"))
     require_success(maintenance.compact_aged_chunks(warehouse, now))
     after = maintenance.list_chunks(warehouse.serving).join(maintenance.list_storage(warehouse.serving), _CHUNK)
     return after.join(before, _CHUNK).select(
@@ -113,5 +113,5 @@ def apply_retention(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_T
     before = materialize(row_counts("rows_before"))
     require_success(maintenance.apply_retention(warehouse, now))
     return before.join(row_counts("left"), [*_CHUNK, "chunk_end"], "left").select(
-        *_CHUNK, "chunk_end", F.isnull("left").alias("dropped"), "rows_before", F.coalesce("left", F.lit(0)).alias("rows_after")
+        *_CHUNK, "chunk_end", F.isnull("left").alias("dropped"), "rows_before", F.zeroifnull("left").alias("rows_after")
     )

@@ -21,7 +21,8 @@ def _keys_of(store: str) -> str:
 
 _CHUNKS = f"""{_keys_of("serving")},
 policies(tier, span, compress_after, retain_for) AS (
-    VALUES ('h1', INTERVAL 1 DAY, INTERVAL 7 DAY, INTERVAL 7 DAY), ('h2', INTERVAL 30 DAY, INTERVAL 90 DAY, INTERVAL 365 DAY),
+    VALUES ('h1', INTERVAL 1 DAY, INTERVAL 7 DAY, INTERVAL 7 DAY),
+           ('h2', INTERVAL 30 DAY, INTERVAL 90 DAY, INTERVAL 365 DAY),
            ('h3', INTERVAL 1 YEAR, INTERVAL 1 YEAR, INTERVAL 5 YEAR), ('h4', INTERVAL 10 YEAR, NULL, INTERVAL 20 YEAR)),
 placed AS (
     SELECT *, CASE tier WHEN 'h1' THEN {day_of()} WHEN 'h2' THEN {day_of(floor_to("collection_time", 30 * 86400))}
@@ -30,7 +31,8 @@ placed AS (
     FROM serving),
 chunks AS (
     SELECT tier, chunk_start, (chunk_start + span)::DATE AS chunk_end, count(*) AS row_count,
-           count(DISTINCT device_sn) AS device_count, min(collection_time) AS first_time, max(collection_time) AS last_time,
+           count(DISTINCT device_sn) AS device_count, min(collection_time) AS first_time,
+           max(collection_time) AS last_time,
            coalesce(chunk_start + span <= TIMESTAMP '2026-10-03 12:00:00' - compress_after, false) AS aged,
            chunk_start + span <= TIMESTAMP '2026-10-03 12:00:00' - retain_for AS expired
     FROM placed JOIN policies USING (tier) GROUP BY ALL)"""
@@ -56,11 +58,13 @@ WHERE device_sn = 'TB000000001'
 
 CHECK_KEY_CONSTRAINTS = """
 WITH versions AS (
-    SELECT 'h1' AS tier, device_sn, collection_time, copies FROM (SELECT *, count(*) AS copies FROM lake_readings GROUP BY ALL)
+    SELECT 'h1' AS tier, device_sn, collection_time, copies
+    FROM (SELECT *, count(*) AS copies FROM lake_readings GROUP BY ALL)
     UNION ALL
     SELECT tier, device_sn, collection_time, copies FROM (SELECT *, count(*) AS copies FROM lake_totals GROUP BY ALL))
 SELECT tier, device_sn, collection_time,
-       CASE WHEN device_sn IS NULL AND collection_time IS NULL THEN 'null_both' WHEN device_sn IS NULL THEN 'null_serial'
+       CASE WHEN device_sn IS NULL AND collection_time IS NULL THEN 'null_both'
+            WHEN device_sn IS NULL THEN 'null_serial'
             WHEN collection_time IS NULL THEN 'null_time' WHEN sum(copies) > 1 THEN 'repeated_key' END AS violation,
        sum(copies)::BIGINT AS row_count, count(*) AS versions
 FROM versions GROUP BY tier, device_sn, collection_time HAVING violation IS NOT NULL

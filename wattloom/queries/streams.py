@@ -87,7 +87,10 @@ def stream_checkpoint_resume(spark: SparkSession, folder: str, stop: datetime =
         replay.deliver(run_no)
         writer = _recording_writer(warehouse, receipts, run_no)
         runner.catch_up(replay.stream(LIVE_TOPIC), writer, warehouse.checkpoint("live"))
-    counts = (F.sum(F.when(F.col("run_no") == no, F.col("messages")).otherwise(0)).alias(f"run{no}_messages") for no in (1, 2))
+    counts = (
+        F.sum(F.when(F.col("run_no") == run_no, F.col("messages")).otherwise(0)).alias(f"run{run_no}_messages")
+        for run_no in (1, 2)
+    )
     stored = warehouse.lake[INTRADAY].read().select(*KEY, "message_id", POWER)
     return stored.join(receipts.read().groupBy(*KEY).agg(*counts), list(KEY))
 
@@ -124,7 +127,8 @@ def stream_serving_recovery(
     before_repair = scratch.materialize(serving.read().select(*KEY))
     sync.reconcile(warehouse.lake[INTRADAY], serving, INTRADAY, now)
     origin = F.when(F.col("existed"), "existing").when(F.col("streamed"), "stream").otherwise("repair")
-    traced = _with_presence(serving.read().select(*KEY, "source", POWER), existed=snapshot.serving(), streamed=before_repair)
+    served = serving.read().select(*KEY, "source", POWER)
+    traced = _with_presence(served, existed=snapshot.serving(), streamed=before_repair)
     return traced.select(*KEY, origin.alias("origin"), "source", POWER)
 
 

@@ -20,7 +20,8 @@ _KEY = "device_sn, collection_time"
 _IS_LIVE = "topic = 'raw_data'"
 _BLOCK = floor_to(APPENDED_SECOND, 6 * 3600)
 _AFTER_STOP = f"({APPENDED_SECOND} >= {epoch_at('2026-10-03 06:00:00')})"
-_BLOCK_WINNERS = f"winners AS (SELECT {_KEY}, {_BLOCK} AS block, {POWER} AS power FROM {newest_messages(_IS_LIVE, _BLOCK)})"
+_BLOCK_WINNERS = f"""winners AS (
+    SELECT {_KEY}, {_BLOCK} AS block, {POWER} AS power FROM {newest_messages(_IS_LIVE, _BLOCK)})"""
 _CONTENT = ("device_type", "device_state", *METRIC_COLUMNS)
 
 STREAM_DUAL_WRITE = f"""
@@ -41,7 +42,8 @@ QUALIFY row_number() OVER (same_key ORDER BY {_AFTER_STOP} DESC, message_id DESC
 STREAM_LATE_UPSERT = f"""
 WITH {MESSAGES}, {_BLOCK_WINNERS},
 streamed AS (
-    SELECT {_KEY}, count(*) AS batches, arg_min_null(power, block) AS first_power, arg_max_null(power, block) AS last_power
+    SELECT {_KEY}, count(*) AS batches, arg_min_null(power, block) AS first_power,
+           arg_max_null(power, block) AS last_power
     FROM winners GROUP BY ALL)
 SELECT {_KEY}, batches, lake.device_sn IS NOT NULL AS was_in_lake, served.device_sn IS NOT NULL AS was_in_serving,
        last_power AS lake_power, CASE WHEN was_in_serving THEN served.{POWER} ELSE first_power END AS serving_power
@@ -63,7 +65,8 @@ QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY turn) = 1
 RESTART_LOADER = f"""
 WITH {MESSAGES},
 writes AS (
-    SELECT *, CASE WHEN topic = 'h1_data' THEN 2 WHEN {_AFTER_STOP} THEN 3 ELSE 1 END AS turn FROM usable WHERE tier = 'h1')
+    SELECT *, CASE WHEN topic = 'h1_data' THEN 2 WHEN {_AFTER_STOP} THEN 3 ELSE 1 END AS turn FROM usable
+    WHERE tier = 'h1')
 SELECT {_KEY}, message_id, source, device_state, {POWER},
        arg_min(source, turn) FILTER (NOT {_AFTER_STOP}) OVER same_key AS source_before
 FROM writes WINDOW same_key AS (PARTITION BY {_KEY})
@@ -107,7 +110,8 @@ steps AS (
     SELECT *, collection_time - lag(collection_time) OVER (PARTITION BY device_sn ORDER BY collection_time) AS step
     FROM (SELECT DISTINCT {_KEY} FROM usable WHERE {_IS_LIVE})),
 numbered AS (
-    SELECT *, count(*) FILTER (step >= 3600) OVER (PARTITION BY device_sn ORDER BY collection_time) AS session_no FROM steps)
+    SELECT *, count(*) FILTER (step >= 3600) OVER (PARTITION BY device_sn ORDER BY collection_time) AS session_no
+    FROM steps)
 SELECT device_sn, min(collection_time) AS start_time, max(collection_time) AS end_time, count(*) AS readings
 FROM numbered GROUP BY device_sn, session_no
 """

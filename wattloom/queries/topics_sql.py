@@ -43,7 +43,8 @@ WITH {MESSAGES},
 placed AS (
     SELECT *, row_number() OVER (PARTITION BY topic, reason, device_sn, collection_time, hour_start) AS copy_no,
            min(hour_start) OVER (PARTITION BY topic, reason, device_sn, collection_time) AS first_hour
-    FROM (SELECT topic, reason, device_sn, collection_time, {floor_to(APPENDED_SECOND, 3600)} AS hour_start FROM decoded))
+    FROM (SELECT topic, reason, device_sn, collection_time, {floor_to(APPENDED_SECOND, 3600)} AS hour_start
+          FROM decoded))
 SELECT topic, hour_start, count(*) AS messages, count(reason) AS unusable,
        count(*) FILTER (reason IS NULL AND copy_no > 1) AS repeats,
        count(*) FILTER (reason IS NULL AND copy_no = 1 AND hour_start = first_hour) AS new_keys,

@@ -122,8 +122,8 @@ class DeviceApi:
         return group | self._call(token, "latest", {"deviceList": group["device_list"]})
 
     def _history(self, token: str | None, request: dict) -> dict:
-        period = request["period_label"]
-        body = {"deviceSn": request["device_sn"], "granularity": request["granularity"], "startAt": period, "endAt": period}
+        period = {"startAt": request["period_label"], "endAt": request["period_label"]}
+        body = {"deviceSn": request["device_sn"], "granularity": request["granularity"], **period}
         if request["measure_points"]:
             body["measurePoints"] = request["measure_points"].split(",")
         return request | self._call(token, "history", body) | {"response_id": time.time_ns()}

@@ -61,7 +61,8 @@ class Snapshot:
 
     def stream(self, *topics: str) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.MESSAGE)
-        return reader.parquet(self._path("topic_messages"), recursiveFileLookup=True).where(F.col("topic").isin(*topics))
+        messages = reader.parquet(self._path("topic_messages"), recursiveFileLookup=True)
+        return messages.where(F.col("topic").isin(*topics))
 
     def _tier_table(self, store: str, tier: Tier) -> DataFrame:
         if tier.is_intraday:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType
 
 from wattloom.catalog import ALARM, DAILY_PRODUCTION, METRIC_COLUMNS, POWER
-from wattloom.functions.columns import packed
+from wattloom.functions.columns import fingerprint
 from wattloom.functions.epochs import DAY, HOUR, QUARTER_HOUR, floor_to, utc_day
 from wattloom.functions.numbers import finite, is_finite
 from wattloom.functions.readings import latest, reading_time, type_or_unknown
@@ -110,27 +110,26 @@ class ReadingVersions(LiveView):
     def __init__(self, root: Location):
         super().__init__(root)
         content = schema(device_type=STRING, device_state=INT, **dict.fromkeys(METRIC_COLUMNS, DOUBLE))
-        columns = schema(schema(message_id=BIGINT), _KEY_SCHEMA, schema(version_no=INT), content)
+        version = schema(version_no=INT, fingerprint=ArrayType(BIGINT))
+        columns = schema(schema(message_id=BIGINT), _KEY_SCHEMA, version, content)
         self.versions = self._table("versions", columns, key=(*KEY, "version_no"))
 
     def apply(self, batch: Arrivals) -> None:
         """Each key's last version from before the batch leads its messages, and runs of equal content follow."""
-        first_ids = batch.readings.groupBy(*KEY).agg(F.min("message_id").alias("first_id"))
+        arrived = batch.readings.withColumn("fingerprint", fingerprint(self._CONTENT))
+        first_ids = arrived.groupBy(*KEY).agg(F.min("message_id").alias("first_id"))
         stored = self.versions.read(batch.days).join(first_ids, list(KEY))
-        is_earlier = F.col("message_id") < F.col("first_id")
-
-        columns = [*KEY, "message_id", packed(self._CONTENT).alias("content")]
-        in_order = newest(stored.where(is_earlier).select(columns)).union(batch.readings.select(columns))
-        found = runs(in_order, Series(KEY, "message_id", batch.slice_no), F.col("content"), carry=["content"])
-        leaders = stored.where(is_earlier).groupBy(*KEY).agg(F.max("version_no").alias("leader_no"))
-        version_no = F.coalesce("leader_no", F.lit(1)) + F.col("run_no").cast("int") - 1
-        numbered = found.join(leaders, list(KEY), "left").select(
-            "first.message_id", *KEY, version_no.alias("version_no"), "first.content.*"
-        )
-        self.versions.append(numbered.join(stored, "message_id", "left_anti"))
+
+        compared = [*KEY, "message_id", "fingerprint"]
+        leaders = newest(stored.where(F.col("message_id") < F.col("first_id")).select(*compared, "version_no"))
+        in_order = leaders.select(compared).union(arrived.select(compared))
+        found = runs(in_order, Series(KEY, "message_id", batch.slice_no), F.col("fingerprint"))
+        version_no = F.coalesce("version_no", F.lit(1)) + F.col("run_no").cast("int") - 1
+        numbered = found.join(leaders, list(KEY), "left").select("first.message_id", version_no.alias("version_no"))
+        self.versions.append(arrived.join(numbered.join(stored, "message_id", "left_anti"), "message_id"))
 
     def read(self) -> DataFrame:
-        return self.versions.read()
+        return self.versions.read().drop("fingerprint")
 
 
 class DeviceStatus(LiveView):

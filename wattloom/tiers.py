@@ -16,8 +16,10 @@ from wattloom.sources.layouts import DayChunks, TimeChunks, YearChunks
 LIVE_TOPIC = "raw_data"
 DEAD_LETTER_TOPIC = "dead_letter"
 
+# Values of `source`.
 REALTIME = "realtime"
 BACKFILL = "backfill"
+DERIVED = "derived"
 
 
 @dataclass(frozen=True)
