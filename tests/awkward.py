@@ -42,7 +42,8 @@ def _lake_readings(random: Random) -> list[dict]:
         for time in times:
             if not values or random.random() < 0.7:
                 supplied = float(random.randrange(0, 2_000, 50))
-                values = dict.fromkeys(METRIC_COLUMNS, 0.0) | {name: float(random.randrange(50)) for name in TOTAL_COLUMNS}
+                values = dict.fromkeys(METRIC_COLUMNS, 0.0)
+                values |= {name: float(random.randrange(50)) for name in TOTAL_COLUMNS}
                 values |= {
                     "rated_power": 3_000.0,
                     "dc_power_pv1": supplied,
@@ -79,9 +80,11 @@ def _served(random: Random, lake: list[dict], changed_column: str) -> list[dict]
     by_key = {
         (row.get("tier"), row["device_sn"], row["collection_time"]): row
         for row in lake
-        if None not in (row.get("device_sn"), row.get("collection_time")) and row["collection_time"] < MIDNIGHT - 2 * DAY
+        if None not in (row.get("device_sn"), row.get("collection_time"))
+        and row["collection_time"] < MIDNIGHT - 2 * DAY
     }
-    kept = [row if random.random() < 0.8 else row | {changed_column: 7.5} for row in by_key.values() if random.random() < 0.8]
+    present = (row for row in by_key.values() if random.random() < 0.8)
+    kept = [row if random.random() < 0.8 else row | {changed_column: 7.5} for row in present]
     kept.append(kept[-1] | {"device_sn": "only served"})
     return [row | {"time": datetime.fromtimestamp(row["collection_time"], UTC)} for row in kept]
 
@@ -107,7 +110,7 @@ def _live_polls(random: Random) -> list[dict]:
         entries = (
             make.entry(
                 random.choice(_REPORTING),
-                make.point("TotalActiveACOutputPower", random.choice(("1", "2", "3", "x")), unit=random.choice(("W", "kW"))),
+                make.point("TotalActiveACOutputPower", random.choice("123x"), unit=random.choice(("W", "kW"))),
                 collectionTime=MIDNIGHT + random.randrange(3),
             )
             for _ in range(random.randrange(6))
@@ -122,7 +125,7 @@ def _live_polls(random: Random) -> list[dict]:
 
 def _history_responses(random: Random) -> list[dict]:
     ids = count()
-    rows = [make.response(next(ids), payload, metric_group=random.randint(1, 9)) for payload, _ in HISTORY_CASES.values()]
+    rows = [make.response(next(ids), text, metric_group=random.randint(1, 9)) for text, _ in HISTORY_CASES.values()]
     days = ["2026-10-01", "2026-10-02", "2026-10-03"]
     requests = [(1, day, group) for day in days for group in METRIC_GROUPS]
     requests += [(2, day, 0) for day in days] + [(3, "2026-09", 0), (3, "2026-10", 0), (4, "2025", 0), (4, "2026", 0)]
@@ -133,7 +136,10 @@ def _history_responses(random: Random) -> list[dict]:
                 records = (
                     make.record(
                         random.choice(("100", "0100", "200", label)),
-                        *(make.point(name, random.choice((ABSENT, "1.5", 2, 3.25))) for name in random.choices(names, k=random.randrange(5))),
+                        *(
+                            make.point(name, random.choice((ABSENT, "1.5", 2, 3.25)))
+                            for name in random.choices(names, k=random.randrange(5))
+                        ),
                     )
                     for _ in range(random.randrange(4))
                 )
@@ -143,9 +149,10 @@ def _history_responses(random: Random) -> list[dict]:
                     deviceType=random.choice("XY"),
                     granularity=random.choice((granularity, granularity, 1, 9)),
                 )
-                status, payload = random.choices(((200, payload), (200, "{}"), (500, payload), (None, None)), (60, 1, 2, 1))[0]
-                request = {"device_sn": serial, "granularity": granularity, "period_label": label, "metric_group": group}
-                rows.append(make.response(next(ids), payload, http_status=status, **request))
+                answers = ((200, payload), (200, "{}"), (500, payload), (None, None))
+                status, payload = random.choices(answers, (60, 1, 2, 1))[0]
+                request = {"device_sn": serial, "granularity": granularity, "period_label": label}
+                rows.append(make.response(next(ids), payload, http_status=status, metric_group=group, **request))
     return rows
 
 
@@ -158,15 +165,19 @@ def _topic_messages(random: Random, lake: list[dict]) -> list[dict]:
     keys += [(random.choice(_REPORTING[:3]), MIDNIGHT + random.randrange(-12, 12) * 1_200) for _ in range(30)]
     for serial, time in random.choices(keys, k=250) + keys[:1] * 120:
         power = random.choice((None, "1", 0, 5.5, 5.5, 900))
-        members = {"device_type": random.choice(("X", "X", "X", None)), "daily_active_production": random.choice((1, 1, None))}
+        kind = random.choice(("X", "X", "X", None))
+        members = {"device_type": kind, "daily_active_production": random.choice((1, 1, None))}
         if random.random() < 0.7:
-            contents.append(("raw_data", make.body(serial, time, power, device_state=random.choice((1, 1, 2)), **members)))
+            state = random.choice((1, 1, 2))
+            contents.append(("raw_data", make.body(serial, time, power, device_state=state, **members)))
         else:
             contents.append(("h1_data", make.body(serial, str(time), power, granularity=1, **members)))
+    periods = ((2, "2026-10-1"), (2, "2026-09-20"), (3, "2026-9"), (3, "2026-09"), (4, "2027"))
     for _ in range(150):
-        granularity, label = random.choice(((2, "2026-10-1"), (2, "2026-09-20"), (3, "2026-9"), (3, "2026-09"), (4, "2027")))
+        granularity, label = random.choice(periods)
         stated = {"device_sn": random.choice(_REPORTING[:3]), "granularity": granularity, "collection_time": label}
-        contents.append((f"h{granularity}_data", json.dumps(stated | {TOTAL_COLUMNS[0]: random.choice((1, 1.0, 2, None))}).encode()))
+        stated[TOTAL_COLUMNS[0]] = random.choice((1, 1.0, 2, None))
+        contents.append((f"h{granularity}_data", json.dumps(stated).encode()))
     random.shuffle(contents)
     return [
         make.message(
@@ -184,8 +195,9 @@ def _topic_messages(random: Random, lake: list[dict]) -> list[dict]:
 def write_awkward_snapshot(folder: Path, seed: int = 1) -> None:
     random = Random(seed)
     lake_readings, lake_totals = _lake_readings(random), _lake_totals(random)
+    devices = [{"device_sn": serial, "device_type": random.choice(("X", "all", None))} for serial in [*_LISTED, "mute"]]
     tables = {
-        "devices": [{"device_sn": serial, "device_type": random.choice(("X", "all", None))} for serial in [*_LISTED, "mute"]],
+        "devices": devices,
         "backfill_cursors": _cursors(),
         "live_polls": _live_polls(random),
         "history_responses": _history_responses(random),

@@ -35,7 +35,8 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> Data
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
-    return sorted(map(tuple, rows.select(*columns or rows.columns).collect()), key=lambda row: [(cell is None, cell) for cell in row])
+    found = rows.select(*columns or rows.columns).collect()
+    return sorted(map(tuple, found), key=lambda row: [(cell is None, cell) for cell in row])
 
 
 def point(key: object = "RatedPower", value: object = "1.0", **changes: object) -> dict:
@@ -67,7 +68,8 @@ def history_payload(*records: object, **changes: object) -> str:
 
 
 def poll(poll_id: int, payload: str | None, **changes: object) -> dict:
-    return {"poll_id": poll_id, "fetched_at": NOON, "device_list": ["A"], "http_status": 200, "payload": payload} | changes
+    request = {"poll_id": poll_id, "device_list": ["A"]}
+    return request | {"fetched_at": NOON, "http_status": 200, "payload": payload} | changes
 
 
 def response(response_id: int, payload: str | None, **changes: object) -> dict:

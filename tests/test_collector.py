@@ -77,7 +77,8 @@ def test_repeated_live_batch_adds_nothing(spark, root):
     for _ in range(2):
         ingest = LiveIngest(root, FileTopics(root / "topics"))
         ingest(polls, 0)
-    assert tuples(ingest.topics.read("raw_data", "dead_letter"), "topic", "key") == [("dead_letter", "B"), ("raw_data", "A")]
+    published = ingest.topics.read("raw_data", "dead_letter")
+    assert tuples(published, "topic", "key") == [("dead_letter", "B"), ("raw_data", "A")]
     assert tuples(ingest.dead_letters.read(), "entry_no", "error_code") == [(1, "missing_metric")]
     assert tuples(ingest.unmapped_names.read(), "api_name", "point_count") == [("Mode", 1)]
 

@@ -23,7 +23,8 @@ def _is_quantile(estimate: float, ordered: np.ndarray, rank: float, error: float
 
 def test_metric_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
     cells = _lake(folder).fillna({"device_type": "unknown"}).melt("device_type", list(METRIC_COLUMNS), "metric")
-    exact = {key: np.sort(group.value) for key, group in cells[np.isfinite(cells.value)].groupby(["device_type", "metric"])}
+    groups = cells[np.isfinite(cells.value)].groupby(["device_type", "metric"])
+    exact = {key: np.sort(group.value) for key, group in groups}
     found = readings.approx_metric_quantiles(spark, folder).collect()
     assert sorted((row.device_type, row.metric) for row in found) == sorted(exact)
     for row in found:
@@ -33,7 +34,8 @@ def test_metric_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
 
 
 def test_arrival_lag_has_exact_counts_and_nearly_right_quantiles(spark, folder):
-    exact = {row["hour_start"]: np.array(row["lags"]) for row in run_sql(topics_sql.SORTED_ARRIVAL_LAGS, folder).to_pylist()}
+    hours = run_sql(topics_sql.SORTED_ARRIVAL_LAGS, folder).to_pylist()
+    exact = {row["hour_start"]: np.array(row["lags"]) for row in hours}
     found = topics.approx_arrival_lag(spark, folder).collect()
     assert sorted(row.hour_start for row in found) == sorted(exact)
     for row in found:
@@ -70,6 +72,7 @@ def test_thinned_curves_keep_their_ends_stay_within_100_watts_and_are_short(spar
     for _, curve in points.groupby(["device_sn", points.collection_time // 86_400]):
         kept = curve.dropna(subset="power")
         assert curve.power.iloc[[0, -1]].notna().all()
-        assert np.abs(np.interp(curve.collection_time, kept.collection_time, kept.power) - curve[POWER]).max() <= 100 + 1e-6
+        redrawn = np.interp(curve.collection_time, kept.collection_time, kept.power)
+        assert np.abs(redrawn - curve[POWER]).max() <= 100 + 1e-6
         needed += _kept_by_trying_every_segment(curve.collection_time.to_numpy(), curve[POWER].to_numpy())
     assert len(thinned) <= 1.01 * needed

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 from unittest.mock import Mock
 
 import pytest
@@ -13,13 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests import builders as make
 from tests.builders import MIDNIGHT, NOON, body, reading, tuples
-from tests.fake_service import FakeService
-from wattloom import cli, schemas
+from tests.waiting import wait_until
+from wattloom import schemas
 from wattloom.catalog import POWER, PRODUCTION
 from wattloom.functions.epochs import DAY
 from wattloom.plans import load, sync
-from wattloom.plans.collector import Collector
-from wattloom.plans.history_backfill import BackfillSettings
 from wattloom.plans.loader import Loader, LoaderSettings
 from wattloom.sources.snapshot import FrozenTable
 from wattloom.sources.topics import FileTopics
@@ -37,13 +32,6 @@ def _broken_table(tier=None) -> Mock:
     return Mock(**{f"{method}.side_effect": outage for method in ("upsert", "insert_absent", "high_water_mark")})
 
 
-def _wait_until(condition: Callable[[], object], seconds: float = 180) -> None:
-    deadline = time.monotonic() + seconds
-    while not condition():
-        assert time.monotonic() < deadline
-        time.sleep(0.2)
-
-
 def test_unknown_tier_is_an_error():
     with pytest.raises(ValueError, match="h5"):
         tier_named("h5")
@@ -111,42 +99,20 @@ def test_corrections_are_propagated_once(spark, root):
     serving = Warehouse(root).serving[DAILY]
 
     def changes(production: float | None) -> list[tuple]:
-        lake = FrozenTable(make.frame(spark, [reading("A", MIDNIGHT, **{PRODUCTION: production})], schemas.PERIOD_TOTAL))
+        total = reading("A", MIDNIGHT, **{PRODUCTION: production})
+        lake = FrozenTable(make.frame(spark, [total], schemas.PERIOD_TOTAL))
         return tuples(sync.propagate_corrections(lake, serving, DAILY), "action", "old_production", PRODUCTION)
 
     assert [changes(5.0), changes(None), changes(None)] == [[("insert", None, 5.0)], [("update", 5.0, None)], []]
 
 
-def test_readings_flow_from_the_service_to_the_command_line(spark, root, tmp_path, capsys):
-    api, topics = FakeService(tmp_path).api(), FileTopics(root / "topics")
-    settings = BackfillSettings(date(2026, 10, 3), dict.fromkeys((1, 3), date(2026, 10, 2)))
-    collector = Collector(root / "collector", api, topics, settings)
-    polling = collector.follow(api, lambda: make.frame(spark, [{"device_sn": "A"}], schemas.DEVICE), poll_seconds=10**6)
-    try:
-        _wait_until(lambda: polling.lastProgress)
-    finally:
-        polling.stop()
-
-    place = ["--warehouse", f"{root}/warehouse"]
-    cli.main(["load", "--once", "--topics", f"{root}/topics", *place])
-    warehouse = Warehouse(root / "warehouse")
-    yesterday = (MIDNIGHT - DAY, 2.0, "backfill")
-    assert tuples(warehouse.lake[INTRADAY].read(), *SHOWN, "source") == [yesterday, (MIDNIGHT, 1.0, "realtime")]
-    assert tuples(warehouse.serving[INTRADAY].read(), *SHOWN, "source") == [yesterday, (MIDNIGHT, 2.0, "backfill")]
-
-    cli.main(["maintain", "--now", "2026-10-10T00:00", *place])
-    assert tuples(warehouse.serving[INTRADAY].read(), "collection_time") == [(MIDNIGHT,)]
-    cli.main(["latest", "h3", *place])
-    assert "2026-10-01 00:00:00" in capsys.readouterr().out
-
-
 def test_running_loader_syncs_at_its_interval_until_its_stream_is_stopped(spark, root):
     loader = Loader(Warehouse(root), FileTopics(root / "topics"), LoaderSettings(batch_seconds=0.1, sync_seconds=0.1))
     loader.sync = Mock(wraps=loader.sync)
     with ThreadPoolExecutor(1) as pool:
         following = pool.submit(loader.follow)
         try:
-            _wait_until(lambda: loader.sync.call_count >= 2 or following.done())
+            wait_until(lambda: loader.sync.call_count >= 2 or following.done())
         finally:
             for query in spark.streams.active:
                 query.stop()

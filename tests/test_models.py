@@ -228,6 +228,10 @@ def test_degradation_finds_planted_losses_through_seasons_weather_soiling_and_ou
 
 def test_clipping_stops_after_ten_passes_and_keeps_a_value_exactly_on_the_limit(spark):
     voltages = {"endless": [230.0] * 50 + [300.0 * 10**power for power in range(12)], "limit": [230.1] * 9 + [240.3]}
-    rows = (reading(serial, time, ac_voltage_rua=volts) for serial in voltages for time, volts in enumerate(voltages[serial]))
+    rows = (
+        reading(serial, time, ac_voltage_rua=volts)
+        for serial in voltages
+        for time, volts in enumerate(voltages[serial])
+    )
     found = tuples(voltage_baseline(make.readings(spark, *rows)), "device_sn", "readings", "kept", "rounds")
     assert found == [("endless", 62, 52, 10), ("limit", 10, 10, 0)]

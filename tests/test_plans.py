@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from wattloom.analytics import availability, grid, power
 from wattloom.operators import history, live, messages
-from wattloom.queries import readings, storage
+from wattloom.queries import storage
 from wattloom.session import tuned_for_wide_rows
 from wattloom.sources.snapshot import Snapshot
 
@@ -55,10 +56,17 @@ def test_device_lookup_opens_three_chunks_and_pushes_the_serial_into_the_scan(sp
 
 
 @pytest.mark.parametrize(
-    "query", [readings.resample_power, readings.frozen_readings, readings.device_state_intervals, readings.grid_excursions]
+    "report",
+    [
+        power.resample,
+        availability.frozen_runs,
+        availability.state_intervals,
+        availability.daily_availability,
+        grid.excursions,
+    ],
 )
-def test_no_window_orders_all_the_readings_of_a_device(snapshot, query):
-    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", _plan(query(snapshot.spark, snapshot.folder)))
+def test_no_window_orders_all_the_readings_of_a_device(snapshot, report):
+    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", _plan(report(snapshot.lake())))
     along_time = [window for window in windows if "collection_time" in window]
     assert along_time and all("slice_no" in window for window in along_time)
 

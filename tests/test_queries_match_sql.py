@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -16,24 +15,15 @@ from wattloom.queries import live, live_sql, storage, storage_sql
 def _twins() -> dict[str, tuple]:
     """Each query with the constant of the same name in the `_sql` module beside its own."""
     found = {}
-    names = {module.name for module in pkgutil.iter_modules(queries.__path__)}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        code = importlib.import_module(f"{queries.__name__}.{name}")
-        for constant, sql in vars(importlib.import_module(f"{queries.__name__}.{name}_sql")).items():
-            if constant.isupper() and callable(query := getattr(code, constant.lower(), None)):
-                found[query.__name__] = query, sql
+    for name, query in queries.by_name().items():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        if sql := getattr(statements, name.upper(), None):
+            found[name] = query, sql
     return found
 
 
 TWINS = _twins()
-
-# The embedded database cannot store the awkward snapshot's NaN and infinite totals.
-CASES = [
-    (name, snapshot)
-    for name in TWINS
-    for snapshot in ("fleet", "awkward")
-    if (name, snapshot) != ("load_serving_staged", "awkward")
-]
+CASES = [(name, snapshot) for name in TWINS for snapshot in ("fleet", "awkward")]
 
 
 @pytest.fixture(scope="module")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import groupby, zip_longest
+import math
+from itertools import groupby, product, zip_longest
 from operator import itemgetter
 from random import Random
 
@@ -10,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, tuples
+from wattloom.functions.columns import fingerprint
 from wattloom.operators.joins import lookup
 from wattloom.operators.series import Series, last_of, max_of, quantile_slices, runs, sum_of, with_earlier
-from wattloom.schemas import BIGINT, STRING, schema
+from wattloom.schemas import BIGINT, DOUBLE, STRING, schema
 
 POINT = schema(name=STRING, at=BIGINT, value=BIGINT)
 SLICE_WIDTHS = [1, 7, 40, 10**6]
@@ -46,9 +48,9 @@ def test_with_earlier_equals_a_loop_however_the_series_is_sliced(spark, points,
     assert len(found) == len(expected) and set(found) == expected
 
 
-@pytest.mark.parametrize("max_step", [None, 3])
+@pytest.mark.parametrize("max_step, min_length", [(None, 1), (3, 1), (2, 3)])
 @pytest.mark.parametrize("width", SLICE_WIDTHS)
-def test_runs_equal_a_loop_however_the_series_is_sliced(spark, points, width, max_step):
+def test_runs_equal_a_loop_however_the_series_is_sliced(spark, points, width, max_step, min_length):
     expected = set()
     for name, rows in groupby(points, itemgetter("name")):
         times, before = [], None
@@ -58,9 +60,11 @@ def test_runs_equal_a_loop_however_the_series_is_sliced(spark, points, width, ma
             times[-1].append(row["at"])
             before = row
         for number, (run, following) in enumerate(zip_longest(times, times[1:]), start=1):
-            expected.add((name, number, len(run), run[0], run[-1], following and following[0], sum(run)))
+            if len(run) >= min_length:
+                expected.add((name, number, len(run), run[0], run[-1], following and following[0], sum(run)))
     rows = frame(spark, points, POINT).withColumn("total", F.col("at"))
-    cut = runs(rows, _series(width), F.col("value"), max_step=max_step, measures={"total": F.sum})
+    limits = {"max_step": max_step, "min_length": min_length}
+    cut = runs(rows, _series(width), F.col("value"), measures={"total": F.sum}, **limits)
     found = tuples(cut, "name", "run_no", "length", "first.at", "last", "next.at", "total")
     assert len(found) == len(expected) and set(found) == expected
 
@@ -78,3 +82,11 @@ def test_lookup_without_a_broadcast_equals_a_plain_join(spark, points, how):
     table = frame(spark, [{"name": "hot", "size": 1}, {"name": "one"}, {"name": "x"}], schema(name=STRING, size=BIGINT))
     divided = lookup(rows, table, ["name"], how, spread_by=["at"], broadcast_bytes=0, rows_per_task=50)
     assert tuples(divided) == tuples(rows.join(table, "name", how))
+
+
+def test_fingerprints_are_equal_exactly_when_the_rows_are(spark):
+    numbers = (None, 0.0, -0.0, 1.0, math.nan, -math.nan, math.inf)
+    cells = product((None, "", "x"), numbers, numbers)
+    rows = frame(spark, (dict(zip("abc", row)) for row in cells), schema(a=STRING, b=DOUBLE, c=DOUBLE))
+    marked = rows.withColumn("mark", fingerprint("abc"))
+    assert marked.select("mark").distinct().count() == marked.distinct().count() == 3 * 5 * 5

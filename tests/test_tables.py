@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import shutil
 from datetime import date
 from pathlib import Path
@@ -15,6 +14,7 @@ from wattloom import schemas
 from wattloom.analytics.inspection import latest_stored
 from wattloom.catalog import POWER
 from wattloom.functions.epochs import DAY
+from wattloom.operators.keyed import collapse_repeats
 from wattloom.plans.sync import with_time
 from wattloom.sources import scratch
 from wattloom.sources.delta import DeltaTable
@@ -60,17 +60,57 @@ def test_upsert_replaces_whole_rows_and_repeats_and_keeps_unkeyed_rows(spark, ta
     assert _files(table, "2026-10-01") == untouched
 
 
-def test_upsert_into_large_chunks_rewrites_only_for_a_real_change(spark, table):
-    table.always_rewrite_bytes = 0
-    extended, changed = _files(table, "2026-10-02"), _files(table, "2026-10-03")
-    batch = readings(spark, reading("A", YESTERDAY), reading("B", YESTERDAY, math.nan), reading("A", TODAY, 2.0))
-    table.upsert(batch)
-    assert _files(table, "2026-10-02") > extended and _files(table).isdisjoint(changed)
-    assert table.read().count() == 4
+@pytest.fixture
+def large_table(table) -> ChunkedTable:
+    """A table that takes its chunks to be too large to rewrite for a few rows."""
+    table.always_rewrite_bytes, table.max_corrected_share = 0, 1.0
+    return table
+
+
+def test_upsert_into_large_chunks_rewrites_nothing_and_the_last_correction_wins(spark, large_table):
+    files = _files(large_table)
+    for power in (2.0, None, 3.0, 3.0):
+        large_table.upsert(readings(spark, reading("A", TODAY, power), reading("B", YESTERDAY, power)))
+    large_table.insert_absent(readings(spark, reading("A", TODAY, 9.0)))
+    expected = [("A", EARLIER, 1.0), ("A", YESTERDAY, 1.0), ("A", TODAY, 3.0), ("B", YESTERDAY, 3.0)]
+    assert (tuples(large_table.read(), *SHOWN), large_table.read().schema) == (expected, schemas.READING)
+    assert tuples(large_table.read_between(TODAY), *SHOWN) == [("A", TODAY, 3.0)]
+    assert _files(large_table) > files
+
+
+def test_plain_readers_see_each_key_once_and_corrections_once_they_are_settled(spark, large_table):
+    def plain_read() -> list[tuple]:
+        return tuples(spark.read.parquet(large_table.location.uri).where(f"collection_time = {TODAY}"), *SHOWN)
+
+    untouched = _files(large_table, "2026-10-02")
+    large_table.upsert(readings(spark, reading("A", TODAY, 2.0), reading("B", TODAY, 5.0)))
+    assert plain_read() == [("A", TODAY, 1.0), ("B", TODAY, 5.0)]
+    large_table.settle()
+    assert plain_read() == [("A", TODAY, 2.0), ("B", TODAY, 5.0)]
 
-    after_first = _files(table)
-    table.upsert(batch)
-    assert _files(table) == after_first
+    settled = _files(large_table)
+    large_table.settle()
+    assert _files(large_table) == settled > untouched
+
+
+@pytest.mark.parametrize("limit, value", [("max_correction_batches", 1), ("max_corrected_share", 0.01)])
+def test_large_chunk_is_rewritten_once_enough_corrections_wait(spark, large_table, limit, value):
+    setattr(large_table, limit, value)
+    files = _files(large_table, "2026-10-03")
+    large_table.upsert(readings(spark, reading("A", TODAY, 2.0)))
+    assert _files(large_table, "2026-10-03") == files
+    large_table.upsert(readings(spark, reading("B", TODAY, 3.0)))
+    rows = large_table.read_between(TODAY)
+    assert tuples(rows, *SHOWN) == [("A", TODAY, 2.0), ("B", TODAY, 3.0)]
+    assert len(rows.inputFiles()) == 1 and _files(large_table).isdisjoint(files)
+
+
+@pytest.mark.parametrize("always_rewrite_bytes", [0, 1 << 30])
+def test_merge_combines_offered_rows_with_the_stored_row_of_their_key(spark, table, always_rewrite_bytes):
+    table.always_rewrite_bytes = always_rewrite_bytes
+    offered = readings(spark, reading("A", TODAY, 0.5), reading("A", YESTERDAY, 2.0), reading("A", YESTERDAY, 3.0))
+    table.merge(offered, collapse_repeats, table.partitions_of(offered))
+    assert tuples(table.read(), *SHOWN) == [("A", EARLIER, 1.0), ("A", YESTERDAY, 3.0), ("A", TODAY, 1.0)]
 
 
 def test_insert_absent_keeps_the_stored_row(spark, table):

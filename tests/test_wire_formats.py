@@ -129,7 +129,8 @@ def _damaged(text: str, copies: int) -> list[str]:
     """Made-up corruption: one character dropped, replaced or added."""
     random = Random(5)
     places = (random.randrange(len(text)) for _ in range(copies))
-    return [text[:at] + random.choice(["", *"{}[]\",:\\\t\n 0-.e'x"]) + text[at + random.randrange(2) :] for at in places]
+    intruders = ["", *"{}[]\",:\\\t\n 0-.e'x"]
+    return [text[:at] + random.choice(intruders) + text[at + random.randrange(2) :] for at in places]
 
 
 def test_damaged_messages_are_bad_json_exactly_when_the_standard_parser_says_so(spark):
@@ -147,7 +148,8 @@ def test_damaged_polls_are_bad_json_exactly_when_the_standard_parser_says_so(spa
 
 
 def test_republished_messages_parse_back_to_exactly_the_lake_rows(spark, folder):
-    lake = {(row.device_sn, row.collection_time): row.asDict() for row in keyed(Snapshot(spark, folder).lake()).collect()}
+    stored = keyed(Snapshot(spark, folder).lake()).collect()
+    lake = {(row.device_sn, row.collection_time): row.asDict() for row in stored}
     published = republish_lake_messages(spark, folder).collect()
     assert sorted((row.device_sn, row.collection_time) for row in published) == sorted(lake)
     for sent in published:

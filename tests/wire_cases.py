@@ -72,7 +72,7 @@ LIVE_CASES: dict[str, tuple[str | None, int, list[str]]] = {
             "a named point": entry("B", point(name="x")),
         }.items()
     },
-    "sibling without a rating": (live_payload(entry("B", dataList=required_points()[1:]), entry()), 1, ["missing_metric"]),
+    "unrated sibling": (live_payload(entry("B", dataList=required_points()[1:]), entry()), 1, ["missing_metric"]),
     "no points": (live_payload(entry(dataList=[])), 0, ["missing_metric"]),
     "both faults": (live_payload(entry(dataList=[point(value="x")])), 0, ["bad_number"]),
     "bad number overridden": (live_payload(entry("A", point(value="x"), point(value="2"))), 0, ["bad_number"]),

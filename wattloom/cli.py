@@ -1,20 +1,23 @@
-"""Command line: `python -m wattloom {collect,load,maintain,latest}`. Secrets come from the environment."""
+"""Run the telemetry jobs from the command line. Secrets come from the environment."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom import schemas
+from wattloom import queries, schemas
 from wattloom.analytics.inspection import latest_stored
 from wattloom.operators.backfill import DEFAULT_STARTS
 from wattloom.parallel import require_success
+from wattloom.plans import load, repair, sync
 from wattloom.plans.collector import Collector
+from wattloom.plans.export import export_snapshot
 from wattloom.plans.history_backfill import BackfillSettings
 from wattloom.plans.loader import Loader, LoaderSettings
 from wattloom.plans.maintenance import maintain
@@ -23,106 +26,183 @@ from wattloom.sources.delta import DeltaTable
 from wattloom.sources.device_api import Credentials, DeviceApi
 from wattloom.sources.files import Location
 from wattloom.sources.jdbc import Database, JdbcTable
+from wattloom.sources.snapshot import Snapshot
 from wattloom.sources.topics import FileTopics, KafkaTopics, Topics
 from wattloom.sources.warehouse import Warehouse
+from wattloom.streaming import views
 from wattloom.streaming.poller import POLL_SECONDS
-from wattloom.tiers import INTRADAY, TIERS, Tier, tier_named
+from wattloom.tiers import DAILY, INTRADAY, PERIOD_TIERS, TIERS, Tier, tier_named
 
 _KAFKA_SCHEME = "kafka://"
 _JDBC_LOGIN = {"user": "WATTLOOM_JDBC_USER", "password": "WATTLOOM_JDBC_PASSWORD"}
 
+_VIEWS = {
+    "versions": views.ReadingVersions,
+    "status": views.DeviceStatus,
+    "power-windows": views.PowerWindows,
+    "sessions": views.ReportingSessions,
+    "history-match": views.LiveHistoryMatch,
+    "daily-summary": views.DailySummary,
+}
 
-def _topics(spark: SparkSession, address: str) -> Topics:
-    if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopics(spark, address.removeprefix(_KAFKA_SCHEME))
-    return FileTopics(Location(spark, address))
+_SHARED_OPTIONS = {
+    "devices": {"required": True, "help": "Parquet table with one device_sn per row"},
+    "state": {"required": True, "help": "the collector's folder for cursors, landed responses and dead letters"},
+    "topics": {"required": True, "help": f"a shared folder, or {_KAFKA_SCHEME}host:port"},
+    "warehouse": {"required": True, "help": "folder of the lake, serving and the quarantine"},
+    "snapshot": {"required": True, "help": "folder of a snapshot"},
+    "delta": {"action": "store_true", "help": "the lake is in Delta Lake instead of Parquet"},
+    "jdbc-url": {"help": "serving is in this database instead of Parquet"},
+    "once": {"action": "store_true", "help": "stop when all published messages are handled"},
+    "batch-seconds": {"type": float, "default": LoaderSettings.batch_seconds},
+}
+_STORES = ("warehouse", "delta", "jdbc-url")
 
 
-def _warehouse(spark: SparkSession, folder: str, delta: bool = False, jdbc_url: str | None = None) -> Warehouse:
-    root = Location(spark, folder)
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _fleet(args: argparse.Namespace) -> DataFrame:
+    return _spark().read.schema(schemas.DEVICE).parquet(args.devices)
+
+
+def _topics(args: argparse.Namespace) -> Topics:
+    if args.topics.startswith(_KAFKA_SCHEME):
+        return KafkaTopics(_spark(), args.topics.removeprefix(_KAFKA_SCHEME))
+    return FileTopics(Location(_spark(), args.topics))
+
+
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    root = Location(_spark(), args.warehouse)
 
     def delta_lake(tier: Tier) -> DeltaTable:
-        return DeltaTable(root / "lake" / tier.name, tier.lake_schema)
+        return DeltaTable(root / "delta" / tier.name, tier.lake_schema)
 
     def database_serving(tier: Tier) -> JdbcTable:
         login = {name: os.environ[variable] for name, variable in _JDBC_LOGIN.items() if variable in os.environ}
-        return JdbcTable(Database(spark, jdbc_url, login), f"serving_{tier.name}", tier.serving_schema)
-
-    return Warehouse(root, lake=delta_lake if delta else None, serving=database_serving if jdbc_url else None)
+        return JdbcTable(Database(root.spark, args.jdbc_url, login), f"serving_{tier.name}", tier.serving_schema)
 
+    return Warehouse(root, lake=delta_lake if args.delta else None, serving=database_serving if args.jdbc_url else None)
 
-def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
-    def fleet() -> DataFrame:
-        return spark.read.schema(schemas.DEVICE).parquet(args.devices)
 
+def _collect(args: argparse.Namespace) -> None:
+    """Backfill history, then poll the fleet and publish its readings."""
     api = DeviceApi(args.api_url, Credentials.from_environment(), tasks=args.tasks)
     granularities = (tier_named(name).granularity for name in args.tiers)
     starts = {number: args.since or DEFAULT_STARTS[number] for number in granularities}
-    settings = BackfillSettings(default_starts=starts)
-    collector = Collector(Location(spark, args.state), api, _topics(spark, args.topics), settings)
-    collector.follow(api, fleet, args.poll_seconds).awaitTermination()
+    collector = Collector(Location(_spark(), args.state), api, _topics(args), BackfillSettings(default_starts=starts))
+    collector.follow(api, lambda: _fleet(args), args.poll_seconds).awaitTermination()
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    loader = Loader(
-        _warehouse(spark, args.warehouse, args.delta, args.jdbc_url),
-        _topics(spark, args.topics),
-        LoaderSettings(args.batch_seconds, args.sync_seconds, args.reconcile),
-    )
+def _load(args: argparse.Namespace) -> None:
+    """Load the topics into the lake and serving."""
+    settings = LoaderSettings(args.batch_seconds, args.sync_seconds, args.reconcile, args.patch_history)
+    loader = Loader(_warehouse(args), _topics(args), settings)
     if args.once:
         require_success(loader.catch_up())
     else:
         loader.follow()
 
 
-def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
-    require_success(maintain(_warehouse(spark, args.warehouse), args.now or datetime.now(UTC)))
+def _view(args: argparse.Namespace) -> None:
+    """Keep a stored view of the live topic up to date."""
+    view = _VIEWS[args.name](Location(_spark(), args.folder))
+    if args.once:
+        view.catch_up(_topics(args))
+    else:
+        view.follow(_topics(args), args.batch_seconds).awaitTermination()
+
+
+def _repair(args: argparse.Namespace) -> None:
+    """Recover dead letters and missing daily totals, then bring serving in line with the lake."""
+    warehouse = _warehouse(args)
+    lake, serving = warehouse.lake, warehouse.serving
+    warehouse.ensure()
+    load.replay_dead_letters(warehouse, _topics(args))
+    repair.fill_daily_totals(lake[INTRADAY], lake[DAILY], INTRADAY.retained_from(args.now), args.now.date())
+    sync.reconcile(lake[INTRADAY], serving[INTRADAY], INTRADAY, args.now)
+    for tier in PERIOD_TIERS:
+        sync.propagate_corrections(lake[tier], serving[tier], tier)
+
+
+def _maintain(args: argparse.Namespace) -> None:
+    """Apply retention, settle corrections and compact the tables that are kept in Parquet."""
+    require_success(maintain(_warehouse(args), args.now))
 
 
-def _latest(spark: SparkSession, args: argparse.Namespace) -> None:
+def _latest(args: argparse.Namespace) -> None:
+    """Show the newest rows of a lake tier."""
     tier = tier_named(args.tier)
-    latest_stored(_warehouse(spark, args.warehouse, args.delta).lake[tier], tier, args.count).show(args.count, False)
+    latest_stored(_warehouse(args).lake[tier], tier, args.count).show(args.count, truncate=False)
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Copy all tables into a new snapshot."""
+    target = Snapshot(_spark(), args.snapshot)
+    export_snapshot(target, _fleet(args), Location(target.spark, args.state), _topics(args), _warehouse(args))
+
+
+def _query(args: argparse.Namespace) -> None:
+    """Run a ready-made query on a snapshot."""
+    query = queries.by_name()[args.name]
+    present = {"now": args.now} if args.now and "now" in inspect.signature(query).parameters else {}
+    rows = query(_spark(), args.snapshot, **present)
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show()
+
+
+def _queries(args: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in queries.by_name().items():
+        print(f"{name:<30}{query.__doc__.splitlines()[0]}")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattloom", description=__doc__)
+    parser.set_defaults(delta=False, jdbc_url=None)
     commands = parser.add_subparsers(required=True)
     tier_names = [tier.name for tier in TIERS]
-    topics_help = f"a shared folder, or {_KAFKA_SCHEME}host:port"
 
-    collect = commands.add_parser("collect", help="backfill history, then poll the fleet and publish its readings")
-    collect.set_defaults(run=_collect)
+    def command(name: str, run: Callable[[argparse.Namespace], None], *options: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for option in options:
+            added.add_argument(f"--{option}", **_SHARED_OPTIONS[option])
+        return added
+
+    collect = command("collect", _collect, "devices", "state", "topics")
     collect.add_argument("--api-url", required=True, help="base address of the device service")
-    collect.add_argument("--devices", required=True, help="Parquet table with one device_sn per row")
-    collect.add_argument("--state", required=True, help="folder for cursors, landed responses and dead letters")
-    collect.add_argument("--topics", required=True, help=topics_help)
     collect.add_argument("--tiers", nargs="*", choices=tier_names, default=tier_names, help="tiers to backfill")
     collect.add_argument("--since", type=date.fromisoformat, help="where devices without a cursor start")
     collect.add_argument("--tasks", type=int, help="tasks that call the service at once")
     collect.add_argument("--poll-seconds", type=float, default=POLL_SECONDS)
 
-    load = commands.add_parser("load", help="load the topics into the lake and serving")
-    load.set_defaults(run=_load)
-    load.add_argument("--topics", required=True, help=topics_help)
-    load.add_argument("--jdbc-url", help="keep serving in this database instead of Parquet")
-    load.add_argument("--once", action="store_true", help="stop when all published messages are loaded")
-    load.add_argument("--reconcile", action="store_true", help="also repair serving below its high-water mark")
-    load.add_argument("--batch-seconds", type=float, default=LoaderSettings.batch_seconds)
-    load.add_argument("--sync-seconds", type=float, default=LoaderSettings.sync_seconds)
-
-    upkeep = commands.add_parser("maintain", help="apply retention and compaction to Parquet serving tables")
-    upkeep.set_defaults(run=_maintain)
-    upkeep.add_argument("--now", type=datetime.fromisoformat, help="the moment from which ages are counted")
-
-    latest = commands.add_parser("latest", help="show the newest rows of a lake tier")
-    latest.set_defaults(run=_latest)
+    loading = command("load", _load, "topics", *_STORES, "once", "batch-seconds")
+    loading.add_argument("--reconcile", action="store_true", help="also repair serving below its high-water mark")
+    loading.add_argument("--patch-history", action="store_true", help="let history fill holes but replace no value")
+    loading.add_argument("--sync-seconds", type=float, default=LoaderSettings.sync_seconds)
+
+    view = command("view", _view, "topics", "once", "batch-seconds")
+    view.add_argument("name", choices=_VIEWS)
+    view.add_argument("--folder", required=True, help="where the view and its position are stored")
+
+    for upkeep in (command("repair", _repair, "topics", *_STORES), command("maintain", _maintain, "warehouse")):
+        upkeep.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="act as of this time")
+
+    latest = command("latest", _latest, "warehouse", "delta")
     latest.add_argument("tier", nargs="?", choices=tier_names, default=INTRADAY.name)
     latest.add_argument("--count", type=int, default=5)
 
-    for command in (load, upkeep, latest):
-        command.add_argument("--warehouse", required=True, help="folder of the lake, serving and the quarantine")
-    for command in (load, latest):
-        command.add_argument("--delta", action="store_true", help="the lake is in Delta Lake instead of Parquet")
+    command("export", _export, "devices", "state", "topics", *_STORES, "snapshot")
+
+    query = command("query", _query, "snapshot")
+    query.add_argument("name", choices=queries.by_name(), metavar="name", help="see the command `queries`")
+    query.add_argument("--output", help="write the result as a new Parquet table instead of showing its first rows")
+    query.add_argument("--now", type=datetime.fromisoformat, help="when the snapshot was taken")
+    command("queries", _queries)
     return parser
 
 
@@ -130,4 +210,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    args.run(args)

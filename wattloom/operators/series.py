@@ -124,7 +124,7 @@ def runs(
     Next to the keys a run has its `run_no` from 1, its `length`, `first` (a struct of its first row's
     order and `carry` columns), `last` (its last row's order) and `next` (the following run's `first`).
     `measures` maps further columns to aggregates that can be applied in steps, such as `max` or `sum`.
-    Runs shorter than `min_length` are left out, most of them before they leave their slice.
+    Runs shorter than `min_length` are left out; lone rows inside a slice never even leave it.
     """
     keys, order = series.keys, series.order
     start = F.col("first")[order]
@@ -150,7 +150,9 @@ def runs(
     single = rows.withColumns({SLICE: series.slice_no, "same": same} | as_run)
     numbered = single.withColumns(
         {"opens": (~follows_on(in_slice)).cast("int"), "next": F.lead("first").over(in_slice)}
-    ).withColumn("piece_no", F.sum("opens").over(in_slice))
+    ).withColumns({"piece_no": F.sum("opens").over(in_slice), "closes": F.lead("opens", 1, 0).over(in_slice)})
+    if min_length > 1:
+        numbered = numbered.where("not (opens = 1 and closes = 1 and piece_no > 1)")
     pieces = merge(numbered, (SLICE, "piece_no"), F.any_value("same").alias("same"))
 
     # Only a slice's first and last piece can join another. They share a series' one lane without a number;
@@ -159,10 +161,8 @@ def runs(
     at_edge = is_first | F.col("next").isNull()
     in_lane = Window.partitionBy(*keys, "lane").orderBy("last")
     runs_since_edge_before = F.when(is_first, (~follows_on(in_lane)).cast("int")).otherwise(F.col("piece_no") - 1)
-    long_enough = F.col("length") >= min_length
     linked = (
-        pieces.where(at_edge | long_enough)
-        .withColumns({"lane": F.when(~at_edge, F.col(SLICE)), "same": F.when(at_edge, F.col("same"))})
+        pieces.withColumns({"lane": F.when(~at_edge, F.col(SLICE)), "same": F.when(at_edge, F.col("same"))})
         .withColumns({"step": runs_since_edge_before, "next": F.coalesce("next", F.lead("first").over(in_lane))})
         .withColumn("count", F.sum("step").over(in_lane))
     )
@@ -172,4 +172,4 @@ def runs(
     runs_before_slice = F.max(F.when(F.col("lane").isNull(), F.col("count") - F.col("piece_no")))
     run_no = runs_before_slice.over(Window.partitionBy(*keys, SLICE)) + F.col("piece_no")
     found = whole.select(*keys, run_no.alias("run_no"), "length", "first", "last", "next", *(measures or ()))
-    return found.where(long_enough)
+    return found.where(F.col("length") >= min_length)

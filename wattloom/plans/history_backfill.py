@@ -48,10 +48,8 @@ class HistoryBackfill:
         self.service = service
         self.topics = topics
         self.settings = settings
-        self.responses = Journal(root / "history_responses", schemas.HISTORY_RESPONSE)
-        by_tier = HashBuckets("granularity", 16)
-        self.cursors = ParquetTable(root / "cursors", schemas.CURSOR, by_tier, backfill.CURSOR_KEY)
-        self.cursors.ensure()
+        self.responses = response_journal(root)
+        self.cursors = cursor_table(root)
         self.refused = refused_response_table(root)
 
     def run(self, devices: DataFrame, tiers: Sequence[Tier] = TIERS) -> Failures:
@@ -127,6 +125,17 @@ def _messages(tier: Tier, answers: DataFrame) -> DataFrame:
     return published.unionByName(messages.encode_dead_letters(letters, _ORIGIN))
 
 
+def response_journal(root: Location) -> Journal:
+    """Every history response as it was received, with its request."""
+    return Journal(root / "history_responses", schemas.HISTORY_RESPONSE)
+
+
+def cursor_table(root: Location) -> ParquetTable:
+    table = ParquetTable(root / "cursors", schemas.CURSOR, HashBuckets("granularity", 16), backfill.CURSOR_KEY)
+    table.ensure()
+    return table
+
+
 def refused_response_table(root: Location) -> ChunkedTable:
     """Malformed history responses with their payload and error, by the day they were fetched."""
     table = ChunkedTable(

@@ -11,20 +11,25 @@ from pyspark.sql import DataFrame
 from wattloom.parallel import Failures, for_each_tier
 from wattloom.plans import sync
 from wattloom.plans.load import load_intraday, load_periods
+from wattloom.plans.repair import patch_intraday
 from wattloom.sources.topics import MessageSource
 from wattloom.sources.warehouse import Warehouse
 from wattloom.streaming import runner
 from wattloom.streaming.dual_write import DualWriter
-from wattloom.tiers import LIVE_TOPIC, TIERS, Tier
+from wattloom.tiers import INTRADAY, LIVE_TOPIC, TIERS, Tier
 
 
 @dataclass(frozen=True)
 class LoaderSettings:
-    """With `reconcile`, a sync also repairs rows below serving's mark, at the cost of reading all retained keys."""
+    """With `reconcile`, a sync also repairs rows below serving's mark, at the cost of reading all retained keys.
+
+    With `patch_history`, intraday history fills holes in the lake instead of replacing its rows.
+    """
 
     batch_seconds: float = 30
     sync_seconds: float = 300
     reconcile: bool = False
+    patch_history: bool = False
 
 
 class Loader:
@@ -63,7 +68,11 @@ class Loader:
     def _load_history(self) -> Failures:
         self.warehouse.ensure()
         failures = load_periods(self.warehouse, self.source)
-        load_intraday(self.warehouse, self.source)
+        if self.settings.patch_history:
+            patch_intraday(self.warehouse, self.source)
+            self._sync_tier(INTRADAY)
+        else:
+            load_intraday(self.warehouse, self.source)
         return failures
 
     def _write_batch(self, messages: DataFrame, batch_id: int) -> None:

@@ -1,4 +1,4 @@
-"""The serving tiers' compaction and retention policies, as jobs. Run them while no loader is writing."""
+"""Upkeep of Parquet tables: retention, waiting corrections and compaction. Run it while no loader is writing."""
 
 from __future__ import annotations
 
@@ -29,10 +29,20 @@ def compact_aged_chunks(warehouse: Warehouse, now: datetime) -> Failures:
     )
 
 
+def settle_corrections(warehouse: Warehouse) -> Failures:
+    """Write waiting corrections into their chunks, where programs that read the files directly see them too."""
+
+    def settle(tier: Tier) -> None:
+        warehouse.lake[tier].settle()
+        warehouse.serving[tier].settle()
+
+    return for_each_tier(warehouse.root.spark, settle, TIERS)
+
+
 def maintain(warehouse: Warehouse, now: datetime) -> Failures:
-    """Apply both policies; retention goes first, so that nothing is compacted only to be dropped."""
+    """Do all the upkeep. Retention goes first, so that nothing is rewritten only to be dropped."""
     warehouse.ensure()
-    return apply_retention(warehouse, now) | compact_aged_chunks(warehouse, now)
+    return apply_retention(warehouse, now) | settle_corrections(warehouse) | compact_aged_chunks(warehouse, now)
 
 
 def chunked_keys(tables: Mapping[Tier, ChunkedTable]) -> DataFrame:

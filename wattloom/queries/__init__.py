@@ -4,3 +4,24 @@ A snapshot is never changed. Queries that run a writing job do so on a private c
 return what they read back from it, which also makes them rehearsals of those jobs. Beside each module,
 a `_sql` module states the same results in DuckDB's SQL; the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wattloom.queries import energy, history, learning, live, loading, readings, repairs, storage, streams, topics
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """Every ready-made query, grouped by subject."""
+    return {
+        name: query
+        for module in (live, history, topics, loading, streams, storage, repairs, readings, energy, learning)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,27 +22,25 @@ from wattloom.sources.snapshot import Snapshot
 from wattloom.sources.topics import FileTopics
 from wattloom.tiers import INTRADAY, PERIOD_TIERS, Tier
 
-TODAY = SNAPSHOT_TIME.date()
-
 
 def _judged(spark: SparkSession, folder: str) -> DataFrame:
     return history.judge_responses(Snapshot(spark, folder).table("history_responses"))
 
 
-def _collector(snapshot: Snapshot, today: date, attempts: int = 1) -> Collector:
+def _collector(snapshot: Snapshot, now: datetime, attempts: int = 1) -> Collector:
     """A new collector at the snapshot's cursors.
 
     A single attempt gets a request's last recorded answer; several attempts relive its answers in order.
     """
     root = scratch.new_folder(snapshot.spark, "collector")
     service = RecordedHistory(snapshot.table("history_responses"), newest_first=attempts == 1)
-    collector = Collector(root, service, FileTopics(root / "topics"), BackfillSettings(today, attempts=attempts))
+    collector = Collector(root, service, FileTopics(root / "topics"), BackfillSettings(now.date(), attempts=attempts))
     collector.backfill.cursors.append(snapshot.table("backfill_cursors"))
     return collector
 
 
-def _backfilled_messages(snapshot: Snapshot, today: date, tiers: Sequence[Tier]) -> DataFrame:
-    collector = _collector(snapshot, today)
+def _backfilled_messages(snapshot: Snapshot, now: datetime, tiers: Sequence[Tier]) -> DataFrame:
+    collector = _collector(snapshot, now)
     require_success(collector.backfill.run(snapshot.table("devices"), tiers))
     return collector.topics.read(*(tier.topic for tier in tiers))
 
@@ -72,15 +70,15 @@ def resolve_cursors(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.resolve_cursors(snapshot.table("devices"), snapshot.table("backfill_cursors")).drop("last_period")
 
 
-def plan_backfill_requests(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def plan_backfill_requests(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Every history request that is due for the fleet."""
-    return backfill.requests_for(backfill.due_periods(resolve_cursors(spark, folder), today))
+    return backfill.requests_for(backfill.due_periods(resolve_cursors(spark, folder), now.date()))
 
 
-def fetch_history_with_retries(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def fetch_history_with_retries(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Make each due request up to three times, until it succeeds, and report how each one ended."""
     snapshot = Snapshot(spark, folder)
-    job = _collector(snapshot, today, attempts=3).backfill
+    job = _collector(snapshot, now, attempts=3).backfill
     requests = job.requests(job.starts(snapshot.table("devices")))
     with job.fetched(requests) as answers:
         last = scratch.materialize(answers.select(*REQUEST_KEY, "attempt", "verdict", "response_id", "http_status"))
@@ -91,32 +89,32 @@ def fetch_history_with_retries(spark: SparkSession, folder: str, today: date = T
     )
 
 
-def advance_cursors(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def advance_cursors(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Fetch what is due, save the cursors and return them as stored, with how far each got."""
     snapshot = Snapshot(spark, folder)
-    job = _collector(snapshot, today).backfill
+    job = _collector(snapshot, now).backfill
     starts = job.starts(snapshot.table("devices"))
     with job.fetched(job.requests(starts)) as answers:
-        advanced = scratch.materialize(backfill.advance_cursors(starts, answers, today))
+        advanced = scratch.materialize(backfill.advance_cursors(starts, answers, now.date()))
     job.save_cursors(advanced)
     return advanced.drop("last_period").join(job.cursors.read(), list(backfill.CURSOR_KEY), "left")
 
 
-def ingest_history_intraday(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def ingest_history_intraday(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Backfill intraday history and return the wide readings as read back from their topic."""
-    published = _backfilled_messages(Snapshot(spark, folder), today, [INTRADAY])
+    published = _backfilled_messages(Snapshot(spark, folder), now, [INTRADAY])
     return as_sent(published, METRIC_COLUMNS, header("requested_sn"), header("period_label"))
 
 
-def ingest_history_periods(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def ingest_history_periods(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Backfill daily, monthly and yearly totals and return them as read back from their topics."""
-    published = _backfilled_messages(Snapshot(spark, folder), today, PERIOD_TIERS)
+    published = _backfilled_messages(Snapshot(spark, folder), now, PERIOD_TIERS)
     return as_sent(published, TOTAL_COLUMNS, "topic", header("requested_sn"), header("period_label"))
 
 
-def run_collector(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def run_collector(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Run the whole collector, four tiers of backfill and then the live polls, and count what it published."""
     snapshot = Snapshot(spark, folder)
-    collector = _collector(snapshot, today)
+    collector = _collector(snapshot, now)
     require_success(collector.run(snapshot.table("devices"), snapshot.table("live_polls"), "snapshot"))
     return collector.published_counts()

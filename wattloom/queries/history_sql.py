@@ -39,7 +39,8 @@ def _stitched(metrics: tuple[str, ...], condition: str) -> str:
     return f"""(
     SELECT 'h' || released.granularity || '_data' AS topic, released.device_sn AS requested_sn, period_label,
            arg_max(own_sn, metric_group) AS device_sn, arg_max(own_type, metric_group) AS device_type,
-           arg_max(own_granularity, metric_group) AS granularity, time_text AS collection_time, {each(last_value, metrics)}
+           arg_max(own_granularity, metric_group) AS granularity, time_text AS collection_time,
+           {each(last_value, metrics)}
     FROM released WHERE {condition} GROUP BY released.granularity, released.device_sn, period_label, time_text)"""
 
 

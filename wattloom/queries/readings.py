@@ -23,7 +23,7 @@ def metric_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of every metric by device type, for alert limits and chart ranges."""
-    return inspection.metric_quantiles(Snapshot(spark, folder).lake())
+    return scratch.materialize(inspection.metric_quantiles(Snapshot(spark, folder).lake()))
 
 
 def plan_gap_refetch(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -56,7 +56,7 @@ def daily_availability(spark: SparkSession, folder: str) -> DataFrame:
 
 def frozen_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches in which a logger kept sending the same values under new times."""
-    return availability.frozen_runs(Snapshot(spark, folder).lake())
+    return scratch.materialize(availability.frozen_runs(Snapshot(spark, folder).lake()))
 
 
 def approx_active_devices(spark: SparkSession, folder: str) -> DataFrame:

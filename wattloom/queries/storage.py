@@ -14,10 +14,11 @@ from wattloom.operators.frames import union_all
 from wattloom.operators.keyed import key_violations
 from wattloom.parallel import require_success
 from wattloom.plans import maintenance
-from wattloom.queries.sandbox import SNAPSHOT_TIME, restore, with_tier
+from wattloom.queries.sandbox import SNAPSHOT_TIME, restore
 from wattloom.sources.scratch import materialize
 from wattloom.sources.snapshot import Snapshot
 from wattloom.sources.tables import ParquetTable
+from wattloom.sources.warehouse import with_tier
 from wattloom.tiers import DAILY, INTRADAY, PERIOD_TIERS, TIERS, Tier, tier_named
 
 _CHUNK = ["tier", "chunk_start"]

@@ -20,6 +20,10 @@ class Location:
     def __repr__(self) -> str:
         return self.uri
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     @cached_property
     def hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -36,14 +40,14 @@ class Location:
         return self
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the folder's entries that match a glob pattern."""
+        """The sorted paths below the folder that match a glob pattern, relative to it."""
         found = self.file_system.globStatus((self / pattern).hadoop_path)
         if not found:
             return []
         # Fetched as one text of the form {path,path}, since a call into the JVM costs far more than a name.
         paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        folder = paths[0].toString().rpartition("/")[0]
+        folder = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
         return sorted(f",{listing[1:-1]}".split(f",{folder}/")[1:])
 
     def size(self) -> int:

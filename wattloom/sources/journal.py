@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wattloom.session import tuned_for_wide_rows
 from wattloom.sources.files import Location
+from wattloom.sources.scratch import temporary_folder
 
 
 class Journal:
@@ -28,10 +27,9 @@ class Journal:
 
     def add(self, rows: DataFrame, label: str) -> None:
         if not self.has(label):
-            pending = self.location / "pending" / uuid.uuid4().hex
-            with tuned_for_wide_rows(rows.sparkSession):
-                rows.selectExpr(*self.schema.names).write.parquet(pending.uri)
-            self.take_over(pending, label)
+            with temporary_folder(self.location) as folder, tuned_for_wide_rows(rows.sparkSession):
+                rows.selectExpr(*self.schema.names).write.parquet((folder / label).uri)
+                self.take_over(folder / label, label)
 
     def take_over(self, folder: Location, label: str) -> None:
         """Make a finished folder of Parquet files the next batch."""

@@ -37,7 +37,21 @@ def _shared_root(spark: SparkSession) -> Location:
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
     """A new empty folder that lasts until the application ends."""
-    folder = (_shared_root(spark) / f"wattloom-{purpose}-{uuid.uuid4().hex}").make_folder()
+    return _make_folder(_shared_root(spark), f"wattloom-{purpose}")
+
+
+@contextmanager
+def temporary_folder(parent: Location) -> Iterator[Location]:
+    """A new folder for the length of a `with` block, named so that readers of `parent` skip it."""
+    folder = _make_folder(parent, "_wattloom")
+    try:
+        yield folder
+    finally:
+        discard(folder)
+
+
+def _make_folder(parent: Location, prefix: str) -> Location:
+    folder = (parent / f"{prefix}-{uuid.uuid4().hex}").make_folder()
     folder.file_system.deleteOnExit(folder.hadoop_path)
     _made_here.add(folder.uri)
     return folder
@@ -70,11 +84,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once and keep them for the length of a `with` block."""
-    folder = new_folder(rows.sparkSession, "stage")
-    try:
+    with temporary_folder(_shared_root(rows.sparkSession)) as folder:
         yield store(rows, folder / "data")
-    finally:
-        discard(folder)
 
 
 @contextmanager

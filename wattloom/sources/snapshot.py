@@ -42,7 +42,7 @@ class FrozenTable:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Read-only. Its retained messages can be consumed like any other topics."""
+    """Its tables never change once created. Its retained messages can be consumed like any other topics."""
 
     spark: SparkSession
     folder: str
@@ -50,6 +50,10 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
 
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Write one of the tables; it is an error if it exists."""
+        rows.select(TABLES[name].names).write.parquet(self._path(name))
+
     def lake(self, tier: Tier = INTRADAY) -> DataFrame:
         return self._tier_table("lake", tier)
 

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from wattloom.functions.columns import packed
 from wattloom.functions.epochs import in_span
+from wattloom.operators.frames import union_all
+from wattloom.operators.keyed import newest
 from wattloom.schemas import KEY
 from wattloom.session import tuned_for_wide_rows
 from wattloom.sources import scratch
@@ -23,6 +25,7 @@ from wattloom.sources.layouts import Layout, TimeChunks
 log = logging.getLogger(__name__)
 
 _SCHEMA_FILE = "_schema.json"
+_CORRECTIONS = "_corrections"
 _RETENTION_MARK = "_retained_from_"
 _FAST_CODEC = "snappy"
 _COMPACT_CODEC = "zstd"
@@ -52,14 +55,21 @@ class TierTable(ReadableTable, Protocol):
 
 
 class ParquetTable:
-    """A table with one writer, whose writes read and rewrite only the partitions that their keys fall in.
+    """A table with one writer, whose writes touch only the partitions that their keys fall in.
+
+    Rewriting a large partition for every corrected row would cost far more than the batch. Corrections wait in
+    a hidden folder of their partition instead, which reads apply and the partition's next rewrite takes in.
+    Other programs that read the folder see every key, but a corrected one only after `settle`.
 
     Rows offered to `upsert` and `insert_absent` need unique, non-null keys. They are read several
     times, so anything costly or derived from this table should be staged first.
     """
 
-    # Up to this size, rewriting the touched partitions is cheaper than finding out which of them change.
-    always_rewrite_bytes = 32 << 20
+    # The partitions that a write touches are rewritten if together they are no larger than this.
+    always_rewrite_bytes = 8 << 20
+    # Otherwise each is rewritten once its corrections reach this share of its size or number of batches.
+    max_corrected_share = 0.2
+    max_correction_batches = 100
 
     def __init__(self, location: Location, schema: StructType, layout: Layout, key: Sequence[str] = KEY):
         self.location = location
@@ -83,21 +93,25 @@ class ParquetTable:
         """The stored partitions, in order."""
         return [name.partition("=")[2] for name in self.location.names(f"{self._part}=*")]
 
-    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
-        """The partitions that the rows belong to, with the number of rows for each."""
-        return dict(rows.groupBy(self.layout.partition_name()).count().collect())
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that the rows belong to."""
+        return {name for (name,) in rows.select(self.layout.partition_name()).distinct().collect()}
 
     def scan(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows with their partition column. Files of partitions not asked for are not even listed."""
-        spark = self.location.spark
-        schema = StructType([*self.schema, self.layout.field])
-        wanted = set(self.partitions())
-        if partitions is not None:
-            wanted &= set(partitions)
-        if not wanted:
-            return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-        folders = [self._folder(partition).uri for partition in sorted(wanted)]
-        return spark.read.schema(schema).option("basePath", self.location.uri).parquet(*folders)
+        wanted = self._stored_among(partitions)
+        waiting = {name: batches for name, batches in self._correction_batches().items() if name in wanted}
+        if not waiting:
+            return self._files(wanted)
+        reader = self.location.spark.read.schema(StructType([*self.schema, StructField("batch_no", IntegerType())]))
+        corrections = reader.parquet(*(batch.uri for batches in waiting.values() for batch in batches))
+        return union_all(
+            [
+                self._files(wanted - waiting.keys()),
+                self._files(waiting).join(corrections.select(self.key), self.key, "left_anti"),
+                self._laid_out(newest(corrections, "batch_no", self.key)),
+            ]
+        )
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         return self.scan(partitions).drop(self._part)
@@ -122,46 +136,81 @@ class ParquetTable:
         """Store what `combine` makes of the rows, whose keys may repeat, and the stored rows of the same keys."""
         keys = rows.select(self.key).distinct()
         stored = self.read(partitions).join(keys, self.key, "left_semi")
-        self.replace_matching(keys, combine(stored.unionByName(rows, allowMissingColumns=True)), partitions)
+        combined = combine(stored.unionByName(rows, allowMissingColumns=True))
+        if self._not_worth_rewriting(partitions):
+            with scratch.staged(combined) as staged:
+                self.upsert(staged)
+        else:
+            self.replace_matching(keys, combined, partitions)
 
     def insert_absent(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Naming the `partitions` that the rows fall in saves a pass over them."""
         partitions = self.partitions_of(rows) if partitions is None else partitions
         if partitions:
-            # Stored keys are narrowed to the offered ones first, so that a small batch never shuffles the table.
-            taken = self.read(partitions).select(self.key).join(rows, self.key, "left_semi")
-            self.append(rows.join(taken, self.key, "left_anti"))
+            self.append(rows.join(self._taken_keys(rows, partitions), self.key, "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Rewrite the partitions in which a stored row really changes and only append to the others.
-
-        Most of a live batch is new readings and exact repeats, neither of which costs a rewrite.
-        """
-        offered = self.partitions_of(rows)
-        stored = offered.keys() & self.partitions()
-        is_small = sum(self._folder(name).size() for name in stored) <= self.always_rewrite_bytes
-        matched, changed = ({}, stored) if is_small else self._compare(rows, stored)
-        rewritten = changed | (offered.keys() - stored)
-        extended = {name for name in stored - changed if matched.get(name, 0) < offered[name]}
-        if rewritten:
-            self.replace_matching(rows.select(self.key), self._within(rows, rewritten), changed)
-        if extended:
-            self.insert_absent(self._within(rows, extended), extended)
-
-    def _compare(self, rows: DataFrame, partitions: set[str]) -> tuple[dict[str, int], set[str]]:
-        """How many offered keys each partition holds, and which hold one with other values or twice."""
-        values = packed(name for name in self.schema.names if name not in self.key)
-        stored = self.read(partitions).select(*self.key, values.alias("stored"))
-        per_partition = (
-            stored.join(rows.select(*self.key, values.alias("offered")), self.key)
-            .groupBy(self.key)
-            .agg((F.bool_or(F.col("stored") != F.col("offered")) | (F.count("*") > 1)).alias("changed"))
-            .groupBy(self.layout.partition_name().alias("name"))
-            .agg(F.count("*").alias("matched"), F.bool_or("changed").alias("changed"))
-        )
-        with tuned_for_wide_rows(stored.sparkSession):
-            found = per_partition.collect()
-        return {row.name: row.matched for row in found}, {row.name for row in found if row.changed}
+        """Rewrite the partitions that are due. In the others, append new keys and keep the rest as corrections."""
+        touched = self.partitions_of(rows)
+        spared = self._not_worth_rewriting(touched)
+        if due := touched - spared:
+            self.replace_matching(rows.select(self.key), self._within(rows, due), due)
+        if spared:
+            offered = self._within(rows, spared)
+            with scratch.staged(self._taken_keys(offered, spared)) as taken:
+                self._add_corrections(offered.join(taken, self.key, "left_semi"))
+                self.append(offered.join(taken, self.key, "left_anti"))
+
+    def settle(self) -> None:
+        """Rewrite the partitions in which corrections are waiting."""
+        if waiting := self._correction_batches():
+            self.replace_partitions(self.read(waiting))
+
+    def _stored_among(self, partitions: Iterable[str] | None) -> set[str]:
+        stored = set(self.partitions())
+        return stored if partitions is None else stored.intersection(partitions)
+
+    def _files(self, stored_partitions: Collection[str]) -> DataFrame:
+        """The rows of these partitions before any corrections."""
+        spark = self.location.spark
+        columns = StructType([*self.schema, self.layout.field])
+        if not stored_partitions:
+            return spark.range(0).select(F.lit(None).cast(columns).alias("row")).select("row.*").limit(0)
+        folders = [self._folder(partition).uri for partition in sorted(stored_partitions)]
+        return spark.read.schema(columns).option("basePath", self.location.uri).parquet(*folders)
+
+    def _taken_keys(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """The offered keys that are stored. Joined this way round, a small batch never shuffles the table."""
+        return self._files(self._stored_among(partitions)).select(self.key).join(rows, self.key, "left_semi")
+
+    def _correction_batches(self) -> dict[str, list[Location]]:
+        batches = defaultdict(list)
+        for path in self.location.names(f"{self._part}=*/{_CORRECTIONS}/*"):
+            batches[path.partition("/")[0].partition("=")[2]].append(self.location / path)
+        return dict(batches)
+
+    def _not_worth_rewriting(self, partitions: Collection[str]) -> set[str]:
+        sizes = {name: self._folder(name).size() for name in self._stored_among(partitions)}
+        if sum(sizes.values()) <= self.always_rewrite_bytes:
+            return set()
+        waiting = self._correction_batches()
+
+        def is_due(name: str) -> bool:
+            share = (self._folder(name) / _CORRECTIONS).size() / sizes[name]
+            return share > self.max_corrected_share or len(waiting[name]) >= self.max_correction_batches
+
+        return {name for name in sizes if name not in waiting or not is_due(name)}
+
+    def _add_corrections(self, rows: DataFrame) -> None:
+        taken = (int(batch.name) for batches in self._correction_batches().values() for batch in batches)
+        batch_no = max(taken, default=0) + 1
+        with scratch.temporary_folder(self.location) as folder:
+            written = folder / "data"
+            numbered = self._balanced(rows).withColumn("batch_no", F.lit(batch_no))
+            with tuned_for_wide_rows(rows.sparkSession):
+                numbered.write.partitionBy(self._part).parquet(written.uri)
+            for name in written.names(f"{self._part}=*"):
+                (written / name).rename_to((self.location / name / _CORRECTIONS).make_folder() / str(batch_no))
 
     def _folder(self, partition: str) -> Location:
         return self.location / f"{self._part}={partition}"
@@ -169,10 +218,12 @@ class ParquetTable:
     def _within(self, rows: DataFrame, partitions: set[str]) -> DataFrame:
         return rows.where(self.layout.partition_name().isin(sorted(partitions)))
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names).withColumn(self._part, self.layout.partition())
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather rows by partition; adaptive execution splits the large partitions and joins the small."""
-        laid_out = rows.selectExpr(*self.schema.names).withColumn(self._part, self.layout.partition())
-        return laid_out.hint("rebalance", self._part)
+        return self._laid_out(rows).hint("rebalance", self._part)
 
     def _save(self, rows: DataFrame, mode: str, codec: str = _FAST_CODEC) -> None:
         """Files are sorted by key, so that Parquet statistics narrow a search for one device to a few pages."""
@@ -210,16 +261,17 @@ class ChunkedTable(ParquetTable):
         return rows.where(in_span(F.expr(self.layout.seconds), start, end))
 
     def high_water_mark(self) -> int:
-        newest = self.read(self.chunks_before(date.max)[-1:])
-        return newest.agg(F.max(F.expr(self.layout.seconds))).first()[0] or 0
+        last_chunk = self._files(self.chunks_before(date.max)[-1:])
+        return last_chunk.agg(F.max(F.expr(self.layout.seconds))).first()[0] or 0
 
     def chunks_before(self, day: date) -> list[str]:
         return [chunk for chunk in self.partitions() if chunk < str(day)]
 
     def storage(self, chunks: Iterable[str] | None = None) -> DataFrame:
         """Each chunk's size in `bytes`, and whether all its files are `compacted`."""
-        files = self.scan(chunks)
-        if files.isEmpty():
+        stored = self._stored_among(chunks)
+        files = self._files(stored)
+        if not stored:
             return files.select(self._part, F.lit(0).cast("bigint").alias("bytes"), F.lit(False).alias("compacted"))
         return (
             files.select(self._part, "_metadata.file_name", "_metadata.file_size")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattloom import schemas
+from wattloom.operators.frames import union_all
 from wattloom.sources.files import Location
 from wattloom.sources.layouts import DayChunks
-from wattloom.sources.tables import ChunkedTable, TierTable
-from wattloom.tiers import TIERS, Tier
+from wattloom.sources.tables import ChunkedTable, ReadableTable, TierTable
+from wattloom.tiers import PERIOD_TIERS, TIERS, Tier
 
 TableFactory = Callable[[Tier], TierTable]
 
@@ -71,3 +75,12 @@ class Warehouse:
 
     def checkpoint(self, stream: str) -> Location:
         return self.root / "checkpoints" / stream
+
+
+def with_tier(rows: Mapping[Tier, DataFrame]) -> DataFrame:
+    """The rows of several tiers as one table with a leading `tier` column."""
+    return union_all(frame.select(F.lit(tier.name).alias("tier"), "*") for tier, frame in rows.items())
+
+
+def period_rows(tables: Mapping[Tier, ReadableTable]) -> DataFrame:
+    return with_tier({tier: tables[tier].read() for tier in PERIOD_TIERS})

@@ -35,7 +35,7 @@ class Poller:
         self.fleet = fleet
         self.on_landed = on_landed
         self.group_size = group_size
-        self.landed = Journal(root / "live_polls", LIVE_POLL)
+        self.landed = poll_journal(root)
         self._checkpoint = root / "checkpoints" / "poller"
         self._ticks = root.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
@@ -50,3 +50,8 @@ class Poller:
         self.landed.add(self.api.poll(self.fleet(), sweep_no, self.group_size), label)
         if self.on_landed:
             self.on_landed(self.landed.read(label), sweep_no)
+
+
+def poll_journal(root: Location) -> Journal:
+    """Every live response as it was received, in one batch per sweep."""
+    return Journal(root / "live_polls", LIVE_POLL)
