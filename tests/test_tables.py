@@ -9,12 +9,13 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import MIDNIGHT, reading, readings, tuples
+from tests.builders import MIDNIGHT, NOON, reading, readings, tuples
 from wattloom import schemas
 from wattloom.analytics.inspection import latest_stored
 from wattloom.catalog import POWER
 from wattloom.functions.epochs import DAY
 from wattloom.operators.keyed import collapse_repeats
+from wattloom.plans.maintenance import maintain
 from wattloom.plans.sync import with_time
 from wattloom.sources import scratch
 from wattloom.sources.delta import DeltaTable
@@ -22,6 +23,8 @@ from wattloom.sources.files import Location
 from wattloom.sources.jdbc import JdbcTable, PostgreSql, embedded_database
 from wattloom.sources.layouts import DayChunks
 from wattloom.sources.tables import ChunkedTable
+from wattloom.sources.warehouse import Warehouse
+from wattloom.tiers import INTRADAY
 
 TODAY, YESTERDAY, EARLIER = MIDNIGHT, MIDNIGHT - DAY, MIDNIGHT - 2 * DAY
 SHOWN = (*schemas.KEY, POWER)
@@ -220,6 +223,16 @@ def test_database_upsert_replaces_the_row(spark, serving):
     assert tuples(serving.read_between(TODAY, TODAY + 1), *SHOWN) == [("A", TODAY, 9.0)]
 
 
+def test_upkeep_applies_retention_to_a_database_by_whole_chunks(spark, root, serving):
+    warehouse = Warehouse(root, serving=lambda tier: JdbcTable(serving.database, tier.name, tier.serving_schema))
+    warehouse.ensure()
+    horizon_day = TODAY - 7 * DAY
+    stored = readings(spark, reading("A", horizon_day - 1), reading("A", horizon_day))
+    warehouse.serving[INTRADAY].insert_absent(with_time(stored))
+    assert maintain(warehouse, NOON) == {}
+    assert tuples(warehouse.serving[INTRADAY].read(), "collection_time") == [(horizon_day,)]
+
+
 def test_failed_load_leaves_the_database_table_unchanged_and_no_staging_table(spark, serving):
     with pytest.raises(Py4JJavaError):
         serving.upsert(with_time(readings(spark, reading("A", TODAY, 9.0), reading(None, TODAY))))

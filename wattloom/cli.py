@@ -53,10 +53,11 @@ _SHARED_OPTIONS = {
     "snapshot": {"required": True, "help": "folder of a snapshot"},
     "delta": {"action": "store_true", "help": "the lake is in Delta Lake instead of Parquet"},
     "jdbc-url": {"help": "serving is in this database instead of Parquet"},
+    "jdbc-tables": {"nargs": len(TIERS), "default": [f"serving_{tier.name}" for tier in TIERS], "help": "one per tier"},
     "once": {"action": "store_true", "help": "stop when all published messages are handled"},
     "batch-seconds": {"type": float, "default": LoaderSettings.batch_seconds},
 }
-_STORES = ("warehouse", "delta", "jdbc-url")
+_STORES = ("warehouse", "delta", "jdbc-url", "jdbc-tables")
 
 
 def _spark() -> SparkSession:
@@ -81,7 +82,8 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
     def database_serving(tier: Tier) -> JdbcTable:
         login = {name: os.environ[variable] for name, variable in _JDBC_LOGIN.items() if variable in os.environ}
-        return JdbcTable(Database(root.spark, args.jdbc_url, login), f"serving_{tier.name}", tier.serving_schema)
+        database = Database(root.spark, args.jdbc_url, login)
+        return JdbcTable(database, args.jdbc_tables[TIERS.index(tier)], tier.serving_schema)
 
     return Warehouse(root, lake=delta_lake if args.delta else None, serving=database_serving if args.jdbc_url else None)
 
@@ -127,7 +129,7 @@ def _repair(args: argparse.Namespace) -> None:
 
 
 def _maintain(args: argparse.Namespace) -> None:
-    """Apply retention, settle corrections and compact the tables that are kept in Parquet."""
+    """Apply retention, settle corrections and compact aged chunks."""
     require_success(maintain(_warehouse(args), args.now))
 
 
@@ -162,7 +164,7 @@ def _queries(args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattloom", description=__doc__)
-    parser.set_defaults(delta=False, jdbc_url=None)
+    parser.set_defaults(jdbc_url=None)
     commands = parser.add_subparsers(required=True)
     tier_names = [tier.name for tier in TIERS]
 
@@ -189,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("name", choices=_VIEWS)
     view.add_argument("--folder", required=True, help="where the view and its position are stored")
 
-    for upkeep in (command("repair", _repair, "topics", *_STORES), command("maintain", _maintain, "warehouse")):
+    for upkeep in (command("repair", _repair, "topics", *_STORES), command("maintain", _maintain, *_STORES)):
         upkeep.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="act as of this time")
 
     latest = command("latest", _latest, "warehouse", "delta")

@@ -24,12 +24,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Share a scan with fewer splits than cores among all cores, ahead of costly work on each row.
+    """Share a scan with few splits evenly among all cores, ahead of costly work on each row.
 
-    JSON compresses so well that one small file can hold minutes of parsing. Large scans are not shuffled.
+    JSON compresses so well that one row group can hold minutes of parsing while the splits beside it are empty.
+    Scans with more than two splits per core balance themselves and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > 2 * cores:
         return rows
     return rows.repartition(cores, *by)
 

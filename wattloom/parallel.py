@@ -6,6 +6,7 @@ import logging
 import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,9 +26,9 @@ def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], inputs: Itera
     return [future.result() for future in started]
 
 
-def together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Run different jobs at once. The first failure is raised after all of them have ended."""
-    side_by_side(spark, operator.call, jobs)
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run different jobs at once and return their results. The first failure is raised after all have ended."""
+    return side_by_side(spark, operator.call, jobs)
 
 
 def attempt_tier(job: Callable[[Tier], object], tier: Tier) -> Failures:

@@ -59,14 +59,16 @@ def prepared(messages: DataFrame, metrics: Sequence[str] = METRIC_COLUMNS) -> It
 
 def load_periods(warehouse: Warehouse, source: MessageSource) -> Failures:
     """Load the daily, monthly and yearly topics: the lake takes restated totals, serving only new keys."""
+    spark = warehouse.root.spark
     with prepared(source.read(*PERIOD_TOPICS), TOTAL_COLUMNS) as batch:
+        tiers = [tier for tier in PERIOD_TIERS if tier.topic in batch.topics]
 
         def load(tier: Tier) -> None:
             warehouse.lake[tier].upsert(batch.rows(tier.topic))
             warehouse.serving[tier].insert_absent(with_time(batch.rows(tier.topic)))
 
         batch.quarantine(warehouse)
-        return for_each_tier(warehouse.root.spark, load, [tier for tier in PERIOD_TIERS if tier.topic in batch.topics])
+        return for_each_tier(spark, load, tiers)
 
 
 def load_intraday(warehouse: Warehouse, source: MessageSource) -> None:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import threading
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wattloom.parallel import Failures, for_each_tier
+from wattloom.parallel import Failures, for_each_tier, together
 from wattloom.plans import sync
 from wattloom.plans.load import load_intraday, load_periods
 from wattloom.plans.repair import patch_intraday
@@ -67,13 +68,16 @@ class Loader:
 
     def _load_history(self) -> Failures:
         self.warehouse.ensure()
-        failures = load_periods(self.warehouse, self.source)
+        periods = partial(load_periods, self.warehouse, self.source)
+        failures, _ = together(self.warehouse.root.spark, periods, self._load_intraday)
+        return failures
+
+    def _load_intraday(self) -> None:
         if self.settings.patch_history:
             patch_intraday(self.warehouse, self.source)
             self._sync_tier(INTRADAY)
         else:
             load_intraday(self.warehouse, self.source)
-        return failures
 
     def _write_batch(self, messages: DataFrame, batch_id: int) -> None:
         with self._turn:

@@ -1,4 +1,4 @@
-"""Upkeep of Parquet tables: retention, waiting corrections and compaction. Run it while no loader is writing."""
+"""Upkeep of the stored tables: retention, waiting corrections and compaction. Run it while no loader is writing."""
 
 from __future__ import annotations
 
@@ -10,35 +10,43 @@ from pyspark.sql import functions as F
 
 from wattloom.operators.frames import union_all
 from wattloom.parallel import Failures, for_each_tier
-from wattloom.sources.tables import ChunkedTable
+from wattloom.sources.tables import ChunkedTable, TierTable
 from wattloom.sources.warehouse import Warehouse
 from wattloom.tiers import TIERS, Tier
 
 
 def apply_retention(warehouse: Warehouse, now: datetime) -> Failures:
-    """Drop the chunks that end at or before their tier's horizon."""
+    """Drop the serving chunks that end at or before their tier's horizon."""
     return for_each_tier(
         warehouse.root.spark, lambda tier: warehouse.serving[tier].drop_before(tier.retained_from(now)), TIERS
     )
 
 
 def compact_aged_chunks(warehouse: Warehouse, now: datetime) -> Failures:
-    """Compact the chunks that ended at least their tier's compression age ago."""
-    return for_each_tier(
-        warehouse.root.spark, lambda tier: warehouse.serving[tier].compact_before(tier.young_from(now)), TIERS
-    )
+    """Compact the Parquet chunks that ended at least their tier's compression age ago."""
+
+    def compact(tier: Tier) -> None:
+        for table in _in_parquet(warehouse.serving[tier]):
+            table.compact_before(tier.young_from(now))
+
+    return for_each_tier(warehouse.root.spark, compact, TIERS)
 
 
 def settle_corrections(warehouse: Warehouse) -> Failures:
     """Write waiting corrections into their chunks, where programs that read the files directly see them too."""
 
     def settle(tier: Tier) -> None:
-        warehouse.lake[tier].settle()
-        warehouse.serving[tier].settle()
+        for table in _in_parquet(warehouse.lake[tier], warehouse.serving[tier]):
+            table.settle()
 
     return for_each_tier(warehouse.root.spark, settle, TIERS)
 
 
+def _in_parquet(*tables: TierTable) -> list[ChunkedTable]:
+    """Delta and databases look after their own files."""
+    return [table for table in tables if isinstance(table, ChunkedTable)]
+
+
 def maintain(warehouse: Warehouse, now: datetime) -> Failures:
     """Do all the upkeep. Retention goes first, so that nothing is rewritten only to be dropped."""
     warehouse.ensure()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
@@ -16,6 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from wattloom.functions.epochs import in_span
 from wattloom.operators.frames import union_all
 from wattloom.operators.keyed import newest
+from wattloom.parallel import together
 from wattloom.schemas import KEY
 from wattloom.session import tuned_for_wide_rows
 from wattloom.sources import scratch
@@ -77,6 +79,8 @@ class ParquetTable:
         self.layout = layout
         self.key = list(key)
         self._part = layout.field.name
+        # Spark jobs that write to one folder at the same time would share its temporary files.
+        self._saving = threading.Lock()
 
     def ensure(self) -> None:
         """Create the table unless it exists. An existing one keeps its rows and must have the same schema."""
@@ -158,8 +162,11 @@ class ParquetTable:
         if spared:
             offered = self._within(rows, spared)
             with scratch.staged(self._taken_keys(offered, spared)) as taken:
-                self._add_corrections(offered.join(taken, self.key, "left_semi"))
-                self.append(offered.join(taken, self.key, "left_anti"))
+                together(
+                    rows.sparkSession,
+                    lambda: self._add_corrections(offered.join(taken, self.key, "left_semi")),
+                    lambda: self.append(offered.join(taken, self.key, "left_anti")),
+                )
 
     def settle(self) -> None:
         """Rewrite the partitions in which corrections are waiting."""
@@ -228,7 +235,7 @@ class ParquetTable:
     def _save(self, rows: DataFrame, mode: str, codec: str = _FAST_CODEC) -> None:
         """Files are sorted by key, so that Parquet statistics narrow a search for one device to a few pages."""
         writer = rows.sortWithinPartitions(self._part, *self.key).write.partitionBy(self._part)
-        with tuned_for_wide_rows(rows.sparkSession):
+        with self._saving, tuned_for_wide_rows(rows.sparkSession):
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.location.uri, mode, compression=codec)
 
     def _finish_interrupted_rewrites(self) -> None:
