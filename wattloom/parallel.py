@@ -31,20 +31,19 @@ def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return side_by_side(spark, operator.call, jobs)
 
 
-def attempt_tier(job: Callable[[Tier], object], tier: Tier) -> Failures:
-    """Run one tier's job. A failure is logged and returned, so that it does not stop the other tiers."""
-    try:
-        job(tier)
-    except Exception as error:
-        log.exception("tier %s failed", tier.name)
-        return {tier: error}
-    return {}
-
-
 def for_each_tier(spark: SparkSession, job: Callable[[Tier], object], tiers: Iterable[Tier]) -> Failures:
-    """Run a job for all the tiers at once and return the failures."""
-    outcomes = side_by_side(spark, lambda tier: attempt_tier(job, tier), tiers)
-    return {tier: error for failures in outcomes for tier, error in failures.items()}
+    """Run a job for all the tiers at once. A failure is logged and returned, so that it stops no other tier."""
+    failures: Failures = {}
+
+    def attempt(tier: Tier) -> None:
+        try:
+            job(tier)
+        except Exception as error:
+            log.exception("tier %s failed", tier.name)
+            failures[tier] = error
+
+    side_by_side(spark, attempt, tiers)
+    return failures
 
 
 def require_success(failures: Mapping[Tier, Exception]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -15,7 +16,7 @@ from wattloom import schemas
 from wattloom.operators import backfill, history, messages
 from wattloom.operators.frames import union_all
 from wattloom.operators.keyed import newest
-from wattloom.parallel import Failures, attempt_tier, for_each_tier
+from wattloom.parallel import Failures, for_each_tier
 from wattloom.schemas import KEY, REQUEST_KEY
 from wattloom.sources.files import Location
 from wattloom.sources.journal import Journal
@@ -51,32 +52,25 @@ class HistoryBackfill:
         self.responses = response_journal(root)
         self.cursors = cursor_table(root)
         self.refused = refused_response_table(root)
+        # Tiers take turns at the service, so that its load stays bounded. The rest of their work overlaps.
+        self._turn = threading.Lock()
 
     def run(self, devices: DataFrame, tiers: Sequence[Tier] = TIERS) -> Failures:
-        """Backfill the tiers and return those that failed, whose cursors stay where they were.
-
-        The tiers are fetched in turn, so that they do not compete for the service.
-        """
-        spark = devices.sparkSession
+        """Backfill the tiers and return those that failed, whose cursors stay where they were."""
         tiers = [tier for tier in tiers if tier.granularity in self.settings.default_starts]
-        failures: Failures = {}
-        answers: dict[Tier, DataFrame] = {}
         if not tiers:
-            return failures
-
+            return {}
+        published: list[DataFrame] = []
         with staged(self.starts(devices, tiers)) as starts, ExitStack() as stages:
 
-            def fetch(tier: Tier) -> None:
+            def fetch_and_publish(tier: Tier) -> None:
                 requests = self.requests(starts.where(F.col("granularity") == tier.granularity))
-                answers[tier] = stages.enter_context(self.fetched(requests))
-
-            def publish(tier: Tier) -> None:
-                self.topics.publish(_messages(tier, answers[tier]), f"{tier.name}-{uuid.uuid4().hex}")
+                answers = stages.enter_context(self.fetched(requests))
+                self.topics.publish(_messages(tier, answers), f"{tier.name}-{uuid.uuid4().hex}")
+                published.append(answers)
 
-            for tier in tiers:
-                failures |= attempt_tier(fetch, tier)
-            failures |= for_each_tier(spark, publish, answers)
-            if published := [rows for tier, rows in answers.items() if tier not in failures]:
+            failures = for_each_tier(devices.sparkSession, fetch_and_publish, tiers)
+            if published:
                 self._record(starts, union_all(published))
         return failures
 
@@ -98,7 +92,8 @@ class HistoryBackfill:
             pending = requests
             for attempt in range(1, self.settings.attempts + 1):
                 label = f"fetch-{uuid.uuid4().hex}"
-                self.responses.add(self.service.fetch(pending, attempt), label)
+                with self._turn:
+                    self.responses.add(self.service.fetch(pending, attempt), label)
                 judged = stages.enter_context(staged(history.judge_responses(self.responses.read(label))))
                 received.append(judged.withColumn("attempt", F.lit(attempt)))
                 failed = judged.where(F.col("verdict") != history.OK)

@@ -187,7 +187,7 @@ class ParquetTable:
         return spark.read.schema(columns).option("basePath", self.location.uri).parquet(*folders)
 
     def _taken_keys(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """The offered keys that are stored. Joined this way round, a small batch never shuffles the table."""
+        """The offered keys that are stored. With the table on the left, a small batch never shuffles it."""
         return self._files(self._stored_among(partitions)).select(self.key).join(rows, self.key, "left_semi")
 
     def _correction_batches(self) -> dict[str, list[Location]]:
