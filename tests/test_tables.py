@@ -15,6 +15,7 @@ from wattloom.analytics.inspection import latest_stored
 from wattloom.catalog import POWER
 from wattloom.functions.epochs import DAY
 from wattloom.operators.keyed import collapse_repeats
+from wattloom.operators.pruning import covering_condition
 from wattloom.plans.maintenance import maintain
 from wattloom.plans.sync import with_time
 from wattloom.sources import scratch
@@ -136,6 +137,16 @@ def test_reading_a_span_opens_only_its_chunks(table):
     assert len(rows.inputFiles()) == 1
 
 
+@pytest.mark.parametrize(
+    "days, max_spans, expected",
+    [([], 2, []), ([4], 2, [4]), ([-9, 1, 3], 2, [-9, 1, 2, 3]), ([-9, 1, 3], 3, [-9, 1, 3])],
+)
+def test_times_of_a_batch_are_covered_without_its_widest_gaps(spark, days, max_spans, expected):
+    batch = readings(spark, reading("A", None), *(reading("A", day * DAY) for day in days))
+    stored = spark.range(-20, 20).selectExpr("id", f"id * {DAY} as collection_time")
+    assert [day for day, _ in tuples(stored.where(covering_condition(batch, max_spans=max_spans)))] == expected
+
+
 @pytest.mark.parametrize("count, expected", [(1, [TODAY]), (5, [TODAY, YESTERDAY, EARLIER])])
 def test_latest_rows_reach_into_older_chunks_when_needed(table, count, expected):
     assert [row.collection_time for row in latest_stored(table, count=count).collect()] == expected
@@ -250,6 +261,7 @@ def test_postgresql_insert_leaves_conflicts_to_the_primary_key():
 
 @pytest.mark.parametrize("replace", [True, False])
 def test_delta_merge_is_valid_sql_that_updates_only_when_asked(spark, root, replace):
-    statement = DeltaTable(root, schemas.READING).merge_statement("batch", -5, 5, replace)
+    times = covering_condition(readings(spark, reading("A", -5), reading("A", 5)), "stored.collection_time")
+    statement = DeltaTable(root, schemas.READING).merge_statement("batch", times, replace)
     plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).toString()
     assert "insertstaraction" in plan and ("updatestaraction" in plan) == replace

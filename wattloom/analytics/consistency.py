@@ -16,6 +16,7 @@ from wattloom.operators.frames import union_all
 from wattloom.operators.joins import lookup
 from wattloom.operators.keyed import keyed, newest
 from wattloom.operators.messages import decode, usable
+from wattloom.operators.pruning import near
 from wattloom.schemas import KEY, READING
 from wattloom.sources.scratch import materialize
 from wattloom.tiers import REALTIME, Tier
@@ -74,9 +75,11 @@ def overwrite_loss(intraday_messages: DataFrame, lake: DataFrame) -> DataFrame:
         terms = (f"if({condition.format(old=f'old.{name}', new=f'new.{name}')}, 1, 0)" for name in METRIC_COLUMNS)
         return F.sum(F.expr(" + ".join(terms)))
 
-    incoming = newest(usable(decode(intraday_messages)).select(*KEY, "message_id", packed(METRIC_COLUMNS).alias("new")))
+    sent = usable(decode(intraday_messages)).select(*KEY, "message_id", packed(METRIC_COLUMNS).alias("new"))
+    incoming = materialize(newest(sent))
     return (
-        lake.where(F.col("source") == REALTIME)
+        near(lake, incoming)
+        .where(F.col("source") == REALTIME)
         .select(*KEY, "device_state", packed(METRIC_COLUMNS).alias("old"))
         .join(incoming, list(KEY))
         .groupBy("device_sn", reading_day())

@@ -15,10 +15,11 @@ from wattloom.operators import live
 from wattloom.operators.frames import spread
 from wattloom.operators.keyed import newest
 from wattloom.operators.messages import body_text, decode, unusable, usable
+from wattloom.operators.pruning import near
 from wattloom.parallel import Failures, for_each_tier
 from wattloom.plans.sync import sync_above_mark, with_time
 from wattloom.schemas import KEY, MESSAGE
-from wattloom.sources.scratch import staged
+from wattloom.sources.scratch import materialize, staged
 from wattloom.sources.topics import MessageSource
 from wattloom.sources.warehouse import Warehouse
 from wattloom.tiers import DEAD_LETTER_TOPIC, INTRADAY, PERIOD_TIERS, PERIOD_TOPICS, REALTIME, Tier
@@ -80,15 +81,19 @@ def load_intraday(warehouse: Warehouse, source: MessageSource) -> None:
     sync_above_mark(warehouse.lake[INTRADAY], warehouse.serving[INTRADAY], INTRADAY)
 
 
-def replay_dead_letters(warehouse: Warehouse, source: MessageSource) -> None:
+def replay_dead_letters(warehouse: Warehouse, source: MessageSource) -> DataFrame:
     """Judge dead letters again with unknown members tolerated, and add the readings that the lake lacks.
 
-    What is still refused goes to the quarantine with its reason.
+    Returns the keys that were added. What is still refused goes to the quarantine with its reason.
     """
+    lake = warehouse.lake[INTRADAY]
     letters = spread(source.read(DEAD_LETTER_TOPIC), "message_id")
     stripped = letters.withColumn("payload", live.without_unknown_members(body_text()))
     with staged(live.judge_envelopes(stripped).drop("payload")) as judged:
         warehouse.refused_dead_letters.insert_absent(live.refusals(judged, *MESSAGE.names))
         recovered = newest(live.readings(judged, "message_id"), F.struct("message_id", "entry_no"))
-        with staged(recovered.withColumns({"granularity": F.lit(None).cast("int"), "source": F.lit(REALTIME)})) as rows:
-            warehouse.lake[INTRADAY].insert_absent(rows)
+        as_live = recovered.withColumns({"granularity": F.lit(None).cast("int"), "source": F.lit(REALTIME)})
+        stored = near(lake.read(), judged.select(F.inline("entries")))
+        missing = materialize(as_live.join(stored, list(KEY), "left_anti"))
+    lake.insert_absent(missing)
+    return missing.select(*KEY)

@@ -14,6 +14,7 @@ from wattloom.functions.numbers import is_finite
 from wattloom.functions.readings import latest, reading_time
 from wattloom.operators.frames import conform
 from wattloom.operators.keyed import keyed
+from wattloom.operators.pruning import near
 from wattloom.plans.load import prepared
 from wattloom.schemas import KEY, READING
 from wattloom.sources.scratch import materialize, staged
@@ -36,7 +37,7 @@ def patch_intraday(warehouse: Warehouse, source: MessageSource) -> DataFrame:
     with prepared(source.read(INTRADAY.topic)) as batch:
         batch.quarantine(warehouse)
         offered = batch.rows(INTRADAY.topic)
-        stored = lake.read_between(offered.agg(F.min(reading_time())).first()[0] or 0)
+        stored = near(lake.read(), offered)
         old = stored.join(offered, list(KEY), "left_semi").select(*KEY, packed(READING.names).alias("old"))
         changes = materialize(
             offered.join(old, list(KEY), "left")

@@ -10,6 +10,7 @@ from wattloom.analytics import keys
 from wattloom.catalog import PRODUCTION
 from wattloom.operators.backfill import DEFAULT_STARTS
 from wattloom.operators.keyed import keyed
+from wattloom.operators.pruning import near
 from wattloom.plans import repair
 from wattloom.queries.sandbox import SNAPSHOT_TIME, restore
 from wattloom.schemas import KEY
@@ -33,7 +34,7 @@ def patch_intraday_history(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     warehouse = restore(snapshot, lake=[INTRADAY])
     changed = repair.patch_intraday(warehouse, snapshot)
-    return changed.join(warehouse.lake[INTRADAY].read(), list(KEY))
+    return changed.join(near(warehouse.lake[INTRADAY].read(), changed), list(KEY))
 
 
 def fill_daily_totals(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from wattloom.functions.epochs import in_span
 from wattloom.functions.readings import reading_time
+from wattloom.operators.pruning import covering_condition
 from wattloom.schemas import KEY
 from wattloom.sources.files import Location
 
@@ -45,16 +46,14 @@ class DeltaTable:
     def insert_absent(self, rows: DataFrame) -> None:
         self._merge(rows, replace=False)
 
-    def merge_statement(self, source: str, first_time: int, last_time: int, replace: bool) -> str:
+    def merge_statement(self, source: str, stored_times: str, replace: bool) -> str:
         same_key = " AND ".join(f"stored.{name} = offered.{name}" for name in KEY)
         return (
             f"MERGE INTO {self._name} stored USING {source} offered "
-            f"ON stored.collection_time BETWEEN {first_time} AND {last_time} AND {same_key} "
+            f"ON ({stored_times}) AND {same_key} "
             f"{'WHEN MATCHED THEN UPDATE SET * ' if replace else ''}WHEN NOT MATCHED THEN INSERT *"
         )
 
     def _merge(self, rows: DataFrame, replace: bool) -> None:
-        first, last = rows.agg(F.min(reading_time()), F.max(reading_time())).first()
-        if first is not None:
-            statement = self.merge_statement("{rows}", first, last, replace)
-            rows.sparkSession.sql(statement, rows=rows.selectExpr(*self.schema.names))
+        statement = self.merge_statement("{rows}", covering_condition(rows, "stored.collection_time"), replace)
+        rows.sparkSession.sql(statement, rows=rows.selectExpr(*self.schema.names))

@@ -138,15 +138,17 @@ class DeviceStatus(LiveView):
     metrics = (POWER, DAILY_PRODUCTION)
     _CURRENT = (*KEY, "device_state", *metrics)
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, buckets: int = 8):
         super().__init__(root)
         current = schema(_KEY_SCHEMA, device_state=INT, **dict.fromkeys(self.metrics, DOUBLE))
         columns = schema(current, messages=BIGINT, late_messages=BIGINT, last_message_id=BIGINT)
-        # Every poll asks the whole fleet, so a batch would touch all partitions however many there were.
-        self.status = self._table("status", columns, HashBuckets("device_sn", 1), ("device_sn",))
+        self.status = self._table("status", columns, HashBuckets("device_sn", buckets), ("device_sn",))
 
     def apply(self, batch: Arrivals) -> None:
-        """The stored status leads a device's messages as if it were the earliest of them."""
+        """The stored status leads a device's messages as if it were the earliest of them.
+
+        Every poll asks the whole fleet, so the whole table is written anew.
+        """
         stored = self.status.read().withColumn("message_id", F.col("last_message_id"))
         arrived = batch.readings.select(*self._CURRENT, "message_id", F.lit(1).alias("messages"))
         slices = F.when(F.isnotnull("last_message_id"), -1).otherwise(batch.slice_no)
