@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from tests import builders as make
 from tests.builders import MIDNIGHT, tuples
 from tests.fake_service import FakeService
@@ -63,6 +65,11 @@ def test_readings_flow_from_the_service_to_the_command_line(spark, root, tmp_pat
     assert tuples(spark.read.parquet(f"{root}/output"), *SHOWN) == [(MIDNIGHT, 1.0)]
 
 
+def test_mistyped_warehouse_is_an_error_rather_than_an_empty_table(root):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        cli.main(["latest", f"--warehouse={root / 'mistyped'}"])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["queries"])
     purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -97,6 +97,14 @@ def test_plain_readers_see_each_key_once_and_corrections_once_they_are_settled(s
     assert _files(large_table) == settled > untouched
 
 
+def test_settling_merges_the_small_files_of_a_chunk_with_many(spark, table):
+    table.max_small_files = 1
+    table.append(readings(spark, reading("B", TODAY)))
+    rows, untouched = tuples(table.read()), _files(table, "2026-10-02")
+    table.settle()
+    assert (tuples(table.read()), _files(table, "2026-10-02"), len(_files(table, "2026-10-03"))) == (rows, untouched, 1)
+
+
 @pytest.mark.parametrize("limit, value", [("max_correction_batches", 1), ("max_corrected_share", 0.01)])
 def test_large_chunk_is_rewritten_once_enough_corrections_wait(spark, large_table, limit, value):
     setattr(large_table, limit, value)

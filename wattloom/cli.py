@@ -53,7 +53,12 @@ _SHARED_OPTIONS = {
     "snapshot": {"required": True, "help": "folder of a snapshot"},
     "delta": {"action": "store_true", "help": "the lake is in Delta Lake instead of Parquet"},
     "jdbc-url": {"help": "serving is in this database instead of Parquet"},
-    "jdbc-tables": {"nargs": len(TIERS), "default": [f"serving_{tier.name}" for tier in TIERS], "help": "one per tier"},
+    "jdbc-tables": {
+        "nargs": len(TIERS),
+        "metavar": tuple(tier.name.upper() for tier in TIERS),
+        "default": [f"serving_{tier.name}" for tier in TIERS],
+        "help": "names of the serving tables in the database",
+    },
     "once": {"action": "store_true", "help": "stop when all published messages are handled"},
     "batch-seconds": {"type": float, "default": LoaderSettings.batch_seconds},
 }
@@ -74,8 +79,10 @@ def _topics(args: argparse.Namespace) -> Topics:
     return FileTopics(Location(_spark(), args.topics))
 
 
-def _warehouse(args: argparse.Namespace) -> Warehouse:
+def _warehouse(args: argparse.Namespace, may_be_new: bool = False) -> Warehouse:
     root = Location(_spark(), args.warehouse)
+    if not (may_be_new or root.exists()):
+        raise SystemExit(f"there is no warehouse in {root}")
 
     def delta_lake(tier: Tier) -> DeltaTable:
         return DeltaTable(root / "delta" / tier.name, tier.lake_schema)
@@ -100,7 +107,7 @@ def _collect(args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> None:
     """Load the topics into the lake and serving."""
     settings = LoaderSettings(args.batch_seconds, args.sync_seconds, args.reconcile, args.patch_history)
-    loader = Loader(_warehouse(args), _topics(args), settings)
+    loader = Loader(_warehouse(args, may_be_new=True), _topics(args), settings)
     if args.once:
         require_success(loader.catch_up())
     else:

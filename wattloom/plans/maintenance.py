@@ -32,8 +32,8 @@ def compact_aged_chunks(warehouse: Warehouse, now: datetime) -> Failures:
     return for_each_tier(warehouse.root.spark, compact, TIERS)
 
 
-def settle_corrections(warehouse: Warehouse) -> Failures:
-    """Write waiting corrections into their chunks, where programs that read the files directly see them too."""
+def settle_tables(warehouse: Warehouse) -> Failures:
+    """Write waiting corrections into their chunks, where other programs see them too, and merge small files."""
 
     def settle(tier: Tier) -> None:
         for table in _in_parquet(warehouse.lake[tier], warehouse.serving[tier]):
@@ -50,7 +50,7 @@ def _in_parquet(*tables: TierTable) -> list[ChunkedTable]:
 def maintain(warehouse: Warehouse, now: datetime) -> Failures:
     """Do all the upkeep. Retention goes first, so that nothing is rewritten only to be dropped."""
     warehouse.ensure()
-    return apply_retention(warehouse, now) | settle_corrections(warehouse) | compact_aged_chunks(warehouse, now)
+    return apply_retention(warehouse, now) | settle_tables(warehouse) | compact_aged_chunks(warehouse, now)
 
 
 def chunked_keys(tables: Mapping[Tier, ChunkedTable]) -> DataFrame:

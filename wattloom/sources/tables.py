@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 _SCHEMA_FILE = "_schema.json"
 _CORRECTIONS = "_corrections"
 _RETENTION_MARK = "_retained_from_"
+_SMALL_FILE_BYTES = 4 << 20
 _FAST_CODEC = "snappy"
 _COMPACT_CODEC = "zstd"
 
@@ -72,6 +73,8 @@ class ParquetTable:
     # Otherwise each is rewritten once its corrections reach this share of its size or number of batches.
     max_corrected_share = 0.2
     max_correction_batches = 100
+    # `settle` merges a partition's files if they are small and more than this many.
+    max_small_files = 32
 
     def __init__(self, location: Location, schema: StructType, layout: Layout, key: Sequence[str] = KEY):
         self.location = location
@@ -169,9 +172,14 @@ class ParquetTable:
                 )
 
     def settle(self) -> None:
-        """Rewrite the partitions in which corrections are waiting."""
-        if waiting := self._correction_batches():
-            self.replace_partitions(self.read(waiting))
+        """Rewrite the partitions in which corrections are waiting or many appends have left small files."""
+        if untidy := self._correction_batches().keys() | filter(self._is_fragmented, self.partitions()):
+            self.replace_partitions(self.read(untidy))
+
+    def _is_fragmented(self, partition: str) -> bool:
+        folder = self._folder(partition)
+        files = len(folder.names("*.parquet"))
+        return files > self.max_small_files and folder.size() < files * _SMALL_FILE_BYTES
 
     def _stored_among(self, partitions: Iterable[str] | None) -> set[str]:
         stored = set(self.partitions())
