@@ -13,7 +13,7 @@ from wattloom.functions.epochs import DAY, HOUR, day_number, epoch_of, floor_to,
 from wattloom.functions.numbers import is_finite
 from wattloom.functions.readings import latest, reading_day, reading_time
 from wattloom.operators.joins import lookup
-from wattloom.operators.keyed import keyed
+from wattloom.operators.keyed import dated, keyed
 from wattloom.operators.series import device_series, last_of, runs, with_earlier
 from wattloom.schemas import KEY
 from wattloom.sources.scratch import materialize
@@ -49,7 +49,7 @@ def reading_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:
 
     The median comes from a tally of lengths. A span of n seconds holds at most sqrt(2n) different ones.
     """
-    with_start = with_earlier(keyed(readings).select(*KEY), device_series(), gap_start=last_of(reading_time()))
+    with_start = with_earlier(dated(readings).select(*KEY), device_series(), gap_start=last_of(reading_time()))
     start, end = F.col("gap_start"), F.col("gap_end")
     intervals = materialize(
         with_start.where(start.isNotNull()).select("device_sn", start, reading_time().alias("gap_end"))
@@ -81,7 +81,7 @@ def state_intervals(readings: DataFrame) -> DataFrame:
         "length as readings",
         "next.collection_time as end_time",
         "next.device_state as next_state",
-        "next.collection_time - first.collection_time as duration_seconds",
+        "try_subtract(next.collection_time, first.collection_time) as duration_seconds",
     )
 
 
@@ -91,7 +91,7 @@ def daily_availability(readings: DataFrame, max_hold: int = HOUR) -> DataFrame:
     A state holds until the next reading that has one, but for at most `max_hold` seconds, so nights and silences
     count for nothing. Time is split at midnight.
     """
-    stated = keyed(readings).where(F.isnotnull("device_state")).select(*KEY, "device_state")
+    stated = dated(readings).where(F.isnotnull("device_state")).select(*KEY, "device_state")
     spans = with_earlier(stated, device_series(), since=last_of(reading_time()), state=last_of(F.col("device_state")))
     since, day = F.col("since"), F.col("day_start")
     until = F.least(reading_time(), since + max_hold)

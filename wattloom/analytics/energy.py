@@ -15,7 +15,7 @@ from wattloom.functions.numbers import finite, is_finite, ratio
 from wattloom.functions.readings import latest, reading_time, type_or_unknown
 from wattloom.operators.frames import stack
 from wattloom.operators.joins import lookup
-from wattloom.operators.keyed import keyed
+from wattloom.operators.keyed import dated, keyed
 from wattloom.operators.series import SLICE, Series, device_series, last_of, quantile_slices, sum_of, with_earlier
 from wattloom.schemas import KEY
 from wattloom.sources.scratch import materialize
@@ -39,7 +39,7 @@ def energy_from_counters(readings: DataFrame) -> DataFrame:
     """Daily energy from the rises of each lifetime counter. A fall is a restart, and 0.0 means "not sent"."""
     sent = (F.when(finite(name) > 0, F.col(name)).alias(name) for name in TOTAL_COLUMNS)
     previous = {f"previous_{name}": last_of(F.col(name)) for name in TOTAL_COLUMNS}
-    with_previous = with_earlier(keyed(readings).select(*KEY, *sent), device_series(), **previous)
+    with_previous = with_earlier(dated(readings).select(*KEY, *sent), device_series(), **previous)
     changes = [F.col(name) - F.col(f"previous_{name}") for name in TOTAL_COLUMNS]
     days = with_previous.groupBy("device_sn", SLICE).agg(
         stack(
@@ -63,7 +63,7 @@ def intraday_against_daily(readings: DataFrame, daily_totals: DataFrame, max_gap
     covered = F.when(F.isnotnull("mean_power") & (F.col("seconds") <= max_gap), F.col("seconds"))
     watt_seconds = F.coalesce(F.sum(covered * F.col("mean_power")), F.lit(0.0))
     measured = (
-        keyed(readings)
+        dated(readings)
         .withColumn("day_start", floor_to(reading_time(), DAY))
         .withColumns({"seconds": seconds, "mean_power": mean_power})
         .groupBy(day)

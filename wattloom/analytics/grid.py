@@ -13,7 +13,7 @@ from wattloom.functions.numbers import finite
 from wattloom.functions.readings import reading_time
 from wattloom.operators.frames import stack, union_all
 from wattloom.operators.joins import lookup
-from wattloom.operators.keyed import keyed, newest
+from wattloom.operators.keyed import dated, keyed, newest
 from wattloom.operators.series import device_series, last_of, runs, with_earlier
 from wattloom.schemas import KEY
 from wattloom.sources.scratch import materialize
@@ -39,7 +39,7 @@ def excursions(
     sides = (F.when(F.col(name) < low, "low").when(F.col(name) > high, "high") for name, (low, high) in bands.items())
     by_metric = stack(metric=map(F.lit, bands), least=map(finite, bands), side=sides, after=map(F.col, last_inside))
     outside = (
-        with_earlier(keyed(readings).select(*KEY, *bands), device_series(), **last_inside)
+        with_earlier(dated(readings).select(*KEY, *bands), device_series(), **last_inside)
         .select(*KEY, by_metric)
         .where(F.isnotnull("side") & (F.col("least") > 0))
     )

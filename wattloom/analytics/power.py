@@ -16,14 +16,14 @@ from wattloom.functions.readings import (
     reading_time,
     type_or_unknown,
 )
-from wattloom.operators.keyed import keyed
+from wattloom.operators.keyed import dated, keyed
 from wattloom.operators.series import device_series, last_of, with_earlier
 from wattloom.operators.thinning import corner_positions
 from wattloom.schemas import KEY
 
 
 def _power_points(readings: DataFrame) -> DataFrame:
-    return keyed(readings).where(is_finite(POWER)).select(*KEY, F.col(POWER).alias("power"))
+    return dated(readings).where(is_finite(POWER)).select(*KEY, F.col(POWER).alias("power"))
 
 
 def _grid_times(first: Column, last: Column, step: int) -> Column:
@@ -34,7 +34,7 @@ def _grid_times(first: Column, last: Column, step: int) -> Column:
 
 def hourly_summary(readings: DataFrame) -> DataFrame:
     """One row per device and hour. Counters are never summed: the hour's last value stands for them."""
-    by_hour = keyed(readings).groupBy("device_sn", floor_to(reading_time(), HOUR).alias("hour_start"))
+    by_hour = dated(readings).groupBy("device_sn", floor_to(reading_time(), HOUR).alias("hour_start"))
     return by_hour.agg(
         F.count("*").alias("readings"),
         F.count_if(F.col("device_state") == ALARM).alias("alarm_readings"),

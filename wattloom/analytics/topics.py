@@ -81,7 +81,7 @@ def hourly_batches(messages: DataFrame) -> DataFrame:
 
 def arrival_lag(live_messages: DataFrame) -> DataFrame:
     """By hour of arrival, the seconds that readings took to first reach the topic. Quantiles are estimates."""
-    lag = F.unix_seconds("appended_at") - reading_time()
+    lag = F.try_subtract(F.unix_seconds("appended_at"), reading_time())
     quantiles = F.percentile_approx(lag, list(_LAG_QUANTILES.values()))
     return first_arrivals(live_messages).groupBy(_arrival_hour()).agg(
         F.count("*").alias("readings"),

@@ -46,8 +46,12 @@ def first_second(day: Column) -> Column:
     return F.unix_date(day).cast("bigint") * DAY
 
 
+def fits_timestamp(seconds: Column) -> Column:
+    return seconds.between(-_LARGEST_INSTANT, _LARGEST_INSTANT)
+
+
 def _representable(seconds: Column) -> Column:
-    return F.when(seconds.between(-_LARGEST_INSTANT, _LARGEST_INSTANT), seconds)
+    return F.when(fits_timestamp(seconds), seconds)
 
 
 def instant(seconds: Column) -> Column:

@@ -21,7 +21,7 @@ from wattloom.functions.epochs import DAY, HOUR, QUARTER_HOUR, floor_to, utc_day
 from wattloom.functions.numbers import finite, is_finite
 from wattloom.functions.readings import latest, reading_time, type_or_unknown
 from wattloom.operators.frames import union_all
-from wattloom.operators.keyed import newest, oldest
+from wattloom.operators.keyed import dated, newest, oldest
 from wattloom.operators.messages import decode, usable
 from wattloom.operators.series import Series, max_of, runs, slice_borders, slices_between, with_earlier
 from wattloom.schemas import BIGINT, DOUBLE, INT, KEY, STRING, schema
@@ -181,12 +181,12 @@ class PowerWindows(LiveView):
         self.windows = self._table("windows", columns, DayChunks(1, "window_start"), self._WINDOW_KEY)
 
     def apply(self, batch: Arrivals) -> None:
-        arrived = batch.readings.select("message_id", *KEY, type_or_unknown(), F.col(POWER).alias("power"))
+        arrived = dated(batch.readings).select("message_id", *KEY, type_or_unknown(), F.col(POWER).alias("power"))
         self.firsts.insert_absent(oldest(arrived), batch.days)
 
         # Windows reach across midnight in both directions.
         days = _BY_READING_DAY.with_neighbours(batch.days)
-        touched = batch.readings.select(self._window_starts()).distinct()
+        touched = arrived.select(self._window_starts()).distinct()
         recounted = (
             self.firsts.read(days)
             .where(is_finite("power"))
@@ -228,7 +228,7 @@ class ReportingSessions(LiveView):
         self.days = self._table("sessions", columns, DayChunks(1, "day_start"), _DEVICE_DAY)
 
     def apply(self, batch: Arrivals) -> None:
-        arrived = batch.readings.select("device_sn", _day_start(), F.array(reading_time()).alias("times"))
+        arrived = dated(batch.readings).select("device_sn", _day_start(), F.array(reading_time()).alias("times"))
         self.days.merge(arrived, self._sessions_of_days, batch.days)
 
     def _sessions_of_days(self, parts: DataFrame) -> DataFrame:
@@ -319,8 +319,9 @@ class DailySummary(LiveView):
         self.summary = self._table("summary", columns, DayChunks(1, "day_start"), _DEVICE_DAY)
 
     def apply(self, batch: Arrivals) -> None:
-        self.log.append(newest(batch.readings.select(self.log.schema.names)))
-        touched = batch.readings.select("device_sn", _day_start()).distinct()
+        arrived = dated(batch.readings).select(self.log.schema.names)
+        self.log.append(newest(arrived))
+        touched = arrived.select("device_sn", _day_start()).distinct()
         logged = self.log.read(batch.days).select("*", _day_start()).join(touched, list(_DEVICE_DAY), "left_semi")
         summary = (
             newest(logged)
