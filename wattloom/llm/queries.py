@@ -18,6 +18,7 @@ from wattloom.llm import (
     repeats,
     suffix_tree,
     token_store,
+    toxicity,
     url_filter,
 )
 from wattloom.llm.support.storage import tokenizer_file
@@ -57,6 +58,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.flag_documents(docs.select("doc_id"), matches)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, according to a model fitted on four fifths of the labels."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def stored_token_ids(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Write the corpus as token ids, by default into a scratch folder, and give each document's place and checksum."""
     output = output or scratch.new_folder(spark, "tokens").uri
@@ -101,9 +110,9 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """What removing every repeated string of 400 bytes takes from each document, and a digest of what it leaves."""
-    cut = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), 400)
+    marked = repeats.find_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), 400)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return cut.select(
+    return marked.withColumn("kept_bytes", repeats.kept_bytes()).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from wattloom.llm.phrases import SHORTEST_WINDOW, Phrases
 from wattloom.llm.suffix_array import shared_with_neighbours, sort_suffixes
 from wattloom.llm.support import arrays, tally
-from wattloom.llm.support.batches import doc_id, split_nulls, with_nulls
+from wattloom.llm.support.batches import doc_id, split_nulls, with_nulls, with_rest
 from wattloom.llm.support.storage import Workspace, keep
 from wattloom.llm.support.tally import Question
 
@@ -38,14 +39,14 @@ _SPANS = "array<struct<start: long, end: long>>"
 _EDGE_BLOCK_BYTES = 2 << 20
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """Add `removed_spans`, the maximal byte ranges [start, end) that repeats cover, and the other `kept_bytes`.
+def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+    """Add `removed_spans`: the maximal byte ranges [start, end) of each text that repeats cover.
 
     A byte of the UTF-8 text is covered if it lies in a string of `min_bytes` bytes that also starts anywhere else, in
-    any row. All occurrences go, overlapping ones too. No string crosses from one text into another.
+    any row. All occurrences count, overlapping ones too. No string crosses from one text into another.
 
-    A null text is empty. A text shorter than `min_bytes` stays whole. Repeated rows are occurrences like any others,
-    and rows with null or equal ids are treated each by its own text. An empty table gives no rows.
+    A null text, or one shorter than `min_bytes`, has no spans. Repeated rows are occurrences like any others, and rows
+    with null or equal ids are treated each by its own text. An empty table gives no rows.
     """
     if min_bytes < SHORTEST_WINDOW:
         raise ValueError(f"min_bytes must be at least {SHORTEST_WINDOW}")
@@ -64,23 +65,34 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
             spans = keep(found.distinct().withColumnRenamed("spans", "removed_spans"))
 
     marked = _joined(docs.drop("removed_spans"), spans, "removed_spans", "left")
-    marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS)))
+    return marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS)))
+
+
+def kept_bytes(whole_characters: bool = False) -> Column:
+    """The bytes outside a row's `removed_spans`. With `whole_characters`, a character that is partly covered goes."""
+
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in batches:
+            rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+            yield pa.array([_outside(text, own, whole_characters) for text, own in rows], pa.binary())
+
     # Spark would run a deterministic function a second time for a filter on its result.
-    cut = F.arrow_udf(_cut, "binary").asNondeterministic()
-    return marked.withColumn("kept_bytes", cut(_bytes(), "removed_spans"))
+    return F.arrow_udf(cut, "binary").asNondeterministic()(_bytes(), "removed_spans")
 
 
-def kept_text() -> Column:
-    """The remaining text of a row of `remove_repeats`. A character that a span covers only in part goes whole."""
-    spans, text = F.col("removed_spans"), _bytes()
-    starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
-    ends = F.array_append(spans["start"], F.length(text).cast("long"))
+def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+    """The documents with the spans of `find_repeats` cut out of their `text`. Those cut down to white space go."""
+    is_whole = F.size("removed_spans") == 0
+    marked = find_repeats(with_rest(docs), min_bytes).withColumn("kept", kept_bytes(True).cast("string"))
+    text = F.when(is_whole, F.col("text")).otherwise(F.col("kept"))
+    remaining = marked.where(is_whole | F.col("kept").rlike(r"\S"))
+    return remaining.select(F.col("rest").withField("text", text).alias("rest")).select("rest.*")
 
-    def between(start: Column, end: Column) -> Column:
-        piece = F.make_valid_utf8(F.substr(text, (start + 1).cast("int"), (end - start).cast("int")).cast("string"))
-        return F.btrim(piece, F.lit("\N{REPLACEMENT CHARACTER}"))
 
-    return F.when(F.size(spans) > 0, F.concat_ws("", F.zip_with(starts, ends, between))).otherwise(F.col("text"))
+def _outside(text: bytes, spans: list[dict], whole_characters: bool) -> bytes:
+    edges = [0, *(span[side] for span in spans for side in ("start", "end")), len(text)]
+    parts = (text[start:end] for start, end in batched(edges, 2))
+    return b"".join(part.decode(errors="ignore").encode() if whole_characters and spans else part for part in parts)
 
 
 def _bytes() -> Column:
@@ -193,13 +205,3 @@ def _covered(phrases: Phrases, is_repeated: np.ndarray) -> pa.Array:
     text, start, end = text[opens], start[opens], end[np.roll(opens, -1)]
     spans = pa.StructArray.from_arrays([start - phrases.offsets[text], end - phrases.offsets[text]], ["start", "end"])
     return arrays.list_array(spans, np.bincount(text, minlength=len(phrases.offsets) - 1))
-
-
-def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, spans in batches:
-        data, offsets = arrays.flat_bytes(texts)
-        counts = spans.value_lengths().to_numpy()
-        start, end = (edge.to_numpy() + np.repeat(offsets[:-1], counts) for edge in spans.flatten().flatten())
-        kept = np.concatenate(np.split(data, np.column_stack([start, end]).ravel())[::2])
-        removed_before = arrays.offsets_of(arrays.row_sums(end - start, counts))
-        yield arrays.binary_array(kept, offsets - removed_before).cast(pa.binary())

@@ -26,6 +26,11 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
+def with_rest(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text`, and the whole row as the struct `rest`, where no added column can replace a part of it."""
+    return docs.select("doc_id", "text", F.struct("*").alias("rest"))
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Even runs of rows, each within `limit` but for its last row. No row is ever cut."""
     offsets = offsets_of(sizes)
