@@ -70,7 +70,7 @@ class SearchSettings:
 
 
 class Excerpt(NamedTuple):
-    """Hashed terms of an item. Without a stated `answer`, its rarest terms, `key_terms`, stand in for one."""
+    """Hashed terms of an item. Without a stated `answer`, the rarest third, its `key_terms`, stand in for one."""
 
     item_id: int | None
     terms: list[int]
@@ -78,10 +78,10 @@ class Excerpt(NamedTuple):
     key_terms: frozenset[int]
 
     def has_answer_in(self, terms: list[int]) -> bool:
-        """Whether the answer is there word for word, or else at least half of the key terms."""
+        """Whether the answer is there word for word, or else most of the key terms."""
         if self.answer:
             return any(terms[at : at + len(self.answer)] == self.answer for at in range(len(terms)))
-        return 2 * len(self.key_terms.intersection(terms)) >= len(self.key_terms)
+        return 2 * len(self.key_terms.intersection(terms)) > len(self.key_terms)
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
@@ -160,7 +160,7 @@ def _excerpts(items: pa.Table, idf: np.ndarray, min_terms: int) -> Iterator[Exce
             continue
         for own in np.array_split(terms, -(-len(terms) // EXCERPT_TERMS)):
             different = np.unique(own)
-            rarest = different[np.argsort(-idf[buckets_of(different)], kind="stable")[: -(-len(different) // 2)]]
+            rarest = different[np.argsort(-idf[buckets_of(different)], kind="stable")[: len(different) // 3 + 1]]
             yield Excerpt(item_id, own.tolist(), answer.tolist(), frozenset(rarest.tolist()))
 
 
