@@ -1,4 +1,4 @@
-"""Times at the ends of 64 bits, made up here, neither stop a job nor change what it says about sound readings."""
+"""Made-up times in microseconds or at the ends of 64 bits count like any others and stop no job."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from wattloom.analytics import availability, energy, grid, power, topics
 from wattloom.streaming import views
 
 SOUND = [MIDNIGHT + seconds for seconds in (0, 60, 120, 900)]
+IN_MICROSECONDS = MIDNIGHT * 1_000_000
 BROKEN = [-(2**63), 2**63 - 1]
 
 
@@ -28,30 +29,41 @@ def _against_no_totals(readings):
 
 
 @pytest.mark.parametrize(
-    "report",
+    "report, from_microseconds, from_the_ends",
     [
-        availability.daily_availability,
-        availability.reading_gaps,
-        energy.energy_from_counters,
-        _against_no_totals,
-        grid.excursions,
-        power.fleet_curve,
-        power.hourly_summary,
-        power.resample,
+        (availability.daily_availability, 0, 1),
+        (availability.reading_gaps, 1, 1),
+        (energy.energy_from_counters, 1, 2),
+        (_against_no_totals, 1, 2),
+        (grid.excursions, 1, 2),
+        (power.fleet_curve, 4, 4),
+        (power.hourly_summary, 1, 2),
+        (power.resample, 1, 0),
+        (power.thin, 1, 2),
     ],
 )
-def test_report_ignores_times_outside_the_calendar(spark, report):
-    assert tuples(report(_readings(spark, SOUND + BROKEN))) == tuples(report(_readings(spark, SOUND))) != []
+def test_report_gains_rows_from_times_outside_the_calendar(spark, report, from_microseconds, from_the_ends):
+    sound, *others = (report(_readings(spark, SOUND + more)).collect() for more in ([], [IN_MICROSECONDS], BROKEN))
+    assert sound and [len(rows) - len(sound) for rows in others] == [from_microseconds, from_the_ends]
+
+
+def test_a_day_that_no_date_can_hold_is_null(spark):
+    days = availability.daily_availability(_readings(spark, [IN_MICROSECONDS, IN_MICROSECONDS + 60]))
+    assert tuples(days, "reading_day", "observed_seconds") == [(None, 60)]
 
 
 @pytest.mark.parametrize(
     "view_type, expected",
-    [(views.DailySummary, [4]), (views.ReportingSessions, [4]), (views.PowerWindows, [1, 3, 4, 4, 4])],
+    [
+        (views.DailySummary, [1, 1, 1, 4]),
+        (views.ReportingSessions, [1, 1, 1, 4]),
+        (views.PowerWindows, [*[1] * 9, 3, 4, 4, 4]),
+    ],
 )
-def test_view_ignores_times_outside_the_calendar(spark, root, view_type, expected):
+def test_view_keeps_times_outside_the_calendar(spark, root, view_type, expected):
     view = view_type(root)
-    view(_messages(spark, SOUND + BROKEN), 0)
-    assert [readings for (readings,) in tuples(view.read(), "readings")] == expected
+    view(_messages(spark, [*SOUND, IN_MICROSECONDS, *BROKEN]), 0)
+    assert sorted(row.readings for row in view.read().collect()) == expected
 
 
 def test_lags_and_durations_too_long_to_state_are_null(spark):

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from wattloom.catalog import ALARM, METRIC_COLUMNS, NORMAL, OFFLINE, POWER
 from wattloom.functions.columns import fingerprint
-from wattloom.functions.epochs import DAY, HOUR, day_number, epoch_of, floor_to, utc_day
+from wattloom.functions.epochs import DAY, HOUR, day_number, epoch_of, numbered_day, shifted
 from wattloom.functions.numbers import is_finite
 from wattloom.functions.readings import latest, reading_day, reading_time
 from wattloom.operators.joins import lookup
-from wattloom.operators.keyed import dated, keyed
+from wattloom.operators.keyed import keyed
 from wattloom.operators.series import device_series, last_of, runs, with_earlier
 from wattloom.schemas import KEY
 from wattloom.sources.scratch import materialize
@@ -48,14 +48,16 @@ def reading_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:
     """The intervals between a device's readings that exceed `factor` times its exact lower median interval.
 
     The median comes from a tally of lengths. A span of n seconds holds at most sqrt(2n) different ones.
+    An interval too long for 64 bits has null seconds and counts as the longest.
     """
-    with_start = with_earlier(dated(readings).select(*KEY), device_series(), gap_start=last_of(reading_time()))
+    with_start = with_earlier(keyed(readings).select(*KEY), device_series(), gap_start=last_of(reading_time()))
     start, end = F.col("gap_start"), F.col("gap_end")
     intervals = materialize(
         with_start.where(start.isNotNull()).select("device_sn", start, reading_time().alias("gap_end"))
-    ).withColumn("gap_seconds", end - start)
+    ).withColumn("gap_seconds", F.try_subtract(end, start))
     per_device = Window.partitionBy("device_sn")
-    reaches_middle = 2 * F.sum("count").over(per_device.orderBy("gap_seconds")) >= F.sum("count").over(per_device)
+    by_length = per_device.orderBy(F.asc_nulls_last("gap_seconds"))
+    reaches_middle = 2 * F.sum("count").over(by_length) >= F.sum("count").over(per_device)
     usual = (
         intervals.groupBy("device_sn", "gap_seconds")
         .count()
@@ -65,9 +67,9 @@ def reading_gaps(readings: DataFrame, factor: int = 3) -> DataFrame:
         .agg(F.min("gap_seconds").alias("usual_seconds"))
     )
     gaps = lookup(intervals, materialize(usual), ["device_sn"], spread_by=["gap_end"])
-    return gaps.where(F.col("gap_seconds") > factor * F.col("usual_seconds")).withColumn(
-        "same_day", day_number(start) == day_number(end)
-    )
+    limit = F.try_multiply("usual_seconds", F.lit(factor))
+    is_gap = F.coalesce(F.col("gap_seconds") > limit, limit.isNotNull())
+    return gaps.where(is_gap).withColumn("same_day", day_number(start) == day_number(end))
 
 
 def state_intervals(readings: DataFrame) -> DataFrame:
@@ -91,18 +93,23 @@ def daily_availability(readings: DataFrame, max_hold: int = HOUR) -> DataFrame:
     A state holds until the next reading that has one, but for at most `max_hold` seconds, so nights and silences
     count for nothing. Time is split at midnight.
     """
-    stated = dated(readings).where(F.isnotnull("device_state")).select(*KEY, "device_state")
+    stated = keyed(readings).where(F.isnotnull("device_state")).select(*KEY, "device_state")
     spans = with_earlier(stated, device_series(), since=last_of(reading_time()), state=last_of(F.col("device_state")))
-    since, day = F.col("since"), F.col("day_start")
-    until = F.least(reading_time(), since + max_hold)
-    seconds = F.least(until, day + DAY) - F.greatest(since, day)
+    since, day = F.col("since"), F.col("day_no")
+    last_second = F.least(reading_time() - 1, shifted(since, max_hold - 1))
+
+    def of_day(second: Column, on_other_days: int) -> Column:
+        return F.when(day_number(second) == day, F.pmod(second, F.lit(DAY))).otherwise(on_other_days)
+
+    seconds = of_day(last_second, DAY - 1) - of_day(since, 0) + 1
 
     def seconds_in(state: int) -> Column:
         return F.sum(F.when(F.col("state") == state, seconds).otherwise(0))
 
     return (
-        spans.withColumn("day_start", F.explode(F.sequence(floor_to(since, DAY), until - 1, F.lit(DAY))))
-        .groupBy("device_sn", utc_day(day).alias("reading_day"))
+        spans.where(since.isNotNull())
+        .withColumn("day_no", F.explode(F.sequence(day_number(since), day_number(last_second))))
+        .groupBy("device_sn", numbered_day(day).alias("reading_day"))
         .agg(
             F.sum(seconds).alias("observed_seconds"),
             seconds_in(NORMAL).alias("normal_seconds"),

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.catalog import DAILY_PRODUCTION, POWER, PRODUCTION, TOTAL_COLUMNS
-from wattloom.functions.epochs import DAY, HOUR, first_second, floor_to, utc_day
+from wattloom.functions.epochs import DAY, HOUR, first_second, floor_to, numbered_day, utc_day
 from wattloom.functions.labels import format_label, period_start
 from wattloom.functions.numbers import finite, is_finite, ratio
 from wattloom.functions.readings import latest, reading_time, type_or_unknown
 from wattloom.operators.frames import stack
 from wattloom.operators.joins import lookup
-from wattloom.operators.keyed import dated, keyed
+from wattloom.operators.keyed import keyed
 from wattloom.operators.series import SLICE, Series, device_series, last_of, quantile_slices, sum_of, with_earlier
 from wattloom.schemas import KEY
 from wattloom.sources.scratch import materialize
@@ -39,7 +39,7 @@ def energy_from_counters(readings: DataFrame) -> DataFrame:
     """Daily energy from the rises of each lifetime counter. A fall is a restart, and 0.0 means "not sent"."""
     sent = (F.when(finite(name) > 0, F.col(name)).alias(name) for name in TOTAL_COLUMNS)
     previous = {f"previous_{name}": last_of(F.col(name)) for name in TOTAL_COLUMNS}
-    with_previous = with_earlier(dated(readings).select(*KEY, *sent), device_series(), **previous)
+    with_previous = with_earlier(keyed(readings).select(*KEY, *sent), device_series(), **previous)
     changes = [F.col(name) - F.col(f"previous_{name}") for name in TOTAL_COLUMNS]
     days = with_previous.groupBy("device_sn", SLICE).agg(
         stack(
@@ -49,7 +49,7 @@ def energy_from_counters(readings: DataFrame) -> DataFrame:
             restarts=(F.count_if(change < 0) for change in changes),
         )
     )
-    day = utc_day(F.col(SLICE) * DAY).alias("reading_day")
+    day = numbered_day(F.col(SLICE)).alias("reading_day")
     return days.where(F.col("readings") > 0).select("device_sn", "counter", day, "readings", "energy_kwh", "restarts")
 
 
@@ -63,7 +63,7 @@ def intraday_against_daily(readings: DataFrame, daily_totals: DataFrame, max_gap
     covered = F.when(F.isnotnull("mean_power") & (F.col("seconds") <= max_gap), F.col("seconds"))
     watt_seconds = F.coalesce(F.sum(covered * F.col("mean_power")), F.lit(0.0))
     measured = (
-        dated(readings)
+        keyed(readings)
         .withColumn("day_start", floor_to(reading_time(), DAY))
         .withColumns({"seconds": seconds, "mean_power": mean_power})
         .groupBy(day)
@@ -115,14 +115,12 @@ def balance_rollup(devices: DataFrame, daily_totals: DataFrame) -> DataFrame:
         .join(devices, "device_sn", "left")
         .withColumn("type", type_or_unknown())
     )
-    scope = F.get(F.lit(["type_month", "type", "month", "fleet"]), F.grouping_id().cast("int"))
-    cube = device_months.cube("type", "month").agg(
-        scope.alias("scope"),
-        F.count_distinct("device_sn").alias("device_count"),
-        F.sum("days").alias("device_days"),
-        *sums,
-    )
-    return cube.select(
+    scope = F.get(F.lit(["type_month", "type", "month"]), F.grouping_id().cast("int"))
+    measures = [F.count_distinct("device_sn").alias("device_count"), F.zeroifnull(F.sum("days")).alias("device_days")]
+    subtotals = device_months.groupingSets([("type", "month"), ("type",), ("month",)], "type", "month")
+    # Unlike a grouping set, a global aggregate has its row even without input.
+    fleet = device_months.agg(F.lit("fleet").alias("scope"), *measures, *sums)
+    return subtotals.agg(scope.alias("scope"), *measures, *sums).unionByName(fleet, allowMissingColumns=True).select(
         "scope",
         F.coalesce("type", F.lit("all")).alias("device_type"),
         F.coalesce("month", F.lit("all")).alias("month_label"),

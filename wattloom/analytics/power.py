@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.catalog import ALARM, DAILY_PRODUCTION, DC_POWER_COLUMNS, POWER, PRODUCTION
-from wattloom.functions.epochs import HOUR, QUARTER_HOUR, day_number, floor_to
+from wattloom.functions.epochs import HOUR, QUARTER_HOUR, day_number, floor_to, shifted, whole_steps
 from wattloom.functions.numbers import finite, is_finite, ratio, total
 from wattloom.functions.readings import (
     dc_input,
@@ -16,25 +16,26 @@ from wattloom.functions.readings import (
     reading_time,
     type_or_unknown,
 )
-from wattloom.operators.keyed import dated, keyed
+from wattloom.operators.keyed import keyed
 from wattloom.operators.series import device_series, last_of, with_earlier
 from wattloom.operators.thinning import corner_positions
 from wattloom.schemas import KEY
 
 
 def _power_points(readings: DataFrame) -> DataFrame:
-    return dated(readings).where(is_finite(POWER)).select(*KEY, F.col(POWER).alias("power"))
+    return keyed(readings).where(is_finite(POWER)).select(*KEY, F.col(POWER).alias("power"))
 
 
 def _grid_times(first: Column, last: Column, step: int) -> Column:
     """A generator of the multiples of `step` from `first` through `last`."""
-    start = floor_to(first + (step - 1), step)
-    return F.explode(F.when(start <= last, F.sequence(start, last, F.lit(step)))).alias("grid_time")
+    lowest, highest = whole_steps(first, step) + (first % step != 0).cast("int"), whole_steps(last, step)
+    multiples = F.sequence(lowest * step, highest * step, F.lit(step))
+    return F.explode(F.when(lowest <= highest, multiples)).alias("grid_time")
 
 
 def hourly_summary(readings: DataFrame) -> DataFrame:
     """One row per device and hour. Counters are never summed: the hour's last value stands for them."""
-    by_hour = dated(readings).groupBy("device_sn", floor_to(reading_time(), HOUR).alias("hour_start"))
+    by_hour = keyed(readings).groupBy("device_sn", floor_to(reading_time(), HOUR).alias("hour_start"))
     return by_hour.agg(
         F.count("*").alias("readings"),
         F.count_if(F.col("device_state") == ALARM).alias("alarm_readings"),
@@ -52,7 +53,7 @@ def resample(readings: DataFrame, step: int = QUARTER_HOUR, max_gap: int = HOUR)
     time, power, time_before, power_before = map(F.col, ("collection_time", "power", "time_before", "power_before"))
     points = _power_points(readings)
     pairs = with_earlier(points, device_series(), time_before=last_of(time), power_before=last_of(power))
-    covered_from = F.when(time - max_gap <= time_before, time_before + 1).otherwise(time)
+    covered_from = F.when(shifted(time, -max_gap) <= time_before, time_before + 1).otherwise(time)
     between = F.col("grid_time") != time
     on_line = power_before + (power - power_before) * (F.col("grid_time") - time_before) / (time - time_before)
     return pairs.select("*", _grid_times(covered_from, time, step)).select(
@@ -70,7 +71,7 @@ def fleet_curve(readings: DataFrame, step: int = QUARTER_HOUR, max_age: int = HO
     """
     return (
         _power_points(readings)
-        .select("*", _grid_times(reading_time(), reading_time() + (max_age - 1), step))
+        .select("*", _grid_times(reading_time(), shifted(reading_time(), max_age - 1), step))
         .groupBy("grid_time", "device_sn")
         .agg(F.max_by("power", reading_time()).alias("power"))
         .groupBy("grid_time")

@@ -11,8 +11,10 @@ QUARTER_HOUR = 900
 HOUR = 3_600
 DAY = 86_400
 
+EARLIEST, LATEST = -(2**63), 2**63 - 1
+
 # A timestamp counts microseconds in 64 bits; a broken device clock can state more.
-_LARGEST_INSTANT = (2**63 - 1) // 1_000_000
+_LARGEST_INSTANT = LATEST // 1_000_000
 
 
 def epoch_of(moment: date | datetime) -> int:
@@ -28,17 +30,32 @@ def in_span(seconds: Column, start: int, end: int | None) -> Column:
 
 
 def floor_to(seconds: Column, step: int) -> Column:
-    """The greatest multiple of `step` at or before the time, also before 1970."""
-    return seconds - F.pmod(seconds, F.lit(step))
+    """The greatest multiple of `step` at or before the time, also before 1970; null if 64 bits cannot hold it."""
+    return F.try_subtract(seconds, F.pmod(seconds, F.lit(step)))
+
+
+def whole_steps(time: Column, step: int) -> Column:
+    """The time divided by `step` and rounded down, exactly for every 64-bit time."""
+    return F.call_function("div", time, F.lit(step)) - (time % step < 0).cast("int")
+
+
+def shifted(seconds: Column, by: int) -> Column:
+    """A non-null time moved by so many seconds, but no further than 64 bits reach."""
+    return F.least(seconds, F.lit(LATEST - by)) + by if by > 0 else F.greatest(seconds, F.lit(EARLIEST - by)) + by
 
 
 def day_number(seconds: Column) -> Column:
     """Whole UTC days since 1970-01-01."""
-    return F.floor(seconds / DAY)
+    return whole_steps(seconds, DAY)
+
+
+def numbered_day(number: Column) -> Column:
+    """The date of a day number, or null if no date can hold it."""
+    return F.date_from_unix_date(number.try_cast("int"))
 
 
 def utc_day(seconds: Column) -> Column:
-    return F.date_from_unix_date(day_number(seconds).try_cast("int"))
+    return numbered_day(day_number(seconds))
 
 
 def first_second(day: Column) -> Column:
@@ -46,12 +63,8 @@ def first_second(day: Column) -> Column:
     return F.unix_date(day).cast("bigint") * DAY
 
 
-def fits_timestamp(seconds: Column) -> Column:
-    return seconds.between(-_LARGEST_INSTANT, _LARGEST_INSTANT)
-
-
 def _representable(seconds: Column) -> Column:
-    return F.when(fits_timestamp(seconds), seconds)
+    return F.when(seconds.between(-_LARGEST_INSTANT, _LARGEST_INSTANT), seconds)
 
 
 def instant(seconds: Column) -> Column:

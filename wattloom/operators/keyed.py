@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import none_null, packed
-from wattloom.functions.epochs import fits_timestamp
 from wattloom.operators.joins import lookup
 from wattloom.schemas import KEY
 from wattloom.sources.scratch import materialize
@@ -26,14 +25,6 @@ def keyed(rows: DataFrame) -> DataFrame:
     return rows.where(has_key())
 
 
-def dated(rows: DataFrame) -> DataFrame:
-    """The keyed rows whose time lies within 290,000 years of today, for work that places them in the calendar.
-
-    Anything beyond has no day or hour, and arithmetic on it would overflow and stop the job.
-    """
-    return keyed(rows).where(fits_timestamp(F.col("collection_time")))
-
-
 def newest(
     rows: DataFrame, order: Column | str = "message_id", key: Sequence[str] = KEY, also: Sequence[Column] = ()
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import constant
-from wattloom.functions.epochs import day_number
+from wattloom.functions.epochs import day_number, shifted
 
 SLICE = "slice_no"
 
@@ -131,7 +131,7 @@ def runs(
 
     def follows_on(window: Window) -> Column:
         end_before = F.lag("last").over(window)
-        near = F.lit(True) if max_step is None else start - max_step <= end_before
+        near = F.lit(True) if max_step is None else shifted(start, -max_step) <= end_before
         return end_before.isNotNull() & near & F.col("same").eqNullSafe(F.lag("same").over(window))
 
     def merge(parts: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
