@@ -39,6 +39,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(cell is None, cell) for cell in row])
 
 
+def pushed_filters(rows: DataFrame) -> str:
+    """The filters that reach the one file scan of a plan."""
+    return rows._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata().apply("PushedFilters")
+
+
 def point(key: object = "RatedPower", value: object = "1.0", **changes: object) -> dict:
     return _with({"key": key, "value": value, "unit": "W"}, changes)
 

@@ -27,12 +27,20 @@ def spark() -> SparkSession:
     return session
 
 
+class Snapshots(dict):
+    def __missing__(self, name: str) -> str:
+        pytest.skip(f"the snapshot {name!r} needs TEST_DATA_DIR")
+
+
 @pytest.fixture(scope="session")
 def snapshots(tmp_path_factory) -> dict[str, str]:
     """Snapshot folders by name: a generated fleet, and a small one built here that is full of odd rows."""
     awkward = tmp_path_factory.mktemp("awkward")
     write_awkward_snapshot(awkward)
-    return {"fleet": str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")), "awkward": str(awkward)}
+    folders = Snapshots(awkward=str(awkward))
+    if generated := os.environ.get("TEST_DATA_DIR"):
+        folders["fleet"] = str(Path(generated, "sf0.01"))
+    return folders
 
 
 @pytest.fixture(params=["fleet", "awkward"])

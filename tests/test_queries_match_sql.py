@@ -10,7 +10,6 @@ import pytest
 from tests.sql_twin import difference, run_sql
 from wattloom import queries
 from wattloom.queries import live, live_sql, storage, storage_sql
-from wattloom.sources.tables import ParquetTable
 
 
 def _twins() -> dict[str, tuple]:
@@ -46,13 +45,6 @@ def test_query_matches_its_sql(outcomes, case):
     assert outcomes[case].result() is None
 
 
-@pytest.mark.parametrize("name", ["load_periods", "stream_dual_write", "stream_reporting_sessions"])
-def test_result_is_the_same_where_tables_are_too_large_to_rewrite(spark, snapshots, monkeypatch, name):
-    monkeypatch.setattr(ParquetTable, "always_rewrite_bytes", 0)
-    query, sql = TWINS[name]
-    assert difference(query(spark, snapshots["awkward"]).toArrow(), run_sql(sql, snapshots["awkward"])) is None
-
-
 def test_dead_letters_match_their_sql_and_explain_themselves(spark, folder):
     letters = live.ingest_latest_dead_letters(spark, folder).toArrow()
     assert difference(letters.drop_columns("_error"), run_sql(live_sql.DEAD_LETTERS_WITHOUT_WORDING, folder)) is None

@@ -2,44 +2,45 @@
 
 from __future__ import annotations
 
-import shutil
 from datetime import date
 from pathlib import Path
 
 import pytest
+from dateutil.relativedelta import relativedelta
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import MIDNIGHT, NOON, reading, readings, tuples
+from tests.builders import MIDNIGHT, NOON, frame, pushed_filters, reading, readings, tuples
 from wattloom import schemas
 from wattloom.analytics.inspection import latest_stored
-from wattloom.catalog import POWER
-from wattloom.functions.epochs import DAY
+from wattloom.catalog import POWER, PRODUCTION
+from wattloom.functions.epochs import DAY, HOUR
+from wattloom.operators.frames import conform
 from wattloom.operators.keyed import collapse_repeats
 from wattloom.operators.pruning import covering_condition
-from wattloom.plans.maintenance import maintain
+from wattloom.plans.maintenance import Upkeep
 from wattloom.plans.sync import with_time
 from wattloom.sources import scratch
 from wattloom.sources.delta import DeltaTable
 from wattloom.sources.files import Location
-from wattloom.sources.jdbc import JdbcTable, PostgreSql, embedded_database
-from wattloom.sources.layouts import DayChunks
+from wattloom.sources.jdbc import Database, JdbcTable, PostgreSql, embedded_database
+from wattloom.sources.layouts import DayChunks, DividedDays
 from wattloom.sources.tables import ChunkedTable
 from wattloom.sources.warehouse import Warehouse
-from wattloom.tiers import INTRADAY
+from wattloom.tiers import DAILY, INTRADAY
 
 TODAY, YESTERDAY, EARLIER = MIDNIGHT, MIDNIGHT - DAY, MIDNIGHT - 2 * DAY
 SHOWN = (*schemas.KEY, POWER)
 
 
 def _three_days(location: Location) -> ChunkedTable:
-    table = ChunkedTable(location, schemas.READING, DayChunks(1))
+    table = ChunkedTable(location, schemas.READING, DividedDays())
     table.ensure()
     table.append(readings(location.spark, *(reading("A", time) for time in (EARLIER, YESTERDAY, TODAY))))
     return table
 
 
 def _files(table: ChunkedTable, chunk: str = "*") -> set[Path]:
-    return set(Path(table.location.uri.removeprefix("file:")).glob(f"chunk_start={chunk}/*.parquet"))
+    return set(Path(table.location.uri.removeprefix("file:")).glob(f"chunk_start={chunk}/**/*.parquet"))
 
 
 @pytest.fixture
@@ -47,9 +48,7 @@ def table(root) -> ChunkedTable:
     return _three_days(root / "table")
 
 
-@pytest.mark.parametrize("always_rewrite_bytes", [0, 1 << 30])
-def test_upsert_replaces_whole_rows_and_repeats_and_keeps_unkeyed_rows(spark, table, always_rewrite_bytes):
-    table.always_rewrite_bytes = always_rewrite_bytes
+def test_upsert_replaces_whole_rows_and_repeats_and_keeps_unkeyed_rows(spark, table):
     table.append(readings(spark, reading("A", YESTERDAY), reading(None, TODAY), reading("A", None)))
     untouched = _files(table, "2026-10-01")
     table.upsert(readings(spark, reading("A", YESTERDAY), reading("A", TODAY, None), reading("A ", TODAY + DAY, 2.0)))
@@ -64,64 +63,49 @@ def test_upsert_replaces_whole_rows_and_repeats_and_keeps_unkeyed_rows(spark, ta
     assert _files(table, "2026-10-01") == untouched
 
 
-@pytest.fixture
-def large_table(table) -> ChunkedTable:
-    """A table that takes its chunks to be too large to rewrite for a few rows."""
-    table.always_rewrite_bytes, table.max_corrected_share = 0, 1.0
-    return table
+def test_the_last_correction_wins_and_repeats_write_no_file(spark, table):
+    for power in (2.0, None, 3.0):
+        table.upsert(batch := readings(spark, reading("A", TODAY, power), reading("B", YESTERDAY, power)))
+    files = _files(table)
+    table.upsert(batch)
+    table.insert_absent(readings(spark, reading("A", TODAY, 9.0)))
+    expected = [("A", EARLIER, 1.0), ("A", YESTERDAY, 1.0), ("A", TODAY, 3.0), ("B", YESTERDAY, 3.0)]
+    assert (tuples(table.read(), *SHOWN), table.read().schema, _files(table)) == (expected, schemas.READING, files)
 
 
-def test_upsert_into_large_chunks_rewrites_nothing_and_the_last_correction_wins(spark, large_table):
-    files = _files(large_table)
-    for power in (2.0, None, 3.0, 3.0):
-        large_table.upsert(readings(spark, reading("A", TODAY, power), reading("B", YESTERDAY, power)))
-    large_table.insert_absent(readings(spark, reading("A", TODAY, 9.0)))
-    expected = [("A", EARLIER, 1.0), ("A", YESTERDAY, 1.0), ("A", TODAY, 3.0), ("B", YESTERDAY, 3.0)]
-    assert (tuples(large_table.read(), *SHOWN), large_table.read().schema) == (expected, schemas.READING)
-    assert tuples(large_table.read_between(TODAY), *SHOWN) == [("A", TODAY, 3.0)]
-    assert _files(large_table) > files
+def test_plain_readers_see_a_correction_to_a_large_day_at_once_and_its_other_hours_are_untouched(spark, table):
+    noise = (f"rand({number}) as dc_power_pv{number}" for number in range(1, 9))
+    key = ("string(id % 2) as device_sn", f"{TODAY} + id div 2 as collection_time")
+    table.append(conform(spark.range(2 * DAY).selectExpr(*key, *noise), schemas.READING))
+    before = _files(table, "2026-10-03")
+    assert sum(file.stat().st_size for file in before) > 8 << 20
 
+    table.upsert(readings(spark, reading("1", TODAY + 13 * HOUR, 999.0)))
 
-def test_plain_readers_see_each_key_once_and_corrections_once_they_are_settled(spark, large_table):
-    def plain_read() -> list[tuple]:
-        return tuples(spark.read.parquet(large_table.location.uri).where(f"collection_time = {TODAY}"), *SHOWN)
+    plain = spark.read.parquet(table.location.uri)
+    assert tuples(plain.where(f"collection_time = {TODAY + 13 * HOUR}"), POWER) == [(999.0,), (None,)]
+    assert plain.count() == 2 * DAY + 3
+    assert {file.parent.name for file in before ^ _files(table, "2026-10-03")} == {"first_hour=12"}
 
-    untouched = _files(large_table, "2026-10-02")
-    large_table.upsert(readings(spark, reading("A", TODAY, 2.0), reading("B", TODAY, 5.0)))
-    assert plain_read() == [("A", TODAY, 1.0), ("B", TODAY, 5.0)]
-    large_table.settle()
-    assert plain_read() == [("A", TODAY, 2.0), ("B", TODAY, 5.0)]
 
-    settled = _files(large_table)
-    large_table.settle()
-    assert _files(large_table) == settled > untouched
+def test_a_batch_reads_only_its_own_partitions_and_pushes_its_times_into_the_scan(spark, table):
+    table.append(readings(spark, reading("A", TODAY + 13 * HOUR)))
+    nearby = table.read_near(table.footprint(readings(spark, reading("B", TODAY + 5), reading("B", TODAY + 9))))
+    assert len(nearby.inputFiles()) == 1
+    assert f"GreaterThanOrEqual(collection_time,{TODAY + 5})" in pushed_filters(nearby)
 
 
-def test_settling_merges_the_small_files_of_a_chunk_with_many(spark, table):
+def test_small_files_are_merged_where_there_are_many(spark, table):
     table.max_small_files = 1
     table.append(readings(spark, reading("B", TODAY)))
     rows, untouched = tuples(table.read()), _files(table, "2026-10-02")
-    table.settle()
+    table.merge_small_files()
     assert (tuples(table.read()), _files(table, "2026-10-02"), len(_files(table, "2026-10-03"))) == (rows, untouched, 1)
 
 
-@pytest.mark.parametrize("limit, value", [("max_correction_batches", 1), ("max_corrected_share", 0.01)])
-def test_large_chunk_is_rewritten_once_enough_corrections_wait(spark, large_table, limit, value):
-    setattr(large_table, limit, value)
-    files = _files(large_table, "2026-10-03")
-    large_table.upsert(readings(spark, reading("A", TODAY, 2.0)))
-    assert _files(large_table, "2026-10-03") == files
-    large_table.upsert(readings(spark, reading("B", TODAY, 3.0)))
-    rows = large_table.read_between(TODAY)
-    assert tuples(rows, *SHOWN) == [("A", TODAY, 2.0), ("B", TODAY, 3.0)]
-    assert len(rows.inputFiles()) == 1 and _files(large_table).isdisjoint(files)
-
-
-@pytest.mark.parametrize("always_rewrite_bytes", [0, 1 << 30])
-def test_merge_combines_offered_rows_with_the_stored_row_of_their_key(spark, table, always_rewrite_bytes):
-    table.always_rewrite_bytes = always_rewrite_bytes
+def test_merge_combines_offered_rows_with_the_stored_row_of_their_key(spark, table):
     offered = readings(spark, reading("A", TODAY, 0.5), reading("A", YESTERDAY, 2.0), reading("A", YESTERDAY, 3.0))
-    table.merge(offered, collapse_repeats, table.partitions_of(offered))
+    table.merge(offered, collapse_repeats)
     assert tuples(table.read(), *SHOWN) == [("A", EARLIER, 1.0), ("A", YESTERDAY, 3.0), ("A", TODAY, 1.0)]
 
 
@@ -165,7 +149,9 @@ def test_new_table_is_empty_and_typed_and_an_existing_one_is_not_redefined(root,
     new.ensure()
     assert (new.read().schema, new.read().count(), new.high_water_mark()) == (schemas.PERIOD_TOTAL, 0, 0)
     with pytest.raises(ValueError, match="another schema"):
-        ChunkedTable(table.location, schemas.PERIOD_TOTAL, DayChunks(1)).ensure()
+        ChunkedTable(table.location, schemas.PERIOD_TOTAL, DividedDays()).ensure()
+    with pytest.raises(ValueError, match="hours=6"):
+        ChunkedTable(table.location, schemas.READING, DividedDays(hours=1)).ensure()
 
 
 def test_compaction_keeps_rows_spares_young_chunks_and_repeats_only_after_a_late_row(spark, table):
@@ -179,24 +165,64 @@ def test_compaction_keeps_rows_spares_young_chunks_and_repeats_only_after_a_late
     assert table.compact_before(date(2026, 10, 3)) == ["2026-10-01"]
 
 
-def test_chunk_caught_in_an_interrupted_rewrite_is_restored(table, root, tmp_path):
-    # The state that a crash leaves: the old chunk is gone and the new one is finished but not yet in place.
-    finished, unfinished = tmp_path / "crashed" / ".spark-staging-1", tmp_path / "crashed" / ".spark-staging-2"
-    for staging, chunk in ((finished, "chunk_start=2026-10-01"), (unfinished, "chunk_start=2026-10-02")):
-        shutil.copytree(tmp_path / "table" / chunk, staging / chunk)
-    (finished / "_SUCCESS").touch()
-    crashed = ChunkedTable(root / "crashed", schemas.READING, DayChunks(1))
-    crashed.ensure()
-    assert tuples(crashed.read(), *SHOWN) == [("A", EARLIER, 1.0)]
+@pytest.mark.parametrize("restarted", [False, True])
+def test_compaction_that_fails_during_the_swap_loses_no_row(spark, monkeypatch, restarted):
+    table = _three_days(scratch.new_folder(spark, "test") / "table")
+    rows = tuples(table.read(), *SHOWN)
 
+    def fail_after_removing_the_old_chunk(*_) -> None:
+        assert scratch.discard(table.location / "chunk_start=2026-10-01")
+        raise OSError("made-up failure of the rename")
 
-def test_retention_hides_chunks_for_good_but_deletes_nothing_in_a_given_folder(spark, table):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(table, "_apply", fail_after_removing_the_old_chunk)
+        table.compact_before(date(2026, 10, 3))
+    if restarted:
+        monkeypatch.setattr(scratch, "_made_here", set())
+        table = ChunkedTable(table.location, table.schema, table.layout)
+
+    assert table.compact_before(date(2026, 10, 3)) == ["2026-10-01", "2026-10-02"]
+    assert tuples(table.read(), *SHOWN) == rows
+    table.upsert(readings(spark, reading("A", EARLIER, 5.0)))
+    table.ensure()
+    assert tuples(table.read(), *SHOWN) == [("A", EARLIER, 5.0), *rows[1:]]
+
+
+def test_retention_names_the_expired_chunks_of_a_given_folder_and_hides_nothing(spark, table):
     files = _files(table)
-    assert table.drop_before(date(2026, 10, 3)) == ["2026-10-01", "2026-10-02"]
-    reopened = ChunkedTable(table.location, table.schema, table.layout)
-    reopened.insert_absent(readings(spark, reading("B", YESTERDAY)))
-    assert (tuples(reopened.read(), *SHOWN), _files(table)) == ([("A", TODAY, 1.0)], files)
-    assert reopened.drop_before(date(2026, 10, 3)) == []
+    expired = [folder.name for folder in table.drop_before(date(2026, 10, 3))]
+    assert (expired, _files(table)) == (["chunk_start=2026-10-01", "chunk_start=2026-10-02"], files)
+    table.insert_absent(readings(spark, reading("B", YESTERDAY)))
+    assert table.read().count() == spark.read.parquet(table.location.uri).count() == 4
+
+
+@pytest.mark.parametrize("is_own_folder", [True, False])
+def test_upkeep_repairs_only_retained_chunks_and_a_second_run_changes_nothing(spark, root, is_own_folder):
+    def totals(kwh: float):
+        rows = (reading("A", TODAY - days * DAY, **{PRODUCTION: kwh}) for days in (0, 500))
+        return frame(spark, rows, schemas.PERIOD_TOTAL)
+
+    warehouse = Warehouse(scratch.new_folder(spark, "test") if is_own_folder else root)
+    old, far_ahead = [reading("A", EARLIER), reading("A", YESTERDAY)], reading("A", TODAY * 1_000)
+    warehouse.lake[INTRADAY].append(readings(spark, *old, reading("A", TODAY), far_ahead))
+    warehouse.serving[INTRADAY].append(with_time(readings(spark, *old)))
+    warehouse.lake[DAILY].append(totals(2.0))
+    warehouse.serving[DAILY].append(with_time(totals(1.0)))
+    kept = _files(warehouse.serving[INTRADAY], "2026-10-02")
+
+    for expected_changes in ([(TODAY, "update")], []):
+        upkeep = Upkeep(warehouse, NOON, retain_for={INTRADAY: relativedelta(days=1)})
+        assert (upkeep.run(), len(upkeep.undeleted)) == ({}, 0 if is_own_folder else 2)
+        assert tuples(upkeep.changes[DAILY], "collection_time", "action") == expected_changes
+
+    assert kept and _files(warehouse.serving[INTRADAY], "2026-10-02") == kept
+    for tier, expired, retained in (
+        (INTRADAY, [(EARLIER, None)], [(YESTERDAY, None), (TODAY, None)]),
+        (DAILY, [(TODAY - 500 * DAY, 1.0)], [(TODAY, 2.0)]),
+    ):
+        stored = tuples(spark.read.parquet(warehouse.serving[tier].location.uri), "collection_time", PRODUCTION)
+        assert stored == (retained if is_own_folder else expired + retained)
+    assert tuples(warehouse.refused_rows.read(), "tier", "collection_time") == [("h1", TODAY * 1_000)]
 
 
 def test_retention_frees_the_files_of_a_table_in_own_scratch_space(spark):
@@ -238,7 +264,7 @@ def test_database_inserts_each_unseen_key_once_and_tells_serials_apart(spark, se
 
 
 def test_database_upsert_replaces_the_row(spark, serving):
-    serving.upsert(with_time(readings(spark, reading("A", TODAY, 9.0))))
+    serving.upsert(with_time(readings(spark, reading("A", TODAY, 9.0, device_type="long" * 2_000))))
     assert tuples(serving.read_between(TODAY, TODAY + 1), *SHOWN) == [("A", TODAY, 9.0)]
 
 
@@ -248,7 +274,7 @@ def test_upkeep_applies_retention_to_a_database_by_whole_chunks(spark, root, ser
     horizon_day = TODAY - 7 * DAY
     stored = readings(spark, reading("A", horizon_day - 1), reading("A", horizon_day))
     warehouse.serving[INTRADAY].insert_absent(with_time(stored))
-    assert maintain(warehouse, NOON) == {}
+    assert Upkeep(warehouse, NOON).run() == {}
     assert tuples(warehouse.serving[INTRADAY].read(), "collection_time") == [(horizon_day,)]
 
 
@@ -267,6 +293,11 @@ def test_postgresql_insert_leaves_conflicts_to_the_primary_key():
     )
 
 
+def test_postgresql_gets_rewritten_batches_unless_told_otherwise(spark):
+    url, option = "jdbc:postgresql://example.invalid/serving", "reWriteBatchedInserts"
+    assert [Database(spark, url, own).options()[option] for own in ({}, {option: "false"})] == ["true", "false"]
+
+
 @pytest.mark.parametrize("replace", [True, False])
 def test_delta_merge_is_valid_sql_that_updates_only_when_asked(spark, root, replace):
     times = covering_condition(readings(spark, reading("A", -5), reading("A", 5)), "stored.collection_time")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Iterable
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +12,33 @@ from wattloom.functions.readings import reading_time
 from wattloom.operators.keyed import keyed
 from wattloom.sources.layouts import DayChunks
 
+MAX_SPANS = 16
 
-def covering_condition(batch: DataFrame, column: str = "collection_time", max_spans: int = 16) -> str:
-    """SQL that holds for the time of every keyed row of the batch, as a few ranges that any store can push down.
+
+def spanning(spans: Iterable[tuple[int, int]], column: str, max_spans: int = MAX_SPANS) -> str:
+    """SQL that holds from the first through the last time of every span, as a few ranges that any store can push down.
 
     One range would not do: a single reset clock stretches it over the whole table. The ranges leave out the
-    widest gaps between the batch's days.
+    widest gaps between the spans.
     """
-    per_day = keyed(batch).groupBy(DayChunks(1).partition()).agg(F.min(reading_time()), F.max(reading_time()))
-    days = sorted((first, last) for _, first, last in per_day.collect())
-    if not days:
+    apart: list[list[int]] = []
+    for first, last in sorted(spans):
+        if apart and first <= apart[-1][1] + 1:
+            apart[-1][1] = max(apart[-1][1], last)
+        else:
+            apart.append([first, last])
+    if not apart:
         return "false"
-    gaps = ((before, after) for (_, before), (after, _) in pairwise(days))
+    gaps = ((before, after) for (_, before), (after, _) in pairwise(apart))
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_spans - 1]
-    ends = sorted([days[0][0], *(end for gap in widest for end in gap), days[-1][1]])
-    return " OR ".join(f"{column} >= {first} AND {column} <= {last}" for first, last in zip(ends[::2], ends[1::2]))
+    ends = sorted([apart[0][0], *(end for gap in widest for end in gap), apart[-1][1]])
+    return " OR ".join(f"{column} >= {first} AND {column} <= {last}" for first, last in batched(ends, 2))
+
+
+def covering_condition(batch: DataFrame, column: str = "collection_time", max_spans: int = MAX_SPANS) -> str:
+    """SQL that holds for the time of every keyed row of the batch."""
+    days = keyed(batch).groupBy(*DayChunks(1).partition().values()).agg(F.min(reading_time()), F.max(reading_time()))
+    return spanning(((first, last) for _, first, last in days.collect()), column, max_spans)
 
 
 def near(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ class LiveIngest:
 
 def dead_letter_table(root: Location) -> ChunkedTable:
     """Refused envelopes and entries with their whole payload, by the day they were fetched."""
-    by_day = DayChunks(1, seconds="unix_seconds(fetched_at)")
+    by_day = DayChunks(1, "unix_seconds(fetched_at)")
     table = ChunkedTable(root / "quarantine" / "polls", _DEAD_LETTER, by_day, key=_ORIGIN)
     table.ensure()
     return table

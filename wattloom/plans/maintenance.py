@@ -1,45 +1,87 @@
-"""Upkeep of the stored tables: retention, waiting corrections and compaction. Run it while no loader is writing."""
+"""Daily upkeep of the stored tables. Run it while no loader is writing."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime
 
+from dateutil.relativedelta import relativedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators.frames import union_all
+from wattloom.functions.epochs import DAY, epoch_of
+from wattloom.operators.frames import conform, union_all
 from wattloom.parallel import Failures, for_each_tier
+from wattloom.plans import sync
+from wattloom.sources.files import Location
+from wattloom.sources.snapshot import FrozenTable
 from wattloom.sources.tables import ChunkedTable, TierTable
-from wattloom.sources.warehouse import Warehouse
+from wattloom.sources.warehouse import Warehouse, with_tier
 from wattloom.tiers import TIERS, Tier
 
+_END_OF_CALENDAR = epoch_of(date.max) + DAY
 
-def apply_retention(warehouse: Warehouse, now: datetime) -> Failures:
-    """Drop the serving chunks that end at or before their tier's horizon."""
-    return for_each_tier(
-        warehouse.root.spark, lambda tier: warehouse.serving[tier].drop_before(tier.retained_from(now)), TIERS
-    )
 
+@dataclass
+class Upkeep:
+    """Serving's upkeep as of `now`. `retain_for` and `compress_after` override the ages of single tiers.
+
+    Afterwards `changes` holds each period tier's new and restated totals, and `undeleted` the expired folders
+    that only their owner may delete. The lake is never written, and a second run changes nothing.
+    """
+
+    warehouse: Warehouse
+    now: datetime
+    retain_for: Mapping[Tier, relativedelta] = field(default_factory=dict)
+    compress_after: Mapping[Tier, relativedelta | None] = field(default_factory=dict)
+    changes: dict[Tier, DataFrame] = field(default_factory=dict, init=False)
+    undeleted: list[Location] = field(default_factory=list, init=False)
+
+    def run(self) -> Failures:
+        """Retention goes first and compaction last, so that nothing is rewritten only to be dropped or loosened."""
+
+        def maintain(tier: Tier) -> None:
+            self.drop_expired(tier)
+            self.repair(tier)
+            self.compact(tier)
 
-def compact_aged_chunks(warehouse: Warehouse, now: datetime) -> Failures:
-    """Compact the Parquet chunks that ended at least their tier's compression age ago."""
+        self.warehouse.ensure()
+        return for_each_tier(self.warehouse.root.spark, maintain, TIERS)
 
-    def compact(tier: Tier) -> None:
-        for table in _in_parquet(warehouse.serving[tier]):
-            table.compact_before(tier.young_from(now))
+    def drop_expired(self, tier: Tier) -> None:
+        """Drop the serving chunks that end at or before the tier's horizon."""
+        self.undeleted.extend(self.warehouse.serving[tier].drop_before(self._policy(tier).retained_from(self.now)))
 
-    return for_each_tier(warehouse.root.spark, compact, TIERS)
+    def repair(self, tier: Tier) -> None:
+        """Give the retained chunks the keys they lack and the restated totals. Times past 9999 are quarantined."""
+        lake, serving = self.warehouse.lake[tier], self.warehouse.serving[tier]
+        beyond = with_tier({tier: sync.servable(lake.read_between(_END_OF_CALENDAR), tier)})
+        self.warehouse.refused_rows.insert_absent(conform(beyond, self.warehouse.refused_rows.schema))
+        retained = lake.read_between(epoch_of(self._policy(tier).retained_from(self.now)), _END_OF_CALENDAR)
+        if tier.is_intraday:
+            serving.insert_absent(sync.servable(retained, tier))
+        else:
+            self.changes[tier] = sync.propagate_corrections(FrozenTable(retained), serving, tier)
 
+    def compact(self, tier: Tier) -> None:
+        """Compact the Parquet chunks that ended at least the tier's compression age ago."""
+        for table in _in_parquet(self.warehouse.serving[tier]):
+            table.compact_before(self._policy(tier).young_from(self.now))
 
-def settle_tables(warehouse: Warehouse) -> Failures:
-    """Write waiting corrections into their chunks, where other programs see them too, and merge small files."""
+    def _policy(self, tier: Tier) -> Tier:
+        retain_for = self.retain_for.get(tier, tier.retain_for)
+        return replace(tier, retain_for=retain_for, compress_after=self.compress_after.get(tier, tier.compress_after))
 
-    def settle(tier: Tier) -> None:
+
+def merge_small_files(warehouse: Warehouse) -> Failures:
+    """Merge the files that many small batches have left in the lake and in serving. No row changes."""
+
+    def merge(tier: Tier) -> None:
         for table in _in_parquet(warehouse.lake[tier], warehouse.serving[tier]):
-            table.settle()
+            table.merge_small_files()
 
-    return for_each_tier(warehouse.root.spark, settle, TIERS)
+    return for_each_tier(warehouse.root.spark, merge, TIERS)
 
 
 def _in_parquet(*tables: TierTable) -> list[ChunkedTable]:
@@ -47,12 +89,6 @@ def _in_parquet(*tables: TierTable) -> list[ChunkedTable]:
     return [table for table in tables if isinstance(table, ChunkedTable)]
 
 
-def maintain(warehouse: Warehouse, now: datetime) -> Failures:
-    """Do all the upkeep. Retention goes first, so that nothing is rewritten only to be dropped."""
-    warehouse.ensure()
-    return apply_retention(warehouse, now) | settle_tables(warehouse) | compact_aged_chunks(warehouse, now)
-
-
 def chunked_keys(tables: Mapping[Tier, ChunkedTable]) -> DataFrame:
     """The key of every stored row with the tier and chunk that it lies in."""
     return union_all(

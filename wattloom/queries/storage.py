@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from wattloom.analytics import consistency, inspection
 from wattloom.functions.columns import constant
 from wattloom.functions.epochs import epoch_of
+from wattloom.functions.readings import reading_time
 from wattloom.operators.frames import union_all
 from wattloom.operators.keyed import key_violations
-from wattloom.parallel import require_success
+from wattloom.parallel import for_each_tier, require_success
 from wattloom.plans import maintenance
 from wattloom.queries.sandbox import SNAPSHOT_TIME, restore
 from wattloom.sources.scratch import materialize
@@ -97,7 +99,7 @@ def compact_aged_chunks(spark: SparkSession, folder: str, now: datetime = SNAPSH
     """Compact the aged serving chunks and list every chunk with its size before and after."""
     warehouse = restore(Snapshot(spark, folder), serving=TIERS)
     before = materialize(maintenance.list_storage(warehouse.serving).selectExpr(*_CHUNK, "bytes as bytes_before"))
-    require_success(maintenance.compact_aged_chunks(warehouse, now))
+    require_success(for_each_tier(spark, maintenance.Upkeep(warehouse, now).compact, TIERS))
     after = maintenance.list_chunks(warehouse.serving).join(maintenance.list_storage(warehouse.serving), _CHUNK)
     return after.join(before, _CHUNK).select(
         *_CHUNK, "compacted", "row_count", "device_count", "bytes_before", F.col("bytes").alias("bytes_after")
@@ -112,7 +114,34 @@ def apply_retention(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_T
         return maintenance.chunked_keys(warehouse.serving).groupBy(*_CHUNK, "chunk_end").agg(F.count("*").alias(name))
 
     before = materialize(row_counts("rows_before"))
-    require_success(maintenance.apply_retention(warehouse, now))
+    require_success(for_each_tier(spark, maintenance.Upkeep(warehouse, now).drop_expired, TIERS))
     return before.join(row_counts("left"), [*_CHUNK, "chunk_end"], "left").select(
         *_CHUNK, "chunk_end", F.isnull("left").alias("dropped"), "rows_before", F.zeroifnull("left").alias("rows_after")
     )
+
+
+def run_maintenance(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Run serving's whole daily upkeep and account for the rows of every chunk."""
+    warehouse = restore(Snapshot(spark, folder), lake=TIERS, serving=TIERS)
+
+    def by_chunk(rows: Mapping[Tier, DataFrame], name: str) -> DataFrame:
+        starts = {tier: tier.chunks.span_start(reading_time()).alias("chunk_start") for tier in rows}
+        chunks = with_tier({tier: own.select(starts[tier]) for tier, own in rows.items()})
+        return chunks.groupBy(_CHUNK).agg(F.count("*").alias(name))
+
+    def served(name: str) -> DataFrame:
+        return by_chunk({tier: table.read() for tier, table in warehouse.serving.items()}, name)
+
+    counted = materialize(served("rows_before"))
+    upkeep = maintenance.Upkeep(warehouse, now)
+    require_success(upkeep.run())
+    updated = by_chunk({tier: rows.where("action = 'update'") for tier, rows in upkeep.changes.items()}, "rows_updated")
+    counted = counted.join(served("rows_after"), _CHUNK, "full").join(updated, _CHUNK, "left").fillna(0)
+    return counted.selectExpr(
+        *_CHUNK,
+        "rows_before",
+        "greatest(rows_before - rows_after, 0) as rows_dropped",
+        "greatest(rows_after - rows_before, 0) as rows_inserted",
+        "rows_updated",
+        "rows_after",
+    )

@@ -19,7 +19,8 @@ def _keys_of(store: str) -> str:
     UNION ALL SELECT tier, device_sn, collection_time FROM {store}_totals)"""
 
 
-_CHUNKS = f"""{_keys_of("serving")},
+# From a table `serving` of keys: `placed`, each with its chunk, and `chunks`.
+_PLACEMENT = f"""
 policies(tier, span, compress_after, retain_for) AS (
     VALUES ('h1', INTERVAL 1 DAY, INTERVAL 7 DAY, INTERVAL 7 DAY),
            ('h2', INTERVAL 30 DAY, INTERVAL 90 DAY, INTERVAL 365 DAY),
@@ -36,6 +37,7 @@ chunks AS (
            coalesce(chunk_start + span <= TIMESTAMP '2026-10-03 12:00:00' - compress_after, false) AS aged,
            chunk_start + span <= TIMESTAMP '2026-10-03 12:00:00' - retain_for AS expired
     FROM placed JOIN policies USING (tier) GROUP BY ALL)"""
+_CHUNKS = f"{_keys_of('serving')}, {_PLACEMENT}"
 
 LATEST_READINGS = f"""
 WITH {READINGS}
@@ -142,3 +144,22 @@ SELECT tier, chunk_start, chunk_end, expired AS dropped, row_count AS rows_befor
        CASE WHEN expired THEN 0 ELSE row_count END AS rows_after
 FROM chunks
 """
+
+RUN_MAINTENANCE = f"""
+WITH {READINGS}, {COLLAPSED_TOTALS},
+offered AS (
+    SELECT 'h1' AS tier, device_sn, collection_time, [] AS stated FROM readings
+    UNION ALL SELECT tier, device_sn, collection_time, [{TOTALS}] FROM totals),
+held AS (
+    SELECT 'h1' AS tier, device_sn, collection_time, [] AS served FROM serving_readings
+    UNION ALL SELECT tier, device_sn, collection_time, [{TOTALS}] FROM serving_totals),
+serving AS (
+    FROM (FROM offered WHERE collection_time <= {epoch_at("9999-12-31 23:59:59")})
+    FULL JOIN held USING (tier, device_sn, collection_time)),
+{_PLACEMENT}
+SELECT tier, chunk_start, count(served) AS rows_before, count(served) FILTER (expired) AS rows_dropped,
+       count(*) FILTER (served IS NULL) AS rows_inserted,
+       count(served) FILTER (NOT expired AND stated IS NOT NULL AND stated IS DISTINCT FROM served) AS rows_updated,
+       count(*) FILTER (NOT expired) AS rows_after
+FROM placed JOIN chunks USING (tier, chunk_start) WHERE served IS NOT NULL OR NOT expired GROUP BY ALL
+"""

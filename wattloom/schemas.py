@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     ArrayType,
     BinaryType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -45,6 +46,8 @@ SERVED_READING = schema(schema(time=TIMESTAMP), READING)
 SERVED_PERIOD_TOTAL = schema(schema(time=TIMESTAMP), PERIOD_TOTAL)
 
 DEVICE = schema(device_sn=STRING, device_id=BIGINT, device_type=STRING)
+DEVICE_SITE = schema(device_sn=STRING, site_id=BIGINT)
+SITE_IRRADIATION = schema(site_id=BIGINT, weather_day=DateType(), irradiation=DOUBLE)
 CURSOR = schema(device_sn=STRING, granularity=INT, last_period=STRING)
 
 LIVE_POLL = schema(
@@ -74,3 +77,5 @@ MESSAGE = schema(
     body=BinaryType(),
 )
 PUBLISHED_MESSAGE = schema(MESSAGE, key=STRING, headers=MapType(STRING, STRING))
+# What orders the messages of a topic whose partitions are not chosen by device.
+APPEND_POSITION = schema(appended_at=TIMESTAMP, partition_no=INT, offset_no=BIGINT)

@@ -16,6 +16,12 @@ from wattloom.operators.pruning import covering_condition
 from wattloom.schemas import KEY
 from wattloom.sources.files import Location
 
+# A session needs these from its start to use Delta tables.
+DELTA_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+
 
 class DeltaTable:
     """A table clustered by time and device, so that file statistics prune every read and merge."""

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import ClassVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField
+from pyspark.sql.types import DateType, StructType
 
-from wattloom.functions.epochs import DAY, day_number
+from wattloom.functions.epochs import DAY, HOUR, utc_day, whole_steps
+from wattloom.schemas import INT, schema
 
 _EPOCH = date(1970, 1, 1)
 
@@ -21,17 +21,27 @@ _EPOCH = date(1970, 1, 1)
 _FIRST_DAY = (date(1600, 1, 1) - _EPOCH).days
 _LAST_DAY = (date(9980, 1, 1) - _EPOCH).days
 
+# How Spark spells null in the name of a folder.
+_NULL = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Layout(ABC):
-    field: ClassVar[StructField]
+    """`fields` are the partition columns, one level of folders each."""
+
+    fields: ClassVar[StructType]
 
     @abstractmethod
-    def partition(self) -> Column:
-        """The partition that a row belongs to."""
+    def partition(self) -> dict[str, Column]:
+        """The partition columns of a row."""
+
+    def folder_name(self) -> Column:
+        """The folder that a row's partition columns name, relative to the table."""
+        levels = (F.expr(f"concat('{name}=', coalesce(string({name}), '{_NULL}'))") for name in self.fields.names)
+        return F.concat_ws("/", *levels)
 
-    def partition_name(self) -> Column:
-        """The partition as it is spelt in the name of its folder."""
-        return self.partition().cast("string")
+    def pattern(self) -> str:
+        """A glob pattern for the folders of all partitions."""
+        return "/".join(f"{name}=*" for name in self.fields.names)
 
 
 @dataclass(frozen=True)
@@ -40,24 +50,29 @@ class HashBuckets(Layout):
 
     column: str
     count: int
-    field = StructField("bucket", IntegerType())
+    fields = schema(bucket=INT)
 
-    def partition(self) -> Column:
-        return F.pmod(F.hash(self.column), F.lit(self.count))
+    def partition(self) -> dict[str, Column]:
+        return {"bucket": F.pmod(F.hash(self.column), F.lit(self.count))}
 
 
 @dataclass(frozen=True)
 class TimeChunks(Layout):
-    """Spans of UTC time, named by their first day. `seconds` is a SQL expression for a row's epoch time."""
+    """Spans of UTC time, named by their first day. `time` is SQL for a row's time, in `unit` seconds since 1970."""
 
     length: int
-    seconds: str = "collection_time"
-    field = StructField("chunk_start", DateType())
+    time: str = "collection_time"
+    unit: int = 1
+    fields = schema(chunk_start=DateType())
 
-    def partition(self) -> Column:
-        day = day_number(F.expr(self.seconds))
+    def partition(self) -> dict[str, Column]:
+        day = whole_steps(F.expr(self.time), DAY // self.unit)
         clamped = F.when(day < _FIRST_DAY, _FIRST_DAY).when(day > _LAST_DAY, _LAST_DAY).otherwise(day)
-        return self._start(F.date_from_unix_date(clamped.cast("int")))
+        return {"chunk_start": self._start(F.date_from_unix_date(clamped.cast("int")))}
+
+    def span_start(self, seconds: Column) -> Column:
+        """The first day of the span that holds this time, even if that lies beyond the outermost chunks."""
+        return self._start(utc_day(seconds))
 
     def holding(self, seconds: int) -> date:
         """The first day of the chunk that holds this time."""
@@ -80,11 +95,6 @@ class DayChunks(TimeChunks):
     def end(self, start: Column) -> Column:
         return F.date_add(start, self.length)
 
-    def with_neighbours(self, chunks: Iterable[str]) -> set[str]:
-        """The named chunks together with the one before and the one after each."""
-        steps = [timedelta(days=sign * self.length) for sign in (-1, 0, 1)]
-        return {str(date.fromisoformat(chunk) + step) for chunk in chunks for step in steps}
-
     def _start(self, day: Column) -> Column:
         return F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self.length)))
 
@@ -92,6 +102,19 @@ class DayChunks(TimeChunks):
         return day - timedelta(days=(day - _EPOCH).days % self.length)
 
 
+@dataclass(frozen=True)
+class DividedDays(DayChunks):
+    """Daily chunks with a partition for every few `hours`, so that a correction never rewrites a whole day."""
+
+    length: int = 1
+    hours: int = 6
+    fields = schema(DayChunks.fields, first_hour=INT)
+
+    def partition(self) -> dict[str, Column]:
+        hour = F.pmod(whole_steps(F.expr(self.time), HOUR // self.unit), F.lit(DAY // HOUR))
+        return super().partition() | {"first_hour": (hour - hour % self.hours).cast("int")}
+
+
 class YearChunks(TimeChunks):
     """Chunks of `length` calendar years, starting in years divisible by `length`."""
 

@@ -50,6 +50,15 @@ def temporary_folder(parent: Location) -> Iterator[Location]:
         discard(folder)
 
 
+@contextmanager
+def safety_folder(parent: Location, prefix: str) -> Iterator[Location]:
+    """A new folder that goes once a `with` block has succeeded. If the block fails, it outlasts the application."""
+    folder = _make_folder(parent, prefix)
+    folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+    yield folder
+    discard(folder)
+
+
 def _make_folder(parent: Location, prefix: str) -> Location:
     folder = (parent / f"{prefix}-{uuid.uuid4().hex}").make_folder()
     folder.file_system.deleteOnExit(folder.hadoop_path)

@@ -25,6 +25,12 @@ TABLES: dict[str, StructType] = {
     "lake_totals": schemas.schema(_TIER, schemas.PERIOD_TOTAL),
     "serving_totals": schemas.schema(_TIER, schemas.SERVED_PERIOD_TOTAL),
 }
+# Tables from outside the deployment that may be put beside the others, for the queries that say they read them.
+EXTRA_TABLES: dict[str, StructType] = {
+    "archived_totals": TABLES["lake_totals"],
+    "device_sites": schemas.DEVICE_SITE,
+    "site_irradiation": schemas.SITE_IRRADIATION,
+}
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,7 @@ class Snapshot:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
+        return self.spark.read.schema((TABLES | EXTRA_TABLES)[name]).parquet(self._path(name))
 
     def create(self, name: str, rows: DataFrame) -> None:
         """Write one of the tables; it is an error if it exists."""

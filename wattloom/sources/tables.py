@@ -1,23 +1,22 @@
-"""Keyed tables, and their default form: a partitioned Parquet folder."""
+"""Keyed tables, and their default form: a partitioned Parquet folder that any program can read as it is."""
 
 from __future__ import annotations
 
 import json
 import logging
 import threading
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from wattloom.functions.columns import fingerprint
 from wattloom.functions.epochs import in_span
-from wattloom.operators.frames import union_all
-from wattloom.operators.keyed import newest
-from wattloom.parallel import together
+from wattloom.operators.pruning import spanning
 from wattloom.schemas import KEY
 from wattloom.session import tuned_for_wide_rows
 from wattloom.sources import scratch
@@ -27,8 +26,8 @@ from wattloom.sources.layouts import Layout, TimeChunks
 log = logging.getLogger(__name__)
 
 _SCHEMA_FILE = "_schema.json"
-_CORRECTIONS = "_corrections"
-_RETENTION_MARK = "_retained_from_"
+_SAFETY_COPY = "_rewrite"
+_APPLIED = "_APPLIED"
 _SMALL_FILE_BYTES = 4 << 20
 _FAST_CODEC = "snappy"
 _COMPACT_CODEC = "zstd"
@@ -57,23 +56,27 @@ class TierTable(ReadableTable, Protocol):
         """Insert the rows whose key is not stored yet; stored rows never change."""
 
 
-class ParquetTable:
-    """A table with one writer, whose writes touch only the partitions that their keys fall in.
+class ServingTable(TierTable, Protocol):
+    def drop_before(self, day: date) -> list[Location]:
+        """Drop the rows from before the day. Returns the folders that only their owner may delete."""
+
+
+class Footprint(NamedTuple):
+    """Where a batch lies in a table: its number of rows in each partition, and SQL that holds for all its times."""
+
+    partitions: dict[str, int]
+    times: str
 
-    Rewriting a large partition for every corrected row would cost far more than the batch. Corrections wait in
-    a hidden folder of their partition instead, which reads apply and the partition's next rewrite takes in.
-    Other programs that read the folder see every key, but a corrected one only after `settle`.
 
-    Rows offered to `upsert` and `insert_absent` need unique, non-null keys. They are read several
+class ParquetTable:
+    """A table with one writer. A write reads only the partitions and times that its keys fall in.
+
+    New keys are appended, rows equal to the stored ones are skipped, and a partition is rewritten only if one of its
+    rows changes. Rows offered to `upsert` and `insert_absent` need unique, non-null keys. They are read several
     times, so anything costly or derived from this table should be staged first.
     """
 
-    # The partitions that a write touches are rewritten if together they are no larger than this.
-    always_rewrite_bytes = 8 << 20
-    # Otherwise each is rewritten once its corrections reach this share of its size or number of batches.
-    max_corrected_share = 0.2
-    max_correction_batches = 100
-    # `settle` merges a partition's files if they are small and more than this many.
+    # `merge_small_files` rewrites a partition whose files are small and more than this many.
     max_small_files = 32
 
     def __init__(self, location: Location, schema: StructType, layout: Layout, key: Sequence[str] = KEY):
@@ -81,103 +84,97 @@ class ParquetTable:
         self.schema = schema
         self.layout = layout
         self.key = list(key)
-        self._part = layout.field.name
+        self._parts = layout.fields.names
         # Spark jobs that write to one folder at the same time would share its temporary files.
-        self._saving = threading.Lock()
+        self._lock = threading.RLock()
 
     def ensure(self) -> None:
-        """Create the table unless it exists. An existing one keeps its rows and must have the same schema."""
-        if not (self.location / _SCHEMA_FILE).exists():
-            (self.location / _SCHEMA_FILE).create_text(self.schema.json())
-        elif self.stored_schema() != self.schema:
-            raise ValueError(f"{self.location} holds another schema: {self.stored_schema().simpleString()}")
-        self._finish_interrupted_rewrites()
+        """Create the table unless it exists. An existing one keeps its rows and must have this schema and layout."""
+        file = self.location / _SCHEMA_FILE
+        definition = self.schema.jsonValue() | {"layout": repr(self.layout)}
+        if not file.exists():
+            file.create_text(json.dumps(definition))
+        elif (stored := json.loads(file.read_text())) != definition:
+            columns = self.stored_schema().simpleString()
+            raise ValueError(f"{self.location} holds another schema or layout: {columns} in {stored.get('layout')}")
+        self._finish_interrupted_overwrites()
 
     def stored_schema(self) -> StructType:
         return StructType.fromJson(json.loads((self.location / _SCHEMA_FILE).read_text()))
 
     def partitions(self) -> list[str]:
-        """The stored partitions, in order."""
-        return [name.partition("=")[2] for name in self.location.names(f"{self._part}=*")]
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that the rows belong to."""
-        return {name for (name,) in rows.select(self.layout.partition_name()).distinct().collect()}
+        """The folders of the stored partitions, in order."""
+        return self.location.names(self.layout.pattern())
+
+    def footprint(self, rows: DataFrame) -> Footprint:
+        time = self.layout.time if isinstance(self.layout, TimeChunks) else "null"
+        by_partition = rows.groupBy(*(value.alias(name) for name, value in self.layout.partition().items()))
+        summary = by_partition.agg(F.count("*").alias("rows"), F.expr(f"array(min({time}), max({time})) as span"))
+        found = summary.select(self.layout.folder_name(), "rows", "span").collect()
+        spans = [span for _, _, span in found]
+        times = "true" if [None, None] in spans else spanning(spans, time)
+        return Footprint({name: count for name, count, _ in found}, times)
 
     def scan(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows with their partition column. Files of partitions not asked for are not even listed."""
-        wanted = self._stored_among(partitions)
-        waiting = {name: batches for name, batches in self._correction_batches().items() if name in wanted}
-        if not waiting:
-            return self._files(wanted)
-        reader = self.location.spark.read.schema(StructType([*self.schema, StructField("batch_no", IntegerType())]))
-        corrections = reader.parquet(*(batch.uri for batches in waiting.values() for batch in batches))
-        return union_all(
-            [
-                self._files(wanted - waiting.keys()),
-                self._files(waiting).join(corrections.select(self.key), self.key, "left_anti"),
-                self._laid_out(newest(corrections, "batch_no", self.key)),
-            ]
-        )
+        """The rows with their partition columns. Files of partitions not asked for are not even listed."""
+        return self._files(self.location, self._stored_among(partitions))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        return self.scan(partitions).drop(self._part)
+        return self.scan(partitions).drop(*self._parts)
+
+    def read_near(self, footprint: Footprint) -> DataFrame:
+        """The rows that might share a key with a batch. Parquet statistics skip the files of other times."""
+        return self.read(footprint.partitions).where(footprint.times)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are, without looking at keys."""
-        self._save(self._balanced(rows), "append")
+        with self._writing():
+            self._save(self._balanced(rows), self.location, "append")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of the partitions they fall in. They may be derived from this table."""
-        self._save(self._balanced(rows), "overwrite")
+    def insert_absent(self, rows: DataFrame) -> None:
+        with self._writing():
+            self._insert_absent(rows, self.footprint(rows))
+
+    def upsert(self, rows: DataFrame) -> None:
+        with self._writing():
+            offered = self.footprint(rows)
+            known, changed = self._compare(rows, offered)
+            if changed:
+                self.replace_matching(rows.select(self.key), self._within(rows, changed), changed)
+            counts = offered.partitions.items()
+            growing = {name: count for name, count in counts if name not in changed and count > known.get(name, 0)}
+            self._insert_absent(self._within(rows, growing), offered._replace(partitions=growing))
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what `combine` makes of the rows, whose keys may repeat, and the stored rows of the same keys."""
+        keys, footprint = rows.select(self.key).distinct(), self.footprint(rows)
+        with self._writing():
+            stored = self.read_near(footprint).join(keys, self.key, "left_semi")
+            combined = combine(stored.unionByName(rows, allowMissingColumns=True))
+            self.replace_matching(keys, combined, footprint.partitions)
 
-    def replace_matching(self, keys: DataFrame, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Put `rows` in place of the stored rows that equal one of `keys` in its columns, in one pass.
+    def replace_matching(self, keys: DataFrame, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Put `rows` in place of the stored rows that equal one of `keys` in its columns.
 
-        All of them lie in `partitions`, none of which may be left empty.
+        No partition may be left empty. Naming the `partitions` that the keys fall in saves a pass over them.
         """
-        kept = self.read(partitions).join(keys, keys.columns, "left_anti")
-        self.replace_partitions(kept.unionByName(rows.selectExpr(*self.schema.names)))
+        partitions = self.footprint(keys).partitions if partitions is None else partitions
+        with self._writing():
+            kept = self.read(partitions).join(keys, keys.columns, "left_anti")
+            self.replace_partitions(kept.unionByName(rows.selectExpr(*self.schema.names)))
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], partitions: Collection[str]) -> None:
-        """Store what `combine` makes of the rows, whose keys may repeat, and the stored rows of the same keys."""
-        keys = rows.select(self.key).distinct()
-        stored = self.read(partitions).join(keys, self.key, "left_semi")
-        combined = combine(stored.unionByName(rows, allowMissingColumns=True))
-        if self._not_worth_rewriting(partitions):
-            with scratch.staged(combined) as staged:
-                self.upsert(staged)
-        else:
-            self.replace_matching(keys, combined, partitions)
-
-    def insert_absent(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Naming the `partitions` that the rows fall in saves a pass over them."""
-        partitions = self.partitions_of(rows) if partitions is None else partitions
-        if partitions:
-            self.append(rows.join(self._taken_keys(rows, partitions), self.key, "left_anti"))
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of the partitions they fall in. They may be derived from this table."""
+        self._overwrite(self._balanced(rows))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Rewrite the partitions that are due. In the others, append new keys and keep the rest as corrections."""
-        touched = self.partitions_of(rows)
-        spared = self._not_worth_rewriting(touched)
-        if due := touched - spared:
-            self.replace_matching(rows.select(self.key), self._within(rows, due), due)
-        if spared:
-            offered = self._within(rows, spared)
-            with scratch.staged(self._taken_keys(offered, spared)) as taken:
-                together(
-                    rows.sparkSession,
-                    lambda: self._add_corrections(offered.join(taken, self.key, "left_semi")),
-                    lambda: self.append(offered.join(taken, self.key, "left_anti")),
-                )
-
-    def settle(self) -> None:
-        """Rewrite the partitions in which corrections are waiting or many appends have left small files."""
-        if untidy := self._correction_batches().keys() | filter(self._is_fragmented, self.partitions()):
-            self.replace_partitions(self.read(untidy))
+    def merge_small_files(self) -> None:
+        """Rewrite the partitions in which many appends have left small files."""
+        with self._writing():
+            if fragmented := list(filter(self._is_fragmented, self.partitions())):
+                self.replace_partitions(self.read(fragmented))
 
     def _is_fragmented(self, partition: str) -> bool:
-        folder = self._folder(partition)
+        folder = self.location / partition
         files = len(folder.names("*.parquet"))
         return files > self.max_small_files and folder.size() < files * _SMALL_FILE_BYTES
 
@@ -185,79 +182,71 @@ class ParquetTable:
         stored = set(self.partitions())
         return stored if partitions is None else stored.intersection(partitions)
 
-    def _files(self, stored_partitions: Collection[str]) -> DataFrame:
-        """The rows of these partitions before any corrections."""
-        spark = self.location.spark
-        columns = StructType([*self.schema, self.layout.field])
-        if not stored_partitions:
-            return spark.range(0).select(F.lit(None).cast(columns).alias("row")).select("row.*").limit(0)
-        folders = [self._folder(partition).uri for partition in sorted(stored_partitions)]
-        return spark.read.schema(columns).option("basePath", self.location.uri).parquet(*folders)
-
-    def _taken_keys(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """The offered keys that are stored. With the table on the left, a small batch never shuffles it."""
-        return self._files(self._stored_among(partitions)).select(self.key).join(rows, self.key, "left_semi")
-
-    def _correction_batches(self) -> dict[str, list[Location]]:
-        batches = defaultdict(list)
-        for path in self.location.names(f"{self._part}=*/{_CORRECTIONS}/*"):
-            batches[path.partition("/")[0].partition("=")[2]].append(self.location / path)
-        return dict(batches)
-
-    def _not_worth_rewriting(self, partitions: Collection[str]) -> set[str]:
-        sizes = {name: self._folder(name).size() for name in self._stored_among(partitions)}
-        if sum(sizes.values()) <= self.always_rewrite_bytes:
-            return set()
-        waiting = self._correction_batches()
-
-        def is_due(name: str) -> bool:
-            share = (self._folder(name) / _CORRECTIONS).size() / sizes[name]
-            return share > self.max_corrected_share or len(waiting[name]) >= self.max_correction_batches
-
-        return {name for name in sizes if name not in waiting or not is_due(name)}
-
-    def _add_corrections(self, rows: DataFrame) -> None:
-        taken = (int(batch.name) for batches in self._correction_batches().values() for batch in batches)
-        batch_no = max(taken, default=0) + 1
-        with scratch.temporary_folder(self.location) as folder:
-            written = folder / "data"
-            numbered = self._balanced(rows).withColumn("batch_no", F.lit(batch_no))
-            with tuned_for_wide_rows(rows.sparkSession):
-                numbered.write.partitionBy(self._part).parquet(written.uri)
-            for name in written.names(f"{self._part}=*"):
-                (written / name).rename_to((self.location / name / _CORRECTIONS).make_folder() / str(batch_no))
-
-    def _folder(self, partition: str) -> Location:
-        return self.location / f"{self._part}={partition}"
-
-    def _within(self, rows: DataFrame, partitions: set[str]) -> DataFrame:
-        return rows.where(self.layout.partition_name().isin(sorted(partitions)))
+    def _files(self, root: Location, partitions: Collection[str]) -> DataFrame:
+        columns = StructType([*self.schema, *self.layout.fields])
+        if not partitions:
+            return root.spark.range(0).select(F.lit(None).cast(columns).alias("row")).select("row.*").limit(0)
+        folders = [(root / partition).uri for partition in sorted(partitions)]
+        return root.spark.read.schema(columns).option("basePath", root.uri).parquet(*folders)
+
+    def _compare(self, rows: DataFrame, footprint: Footprint) -> tuple[dict[str, int], set[str]]:
+        """How many of the offered keys each partition has, and the partitions where one differs or is stored twice."""
+        if not self._stored_among(footprint.partitions):
+            return {}, set()
+        content = fingerprint(self.schema.names)
+        matched = self.read_near(footprint).join(rows.select(*self.key, content.alias("_offered")), self.key)
+        differs = (F.count("*") > 1) | F.bool_or(content != F.col("_offered"))
+        keys = matched.groupBy(self.key).agg(differs.alias("differs")).withColumns(self.layout.partition())
+        summary = keys.groupBy(self._parts).agg(F.count("*").alias("keys"), F.bool_or("differs").alias("differs"))
+        found = summary.select(self.layout.folder_name(), "keys", "differs").collect()
+        return {name: count for name, count, _ in found}, {name for name, _, differs in found if differs}
+
+    def _insert_absent(self, rows: DataFrame, footprint: Footprint) -> None:
+        if footprint.partitions:
+            # With the table on the left, a small batch never shuffles it.
+            taken = self.read_near(footprint).select(self.key).join(rows, self.key, "left_semi")
+            self.append(rows.join(taken, self.key, "left_anti"))
+
+    def _within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        return self._laid_out(rows).where(self.layout.folder_name().isin(sorted(partitions)))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names).withColumn(self._part, self.layout.partition())
+        return rows.selectExpr(*self.schema.names).withColumns(self.layout.partition())
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather rows by partition; adaptive execution splits the large partitions and joins the small."""
-        return self._laid_out(rows).hint("rebalance", self._part)
+        return self._laid_out(rows).hint("rebalance", *self._parts)
 
-    def _save(self, rows: DataFrame, mode: str, codec: str = _FAST_CODEC) -> None:
+    def _save(self, rows: DataFrame, target: Location, mode: str, codec: str = _FAST_CODEC) -> None:
         """Files are sorted by key, so that Parquet statistics narrow a search for one device to a few pages."""
-        writer = rows.sortWithinPartitions(self._part, *self.key).write.partitionBy(self._part)
-        with self._saving, tuned_for_wide_rows(rows.sparkSession):
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.location.uri, mode, compression=codec)
-
-    def _finish_interrupted_rewrites(self) -> None:
-        """Put back partitions that a crash caught between the removal of old files and the arrival of new.
-
-        Spark finishes every new partition in a staging folder before it touches an old one.
-        """
-        for name in self.location.names(".spark-staging-*"):
-            staging = self.location / name
-            if (staging / "_SUCCESS").exists():
-                for folder in staging.names(f"{self._part}=*"):
-                    if not (self.location / folder).exists():
-                        log.warning("restoring %s of %s after an interrupted write", folder, self.location)
-                        (staging / folder).rename_to(self.location / folder)
+        writer = rows.sortWithinPartitions(*self._parts, *self.key).write.partitionBy(self._parts)
+        with tuned_for_wide_rows(rows.sparkSession):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(target.uri, mode, compression=codec)
+
+    def _overwrite(self, rows: DataFrame, codec: str = _FAST_CODEC) -> None:
+        """Spark removes a partition before its replacement is in place, so a finished copy stands by until it is."""
+        with self._lock, scratch.safety_folder(self.location, _SAFETY_COPY) as copy:
+            self._save(rows, copy, "append", codec)
+            self._apply(copy, codec)
+
+    def _apply(self, copy: Location, codec: str = _FAST_CODEC) -> None:
+        self._save(self._files(copy, copy.names(self.layout.pattern())), self.location, "overwrite", codec)
+
+    def _finish_interrupted_overwrites(self) -> None:
+        """Apply each finished copy that was left behind, once. An unfinished one has not touched the table."""
+        for marker in self.location.names(f"{_SAFETY_COPY}-*/_SUCCESS"):
+            copy = self.location / marker.partition("/")[0]
+            if not (copy / _APPLIED).exists():
+                log.warning("finishing an interrupted write from %s", copy)
+                self._apply(copy)
+                if not scratch.discard(copy):
+                    (copy / _APPLIED).create_text("")
+
+    @contextmanager
+    def _writing(self) -> Iterator[None]:
+        with self._lock:
+            self._finish_interrupted_overwrites()
+            yield
 
 
 class ChunkedTable(ParquetTable):
@@ -265,67 +254,57 @@ class ChunkedTable(ParquetTable):
 
     layout: TimeChunks
 
-    def partitions(self) -> list[str]:
-        oldest = self._retained_from()
-        return [chunk for chunk in super().partitions() if chunk >= oldest]
-
     def read_between(self, start: int, end: int | None = None) -> DataFrame:
         first = self.layout.holding(start)
         last = date.max if end is None else self.layout.holding(end - 1)
-        rows = self.read(chunk for chunk in self.partitions() if str(first) <= chunk <= str(last))
-        return rows.where(in_span(F.expr(self.layout.seconds), start, end))
+        rows = self.read(name for name in self.partitions() if str(first) <= _chunk_of(name) <= str(last))
+        return rows.where(in_span(F.expr(self.layout.time), start, end))
 
     def high_water_mark(self) -> int:
-        last_chunk = self._files(self.chunks_before(date.max)[-1:])
-        return last_chunk.agg(F.max(F.expr(self.layout.seconds))).first()[0] or 0
+        last_chunk = self.read(self._in_chunks(self.chunks_before(date.max)[-1:]))
+        return last_chunk.agg(F.max(F.expr(self.layout.time))).first()[0] or 0
 
     def chunks_before(self, day: date) -> list[str]:
-        return [chunk for chunk in self.partitions() if chunk < str(day)]
+        return sorted({chunk for chunk in map(_chunk_of, self.partitions()) if chunk < str(day)})
 
-    def storage(self, chunks: Iterable[str] | None = None) -> DataFrame:
+    def storage(self) -> DataFrame:
         """Each chunk's size in `bytes`, and whether all its files are `compacted`."""
-        stored = self._stored_among(chunks)
-        files = self._files(stored)
-        if not stored:
-            return files.select(self._part, F.lit(0).cast("bigint").alias("bytes"), F.lit(False).alias("compacted"))
+        if not self.partitions():
+            return self.scan().selectExpr("chunk_start", "0L as bytes", "false as compacted")
         return (
-            files.select(self._part, "_metadata.file_name", "_metadata.file_size")
+            self.scan()
+            .select("chunk_start", "_metadata.file_path", "_metadata.file_size")
             .distinct()
-            .groupBy(self._part)
+            .groupBy("chunk_start")
             .agg(
                 F.sum("file_size").alias("bytes"),
-                F.bool_and(F.col("file_name").endswith(f".{_COMPACT_CODEC}.parquet")).alias("compacted"),
+                F.bool_and(F.col("file_path").endswith(f".{_COMPACT_CODEC}.parquet")).alias("compacted"),
             )
         )
 
     def compact_before(self, day: date) -> list[str]:
-        """Rewrite earlier chunks as densely compressed files of disjoint key ranges; return those rewritten.
+        """Rewrite earlier chunks as densely compressed files of key ranges; return those rewritten.
 
-        Chunks that are compact already are skipped, until a late row is added to them.
+        Partitions that are compact already are skipped, until a late row is added to them.
         """
-        loose = self.storage(self.chunks_before(day)).where(~F.col("compacted"))
-        chunks = sorted(str(row[self._part]) for row in loose.collect())
-        if chunks:
-            self._save(self.scan(chunks).repartitionByRange(self._part, *self.key), "overwrite", _COMPACT_CODEC)
-        return chunks
+        with self._writing():
+            files = self.location.names(f"{self.layout.pattern()}/*.{_FAST_CODEC}.parquet")
+            if loose := {file.rpartition("/")[0] for file in files if _chunk_of(file) < str(day)}:
+                self._overwrite(self.scan(loose).repartitionByRange(*self._parts, *self.key), _COMPACT_CODEC)
+        return sorted(set(map(_chunk_of, loose)))
 
-    def drop_before(self, day: date) -> list[str]:
-        """Take earlier chunks out of the table for good, in one step, and return them.
+    def drop_before(self, day: date) -> list[Location]:
+        """Delete the earlier chunks of a table that this process made in its scratch space.
 
-        From then on they are neither read nor written. Their files are deleted at once only if this
-        process made the table; elsewhere they are logged and left to the storage's own expiry rules.
+        A folder that was given to the library is never deleted by it. Its chunks stay, rows and all, and are returned
+        for their owner to delete.
         """
-        chunks = self.chunks_before(day)
-        if chunks:
-            (self.location / f"{_RETENTION_MARK}{day}").create_text("")
-        for folder in map(self._folder, chunks):
-            if not scratch.discard(folder):
-                log.info("%s has expired and can be deleted", folder)
-        return chunks
+        folders = (self.location / f"chunk_start={chunk}" for chunk in self.chunks_before(day))
+        return [folder for folder in folders if not scratch.discard(folder)]
 
-    def _retained_from(self) -> str:
-        return max(self.location.names(f"{_RETENTION_MARK}*"), default="").removeprefix(_RETENTION_MARK)
+    def _in_chunks(self, chunks: Collection[str]) -> list[str]:
+        return [name for name in self.partitions() if _chunk_of(name) in chunks]
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        oldest = self._retained_from()
-        return super()._balanced(rows.where(self.layout.partition_name() >= oldest) if oldest else rows)
+
+def _chunk_of(path: str) -> str:
+    return path.partition("/")[0].partition("=")[2]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,37 +11,43 @@ from pyspark.sql import functions as F
 from wattloom import schemas
 from wattloom.operators.frames import union_all
 from wattloom.sources.files import Location
-from wattloom.sources.layouts import DayChunks
-from wattloom.sources.tables import ChunkedTable, ReadableTable, TierTable
+from wattloom.sources.layouts import DayChunks, DividedDays, HashBuckets, TimeChunks
+from wattloom.sources.tables import ChunkedTable, ParquetTable, ReadableTable, ServingTable, TierTable
 from wattloom.tiers import PERIOD_TIERS, TIERS, Tier
 
-TableFactory = Callable[[Tier], TierTable]
-
-_BY_ARRIVAL_DAY = DayChunks(1, seconds="unix_seconds(appended_at)")
+_BY_ARRIVAL_DAY = DayChunks(1, "unix_seconds(appended_at)")
+_TRACES = {"message_id": schemas.BIGINT, "arrival": schemas.APPEND_POSITION}
 
 
 class Warehouse:
     """Tables under one root folder. The lake takes every correction; serving keeps the version it got first.
 
-    Tables are chunked Parquet unless `lake` or `serving` supplies others. With `trace_messages`, each row
-    of the Parquet lake also holds the `message_id` that it came from.
+    Tables are chunked Parquet unless `lake` or `serving` supplies others. Intraday chunks have a partition for every
+    `part_hours`, which is what one correction rewrites. With `trace`, each row of the Parquet lake also holds that
+    column of the message it came from: its `message_id`, or its `arrival` on an unkeyed topic.
     """
 
     def __init__(
         self,
         root: Location,
-        lake: TableFactory | None = None,
-        serving: TableFactory | None = None,
-        trace_messages: bool = False,
+        lake: Callable[[Tier], TierTable] | None = None,
+        serving: Callable[[Tier], ServingTable] | None = None,
+        trace: str | None = None,
+        part_hours: int = DividedDays.hours,
     ):
-        trace = {"message_id": schemas.BIGINT} if trace_messages else {}
+        traced = {trace: _TRACES[trace]} if trace else {}
+
+        def layout(tier: Tier) -> TimeChunks:
+            return replace(tier.chunks, hours=part_hours) if tier.is_intraday else tier.chunks
 
         def parquet_lake(tier: Tier) -> ChunkedTable:
-            return ChunkedTable(root / "lake" / tier.name, schemas.schema(tier.lake_schema, **trace), tier.chunks)
+            columns = schemas.schema(tier.lake_schema, **traced)
+            return ChunkedTable(root / "lake" / tier.name, columns, layout(tier))
 
         def parquet_serving(tier: Tier) -> ChunkedTable:
-            return ChunkedTable(root / "serving" / tier.name, tier.serving_schema, tier.chunks)
+            return ChunkedTable(root / "serving" / tier.name, tier.serving_schema, layout(tier))
 
+        self.trace = trace
         self.root = root
         self.lake = {tier: (lake or parquet_lake)(tier) for tier in TIERS}
         self.serving = {tier: (serving or parquet_serving)(tier) for tier in TIERS}
@@ -62,6 +69,12 @@ class Warehouse:
             _BY_ARRIVAL_DAY,
             key=("message_id", "entry_no"),
         )
+        self.refused_rows = ParquetTable(
+            root / "quarantine" / "rows",
+            schemas.schema(schemas.READING, tier=schemas.STRING),
+            HashBuckets("tier", 1),
+            key=("tier", *schemas.KEY),
+        )
 
     def tier_tables(self) -> Iterator[tuple[str, Tier, TierTable]]:
         for store, tables in (("lake", self.lake), ("serving", self.serving)):
@@ -70,7 +83,8 @@ class Warehouse:
 
     def ensure(self) -> None:
         """Create the tables that are missing and leave the others as they are."""
-        for table in (*self.lake.values(), *self.serving.values(), self.refused_messages, self.refused_dead_letters):
+        quarantine = (self.refused_messages, self.refused_dead_letters, self.refused_rows)
+        for table in (*self.lake.values(), *self.serving.values(), *quarantine):
             table.ensure()
 
     def checkpoint(self, stream: str) -> Location:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from wattloom import schemas
 from wattloom.catalog import METRIC_COLUMNS, TOTAL_COLUMNS
 from wattloom.functions.epochs import epoch_of
-from wattloom.sources.layouts import DayChunks, TimeChunks, YearChunks
+from wattloom.sources.layouts import DayChunks, DividedDays, TimeChunks, YearChunks
 
 LIVE_TOPIC = "raw_data"
 DEAD_LETTER_TOPIC = "dead_letter"
@@ -61,7 +61,7 @@ class Tier:
         return self.chunks.holding(epoch_of(now - self.compress_after)) if self.compress_after else date.min
 
 
-INTRADAY = Tier("h1", 1, DayChunks(1), compress_after=age(days=7), retain_for=age(days=7))
+INTRADAY = Tier("h1", 1, DividedDays(), compress_after=age(days=7), retain_for=age(days=7))
 DAILY = Tier("h2", 2, DayChunks(30), compress_after=age(days=90), retain_for=age(days=365))
 MONTHLY = Tier("h3", 3, YearChunks(1), compress_after=age(years=1), retain_for=age(years=5))
 YEARLY = Tier("h4", 4, YearChunks(10), compress_after=None, retain_for=age(years=20))
