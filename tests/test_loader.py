@@ -17,7 +17,7 @@ from wattloom.functions.epochs import DAY
 from wattloom.plans import load, sync
 from wattloom.plans.loader import Loader, LoaderSettings
 from wattloom.sources.snapshot import FrozenTable
-from wattloom.sources.topics import FileTopics
+from wattloom.sources.topics import FileTopics, in_append_order
 from wattloom.sources.warehouse import Warehouse
 from wattloom.streaming import runner
 from wattloom.streaming.dual_write import DualWriter
@@ -55,6 +55,7 @@ def test_lake_failure_stops_the_stream_and_the_restart_loses_nothing(spark, root
     with pytest.raises(StreamingQueryException, match="made-up outage"):
         runner.catch_up(replay.stream("raw_data"), DualWriter(Warehouse(root, lake=_broken_table)), root / "position")
     warehouse = Warehouse(root)
+    assert warehouse.serving[INTRADAY].read().isEmpty()
     runner.catch_up(replay.stream("raw_data"), DualWriter(warehouse), root / "position")
     assert warehouse.lake[INTRADAY].read().count() == warehouse.serving[INTRADAY].read().count() == 1
 
@@ -78,6 +79,17 @@ def test_batch_that_missed_serving_is_repaired_by_reconciling_but_not_by_the_mar
     assert tuples(serving.read(), "collection_time") == [(MIDNIGHT,), (MIDNIGHT + 60,)]
 
 
+def test_on_an_unkeyed_topic_the_latest_append_wins_whatever_its_offset_or_batch(spark, root):
+    def batch(*versions: tuple[int, int]):
+        rows = (make.message(at, body(power=hour), appended_at=NOON.replace(hour=hour)) for at, hour in versions)
+        return in_append_order(make.frame(spark, rows, schemas.MESSAGE))
+
+    warehouse = Warehouse(root, trace="arrival")
+    DualWriter(warehouse)(batch((9, 1), (1, 3)), 0)
+    DualWriter(warehouse)(batch((10, 2)), 1)
+    assert tuples(warehouse.lake[INTRADAY].read(), POWER) == [(3.0,)]
+
+
 def test_unreadable_mark_counts_as_zero():
     assert sync.read_mark(_broken_table()) == 0
 

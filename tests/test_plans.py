@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from tests.builders import pushed_filters
 from wattloom.analytics import availability, grid, power
 from wattloom.operators import history, live, messages
+from wattloom.plans.live_ingest import LiveIngest
 from wattloom.queries import storage
 from wattloom.session import tuned_for_wide_rows
 from wattloom.sources.snapshot import Snapshot
+from wattloom.sources.topics import FileTopics
 
 
 @pytest.fixture
@@ -43,6 +46,21 @@ def test_json_is_read_once_inside_the_jvm_without_a_shuffle(snapshot, build):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_publishing_writes_the_bodies_once_after_one_hash_shuffle(spark, root, snapshots, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        if "body" in writer._df.columns:
+            plans.append(_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    topics = FileTopics(root / "topics")
+    LiveIngest(root, topics).ingest(Snapshot(spark, snapshots["awkward"]).table("live_polls"), "all")
+    assert [re.findall(r"Exchange (\w+)", plan) for plan in plans] == [["hashpartitioning"]]
+    assert {re.search(r"topics/(\w+)", file)[1] for file in topics.read("raw_data").inputFiles()} == {"raw_data"}
+
+
 def test_latest_readings_neither_sort_nor_read_the_whole_table(snapshot):
     plan = _plan(storage.latest_readings(snapshot.spark, snapshot.folder))
     assert "TakeOrderedAndProject" in plan and "dc_voltage" not in plan
@@ -51,8 +69,7 @@ def test_latest_readings_neither_sort_nor_read_the_whole_table(snapshot):
 def test_device_lookup_opens_three_chunks_and_pushes_the_serial_into_the_scan(spark, snapshots):
     rows = storage.lookup_by_device(spark, snapshots["fleet"])
     assert len({re.search("chunk_start=[^/]+", file)[0] for file in rows.inputFiles()}) == 3
-    scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
-    assert "EqualTo(device_sn,TB000000001)" in scan.metadata().apply("PushedFilters")
+    assert "EqualTo(device_sn,TB000000001)" in pushed_filters(rows)
 
 
 @pytest.mark.parametrize(

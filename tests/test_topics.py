@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import builders as make
@@ -10,7 +11,9 @@ from wattloom.catalog import POWER
 from wattloom.operators import messages
 from wattloom.parallel import side_by_side
 from wattloom.schemas import KEY
-from wattloom.sources.topics import FileTopics, from_kafka, to_kafka
+from wattloom.sources.topics import ConsumerSettings, FileTopics, from_kafka, to_kafka
+from wattloom.streaming import runner
+from wattloom.streaming.offsets import OffsetConsumer, OffsetsExpired
 
 
 def _versions(spark, *powers: float):
@@ -45,3 +48,30 @@ def test_messages_keep_their_order_body_and_headers_in_the_kafka_row_format(spar
     assert [(row.key, row[POWER], row.headers) for row in consumed.collect()] == [
         ("A", power, {POWER: str(power)}) for power in (1.0, 2.0, 3.0)
     ]
+
+
+def test_a_backlog_is_spread_over_triggers_in_order_and_whole(spark, root):
+    topics, batches = FileTopics(root / "topics", bytes_per_trigger=1), []
+    for power in (1, 2, 3):
+        topics.publish(_versions(spark, power), f"batch-{power}")
+
+    def consume(batch, batch_id: int) -> None:
+        batches.append(tuples(messages.decode(batch, [POWER]), POWER))
+
+    runner.catch_up(topics.stream("raw_data"), consume, root / "position")
+    assert batches == [[(1,)], [(2,)], [(3,)]]
+
+
+def test_a_saved_position_goes_before_the_first_one_and_its_expiry_is_an_error_unless_tolerated(spark, root):
+    def seek(first: int, end: int, *settings) -> OffsetConsumer:
+        consumer = OffsetConsumer(root, ConsumerSettings(*settings))
+        consumer.seek(spark.createDataFrame([(0, first, end)], "partition_no int, first_offset long, end_offset long"))
+        return consumer
+
+    seek(2, 5, "latest")
+    consumer = seek(3, 9, "earliest")
+    with pytest.raises(OffsetsExpired, match="3 offsets"):
+        seek(8, 9, "latest")
+    assert (tuples(consumer.positions.read()), tuples(consumer.lost.read())) == ([(0, 5)], [])
+    seek(8, 9, "latest", True)
+    assert (tuples(consumer.positions.read()), tuples(consumer.lost.read())) == ([(0, 8)], [(0, 5, 8)])

@@ -17,6 +17,8 @@ from wattloom.functions import strict_json as strict
 from wattloom.functions.columns import constant, none_null
 from wattloom.functions.numbers import is_finite, parse_decimal
 from wattloom.operators.frames import Steps, derive, spread, widen
+from wattloom.operators.keyed import newest
+from wattloom.tiers import REALTIME
 
 HTTP_OK = 200
 WHOLE_ENVELOPE = -1
@@ -133,6 +135,12 @@ def readings(judged: DataFrame, *keep: str) -> DataFrame:
     return widen(lists, {metric.api_name: metric.column for metric in METRICS}, absent=0.0)
 
 
+def lake_rows(judged: DataFrame, arrival: str) -> DataFrame:
+    """For each key the lake row of its last valid entry, by the envelopes' column `arrival` and then by position."""
+    last = newest(readings(judged, arrival), F.struct(arrival, "entry_no"))
+    return last.withColumns({"granularity": F.lit(None).cast("int"), "source": F.lit(REALTIME)})
+
+
 def points(judged: DataFrame) -> DataFrame:
     """One row for each point of a well-formed envelope; `value` is null where its text is no number."""
     entries = judged.select(F.inline("entries"))

@@ -22,7 +22,7 @@ from wattloom.schemas import KEY, MESSAGE
 from wattloom.sources.scratch import materialize, staged
 from wattloom.sources.topics import MessageSource
 from wattloom.sources.warehouse import Warehouse
-from wattloom.tiers import DEAD_LETTER_TOPIC, INTRADAY, PERIOD_TIERS, PERIOD_TOPICS, REALTIME, Tier
+from wattloom.tiers import DEAD_LETTER_TOPIC, INTRADAY, PERIOD_TIERS, PERIOD_TOPICS, Tier
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +49,9 @@ def prepared(messages: DataFrame, metrics: Sequence[str] = METRIC_COLUMNS) -> It
     """Decode, deduplicate and count messages in one pass, in which each unusable message is a group of its own."""
     is_refused = F.isnotnull("reason")
     alone = F.when(is_refused, F.col("message_id"))
-    decoded = decode(messages.select(MESSAGE.names), metrics).withColumn("alone", alone)
-    with staged(newest(decoded, key=("topic", *KEY, "alone"), also=[F.count("*").alias("messages")])) as rows:
+    order = "arrival" if "arrival" in messages.columns else "message_id"
+    decoded = decode(messages.drop("key", "headers"), metrics).withColumn("alone", alone)
+    with staged(newest(decoded, order, ("topic", *KEY, "alone"), also=[F.count("*").alias("messages")])) as rows:
         counts = rows.groupBy("topic").agg(F.sum("messages"), F.count_if(is_refused)).collect()
         for topic, read, refused in counts:
             log.info("%s: %d messages, %d of them unusable", topic, read, refused)
@@ -91,9 +92,7 @@ def replay_dead_letters(warehouse: Warehouse, source: MessageSource) -> DataFram
     stripped = letters.withColumn("payload", live.without_unknown_members(body_text()))
     with staged(live.judge_envelopes(stripped).drop("payload")) as judged:
         warehouse.refused_dead_letters.insert_absent(live.refusals(judged, *MESSAGE.names))
-        recovered = newest(live.readings(judged, "message_id"), F.struct("message_id", "entry_no"))
-        as_live = recovered.withColumns({"granularity": F.lit(None).cast("int"), "source": F.lit(REALTIME)})
         stored = near(lake.read(), judged.select(F.inline("entries")))
-        missing = materialize(as_live.join(stored, list(KEY), "left_anti"))
+        missing = materialize(live.lake_rows(judged, "message_id").join(stored, list(KEY), "left_anti"))
     lake.insert_absent(missing)
     return missing.select(*KEY)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.catalog import POWER
 from wattloom.functions.epochs import HOUR, epoch_of, floor_to
+from wattloom.operators.frames import union_all
 from wattloom.operators.keyed import keyed
 from wattloom.parallel import require_success
 from wattloom.plans import sync
@@ -18,14 +19,18 @@ from wattloom.schemas import BIGINT, INT, KEY, STRING, schema
 from wattloom.sources import scratch
 from wattloom.sources.journal import Journal
 from wattloom.sources.snapshot import Snapshot
+from wattloom.sources.topics import ConsumerSettings, in_append_order
 from wattloom.sources.warehouse import Warehouse
 from wattloom.streaming import runner, views
 from wattloom.streaming.dual_write import DualWriter
+from wattloom.streaming.offsets import OffsetConsumer
 from wattloom.streaming.replay import Replay
 from wattloom.tiers import INTRADAY, LIVE_TOPIC
 
 STOP_TIME = datetime(2026, 10, 3, 6, tzinfo=UTC)
 OUTAGE_START = datetime(2026, 10, 2, 12, tzinfo=UTC)
+JOIN_TIME = datetime(2026, 10, 2, 12, tzinfo=UTC)
+LEAVE_TIME = datetime(2026, 10, 2, 15, tzinfo=UTC)
 
 
 class _UnreachableTable:
@@ -80,7 +85,7 @@ def stream_dual_write(spark: SparkSession, folder: str, batches: int = REPLAY_BA
 def stream_checkpoint_resume(spark: SparkSession, folder: str, stop: datetime = STOP_TIME) -> DataFrame:
     """Stream into an empty lake, stop, resume, and show for each key what either run consumed."""
     snapshot = Snapshot(spark, folder)
-    warehouse = restore(snapshot, trace_messages=True)
+    warehouse = restore(snapshot, trace="message_id")
     receipts = _receipts(warehouse)
     replay = Replay(snapshot.read(LIVE_TOPIC), _run_no(stop))
     for run_no in (1, 2):
@@ -135,7 +140,7 @@ def stream_serving_recovery(
 def restart_loader(spark: SparkSession, folder: str, stop: datetime = STOP_TIME) -> DataFrame:
     """Start the loader twice and show which message each lake row ends up from, and its source at the stop."""
     snapshot = Snapshot(spark, folder)
-    warehouse = restore(snapshot, trace_messages=True)
+    warehouse = restore(snapshot, trace="message_id")
     replay = Replay(snapshot.read(INTRADAY.topic, LIVE_TOPIC), _run_no(stop))
 
     def start(run_no: int) -> DataFrame:
@@ -147,6 +152,58 @@ def restart_loader(spark: SparkSession, folder: str, stop: datetime = STOP_TIME)
     return start(2).select(*KEY, "message_id", "source", "device_state", POWER).join(at_stop, list(KEY), "left")
 
 
+def stream_expired_offsets(
+    spark: SparkSession,
+    folder: str,
+    join: datetime = JOIN_TIME,
+    leave: datetime = LEAVE_TIME,
+    expiry: datetime = STOP_TIME,
+) -> DataFrame:
+    """Join the unkeyed live topic at its end, leave it, and return once all before `expiry` is gone.
+
+    Gives each partition's offsets, what was lost and consumed, and how many lake rows its messages won.
+    """
+    snapshot = Snapshot(spark, folder)
+    messages, offset = snapshot.read(LIVE_TOPIC), F.col("offset_no")
+
+    def end_at(moment: datetime) -> Column:
+        return F.zeroifnull(F.max(F.when(F.unix_seconds("appended_at") < epoch_of(moment), offset)) + 1)
+
+    marks = {"joined": end_at(join), "left": end_at(leave), "expired": end_at(expiry), "last": F.max(offset) + 1}
+    ends = scratch.materialize(messages.groupBy("partition_no").agg(*(end.alias(name) for name, end in marks.items())))
+    run_no = F.when(offset < F.col("left"), 1).when(offset >= F.col("expired"), 2).otherwise(0)
+    replay = Replay(messages.join(F.broadcast(ends), "partition_no"), run_no)
+    warehouse = restore(snapshot, trace="arrival")
+    consumed = Journal(warehouse.root / "receipts", schema(partition_no=INT, run_no=INT, count=BIGINT))
+
+    def run(number: int, first_offset: str, end_offset: str) -> tuple[DataFrame, OffsetConsumer]:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            DualWriter(warehouse)(in_append_order(batch), batch_id)
+            consumed.add(batch.groupBy("partition_no", F.lit(number).alias("run_no")).count(), f"batch-{batch_id}")
+
+        consumer = OffsetConsumer(warehouse.checkpoint("live"), ConsumerSettings("latest", tolerate_loss=True))
+        consumer.seek(ends.selectExpr("partition_no", f"{first_offset} as first_offset", f"{end_offset} as end_offset"))
+        started_at = scratch.materialize(consumer.positions.read())
+        replay.deliver(number)
+        consumer.catch_up(replay.stream(LIVE_TOPIC).select(messages.columns), handle)
+        return started_at, consumer
+
+    start, first = run(1, "0L", "joined")
+    saved = scratch.materialize(first.positions.read())
+    resume, second = run(2, "expired", "last")
+    figures = {
+        "start_offset": start,
+        "saved_offset": saved,
+        "resume_offset": resume,
+        "lost_offsets": second.lost.read().selectExpr("partition_no", "end_offset - first_offset"),
+        "run1_messages": consumed.read().where("run_no = 1").drop("run_no"),
+        "run2_messages": consumed.read().where("run_no = 2").drop("run_no"),
+        "lake_rows": warehouse.lake[INTRADAY].read().groupBy("arrival.partition_no").count(),
+    }
+    named = (rows.toDF("partition_no", "figure").withColumn("name", F.lit(name)) for name, rows in figures.items())
+    return union_all(named).groupBy("partition_no").pivot("name", list(figures)).sum("figure").fillna(0)
+
+
 def _build_view(spark: SparkSession, folder: str, view_type: type[views.LiveView], batches: int) -> DataFrame:
     view = view_type(scratch.new_folder(spark, "view"))
     replay = Replay.in_order_of(Snapshot(spark, folder).read(*view.topics), "message_id", batches)

@@ -133,3 +133,25 @@ SELECT device_sn, {day_of()} AS reading_day, count(*) AS readings, count(*) FILT
        arg_max({finite("daily_active_production")}, collection_time) AS production_kwh
 FROM {newest_messages(_IS_LIVE)} GROUP BY ALL
 """
+
+
+def _end_at(moment: str) -> str:
+    return f"coalesce(max(offset_no) FILTER ({APPENDED_SECOND} < {epoch_at(moment)}) + 1, 0)"
+
+
+STREAM_EXPIRED_OFFSETS = f"""
+WITH {MESSAGES},
+ends AS (
+    SELECT partition_no, {_end_at("2026-10-02 12:00:00")} AS start_offset,
+           {_end_at("2026-10-02 15:00:00")} AS saved_offset, {_end_at("2026-10-03 06:00:00")} AS resume_offset
+    FROM topic_messages WHERE {_IS_LIVE} GROUP BY partition_no),
+consumed AS (
+    SELECT *, offset_no >= resume_offset AS is_second,
+           reason IS NULL AND row_number() OVER (
+               PARTITION BY {_KEY}, reason ORDER BY appended_at DESC, partition_no DESC, offset_no DESC) = 1 AS wins
+    FROM decoded JOIN ends USING (partition_no)
+    WHERE {_IS_LIVE} AND (offset_no >= start_offset AND offset_no < saved_offset OR offset_no >= resume_offset))
+SELECT ends.*, ends.resume_offset - ends.saved_offset AS lost_offsets, count(*) FILTER (NOT is_second) AS run1_messages,
+       count(*) FILTER (is_second) AS run2_messages, count(*) FILTER (wins) AS lake_rows
+FROM ends LEFT JOIN consumed USING (partition_no) GROUP BY ALL
+"""

@@ -39,6 +39,8 @@ class Journal:
         folder = self._batches if label is None else self._batches / label
         return self.location.spark.read.schema(self.schema).parquet(folder.uri, recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
-        reader = self.location.spark.readStream.schema(self.schema)
+    def stream(self, bytes_per_trigger: int | None = None) -> DataFrame:
+        """The files in the order they were written. Those beyond `bytes_per_trigger` wait for a later trigger."""
+        limit = {} if bytes_per_trigger is None else {"maxBytesPerTrigger": bytes_per_trigger}
+        reader = self.location.spark.readStream.schema(self.schema).options(**limit)
         return reader.parquet(self._batches.uri, recursiveFileLookup=True)

@@ -1,6 +1,8 @@
 """Message topics between the collector and the loader, on Kafka or in a shared folder.
 
-Consumers get rows of `schemas.PUBLISHED_MESSAGE`, in which `message_id` orders the versions of a reading.
+Consumers get rows of `schemas.PUBLISHED_MESSAGE`, in which `message_id` orders the versions of a reading. Where it
+cannot, because they may lie in different partitions, an added column `arrival` does.
+
 Producers hand over `topic`, `key`, `body` and `headers`. Where a batch may hold several versions of one
 reading they add `reading`, which identifies it, and `arrival`, which orders the versions.
 """
@@ -9,17 +11,18 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom import schemas
+from wattloom.operators.frames import union_all
+from wattloom.session import tuned_for_wide_rows
 from wattloom.sources.files import Location
 from wattloom.sources.journal import Journal
-from wattloom.sources.scratch import staged
+from wattloom.sources.scratch import temporary_folder
 
 
 class MessageSource(Protocol):
@@ -35,53 +38,66 @@ class Topics(MessageSource, Protocol):
         """Append a batch of messages. `label` names the batch, so that a repeat can be recognised."""
 
 
+@dataclass(frozen=True)
+class ConsumerSettings:
+    """Where a stream without a saved position starts, and whether one whose position has expired carries on."""
+
+    first_position: Literal["earliest", "latest"] = "earliest"
+    tolerate_loss: bool = False
+
+
 class FileTopics:
     """Topics in a shared folder, for one producing process. A repeated batch is published exactly once.
 
-    Every written file is a log partition of its own, numbered after all earlier ones, and a message's id
-    is its partition followed by its offset.
+    Each topic has its own folder. Every written file is a log partition of its own, numbered after all earlier ones,
+    and a message's id is its partition followed by its offset. A stream takes about `bytes_per_trigger` at a time.
     """
 
     # The split of `monotonically_increasing_id` into a task's number and a row's position in the task.
     _OFFSET_BITS = 33
 
-    def __init__(self, location: Location):
-        self.journal = Journal(location, schemas.PUBLISHED_MESSAGE)
+    def __init__(self, location: Location, bytes_per_trigger: int = 256 << 20):
+        self.location = location
+        self.bytes_per_trigger = bytes_per_trigger
         self._numbering = threading.Lock()
         self._next_partition: int | None = None
 
     def read(self, *topics: str) -> DataFrame:
-        return self.journal.read().where(F.col("topic").isin(*topics))
+        return union_all(self._journal(topic).read() for topic in topics)
 
     def stream(self, *topics: str) -> DataFrame:
-        return self.journal.stream().where(F.col("topic").isin(*topics))
+        return union_all(self._journal(topic).stream(self.bytes_per_trigger) for topic in topics)
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        if self.journal.has(label):
-            return
-        with ExitStack() as held:
-            if "arrival" in messages.columns:
-                # Sorting reads its input twice, once to find the ranges.
-                messages = held.enter_context(staged(messages)).orderBy("topic", "arrival")
-            held.enter_context(self._numbering)
-            self._append(messages, label)
-
-    def _append(self, messages: DataFrame, label: str) -> None:
+        with self._numbering, temporary_folder(self.location) as folder:
+            first, written = self._first_free_partition(), folder / label
+            numbered = self._numbered(_versions_in_order(messages), first).withColumn("folder", F.col("topic"))
+            with tuned_for_wide_rows(messages.sparkSession):
+                numbered.write.partitionBy("folder").parquet(written.uri)
+            stored = folder.spark.read.schema(schemas.PUBLISHED_MESSAGE).parquet(written.uri, recursiveFileLookup=True)
+            self._next_partition = self._partition_after(stored, first)
+            for name in written.names("folder=*"):
+                if not (journal := self._journal(name.partition("=")[2])).has(label):
+                    journal.take_over(written / name, label)
+
+    def _journal(self, topic: str) -> Journal:
+        return Journal(self.location / topic, schemas.PUBLISHED_MESSAGE)
+
+    def _first_free_partition(self) -> int:
         if self._next_partition is None:
-            self._next_partition = self._partition_after(self.journal.read(), 0)
+            topics = [name.partition("/")[0] for name in self.location.names("[^_]*/batches")]
+            self._next_partition = self._partition_after(self.read(*topics), 0) if topics else 0
+        return self._next_partition
+
+    def _numbered(self, messages: DataFrame, first_partition: int) -> DataFrame:
         message_id = F.col("message_id")
-        numbered = messages.withColumn(
-            "message_id", F.monotonically_increasing_id() + (self._next_partition << self._OFFSET_BITS)
-        ).withColumns(
-            {
-                "partition_no": F.shiftright(message_id, self._OFFSET_BITS).cast("int"),
-                "offset_no": message_id % (1 << self._OFFSET_BITS),
-                "appended_at": F.current_timestamp(),
-            }
-        )
-        first, self._next_partition = self._next_partition, None
-        self.journal.add(numbered, label)
-        self._next_partition = self._partition_after(self.journal.read(label), first)
+        place = {
+            "partition_no": F.shiftright(message_id, self._OFFSET_BITS).cast("int"),
+            "offset_no": message_id % (1 << self._OFFSET_BITS),
+            "appended_at": F.current_timestamp(),
+        }
+        number = F.monotonically_increasing_id() + (first_partition << self._OFFSET_BITS)
+        return messages.withColumn("message_id", number).withColumns(place).select(schemas.PUBLISHED_MESSAGE.names)
 
     @staticmethod
     def _partition_after(messages: DataFrame, if_empty: int) -> int:
@@ -92,30 +108,56 @@ class FileTopics:
 class KafkaTopics:
     """Topics on Kafka; needs the `spark-sql-kafka` package.
 
-    Publishing is at least once, which is safe because every consumer writes by key. `options` go to the
-    connector as they are, for example `startingOffsets`, `failOnDataLoss` or security settings.
+    Publishing is at least once, which is safe because every consumer writes by key. Topics that another program
+    fills without keys need `keyed=False`. `options` go to the connector as they are and override its defaults here:
+    a stream takes a million messages at a time, and a busy partition is read by several tasks.
     """
 
     spark: SparkSession
     bootstrap_servers: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    settings: ConsumerSettings = ConsumerSettings()
+    keyed: bool = True
 
     def read(self, *topics: str) -> DataFrame:
         bounds = {"startingOffsets": "earliest", "endingOffsets": "latest"}
-        return from_kafka(self.spark.read.load(format="kafka", **self._subscription(topics) | bounds))
+        return self._messages(self.spark.read.load(format="kafka", **self.subscription(*topics) | bounds))
 
     def stream(self, *topics: str) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format="kafka", **self._subscription(topics)))
+        return self._messages(self.spark.readStream.load(format="kafka", **self.subscription(*topics)))
 
     def publish(self, messages: DataFrame, label: str) -> None:
         to_kafka(messages).write.save(format="kafka", mode="append", **self._connection())
 
+    def subscription(self, *topics: str) -> dict[str, str]:
+        """The connector's options for consuming the topics."""
+        defaults = {
+            "subscribe": ",".join(topics),
+            "includeHeaders": "true",
+            "startingOffsets": self.settings.first_position,
+            "failOnDataLoss": str(not self.settings.tolerate_loss).lower(),
+            "maxOffsetsPerTrigger": "1000000",
+            "minPartitions": str(2 * self.spark.sparkContext.defaultParallelism),
+        }
+        return defaults | self._connection()
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
-    def _subscription(self, topics: tuple[str, ...]) -> dict[str, str]:
-        defaults = {"subscribe": ",".join(topics), "includeHeaders": "true", "startingOffsets": "earliest"}
-        return defaults | self._connection()
+    def _messages(self, records: DataFrame) -> DataFrame:
+        return from_kafka(records) if self.keyed else in_append_order(from_kafka(records))
+
+
+def in_append_order(messages: DataFrame) -> DataFrame:
+    """Add the `arrival` that orders the messages of an unkeyed topic: by time, then partition, then offset."""
+    return messages.withColumn("arrival", F.struct(*schemas.APPEND_POSITION.names))
+
+
+def _versions_in_order(messages: DataFrame) -> DataFrame:
+    """The versions of a reading leave one task, oldest first. Nothing else needs an order."""
+    if "arrival" not in messages.columns:
+        return messages
+    return messages.repartition("reading").sortWithinPartitions("arrival")
 
 
 _MAX_KAFKA_PARTITIONS = 1 << 16
@@ -140,10 +182,8 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as connector rows. The versions of a reading leave one task, oldest first."""
-    if "arrival" in messages.columns:
-        messages = messages.repartition("reading").sortWithinPartitions("arrival")
-    return messages.select(
+    """Messages as connector rows."""
+    return _versions_in_order(messages).select(
         "topic",
         "key",
         F.col("body").alias("value"),
