@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import MIDNIGHT, body, live_messages, pushed_filters, tuples
 from tests.sql_twin import difference, run_sql
+from wattloom.functions.epochs import HOUR
 from wattloom.queries import streams_sql
 from wattloom.sources.snapshot import Snapshot
 from wattloom.streaming import views
@@ -36,3 +38,26 @@ def test_view_survives_a_crash_between_applying_a_batch_and_saving_its_position(
 
     expected = run_sql(STATEMENTS[view_type], folder)
     assert difference(view_type(root).read().select(expected.column_names).toArrow(), expected) is None
+
+
+@pytest.mark.parametrize(
+    "view_type, name, reach_back", [(views.PowerWindows, "firsts", 2_700), (views.DailySummary, "log", 0)]
+)
+def test_a_batch_rereads_only_the_readings_around_it(spark, root, monkeypatch, view_type, name, reach_back):
+    view, nine, scans = view_type(root), MIDNIGHT + 9 * HOUR, []
+    view(live_messages(spark, body(time=nine - 2 * HOUR), body(time=MIDNIGHT)), 0)
+    table = getattr(view, name)
+    read_near = table.read_near
+    monkeypatch.setattr(table, "read_near", lambda footprint: scans.append(read_near(footprint)) or scans[-1])
+    for _ in range(2):
+        view(live_messages(spark, body(time=nine + 60), first_id=2), 1)
+    assert f"GreaterThanOrEqual(collection_time,{nine - reach_back})" in pushed_filters(scans[-1])
+    assert (scans[-1].count(), table.read().count()) == (1, 3)
+
+
+def test_status_counts_a_later_message_with_a_lower_id(spark, root):
+    view = views.DeviceStatus(root)
+    view(live_messages(spark, body(), first_id=100), 0)
+    for _ in range(2):
+        view(live_messages(spark, body(time=MIDNIGHT + 60), first_id=7), 1)
+    assert tuples(view.read(), "collection_time", "messages", "late_messages") == [(MIDNIGHT + 60, 2, 0)]

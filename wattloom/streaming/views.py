@@ -2,7 +2,7 @@
 
 Readings may arrive days late and must still count, which rules out watermarks; and without watermarks
 Spark's state store would grow for ever. Each view therefore keeps its state in its own tables and touches
-only the partitions that a batch falls in. Applying a batch twice leaves every view unchanged.
+only the hours that a batch falls in. Applying a batch twice leaves every view unchanged.
 """
 
 from __future__ import annotations
@@ -17,48 +17,54 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wattloom.catalog import ALARM, DAILY_PRODUCTION, METRIC_COLUMNS, POWER
 from wattloom.functions.columns import fingerprint
-from wattloom.functions.epochs import DAY, HOUR, QUARTER_HOUR, floor_to, utc_day
+from wattloom.functions.epochs import DAY, EARLIEST, HOUR, QUARTER_HOUR, floor_to, numbered_day, shifted, whole_steps
 from wattloom.functions.numbers import finite, is_finite
 from wattloom.functions.readings import latest, reading_time, type_or_unknown
 from wattloom.operators.frames import union_all
-from wattloom.operators.keyed import dated, newest, oldest
+from wattloom.operators.keyed import newest, oldest
 from wattloom.operators.messages import decode, usable
 from wattloom.operators.series import Series, max_of, runs, slice_borders, slices_between, with_earlier
 from wattloom.schemas import BIGINT, DOUBLE, INT, KEY, STRING, schema
 from wattloom.sources.files import Location
-from wattloom.sources.layouts import DayChunks, HashBuckets, Layout
-from wattloom.sources.scratch import cached
+from wattloom.sources.layouts import DayChunks, DividedDays, HashBuckets, Layout
+from wattloom.sources.scratch import cached, staged
 from wattloom.sources.tables import ParquetTable
 from wattloom.sources.topics import MessageSource
 from wattloom.streaming import runner
 from wattloom.tiers import INTRADAY, LIVE_TOPIC
 
 _KEY_SCHEMA = schema(device_sn=STRING, collection_time=BIGINT)
-_BY_READING_DAY = DayChunks(1)
-_DEVICE_DAY = ("device_sn", "day_start")
+_DEVICE_HOUR = ("device_sn", "hour_no")
+_DEVICE_DAY = ("device_sn", "day_no")
+_BY_READING_TIME = DividedDays()
+_BY_HOUR_NO = DividedDays(time="hour_no", unit=HOUR)
 
 
-def _day_start() -> Column:
-    return floor_to(reading_time(), DAY).alias("day_start")
+def _hour_no() -> Column:
+    return whole_steps(reading_time(), HOUR).alias("hour_no")
+
+
+def _read_around(table: ParquetTable, readings: DataFrame, step: int, neighbours: int = 0) -> DataFrame:
+    """The stored rows in every `step` seconds that hold one of the readings, and in so many `neighbours` of those."""
+    first = F.coalesce(floor_to(reading_time(), step), F.lit(EARLIEST))
+    ends = (first, shifted(first, step - 1))
+    around = (shifted(end, away * step) for end in ends for away in range(-neighbours, neighbours + 1))
+    return table.read_near(table.footprint(readings.select(F.explode(F.array(*around)).alias("collection_time"))))
 
 
 @dataclass(frozen=True, eq=False)
 class Arrivals:
-    """One batch of usable, decoded messages.
-
-    `days` names the daily partitions that they fall in, and `slice_no` cuts them into equal ranges of `message_id`.
-    """
+    """A batch of `count` usable, decoded messages. `slice_no` cuts them into equal ranges of `message_id`."""
 
     readings: DataFrame
-    days: list[str]
+    batch_id: int
+    count: int
     slice_no: Column
 
     @classmethod
-    def of(cls, readings: DataFrame) -> Arrivals:
-        days, borders = readings.agg(
-            F.collect_set(_BY_READING_DAY.partition_name()), slice_borders(readings, "message_id")
-        ).first()
-        return cls(readings, days, slices_between(readings, "message_id", borders))
+    def of(cls, readings: DataFrame, batch_id: int) -> Arrivals:
+        count, borders = readings.agg(F.count("*"), slice_borders(readings, "message_id")).first()
+        return cls(readings, batch_id, count, slices_between(readings, "message_id", borders))
 
 
 class LiveView(ABC):
@@ -80,8 +86,8 @@ class LiveView(ABC):
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         with cached(usable(decode(messages, self.metrics))) as readings:
-            batch = Arrivals.of(readings)
-            if batch.days:
+            batch = Arrivals.of(readings, batch_id)
+            if batch.count:
                 self.apply(batch)
 
     def catch_up(self, source: MessageSource) -> None:
@@ -94,7 +100,7 @@ class LiveView(ABC):
         return union_all(source.stream(topic) for topic in self.topics)
 
     def _table(
-        self, name: str, columns: StructType, layout: Layout = _BY_READING_DAY, key: tuple[str, ...] = KEY
+        self, name: str, columns: StructType, layout: Layout = _BY_READING_TIME, key: tuple[str, ...] = KEY
     ) -> ParquetTable:
         table = ParquetTable(self.root / name, columns, layout, key)
         table.ensure()
@@ -118,7 +124,7 @@ class ReadingVersions(LiveView):
         """Each key's last version from before the batch leads its messages, and runs of equal content follow."""
         arrived = batch.readings.withColumn("fingerprint", fingerprint(self._CONTENT))
         first_ids = arrived.groupBy(*KEY).agg(F.min("message_id").alias("first_id"))
-        stored = self.versions.read(batch.days).join(first_ids, list(KEY))
+        stored = self.versions.read_near(self.versions.footprint(arrived)).join(first_ids, list(KEY))
 
         compared = [*KEY, "message_id", "fingerprint"]
         leaders = newest(stored.where(F.col("message_id") < F.col("first_id")).select(*compared, "version_no"))
@@ -141,31 +147,32 @@ class DeviceStatus(LiveView):
     def __init__(self, root: Location, buckets: int = 8):
         super().__init__(root)
         current = schema(_KEY_SCHEMA, device_state=INT, **dict.fromkeys(self.metrics, DOUBLE))
-        columns = schema(current, messages=BIGINT, late_messages=BIGINT, last_message_id=BIGINT)
+        columns = schema(current, messages=BIGINT, late_messages=BIGINT, message_id=BIGINT, batch_id=BIGINT)
         self.status = self._table("status", columns, HashBuckets("device_sn", buckets), ("device_sn",))
 
     def apply(self, batch: Arrivals) -> None:
         """The stored status leads a device's messages as if it were the earliest of them.
 
-        Every poll asks the whole fleet, so the whole table is written anew.
+        Every poll asks the whole fleet, so the whole table is written anew. A status records the last batch that it
+        has counted, since message ids need not rise from one batch to the next.
         """
-        stored = self.status.read().withColumn("message_id", F.col("last_message_id"))
         arrived = batch.readings.select(*self._CURRENT, "message_id", F.lit(1).alias("messages"))
-        slices = F.when(F.isnotnull("last_message_id"), -1).otherwise(batch.slice_no)
+        slices = F.when(F.isnotnull("batch_id"), -1).otherwise(batch.slice_no)
         not_yet_counted = with_earlier(
-            stored.unionByName(arrived, allowMissingColumns=True),
+            self.status.read().unionByName(arrived, allowMissingColumns=True),
             Series(["device_sn"], "message_id", slices),
-            counted_through=max_of(F.col("last_message_id")),
+            counted_through=max_of(F.col("batch_id")),
             newest_before=max_of(reading_time()),
-        ).where(F.isnull("counted_through") | (F.col("message_id") > F.col("counted_through")))
+        ).where(F.isnull("counted_through") | (F.col("counted_through") < batch.batch_id))
         late = F.coalesce("late_messages", (reading_time() < F.col("newest_before")).cast("bigint"), F.lit(0))
-        totals = [F.sum("messages").alias("all"), F.sum(late).alias("late"), F.max("message_id").alias("last_id")]
-        current = newest(not_yet_counted, F.struct("collection_time", "message_id"), ["device_sn"], totals)
-        renamed = ("all as messages", "late as late_messages", "last_id as last_message_id")
-        self.status.replace_partitions(current.selectExpr(*self._CURRENT, *renamed))
+        totals = [F.sum("messages").alias("all"), F.sum(late).alias("late"), F.max("batch_id").alias("last")]
+        recency = F.struct("collection_time", F.isnull("batch_id"), "message_id")
+        renamed = ("all as messages", "late as late_messages", f"greatest(last, {batch.batch_id}) as batch_id")
+        current = newest(not_yet_counted, recency, ["device_sn"], totals)
+        self.status.replace_partitions(current.selectExpr(*self._CURRENT, "message_id", *renamed))
 
     def read(self) -> DataFrame:
-        return self.status.read().drop("last_message_id")
+        return self.status.read().drop("message_id", "batch_id")
 
 
 class PowerWindows(LiveView):
@@ -178,17 +185,15 @@ class PowerWindows(LiveView):
         self.firsts = self._table("first_readings", schema(_KEY_SCHEMA, device_type=STRING, power=DOUBLE))
         statistics = schema(readings=BIGINT, device_count=BIGINT, mean_power=DOUBLE, max_power=DOUBLE)
         columns = schema(schema(window_start=BIGINT, device_type=STRING), statistics)
-        self.windows = self._table("windows", columns, DayChunks(1, "window_start"), self._WINDOW_KEY)
+        self.windows = self._table("windows", columns, DividedDays(time="window_start"), self._WINDOW_KEY)
 
     def apply(self, batch: Arrivals) -> None:
-        arrived = dated(batch.readings).select("message_id", *KEY, type_or_unknown(), F.col(POWER).alias("power"))
-        self.firsts.insert_absent(oldest(arrived), batch.days)
+        arrived = batch.readings.select("message_id", *KEY, type_or_unknown(), F.col(POWER).alias("power"))
+        self.firsts.insert_absent(oldest(arrived))
 
-        # Windows reach across midnight in both directions.
-        days = _BY_READING_DAY.with_neighbours(batch.days)
         touched = arrived.select(self._window_starts()).distinct()
         recounted = (
-            self.firsts.read(days)
+            _read_around(self.firsts, arrived, QUARTER_HOUR, neighbours=HOUR // QUARTER_HOUR - 1)
             .where(is_finite("power"))
             .select("*", self._window_starts())
             .join(touched, "window_start", "left_semi")
@@ -200,22 +205,24 @@ class PowerWindows(LiveView):
                 F.max("power").alias("max_power"),
             )
         )
-        self.windows.replace_matching(touched, recounted, days)
+        self.windows.replace_matching(touched, recounted)
 
     def read(self) -> DataFrame:
         return self.windows.read()
 
     @staticmethod
     def _window_starts() -> Column:
+        """A reading's four windows, as far as 64 bits can hold their starts."""
         last = floor_to(reading_time(), QUARTER_HOUR)
-        return F.explode(F.sequence(last - (HOUR - QUARTER_HOUR), last, F.lit(QUARTER_HOUR))).alias("window_start")
+        starts = (F.try_subtract(last, F.lit(back)) for back in range(0, HOUR, QUARTER_HOUR))
+        return F.explode(F.array_compact(F.array(*starts))).alias("window_start")
 
 
 class ReportingSessions(LiveView):
     """Each device's sessions of readings less than an hour apart. A late reading may unite two.
 
-    Sessions are stored cut at midnight, next to the day's reading times, so that a batch rewrites only its
-    own days. Reading the view joins the parts again.
+    Sessions are stored cut at each full hour, next to that hour's reading times, so that a batch recomputes only its
+    own hours. Reading the view joins the parts again.
     """
 
     metrics = ()
@@ -224,14 +231,14 @@ class ReportingSessions(LiveView):
         super().__init__(root)
         self.silence_seconds = silence_seconds
         sessions = ArrayType(schema(start_time=BIGINT, end_time=BIGINT, readings=INT))
-        columns = schema(device_sn=STRING, day_start=BIGINT, times=ArrayType(BIGINT), sessions=sessions)
-        self.days = self._table("sessions", columns, DayChunks(1, "day_start"), _DEVICE_DAY)
+        columns = schema(device_sn=STRING, hour_no=BIGINT, times=ArrayType(BIGINT), sessions=sessions)
+        self.hours = self._table("sessions", columns, _BY_HOUR_NO, _DEVICE_HOUR)
 
     def apply(self, batch: Arrivals) -> None:
-        arrived = dated(batch.readings).select("device_sn", _day_start(), F.array(reading_time()).alias("times"))
-        self.days.merge(arrived, self._sessions_of_days, batch.days)
+        arrived = batch.readings.select("device_sn", _hour_no(), F.array(reading_time()).alias("times"))
+        self.hours.merge(arrived, self._sessions_of_hours)
 
-    def _sessions_of_days(self, parts: DataFrame) -> DataFrame:
+    def _sessions_of_hours(self, parts: DataFrame) -> DataFrame:
         times, borders = F.col("times"), F.col("borders")
 
         def is_border(index: Column) -> Column:
@@ -243,10 +250,10 @@ class ReportingSessions(LiveView):
                 times[start].alias("start_time"), times[end - 1].alias("end_time"), (end - start).alias("readings")
             )
 
-        # A day has at most 86,400 distinct times.
+        # An hour has at most 3,600 distinct times.
         return (
-            parts.select(*_DEVICE_DAY, F.explode(times).alias("time"))
-            .groupBy(*_DEVICE_DAY)
+            parts.select(*_DEVICE_HOUR, F.explode(times).alias("time"))
+            .groupBy(*_DEVICE_HOUR)
             .agg(F.sort_array(F.collect_set("time")).alias("times"))
             .withColumn("borders", F.filter(F.sequence(F.lit(0), F.size(times)), is_border))
             .withColumn("sessions", F.transform(F.array_remove(borders, 0), session))
@@ -255,9 +262,9 @@ class ReportingSessions(LiveView):
     def read(self) -> DataFrame:
         """A device's window holds at most one part per hour of the calendar, however often it reports."""
         in_order = Window.partitionBy("device_sn").orderBy("start_time")
-        continues = F.col("start_time") - self.silence_seconds < F.lag("end_time").over(in_order)
+        continues = shifted(F.col("start_time"), -self.silence_seconds) < F.lag("end_time").over(in_order)
         return (
-            self.days.read()
+            self.hours.read()
             .select("device_sn", F.inline("sessions"))
             .withColumn("opens", F.when(continues, 0).otherwise(1))
             .withColumn("session_no", F.sum("opens").over(in_order))
@@ -290,7 +297,7 @@ class LiveHistoryMatch(LiveView):
             halves |= {message_id: F.when(on_side, F.col("message_id")), power: F.when(on_side, F.col(POWER))}
             firsts += [F.min(message_id).alias(message_id), F.min_by(power, message_id).alias(power)]
         arrived = batch.readings.withColumns(halves).select(self.pairs.schema.names)
-        self.pairs.merge(arrived, lambda rows: rows.groupBy(*KEY).agg(*firsts), batch.days)
+        self.pairs.merge(arrived, lambda rows: rows.groupBy(*KEY).agg(*firsts))
 
     def read(self) -> DataFrame:
         status = (
@@ -305,7 +312,8 @@ class LiveHistoryMatch(LiveView):
 class DailySummary(LiveView):
     """A summary per device and UTC day. A correction replaces what its earlier version contributed.
 
-    The few columns that the summary needs are logged once per key and batch. The log is never rewritten.
+    The few columns that the summary needs are logged once per key and batch. A batch recomputes the
+    summaries of its own hours from that log, and those of its days from at most 24 hours each.
     """
 
     metrics = (POWER, DAILY_PRODUCTION)
@@ -314,28 +322,49 @@ class DailySummary(LiveView):
         super().__init__(root)
         reading = schema(_KEY_SCHEMA, message_id=BIGINT, device_state=INT, **dict.fromkeys(self.metrics, DOUBLE))
         self.log = self._table("readings", reading, key=(*KEY, "message_id"))
-        counts = schema(device_sn=STRING, day_start=BIGINT, readings=BIGINT, alarm_readings=BIGINT)
-        columns = schema(counts, mean_power=DOUBLE, peak_power=DOUBLE, production_kwh=DOUBLE)
-        self.summary = self._table("summary", columns, DayChunks(1, "day_start"), _DEVICE_DAY)
+        figures = schema(readings=BIGINT, alarm_readings=BIGINT, power_readings=BIGINT, power_sum=DOUBLE)
+        figures = schema(figures, peak_power=DOUBLE, production_kwh=DOUBLE, device_sn=STRING)
+        self.hours = self._table("hours", schema(figures, hour_no=BIGINT), _BY_HOUR_NO, _DEVICE_HOUR)
+        self.summary = self._table("summary", schema(figures, day_no=BIGINT), DayChunks(1, "day_no", DAY), _DEVICE_DAY)
 
     def apply(self, batch: Arrivals) -> None:
-        arrived = dated(batch.readings).select(self.log.schema.names)
-        self.log.append(newest(arrived))
-        touched = arrived.select("device_sn", _day_start()).distinct()
-        logged = self.log.read(batch.days).select("*", _day_start()).join(touched, list(_DEVICE_DAY), "left_semi")
-        summary = (
-            newest(logged)
-            .groupBy(*_DEVICE_DAY)
-            .agg(
-                F.count("*").alias("readings"),
-                F.count_if(F.col("device_state") == ALARM).alias("alarm_readings"),
-                F.avg(finite(POWER)).alias("mean_power"),
-                F.max(finite(POWER)).alias("peak_power"),
-                latest(finite(DAILY_PRODUCTION)).alias("production_kwh"),
-            )
+        with staged(newest(batch.readings.select(self.log.schema.names))) as arrived:
+            self.log.insert_absent(arrived)
+            hours = arrived.select("device_sn", _hour_no()).distinct()
+            self._update_hours(hours, _read_around(self.log, arrived, HOUR))
+            self._update_days(hours)
+
+    def _update_hours(self, hours: DataFrame, logged: DataFrame) -> None:
+        current = newest(logged.select("*", _hour_no()).join(hours, list(_DEVICE_HOUR), "left_semi"))
+        summaries = current.groupBy(*_DEVICE_HOUR).agg(
+            F.count("*").alias("readings"),
+            F.count_if(F.col("device_state") == ALARM).alias("alarm_readings"),
+            F.count(finite(POWER)).alias("power_readings"),
+            F.sum(finite(POWER)).alias("power_sum"),
+            F.max(finite(POWER)).alias("peak_power"),
+            latest(finite(DAILY_PRODUCTION)).alias("production_kwh"),
         )
-        self.summary.replace_matching(touched, summary, batch.days)
+        self.hours.replace_matching(hours, summaries)
+
+    def _update_days(self, hours: DataFrame) -> None:
+        day_no = whole_steps(F.col("hour_no"), DAY // HOUR).alias("day_no")
+        days = hours.select("device_sn", day_no).distinct()
+        whole_days = days.select("day_no").distinct().selectExpr("explode(sequence(24 * day_no, 24 * day_no + 23))")
+        stored = self.hours.read_near(self.hours.footprint(whole_days.toDF("hour_no"))).select("*", day_no)
+        summaries = stored.join(days, list(_DEVICE_DAY), "left_semi").groupBy(*_DEVICE_DAY).agg(
+            *(F.sum(name).alias(name) for name in ("readings", "alarm_readings", "power_readings", "power_sum")),
+            F.max("peak_power").alias("peak_power"),
+            F.max_by("production_kwh", F.when(F.isnotnull("production_kwh"), F.col("hour_no"))).alias("production_kwh"),
+        )
+        self.summary.replace_matching(days, summaries)
 
     def read(self) -> DataFrame:
-        by_day = self.summary.read().withColumn("day_start", utc_day(F.col("day_start")))
-        return by_day.withColumnRenamed("day_start", "reading_day")
+        return self.summary.read().select(
+            "device_sn",
+            numbered_day(F.col("day_no")).alias("reading_day"),
+            "readings",
+            "alarm_readings",
+            F.try_divide("power_sum", "power_readings").alias("mean_power"),
+            "peak_power",
+            "production_kwh",
+        )
