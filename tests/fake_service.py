@@ -29,14 +29,19 @@ _VALID_ENTRY = entry()
 
 @dataclass(frozen=True)
 class FakeService:
-    """Notes every call in the folder `log`. A history request for a `flaky` period fails `failures` times."""
+    """Notes every call in the folder `log`. A history request for a `flaky` period fails `failures` times.
+
+    After `tokens` sign-ins, further ones are refused.
+    """
 
     log: Path
     flaky: str | None = None
     failures: int = 0
+    tokens: int = sys.maxsize
 
-    def api(self, environment: dict[str, str] = ENVIRONMENT) -> DeviceApi:
-        return DeviceApi("https://example.invalid", Credentials.from_environment(environment), self, tasks=2)
+    def api(self, environment: dict[str, str] = ENVIRONMENT, tasks: int = 2) -> DeviceApi:
+        credentials = Credentials.from_environment(environment)
+        return DeviceApi("https://example.invalid", credentials, self, tasks, pause_seconds=0)
 
     def calls(self, endpoint: str) -> list[dict]:
         return [json.loads(path.read_text()) for path in self.log.glob(f"{endpoint}-*")]
@@ -45,6 +50,8 @@ class FakeService:
         endpoint = url.rpartition("/")[2].partition("?")[0]
         request = f"{endpoint}-{hashlib.sha256(json.dumps(body).encode()).hexdigest()}"
         (self.log / f"{request}-{uuid.uuid4().hex}").write_text(json.dumps(body))
+        if endpoint == "token" and len(list(self.log.glob("token-*"))) > self.tokens:
+            return 401, "{}"
         if endpoint == "token":
             known = body["password"] == hashlib.sha256(b"not-a-password").hexdigest() and url.endswith("appId=test+app")
             return 200, json.dumps({"accessToken": "made-up"} if known else {"success": False})

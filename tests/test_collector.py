@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import io
+import time
 import urllib.error
 import urllib.request
 from collections import Counter
 from datetime import date
-from unittest.mock import Mock
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 
@@ -72,6 +73,49 @@ def test_tier_that_cannot_be_published_keeps_its_cursor_and_does_not_stop_the_ot
     assert tuples(job.topics.read(*PERIOD_TOPICS).groupBy("topic").count()) == [("h2_data", 3), ("h4_data", 1)]
 
 
+def _day_by_day(root, service: FakeService) -> HistoryBackfill:
+    settings = BackfillSettings(date(2026, 10, 3), {2: date(2026, 10, 1)}, attempts=1, requests_per_window=1)
+    return HistoryBackfill(root, service.api(tasks=1), FileTopics(root / "topics"), settings)
+
+
+def test_windows_are_as_long_as_the_unfinished_devices_allow(spark):
+    starts = [(2, date(2026, 10, day)) for day in (1, 8, 9, 10, 11)]
+    due = spark.createDataFrame(starts, "granularity int, start_day date")
+    assert list(backfill.window_lengths(due, date(2026, 10, 10), periods_per_window=3)) == [1, 1, 2, 3, 3]
+
+
+def test_a_crash_part_way_keeps_the_windows_before_it_and_the_restart_begins_there(spark, root, tmp_path):
+    service = FakeService(tmp_path)
+    job = _day_by_day(root, service)
+    job.topics.publish = Mock(wraps=job.topics.publish, side_effect=[DEFAULT, DEFAULT, OSError("made-up crash")])
+    assert list(job.run(_fleet(spark, "A"))) == [DAILY]
+    assert (tuples(job.cursors.read()), job.topics.read("h2_data").count()) == ([("A", 2, "2026-10-02")], 2)
+
+    assert _day_by_day(root, service).run(_fleet(spark, "A")) == {}
+    assert sorted(call["startAt"][-1] for call in service.calls("history")) == list("12233")
+
+
+def test_a_refused_sign_in_is_landed_beside_the_answers_before_it(spark, root, tmp_path):
+    settings = BackfillSettings(date(2026, 10, 3), {2: date(2026, 1, 1)}, attempts=1)
+    job = HistoryBackfill(root, FakeService(tmp_path, tokens=1).api(tasks=1), FileTopics(root / "topics"), settings)
+    assert job.run(_fleet(spark, "A")) == {}
+    assert tuples(job.responses.read().groupBy("http_status").count()) == [(200, 256), (401, 20)]
+    assert job.topics.read("h2_data").count() == 256
+
+
+def test_a_cursor_does_not_pass_a_failed_period_of_an_earlier_window(spark, root, tmp_path):
+    job = _day_by_day(root, FakeService(tmp_path, flaky="2026-10-02", failures=1))
+    job.run(_fleet(spark, "A"))
+    assert (tuples(job.cursors.read()), job.topics.read("h2_data").count()) == ([("A", 2, "2026-10-01")], 2)
+
+
+def test_a_busy_service_is_asked_again_after_growing_pauses(monkeypatch):
+    monkeypatch.setattr(time, "sleep", pause := Mock())
+    transport = Mock(side_effect=[(429, "slow"), (503, "busy"), (200, '{"accessToken": "made-up"}')])
+    api = DeviceApi("https://example.invalid", Credentials.from_environment(ENVIRONMENT), transport)
+    assert (api.sign_in(), [call.args for call in pause.call_args_list]) == ("made-up", [(1.0,), (2.0,)])
+
+
 def test_repeated_live_batch_adds_nothing(spark, root):
     polls = make.polls(spark, make.live_payload(make.entry("A", make.point("Mode")), make.entry("B", dataList=[])))
     for _ in range(2):
@@ -107,7 +151,8 @@ def test_signing_in_tells_wrong_credentials_from_an_outage(tmp_path):
     with pytest.raises(PermissionError):
         FakeService(tmp_path).api(ENVIRONMENT | {"WATTLOOM_API_PASSWORD": "also made up"}).sign_in()
     credentials = Credentials.from_environment(ENVIRONMENT)
-    assert DeviceApi("https://example.invalid", credentials, lambda *request: (503, "busy")).sign_in() is None
+    unavailable = DeviceApi("https://example.invalid", credentials, lambda *request: (503, "busy"), pause_seconds=0)
+    assert unavailable.sign_in() is None
     assert "not-a-secret" not in repr(credentials)
     with pytest.raises(ValueError, match="WATTLOOM_API_EMAIL"):
         Credentials.from_environment({})

@@ -6,7 +6,7 @@ starts with it again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -55,13 +55,36 @@ def _label_at(position: Column) -> Column:
     return format_label(add_periods(F.col("start_day"), position, granularity), granularity)
 
 
-def due_periods(starts: DataFrame, today: date) -> DataFrame:
-    """Every period from each resolved start through the one that holds `today`; none for a future start."""
-    due = _periods_due(today)
+def due_periods(starts: DataFrame, today: date, limit: int | None = None) -> DataFrame:
+    """The periods from each resolved start through the one that holds `today`, or the first `limit` of them."""
+    due = _periods_due(today) if limit is None else F.least(_periods_due(today), F.lit(limit))
     positions = starts.select(*CURSOR_KEY, "start_day", F.explode(F.when(due > 0, F.sequence(F.lit(0), due - 1))))
     return positions.select(*CURSOR_KEY, _label_at(F.col("col")).alias("period_label"))
 
 
+def window_lengths(starts: DataFrame, today: date, periods_per_window: int) -> Iterator[int]:
+    """Divide all due periods into windows, each of which takes every device equally many periods further.
+
+    A window has about `periods_per_window` periods over the whole fleet, but at least one for each unfinished device.
+    """
+    devices_by_due = dict(starts.groupBy(_periods_due(today)).count().collect())
+    length = periods = 0
+    unfinished = sum(devices_by_due.values())
+    for position in range(max(devices_by_due, default=0)):
+        unfinished -= devices_by_due.get(position, 0)
+        if length and periods + unfinished > periods_per_window:
+            yield length
+            length = periods = 0
+        length, periods = length + 1, periods + unfinished
+    if length:
+        yield length
+
+
+def after_window(starts: DataFrame, length: int) -> DataFrame:
+    """The starts moved on by so many periods."""
+    return starts.withColumn("start_day", add_periods(F.col("start_day"), F.lit(length), F.col("granularity")))
+
+
 def _measure_points() -> Column:
     """The names that a request's metric group asks for; null for group 0."""
     names = [",".join(metric.api_name for metric in metrics) for metrics in METRIC_GROUPS.values()]
@@ -79,7 +102,7 @@ def requests_again(responses: DataFrame) -> DataFrame:
     return responses.select(*REQUEST_KEY, _measure_points())
 
 
-def advance_cursors(starts: DataFrame, answers: DataFrame, today: date) -> DataFrame:
+def advance_cursors(starts: DataFrame, answers: DataFrame, today: date, *keep: str) -> DataFrame:
     """Move each cursor over the unbroken run of finished periods, so that no failed one is skipped.
 
     `answers` holds at most one judged response for each due request. A period is finished once all its
@@ -101,4 +124,5 @@ def advance_cursors(starts: DataFrame, answers: DataFrame, today: date) -> DataF
         _periods_due(today).cast("bigint").alias("periods_due"),
         F.coalesce(F.array_size(unbroken), F.lit(0)).cast("bigint").alias("periods_done"),
         F.coalesce(F.array_max(unbroken), "last_period").alias("last_period"),
+        *keep,
     )

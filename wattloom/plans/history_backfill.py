@@ -8,15 +8,18 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom import schemas
+from wattloom.catalog import METRIC_GROUPS
 from wattloom.operators import backfill, history, messages
+from wattloom.operators.backfill import CURSOR_KEY
 from wattloom.operators.frames import union_all
 from wattloom.operators.keyed import newest
-from wattloom.parallel import Failures, for_each_tier
+from wattloom.parallel import Failures, for_each_tier, together
 from wattloom.schemas import KEY, REQUEST_KEY
 from wattloom.sources.files import Location
 from wattloom.sources.journal import Journal
@@ -32,17 +35,22 @@ _ORIGIN = ("period_label", "requested_sn")
 
 @dataclass(frozen=True)
 class BackfillSettings:
-    """A granularity missing from `default_starts` is not backfilled; `attempts` is the limit per request."""
+    """A granularity missing from `default_starts` is not backfilled; `attempts` is the limit per request.
+
+    Progress is saved after about `requests_per_window` requests, or after each period if the fleet needs more for one.
+    """
 
     today: date = field(default_factory=lambda: datetime.now(UTC).date())
     default_starts: Mapping[int, date] = field(default_factory=backfill.DEFAULT_STARTS.copy)
     attempts: int = 3
+    requests_per_window: int = 100_000
 
 
 class HistoryBackfill:
-    """Fetches every due period of the fleet, publishes it and only then moves the cursors.
+    """Fetches every due period of the fleet, a window of periods at a time.
 
-    A run that stops half way therefore repeats work on its next start but never skips any.
+    Each window is landed, published and only then marked in the cursors. A run that stops half way therefore
+    resumes at the window it stopped in, and never skips a period.
     """
 
     def __init__(self, root: Location, service: HistoryService, topics: Topics, settings: BackfillSettings):
@@ -56,30 +64,29 @@ class HistoryBackfill:
         self._turn = threading.Lock()
 
     def run(self, devices: DataFrame, tiers: Sequence[Tier] = TIERS) -> Failures:
-        """Backfill the tiers and return those that failed, whose cursors stay where they were."""
+        """Backfill the tiers and return those that failed, whose cursors stay at their last finished window."""
         tiers = [tier for tier in tiers if tier.granularity in self.settings.default_starts]
         if not tiers:
             return {}
-        published: list[DataFrame] = []
-        with staged(self.starts(devices, tiers)) as starts, ExitStack() as stages:
-
-            def fetch_and_publish(tier: Tier) -> None:
-                requests = self.requests(starts.where(F.col("granularity") == tier.granularity))
-                answers = stages.enter_context(self.fetched(requests))
-                self.topics.publish(_messages(tier, answers), f"{tier.name}-{uuid.uuid4().hex}")
-                published.append(answers)
-
-            failures = for_each_tier(devices.sparkSession, fetch_and_publish, tiers)
-            if published:
-                self._record(starts, union_all(published))
-        return failures
+        with staged(self.starts(devices, tiers).withColumn("is_unbroken", F.lit(True))) as starts:
+            return for_each_tier(devices.sparkSession, partial(self._run_tier, starts), tiers)
 
     def starts(self, devices: DataFrame, tiers: Sequence[Tier] = TIERS) -> DataFrame:
         defaults = {tier.granularity: self.settings.default_starts[tier.granularity] for tier in tiers}
         return backfill.resolve_cursors(devices, self.cursors.read(), defaults)
 
-    def requests(self, starts: DataFrame) -> DataFrame:
-        return backfill.requests_for(backfill.due_periods(starts, self.settings.today))
+    def progress(self, devices: DataFrame) -> DataFrame:
+        """Per device and granularity, the `start_label` of the next run and its `messages` that the topics hold."""
+        published = union_all(
+            self.topics.read(tier.topic).select(messages.header("requested_sn"), F.lit(tier.granularity).alias("tier"))
+            for tier in TIERS
+        )
+        counts = published.toDF(*CURSOR_KEY).groupBy(*CURSOR_KEY).count()
+        reached = self.starts(devices).join(counts, list(CURSOR_KEY), "left")
+        return reached.select(*CURSOR_KEY, "start_label", F.zeroifnull("count").alias("messages"))
+
+    def requests(self, starts: DataFrame, periods: int | None = None) -> DataFrame:
+        return backfill.requests_for(backfill.due_periods(starts, self.settings.today, periods))
 
     @contextmanager
     def fetched(self, requests: DataFrame) -> Iterator[DataFrame]:
@@ -105,10 +112,23 @@ class HistoryBackfill:
     def save_cursors(self, advanced: DataFrame) -> None:
         self.cursors.upsert(advanced.where(F.col("periods_done") > 0))
 
-    def _record(self, starts: DataFrame, answers: DataFrame) -> None:
-        self.refused.insert_absent(answers.where(history.is_refused()))
-        with staged(backfill.advance_cursors(starts, answers, self.settings.today)) as advanced:
-            self.save_cursors(advanced)
+    def _run_tier(self, starts: DataFrame, tier: Tier) -> None:
+        """After a device's first unfinished period its later ones are still fetched, but its cursor stays."""
+        today, starts = self.settings.today, starts.where(F.col("granularity") == tier.granularity)
+        periods = self.settings.requests_per_window // (len(METRIC_GROUPS) if tier.is_intraday else 1)
+        with ExitStack() as stages:
+            for length in backfill.window_lengths(starts, today, periods):
+                with stages.pop_all(), self.fetched(self.requests(starts, length)) as answers:
+                    together(
+                        starts.sparkSession,
+                        partial(self.topics.publish, _messages(tier, answers), f"{tier.name}-{uuid.uuid4().hex}"),
+                        partial(self.refused.insert_absent, answers.where(history.is_refused())),
+                    )
+                    advanced = backfill.advance_cursors(starts, answers, today, "start_day", "is_unbroken")
+                    progress = stages.enter_context(staged(advanced))
+                self.save_cursors(progress.where("is_unbroken"))
+                is_unbroken = F.col("is_unbroken") & (F.col("periods_done") == length)
+                starts = backfill.after_window(progress.withColumn("is_unbroken", is_unbroken), length)
 
 
 def _messages(tier: Tier, answers: DataFrame) -> DataFrame:
@@ -126,7 +146,7 @@ def response_journal(root: Location) -> Journal:
 
 
 def cursor_table(root: Location) -> ParquetTable:
-    table = ParquetTable(root / "cursors", schemas.CURSOR, HashBuckets("granularity", 16), backfill.CURSOR_KEY)
+    table = ParquetTable(root / "cursors", schemas.CURSOR, HashBuckets("granularity", 16), CURSOR_KEY)
     table.ensure()
     return table
 
@@ -136,7 +156,7 @@ def refused_response_table(root: Location) -> ChunkedTable:
     table = ChunkedTable(
         root / "quarantine" / "history",
         schemas.schema(schemas.HISTORY_RESPONSE, verdict=schemas.STRING, error=schemas.STRING),
-        DayChunks(1, seconds="unix_seconds(fetched_at)"),
+        DayChunks(1, "unix_seconds(fetched_at)"),
         key=(*REQUEST_KEY, "response_id"),
     )
     table.ensure()

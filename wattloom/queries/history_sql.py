@@ -24,7 +24,7 @@ requests AS (
     SELECT *, unnest(CASE WHEN granularity = 1 THEN generate_series(1, 9) ELSE [0] END)::INTEGER AS metric_group
     FROM periods)"""
 
-_ANSWERS = f"""{HISTORY_RESPONSES}, {_REQUESTS},
+ANSWERS = f"""{HISTORY_RESPONSES}, {_REQUESTS},
 answers AS (
     SELECT * FROM verdicts SEMI JOIN requests USING ({_REQUEST})
     QUALIFY row_number() OVER (PARTITION BY {_REQUEST} ORDER BY response_id DESC) = 1),
@@ -96,7 +96,7 @@ FROM requests LEFT JOIN last_tries USING ({_REQUEST})
 """
 
 ADVANCE_CURSORS = f"""
-WITH {_ANSWERS},
+WITH {ANSWERS},
 outcomes AS (
     SELECT device_sn, granularity, period_label, bool_and(verdict IS NOT DISTINCT FROM 'ok') AS finished
     FROM requests LEFT JOIN answers USING ({_REQUEST}) GROUP BY ALL),
@@ -108,17 +108,17 @@ FROM starts LEFT JOIN progress USING (device_sn, granularity) GROUP BY device_sn
 """
 
 INGEST_HISTORY_INTRADAY = f"""
-WITH {_ANSWERS}
+WITH {ANSWERS}
 SELECT * EXCLUDE (topic) FROM {_stitched(METRIC_COLUMNS, "released.granularity = 1")}
 """
 
 INGEST_HISTORY_PERIODS = f"""
-WITH {_ANSWERS}
+WITH {ANSWERS}
 SELECT * FROM {_stitched(TOTAL_COLUMNS, "released.granularity > 1")}
 """
 
 RUN_COLLECTOR = f"""
-WITH {_ANSWERS}, {LIVE_POLLS},
+WITH {ANSWERS}, {LIVE_POLLS},
 published AS (
     SELECT 'h' || granularity || '_data' AS topic, device_sn FROM released
     GROUP BY granularity, device_sn, period_label, time_text

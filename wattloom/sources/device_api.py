@@ -37,11 +37,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Answer = tuple[int | None, str | None]
 Transport = Callable[[str, Mapping[str, str], Mapping[str, object]], Answer]
+# Makes a call, given its endpoint, its body and which attempt it is.
+Session = Callable[[str, Mapping[str, object], int], Answer]
 
 DEVICES_PER_POLL = 40
 
 _TIMEOUT_SECONDS = 30
+_SIGN_IN_ATTEMPTS = 4
 _REQUESTS_PER_TOKEN = 256
+_REQUESTS_PER_TASK = 1_024
 _GROUPS_PER_BUCKET = 64
 
 
@@ -59,6 +63,10 @@ def post_json(url: str, headers: Mapping[str, str], body: Mapping[str, object])
         return None, None
 
 
+def _is_busy(status: int | None) -> bool:
+    return status is None or status == http.HTTPStatus.TOO_MANY_REQUESTS or status >= 500
+
+
 @dataclass(frozen=True)
 class Credentials:
     app_id: str
@@ -78,13 +86,18 @@ class Credentials:
 
 @dataclass(frozen=True)
 class DeviceApi:
-    """Calls the service from `tasks` Spark tasks (by default one per core), each with `threads` open calls."""
+    """Calls the service from Spark tasks, each with `threads` open calls.
+
+    By default tasks are small, so that a lost one repeats few calls; `tasks` fixes their number, which bounds the
+    load on the service. After an answer that says it is busy, a thread waits `pause_seconds`, doubled per attempt.
+    """
 
     base_url: str
     credentials: Credentials
     transport: Transport = post_json
     tasks: int | None = None
     threads: int = 4
+    pause_seconds: float = 1.0
 
     def poll(self, devices: DataFrame, sweep_no: int, group_size: int = DEVICES_PER_POLL) -> DataFrame:
         """Ask for every device's current snapshot. Poll ids rise from one `sweep_no` to the next."""
@@ -94,16 +107,18 @@ class DeviceApi:
 
     def fetch(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
         """Make each history request once. A response's id is the nanosecond of its arrival."""
-        return self._call_for_each(requests, REQUEST_KEY, self._history, HISTORY_RESPONSE)
+        return self._call_for_each(requests, REQUEST_KEY, partial(self._history, attempt), HISTORY_RESPONSE)
 
     def sign_in(self) -> str | None:
-        """A fresh access token, or None while the service is unavailable. Wrong credentials are an error."""
+        """A fresh access token, or None if the service stays unavailable. Wrong credentials are an error."""
         who = self.credentials
         url = f"{self.base_url}/v1.0/account/token?{urllib.parse.urlencode({'appId': who.app_id})}"
-        status, text = self.transport(
-            url, {}, {"appSecret": who.app_secret, "email": who.email, "password": who.password_sha256}
-        )
-        if status is None or status == 429 or status >= 500:
+        body = {"appSecret": who.app_secret, "email": who.email, "password": who.password_sha256}
+        for attempt in range(1, _SIGN_IN_ATTEMPTS + 1):
+            status, text = self._post(url, {}, body, attempt)
+            if not _is_busy(status):
+                break
+        else:
             return None
         try:
             token = json.loads(text)["accessToken"]
@@ -113,23 +128,38 @@ class DeviceApi:
             raise PermissionError(f"the device service granted no access token (status {status})")
         return token
 
-    def _call(self, token: str | None, endpoint: str, body: Mapping[str, object]) -> dict:
-        url = f"{self.base_url}/v1.0/device/{endpoint}"
-        status, text = self.transport(url, {"Authorization": f"bearer {token}"}, body) if token else (None, None)
-        return {"fetched_at": datetime.now(UTC), "http_status": status, "payload": text}
+    def _post(self, url: str, headers: Mapping[str, str], body: Mapping[str, object], attempt: int) -> Answer:
+        status, text = self.transport(url, headers, body)
+        if _is_busy(status):
+            time.sleep(self.pause_seconds * 2 ** (attempt - 1))
+        return status, text
 
-    def _latest(self, token: str | None, group: dict) -> dict:
-        return group | self._call(token, "latest", {"deviceList": group["device_list"]})
-
-    def _history(self, token: str | None, request: dict) -> dict:
+    def _session(self) -> Session:
+        """Sign in. If that fails, every call of the session is answered with the failure, so that it is landed."""
+        try:
+            token = self.sign_in()
+        except PermissionError as refusal:
+            answer = (int(http.HTTPStatus.UNAUTHORIZED), f"sign-in failed: {refusal}")
+            return lambda *request: answer
+        if token is None:
+            return lambda *request: (None, "sign-in failed: the device service is unavailable")
+        headers = {"Authorization": f"bearer {token}"}
+        return lambda path, body, attempt: self._post(f"{self.base_url}/v1.0/device/{path}", headers, body, attempt)
+
+    @staticmethod
+    def _latest(session: Session, group: dict) -> dict:
+        return group | _response(session("latest", {"deviceList": group["device_list"]}, 1))
+
+    @staticmethod
+    def _history(attempt: int, session: Session, request: dict) -> dict:
         period = {"startAt": request["period_label"], "endAt": request["period_label"]}
         body = {"deviceSn": request["device_sn"], "granularity": request["granularity"], **period}
         if request["measure_points"]:
             body["measurePoints"] = request["measure_points"].split(",")
-        return request | self._call(token, "history", body) | {"response_id": time.time_ns()}
+        return request | _response(session("history", body, attempt)) | {"response_id": time.time_ns()}
 
     def _call_for_each(
-        self, requests: DataFrame, key: Sequence[str], call: Callable[[str | None, dict], dict], schema: StructType
+        self, requests: DataFrame, key: Sequence[str], call: Callable[[Session, dict], dict], schema: StructType
     ) -> DataFrame:
         arrow_schema = to_arrow_schema(schema)
 
@@ -137,13 +167,19 @@ class DeviceApi:
             pending = (request for batch in batches for request in batch.to_pylist())
             with ThreadPoolExecutor(self.threads) as pool:
                 for portion in batched(pending, _REQUESTS_PER_TOKEN):
-                    responses = pool.map(partial(call, self.sign_in()), portion)
+                    responses = pool.map(partial(call, self._session()), portion)
                     yield pa.RecordBatch.from_pylist(list(responses), arrow_schema)
 
-        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        tasks = self.tasks or max(cores, math.ceil(requests.count() / _REQUESTS_PER_TASK))
         return requests.repartition(tasks, *key).mapInArrow(fetch, schema)
 
 
+def _response(answer: Answer) -> dict:
+    status, text = answer
+    return {"fetched_at": datetime.now(UTC), "http_status": status, "payload": text}
+
+
 def device_groups(devices: DataFrame, group_size: int = DEVICES_PER_POLL) -> DataFrame:
     """Divide the fleet into lists of at most `group_size` serials, nearly all of them full.
 
