@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from tests.builders import ABSENT, body, entry, history_payload, live_payload, point, record, required_points
 
 _GOOD_LIVE = live_payload(entry())
@@ -115,6 +117,9 @@ HISTORY_CASES: dict[str, tuple[str | None, str]] = {
     "unknown metric": (_with_item(point("ratedPower")), "unknown_metric"),
     "unknown metric before bad value": (history_payload(record("1", point(value="x"), point("X"))), "unknown_metric"),
     **{f"value {value!r}": (_with_item(point(value=value)), "bad_value") for value in (None, "", "1d", True, [1])},
+    "deeply nested value": (history_payload(record("1", point(value=json.loads("[" * 40 + "]" * 40)))), "bad_value"),
+    "member after a nested value": (history_payload(record("1", point(value=[1], zone=[2]))), "bad_shape"),
+    "record member after a nested value": (history_payload(record("1", point(value=[1]), more=[[[1]]])), "bad_shape"),
     "only a nested value": (history_payload(record("1", point(value={"a": [1]}))), "bad_value"),
 }
 

@@ -44,14 +44,10 @@ class Shape:
         return F.from_json(text, self.read_as, _STANDARD_JSON)
 
 
-def _in_brackets(depth: int) -> str:
-    """Matches the members of an object or the element of a list, with their brackets."""
-    return f"<(?:[^<>]++|{_in_brackets(depth - 1)})*+>" if depth else "<[^<>]*+>"
-
-
 TEXT = Shape("string", "STRING")
 FLAG = Shape("boolean", "BOOLEAN")
-ANYTHING = Shape("variant", rf"[A-Z]++(?:\([0-9,]++\)|{_in_brackets(depth=8)})?")
+# No pattern can pair brackets to any depth, so after a list or object this may also swallow the members that follow.
+ANYTHING = Shape("variant", r"[A-Z]++(?:\([0-9,]++\)|(?s:<.*>))?")
 # May be spelt differently from one element to the next, so each is judged by `whole_number`.
 WHOLE_NUMBER = Shape("variant", r"(?:BIGINT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\)|STRING|VARIANT)")
 

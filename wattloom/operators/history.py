@@ -13,12 +13,15 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.catalog import API_NAMES, HISTORY_METRICS, METRICS, PERIOD_METRICS
+from wattloom.catalog import API_NAMES, HISTORY_METRICS, METRIC_COLUMNS, METRICS, PERIOD_METRICS
 from wattloom.functions import strict_json as strict
 from wattloom.functions.columns import all_of, none_null, translate
-from wattloom.functions.numbers import is_finite, parse_decimal
+from wattloom.functions.epochs import first_second
+from wattloom.functions.labels import parse_label
+from wattloom.functions.numbers import is_finite, parse_decimal, parse_digits
 from wattloom.operators.frames import Steps, derive, spread, widen
 from wattloom.operators.live import HTTP_OK
+from wattloom.tiers import BACKFILL, INTRADAY, TIERS
 
 OK = "ok"
 
@@ -29,6 +32,9 @@ _ITEM = strict.Shape(
 _RECORDS = strict.list_of(strict.object_of(time=strict.TEXT, itemList=strict.list_of(_ITEM)))
 _TEXT_MEMBERS = ("code", "msg", "requestId", "deviceSn", "deviceType")
 
+_NAME_OF_COLUMN = {metric.column: metric.api_name for metric in METRICS}
+_PERIOD_ALIASES = {metric.api_name: _NAME_OF_COLUMN[metric.column] for metric in PERIOD_METRICS}
+
 
 def _read_header(document: Column) -> Column:
     """Who the envelope is about; null unless every member outside the records is as it must be."""
@@ -62,6 +68,18 @@ def _null_members(payload: Column, document: Column) -> Column:
     return F.when(payload.contains("null"), F.filter(members, lambda member: member["value"].isNull())["key"])
 
 
+def _has_only_known_members(document: Column) -> Column:
+    """Whether records and items have no other members than their own, which a nested value can hide in a signature."""
+    records = F.try_variant_get(document, "$.dataList", "array<map<string, variant>>")
+    items = F.try_variant_get(document, "$.dataList", "array<struct<itemList: array<map<string, variant>>>>")
+
+    def all_within(objects: Column, names: list[str]) -> Column:
+        return F.size(F.array_except(F.flatten(F.transform(objects, F.map_keys)), F.lit(names))) == 0
+
+    item_members = ["key", "name", "unit", "value"]
+    return all_within(records, ["time", "itemList"]) & all_within(F.flatten(items["itemList"]), item_members)
+
+
 def _read_record(record: Column) -> Column:
     return F.struct(record["time"].alias("time"), F.transform(record["itemList"], _read_item).alias("items"))
 
@@ -90,6 +108,7 @@ def _judging_steps() -> Steps:
     is_object = document.isNotNull() & payload.rlike(r"\A\s*+\{")
     is_shaped = (
         _RECORDS.fits(F.col("_signature"))
+        & (~F.col("_signature").rlike("value: (?:ARRAY|OBJECT)<") | _has_only_known_members(document))
         & F.forall(records, lambda record: none_null(record["time"], record["items"]))
         & F.forall(faulty, F.isnotnull)
         & ~F.arrays_overlap("_nulls", F.lit(["key", "name"])).eqNullSafe(True)
@@ -197,13 +216,8 @@ def stitch_periods(answers: DataFrame, metrics: Sequence[str]) -> DataFrame:
     withheld = F.bool_or(is_refused()).over(Window.partitionBy(*keys))
     requested = answers.withColumnRenamed("device_sn", "requested_sn")
     released = requested.withColumn("withheld", withheld).where(~F.col("withheld"))
-    name_of = {metric.column: metric.api_name for metric in METRICS}
-    wide = _stitch(
-        _parts(released, keys, rank="metric_group"),
-        keys,
-        columns={name_of[column]: column for column in metrics},
-        aliases={metric.api_name: name_of[metric.column] for metric in PERIOD_METRICS},
-    )
+    columns = {_NAME_OF_COLUMN[column]: column for column in metrics}
+    wide = _stitch(_parts(released, keys, rank="metric_group"), keys, columns, _PERIOD_ALIASES)
     return wide.selectExpr(*keys, "envelope.*", "time as collection_time", *metrics)
 
 
@@ -211,7 +225,35 @@ def stitch_under_api_names(judged: DataFrame) -> DataFrame:
     """Wide rows from all intraday responses ever landed, with the service's own names as columns."""
     intraday = judged.where(F.col("envelope.granularity") == 1)
     parts = _parts(intraday, ["envelope.device_sn"], rank="response_id")
-    # However often a day was fetched, only the last record with the same list of names can matter.
-    distinct = parts.groupBy("device_sn", "time", "part.names").agg(F.max("part").alias("part"))
-    wide = _stitch(distinct, ["device_sn"], columns=dict(zip(API_NAMES, API_NAMES)), aliases={})
+    wide = _stitch(_last_versions(parts, ["device_sn"]), ["device_sn"], dict(zip(API_NAMES, API_NAMES)), aliases={})
     return wide.selectExpr("envelope.*", "time as ts", *API_NAMES)
+
+
+def stitch_lake_rows(judged: DataFrame) -> DataFrame:
+    """Lake rows of all tiers from all responses ever landed. For each column the last value of a key counts."""
+    keys = ["device_sn", "granularity"]
+    parts = _parts(judged, [f"envelope.{name}" for name in keys], rank="response_id")
+    placed = parts.withColumn("time", _epoch_of(F.col("time"), F.col("granularity"))).where(F.isnotnull("time"))
+    wide = _stitch(_last_versions(placed, keys), keys, dict(zip(API_NAMES, METRIC_COLUMNS)), _PERIOD_ALIASES)
+    source = F.when(F.col("envelope.granularity") == INTRADAY.granularity, BACKFILL)
+    return wide.select("envelope.*", F.col("time").alias("collection_time"), source.alias("source"), *METRIC_COLUMNS)
+
+
+def unplaced_records(judged: DataFrame) -> DataFrame:
+    """The records that `stitch_lake_rows` leaves out, as JSON, with the `reason`: bad_granularity or bad_time."""
+    granularity = F.col("envelope.granularity")
+    records = judged.select("*", F.posexplode("records").alias("record_no", "record"))
+    reason = F.when(granularity.isin([tier.granularity for tier in TIERS]), "bad_time").otherwise("bad_granularity")
+    return records.where(_epoch_of(F.col("record.time"), granularity).isNull()).withColumns(
+        {"device_sn": F.col("envelope.device_sn"), "reason": reason, "record": F.to_json("record")}
+    )
+
+
+def _last_versions(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """However often a period was fetched, only the last record with the same list of names can matter."""
+    return parts.groupBy(*keys, "time", "part.names").agg(F.max("part").alias("part"))
+
+
+def _epoch_of(time: Column, granularity: Column) -> Column:
+    of_label = first_second(parse_label(time, granularity))
+    return F.when(granularity == INTRADAY.granularity, parse_digits(time)).otherwise(of_label)

@@ -1,16 +1,19 @@
 """The loading and syncing queries, stated in DuckDB's SQL."""
 
-from wattloom.catalog import TOTAL_COLUMNS
+from wattloom.catalog import METRIC_COLUMNS, TOTAL_COLUMNS
 from wattloom.queries.common_sql import (
     ALL_METRICS,
     COLLAPSED_TOTALS,
     HAS_KEY,
+    HISTORY_RESPONSES,
     IDENTITY,
+    LIVE_POLLS,
     MESSAGES,
     READINGS,
     TOTALS,
     each,
     epoch_at,
+    label_start,
     live_envelopes,
     newest_messages,
 )
@@ -100,3 +103,28 @@ WITH {COLLAPSED_TOTALS}
 SELECT * FROM serving_totals
 UNION ALL SELECT tier, {_TIME}, * EXCLUDE (tier) FROM totals ANTI JOIN serving_totals USING ({_TIER_KEY})
 """
+
+
+def _last_sent(metric: str) -> str:
+    is_stored = "true" if metric in TOTAL_COLUMNS else "own_granularity = 1"
+    return f"arg_max(metric_value, place) FILTER (metric = '{metric}' AND {is_stored}) AS {metric}"
+
+
+REBUILD_FROM_RESPONSES = f"""
+WITH {HISTORY_RESPONSES}, {LIVE_POLLS},
+timed AS (
+    SELECT *, [response_id, record_no, item_no] AS place,
+           CASE WHEN own_granularity <> 1 THEN epoch({label_start("time_text", "own_granularity")})::BIGINT
+                WHEN regexp_full_match(time_text, '[0-9]+') THEN try_cast(time_text AS BIGINT) END AS collection_time
+    FROM history_items),
+stitched AS (
+    SELECT 'h' || own_granularity AS tier, own_sn AS device_sn, arg_max(own_type, response_id) AS device_type,
+           NULL::INTEGER AS device_state, collection_time, own_granularity AS granularity,
+           CASE WHEN own_granularity = 1 THEN 'backfill' END AS source, {", ".join(map(_last_sent, METRIC_COLUMNS))}
+    FROM timed WHERE collection_time IS NOT NULL GROUP BY own_granularity, own_sn, collection_time),
+polled AS (
+    SELECT 'h1' AS tier, device_sn, device_type, device_state, collection_time, NULL, 'realtime', {ALL_METRICS}
+    FROM entries WHERE fault IS NULL
+    QUALIFY row_number() OVER (PARTITION BY device_sn, collection_time ORDER BY id DESC, entry_no DESC) = 1)
+FROM stitched ANTI JOIN polled USING ({_TIER_KEY}) UNION ALL FROM polled
+"""
