@@ -20,8 +20,12 @@ from wattloom.tiers import DAILY, INTRADAY
 NOON = MIDNIGHT + 12 * HOUR
 
 
+def _fleet(spark, *serials: str):
+    return make.frame(spark, ({"device_sn": serial} for serial in serials), schemas.DEVICE)
+
+
 def test_misspelt_serial_is_matched_only_to_a_single_listed_one(spark):
-    fleet = make.frame(spark, ({"device_sn": serial} for serial in ("AB1", "CD2", "cd2")), schemas.DEVICE)
+    fleet = _fleet(spark, "AB1", "CD2", "cd2")
     stored = [("AB1", 1), ("ab1 ", 1), ("ab1 ", 2), ("Cd2", 1), ("EF3", 1), (None, 1)]
     found = keys.match_unlisted_serials(fleet, make.readings(spark, *(reading(*key) for key in stored)))
     assert tuples(found, "device_sn", "listed_sn", "readings", "clashes") == [
@@ -58,13 +62,28 @@ def test_daily_totals_are_derived_only_for_finished_days_without_a_stated_one(sp
     counter = {MIDNIGHT - DAY - 1: 1.0, MIDNIGHT - 9: 4.0, MIDNIGHT - 8: 0.0, MIDNIGHT - 7: math.nan, MIDNIGHT: 2.0}
     intraday = make.readings(spark, *(reading("A", time, **{DAILY_PRODUCTION: kwh}) for time, kwh in counter.items()))
     for _ in range(2):
-        repair.fill_daily_totals(FrozenTable(intraday), daily, date(2026, 9, 1), today=date(2026, 10, 3))
+        repair.fill_daily_totals(FrozenTable(intraday), daily, _fleet(spark), today=date(2026, 10, 3))
     assert tuples(daily.read(), "collection_time", PRODUCTION, "source") == [
         (MIDNIGHT - 2 * DAY, None, None),
         (MIDNIGHT - DAY, 4.0, "derived"),
     ]
 
 
+def test_daily_totals_reach_back_without_limit_and_count_a_misspelt_device_once(spark, root):
+    daily = Warehouse(root).lake[DAILY]
+    daily.append(make.frame(spark, [reading("AB", 0), reading(" ab", DAY)], schemas.PERIOD_TOTAL))
+    counters = [("ab", 5, 1.0), ("AB", DAY, 2.0), ("ab", 2 * DAY + 1, 4.0), ("AB", 2 * DAY, 3.0)]
+    intraday = make.readings(spark, *(reading(*key, **{DAILY_PRODUCTION: kwh}) for *key, kwh in counters))
+    for since, expected in ((date(1971, 1, 1), []), (None, [("AB", 2 * DAY, 4.0)])):
+        repair.fill_daily_totals(FrozenTable(intraday), daily, _fleet(spark, "AB"), date(2026, 10, 3), since)
+        assert tuples(daily.read().where("source = 'derived'"), *schemas.KEY, PRODUCTION) == expected
+
+
+def test_balance_of_no_totals_still_has_its_fleet_row(spark):
+    balance = energy.balance_rollup(_fleet(spark, "A"), make.frame(spark, [], schemas.PERIOD_TOTAL))
+    assert tuples(balance) == [("fleet", "all", "all", 0, 0, None, None, None, None, None)]
+
+
 def test_availability_is_split_at_midnight_and_does_not_cover_silence(spark):
     states = {MIDNIGHT - 600: 2, MIDNIGHT + 100: None, MIDNIGHT + 400: 1, NOON: 3}
     rows = make.readings(spark, *(reading("A", time, device_state=state) for time, state in states.items()))

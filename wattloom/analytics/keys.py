@@ -19,27 +19,34 @@ from wattloom.sources.scratch import materialize
 _RESET_BEFORE = date(2001, 1, 1)
 
 
+def _unlisted(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """The rows whose serial is outside the fleet, with the `listed_sn` that it misspells, if there is exactly one."""
+    spelling = F.upper(F.regexp_replace("device_sn", r"[ \t\r\n]", "")).alias("spelling")
+    listed = devices.groupBy(spelling).agg(F.when(F.count("*") == 1, F.min("device_sn")).alias("listed_sn"))
+    outside = rows.join(devices, "device_sn", "left_anti")
+    return outside.select("*", spelling).join(listed, "spelling", "left").drop("spelling")
+
+
+def with_listed_serials(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """The rows with each misspelt serial replaced by the listed one."""
+    misspelt = materialize(_unlisted(rows.select("device_sn").distinct(), devices).dropna())
+    matched = lookup(rows, misspelt, ["device_sn"], "left")
+    return matched.withColumn("device_sn", F.coalesce("listed_sn", "device_sn")).select(rows.columns)
+
+
 def match_unlisted_serials(devices: DataFrame, readings: DataFrame) -> DataFrame:
     """Each reporting serial outside the fleet, with the one listed serial that differs only in case and spacing.
 
     `listed_sn` is null where there is none or more than one. `clashes` counts the readings at whose time the
     listed device has a reading of its own, so that renaming them would repeat a key.
     """
-    spelling = F.upper(F.regexp_replace("device_sn", r"[ \t\r\n]", "")).alias("spelling")
-    listed = devices.groupBy(spelling).agg(F.when(F.count("*") == 1, F.min("device_sn")).alias("listed_sn"))
     keys = keyed(readings).select(*KEY)
-    unlisted = materialize(
-        keys.groupBy("device_sn")
-        .agg(
-            F.count("*").alias("readings"),
-            F.min(reading_time()).alias("first_time"),
-            F.max(reading_time()).alias("last_time"),
-        )
-        .join(devices, "device_sn", "left_anti")
-        .select("*", spelling)
-        .join(listed, "spelling", "left")
-        .select("device_sn", "listed_sn", "readings", "first_time", "last_time")
+    reporting = keys.groupBy("device_sn").agg(
+        F.count("*").alias("readings"),
+        F.min(reading_time()).alias("first_time"),
+        F.max(reading_time()).alias("last_time"),
     )
+    unlisted = materialize(_unlisted(reporting, devices).select("device_sn", "listed_sn", *reporting.columns[1:]))
     renamed = lookup(keys, unlisted.select("device_sn", "listed_sn").dropna(), ["device_sn"])
     corrected_key = ["listed_sn", "collection_time"]
     clashes = renamed.join(keys.toDF(*corrected_key), corrected_key).groupBy("device_sn").count()

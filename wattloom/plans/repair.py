@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.analytics.keys import with_listed_serials
 from wattloom.catalog import DAILY_PRODUCTION, METRIC_COLUMNS, PRODUCTION
 from wattloom.functions.columns import packed
-from wattloom.functions.epochs import DAY, epoch_of, floor_to
+from wattloom.functions.epochs import DAY, EARLIEST, epoch_of, floor_to
 from wattloom.functions.numbers import is_finite
-from wattloom.functions.readings import latest, reading_time
+from wattloom.functions.readings import reading_time
 from wattloom.operators.frames import conform
 from wattloom.operators.keyed import keyed
 from wattloom.operators.pruning import near
@@ -54,17 +55,25 @@ def patch_intraday(warehouse: Warehouse, source: MessageSource) -> DataFrame:
     return changes.select(*KEY, "action", "values_added")
 
 
-def fill_daily_totals(intraday: ReadableTable, daily: TierTable, first_day: date, today: date) -> None:
+def fill_daily_totals(
+    intraday: ReadableTable, daily: TierTable, devices: DataFrame, today: date, since: date | None = None
+) -> None:
     """Give each finished day that has readings but no stated total the highest value of its daily counter.
 
-    Such rows have the source `derived`. A total that the service states later replaces them like any other.
+    Readings and totals under a misspelt serial count as those of the listed device. The new rows have the source
+    `derived`, and a total that the service states later replaces them. With `since`, earlier days are not read.
     """
-    readings = keyed(intraday.read_between(epoch_of(first_day), epoch_of(today))).where(is_finite(DAILY_PRODUCTION))
+    span = (epoch_of(since) if since else EARLIEST, epoch_of(today))
+    counters = keyed(intraday.read_between(*span)).where(is_finite(DAILY_PRODUCTION))
+    readings = with_listed_serials(counters.select(*KEY, "device_type", DAILY_PRODUCTION), devices)
+    stated = with_listed_serials(daily.read_between(*span).select(*KEY), devices)
+    typed = F.when(F.isnotnull("device_type"), F.struct(reading_time(), "device_type"))
     totals = readings.groupBy("device_sn", floor_to(reading_time(), DAY).alias("day_start")).agg(
-        latest(F.col("device_type")).alias("device_type"),
+        F.max(typed)["device_type"].alias("device_type"),
         F.max(DAILY_PRODUCTION).alias(PRODUCTION),
         F.lit(DAILY.granularity).alias("granularity"),
         F.lit(DERIVED).alias("source"),
     )
-    with staged(conform(totals.withColumnRenamed("day_start", "collection_time"), DAILY.lake_schema)) as rows:
+    unstated = keyed(totals.withColumnRenamed("day_start", "collection_time")).join(stated, list(KEY), "left_anti")
+    with staged(conform(unstated, DAILY.lake_schema)) as rows:
         daily.insert_absent(rows)

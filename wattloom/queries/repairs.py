@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.analytics import keys
 from wattloom.catalog import PRODUCTION
-from wattloom.operators.backfill import DEFAULT_STARTS
 from wattloom.operators.keyed import keyed
 from wattloom.operators.pruning import near
 from wattloom.plans import repair
@@ -41,6 +40,6 @@ def fill_daily_totals(spark: SparkSession, folder: str, now: datetime = SNAPSHOT
     """Derive the daily totals that the service never stated from intraday readings, and return them as stored."""
     snapshot = Snapshot(spark, folder)
     daily = restore(snapshot, lake=[DAILY]).lake[DAILY]
-    repair.fill_daily_totals(FrozenTable(snapshot.lake()), daily, DEFAULT_STARTS[DAILY.granularity], now.date())
+    repair.fill_daily_totals(FrozenTable(snapshot.lake()), daily, snapshot.table("devices"), now.date())
     added = keyed(daily.read()).join(snapshot.lake(DAILY), list(KEY), "left_anti")
     return added.select(*KEY, "device_type", "granularity", "source", PRODUCTION)

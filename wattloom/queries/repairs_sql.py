@@ -16,10 +16,11 @@ from wattloom.queries.common_sql import (
 
 _KEY = "device_sn, collection_time"
 _SPELLING = r"upper(regexp_replace(device_sn, '[ \t\r\n]', '', 'g'))"
+_LISTED = f"""listed AS (
+    SELECT {_SPELLING} AS spelling, min(device_sn) AS listed_sn FROM devices GROUP BY ALL HAVING count(*) = 1)"""
 
 MATCH_MISSPELT_SERIALS = f"""
-WITH {READINGS},
-listed AS (SELECT {_SPELLING} AS spelling, min(device_sn) AS listed_sn FROM devices GROUP BY ALL HAVING count(*) = 1),
+WITH {READINGS}, {_LISTED},
 unlisted AS (SELECT {_KEY}, {_SPELLING} AS spelling FROM readings ANTI JOIN devices USING (device_sn)),
 own AS (SELECT device_sn AS listed_sn, collection_time, true AS is_taken FROM readings)
 SELECT device_sn, listed_sn, count(*) AS readings, min(collection_time) AS first_time,
@@ -49,16 +50,22 @@ SELECT {_KEY}, if(kept.source IS NULL, 'insert', 'patch') AS action,
 FROM {newest_messages("topic = 'h1_data'")} AS sent LEFT JOIN lake_readings AS kept USING ({_KEY})
 WHERE action = 'insert' OR values_added > 0"""
 
+
+def _under_listed_serials(rows: str) -> str:
+    return f"""(
+    SELECT stored.* REPLACE (coalesce(listed_sn, device_sn) AS device_sn)
+    FROM {rows} stored LEFT JOIN listed ON spelling = {_SPELLING})"""
+
+
 FILL_DAILY_TOTALS = f"""
-WITH {READINGS},
+WITH {READINGS}, {_LISTED},
 derived AS (
     SELECT device_sn, {floor_to("collection_time", 86400)} AS day_start,
-           arg_max(device_type, collection_time) AS device_type, max(daily_active_production) AS kwh
-    FROM readings
-    WHERE isfinite(daily_active_production)
-      AND collection_time >= {epoch_at("2026-04-01")} AND collection_time < {epoch_at("2026-10-03")}
-    GROUP BY device_sn, day_start)
+           arg_max(device_type, (collection_time, device_type)) AS device_type, max(daily_active_production) AS kwh
+    FROM {_under_listed_serials("readings")}
+    WHERE isfinite(daily_active_production) AND collection_time < {epoch_at("2026-10-03")}
+    GROUP BY device_sn, day_start),
+stated AS (SELECT device_sn, collection_time AS day_start FROM {_under_listed_serials("lake_totals")} WHERE tier = 'h2')
 SELECT device_sn, day_start AS collection_time, device_type, 2 AS granularity, 'derived' AS source,
        kwh AS total_active_production
-FROM derived ANTI JOIN (SELECT device_sn, collection_time AS day_start FROM lake_totals WHERE tier = 'h2')
-     USING (device_sn, day_start)"""
+FROM derived ANTI JOIN stated USING (device_sn, day_start)"""
