@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -221,11 +221,53 @@ def test_degradation_finds_planted_losses_through_seasons_weather_soiling_and_ou
             start = epoch_of(date(2018 + month // 12, month % 12 + 1, 1))
             stated.append((serial, start, 300 * conditions * mishap * (1 - loss) ** (month / 12)))
     found = {row.device_sn: row for row in degradation.degradation(_totals(spark, stated)).collect()}
-    assert found.pop("new").annual_loss is None
+    assert (found["new"].annual_loss, found.pop("new").reason) == (None, "too_few_months")
     assert {serial: row.annual_loss for serial, row in found.items()} == pytest.approx(planted, abs=0.004)
     assert all(row.annual_loss_low < row.annual_loss < row.annual_loss_high for row in found.values())
 
 
+def test_degradation_intervals_cover_planted_losses_although_the_years_grow_brighter(spark):
+    brightness, planted = [0.96, 0.99, 0.97, 1.04, 1.0, 1.05], {"a": 0.004, "b": 0.008, "c": 0.02}
+    stated = [
+        (serial, epoch_of(date(2018 + year, month + 1, 1)), 300 * light * (1 - loss) ** (year + month / 12))
+        for serial, loss in planted.items()
+        for year, light in enumerate(brightness)
+        for month in range(12)
+    ]
+    stated += [("alone", epoch_of(date(year, month, 1)), 1.0) for year in (1990, 2005) for month in range(1, 13)]
+    found = {row.device_sn: row for row in degradation.degradation(_totals(spark, stated)).collect()}
+    assert found.pop("alone").reason == "too_few_peers"
+    assert all(row.annual_loss_low < planted[serial] < row.annual_loss_high for serial, row in found.items())
+    assert found["c"].loss_against_fleet == pytest.approx(0.012, abs=0.001)
+
+
+def test_measured_sunlight_tells_ageing_from_a_brightening_site(spark):
+    random, days = np.random.default_rng(5), np.arange(4 * 365)
+    light = random.uniform(2, 6, len(days)) * 1.03 ** (days / 365)
+    mishaps = random.choice((1.0, 0.9, 0.0, 1_000.0), len(days), p=(0.6, 0.3, 0.08, 0.02))
+    stated = [("lit", int(day) * DAY, kwh) for day, kwh in zip(days, 5 * light * mishaps * 0.99 ** (days / 365))]
+    measured = [(1, date(1970, 1, 1) + timedelta(int(day)), float(light[day]) if day % 9 else -999.0) for day in days]
+    found = degradation.degradation_in_sunlight(
+        _totals(spark, [*stated, ("unplaced", 0, 1.0)]),
+        spark.createDataFrame([("lit", 1)], schemas.DEVICE_SITE),
+        spark.createDataFrame(measured, schemas.SITE_IRRADIATION),
+    )
+    assert tuples(found, "device_sn", "annual_loss", "reason") == [
+        ("lit", pytest.approx(0.01, abs=0.0005), None),
+        ("unplaced", None, "no_irradiation"),
+    ]
+
+
+def test_alarm_model_trains_on_a_bounded_draw_with_the_same_share_of_alarms(spark, monkeypatch):
+    def count_labels(_, training: DataFrame) -> list[tuple]:
+        return tuples(training.groupBy("label").count())
+
+    monkeypatch.setattr(Pipeline, "fit", count_labels)
+    labelled = make.readings(spark, *(reading("A", time, device_state=1 + (time % 5 == 0)) for time in range(10_000)))
+    drawn = dict(alarms.fit_alarm_model(labelled, max_rows=2_000))
+    assert drawn == pytest.approx({0.0: 1_600, 1.0: 400}, rel=0.15)
+
+
 def test_clipping_stops_after_ten_passes_and_keeps_a_value_exactly_on_the_limit(spark):
     voltages = {"endless": [230.0] * 50 + [300.0 * 10**power for power in range(12)], "limit": [230.1] * 9 + [240.3]}
     rows = (

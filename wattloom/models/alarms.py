@@ -12,6 +12,7 @@ from wattloom.catalog import ALARM, GRID_FREQUENCY, GRID_VOLTAGE, NORMAL, POWER
 from wattloom.functions.numbers import finite, ratio
 from wattloom.functions.readings import dc_input
 from wattloom.operators.frames import spread
+from wattloom.schemas import KEY
 from wattloom.sources.scratch import cached
 
 PROBABILITY = "alarm_probability"
@@ -37,13 +38,15 @@ def has_label() -> Column:
     return F.col("device_state").isin(NORMAL, ALARM)
 
 
-def fit_alarm_model(readings: DataFrame, seed: int = 0) -> PipelineModel:
+def fit_alarm_model(readings: DataFrame, seed: int = 0, max_rows: int = 1_000_000) -> PipelineModel:
     """A random forest whose leaves hold the share of alarms among the labelled readings that reach them.
 
-    Without any labelled reading the model answers one half.
+    Of more than `max_rows` labelled readings about that many are used. They are drawn by a hash of their key, so both
+    states keep their share. Without any labelled reading the model answers one half.
     """
     label = (F.col("device_state") == ALARM).cast("double").alias("label")
-    labelled = _with_features(readings.where(has_label())).select(label, *_USUAL_VALUES)
+    is_drawn = F.pmod(F.xxhash64(*KEY), F.lit(max(readings.where(has_label()).count(), 1))) < max_rows
+    labelled = _with_features(readings.where(has_label() & is_drawn)).select(label, *_USUAL_VALUES)
     # Alarms sit in the thin tails of voltage and frequency, which takes many bins to resolve.
     forest = RandomForestRegressor(
         predictionCol=PROBABILITY,

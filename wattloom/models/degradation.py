@@ -1,90 +1,149 @@
-"""Each device's lasting loss of yield, from year-on-year comparisons."""
+"""Each device's lasting loss of yield, from year-on-year comparisons.
+
+Each month is set against the same month of every earlier year, which cancels the seasons. The median of a device's
+changes ignores soiling and outages, which pass. What remains is ageing and weather.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.analytics.energy import production_by_day
-from wattloom.functions.numbers import sketched_median
-from wattloom.operators.frames import stack
+from wattloom.functions.numbers import finite, sketched_median
 from wattloom.operators.joins import lookup
 from wattloom.sources.scratch import materialize
 
-_YEARS_APART = range(1, 9)
-
-# With fewer devices, a month's median would be the device's own change rather than the weather's.
-_MIN_PEERS = 3
-
-# Half the width of a median's 95 percent interval, per interquartile range and square root of the count.
+# Half the width of a 95 percent interval: per standard error, and for a median per interquartile range over the
+# square root of the count.
+_ERRORS = 1.96
 _NOTCH = 1.57
 
 
-def degradation(monthly_totals: DataFrame, min_months: int = 6) -> DataFrame:
-    """The share of its yield that each device loses per year, with a 95 percent interval.
+def degradation(
+    monthly_totals: DataFrame, min_months: int = 6, min_peers: int = 3, weather_spread: float = 0.03
+) -> DataFrame:
+    """The share of its yield that each device loses per year, with a 95 percent interval, from production alone.
+
+    The fleet's median change between two months is taken out, which gives the precise `loss_against_fleet`. Adding the
+    fleet's long-run trend gives `annual_loss`. A few bright years look just like that trend, so the interval includes
+    its error, for years that vary as much as the fleet's do and by at least `weather_spread`.
 
-    Each month is set against the same month of earlier years, which cancels the seasons. The fleet's median
-    change between the same two months stands for the weather and is taken out. The median of what remains
-    ignores soiling and outages, which pass, and is the `loss_against_fleet`. Adding the fleet's own long-run
-    trend, over which weather averages out, gives `annual_loss`; the interval does not cover that trend's error.
-    Estimates are null unless `min_months` months could be compared.
+    A device needs `min_months` compared months, in each of which `min_peers` devices must have reported. Otherwise its
+    estimates are null and `reason` is too_few_months or too_few_peers.
     """
     pair = ["month", "years_apart"]
-    changes = materialize(_yearly_changes(monthly_totals))
+    month, per_device = F.col("month"), Window.partitionBy("device_sn")
+    # A device's first and last month are usually incomplete.
+    is_whole = (month > F.min(month).over(per_device)) & (month < F.max(month).over(per_device))
+    months = production_by_day(monthly_totals).withColumnRenamed("production_day", "month")
+    changes = materialize(_yearly_changes(months.withColumn("level", F.when(is_whole, F.log("production_kwh")))))
     weather = materialize(
         changes.groupBy(pair)
         .agg(sketched_median(F.col("change")).alias("fleet_change"), F.count("change").alias("peers"))
-        .where(F.col("peers") >= _MIN_PEERS)
+        .where(F.col("peers") >= max(min_peers, 1))
+    )
+    trend, trend_margin = _fleet_trend(weather, weather_spread)
+    compared = lookup(changes, weather, pair, "left", spread_by=["device_sn"])
+    estimates = _medians(compared, F.col("change") - F.col("fleet_change"), min_months)
+    return estimates.select(
+        "device_sn",
+        "months",
+        "compared_months",
+        *_annual_loss(F.col("median") + trend, F.hypot("margin", F.lit(trend_margin))),
+        _loss(F.col("median")).alias("loss_against_fleet"),
+        "reason",
     )
-    # With these weights the mean change equals the least-squares slope through all the years.
-    weight = F.col("years_apart") ** 2
-    fleet_trend = weather.agg(F.sum(F.col("fleet_change") * weight) / F.sum(weight)).first()[0] or 0.0
 
-    own_change = F.col("change") - F.coalesce("fleet_change", F.lit(fleet_trend))
-    compared = F.count_if(F.col("is_compared") & (F.col("years_apart") == 1))
-    per_device = lookup(changes, weather, pair, "left", spread_by=["device_sn"]).groupBy("device_sn")
-    estimates = per_device.agg(
-        F.count_if(F.col("years_apart") == 1).alias("months"),
-        compared.alias("compared_months"),
-        F.when(compared >= min_months, F.percentile(own_change, [0.25, 0.5, 0.75])).alias("quartiles"),
+
+def degradation_in_sunlight(
+    daily_totals: DataFrame, sites: DataFrame, irradiation: DataFrame, min_months: int = 6, min_days: int = 10
+) -> DataFrame:
+    """The same loss measured per unit of sunlight at the device's site, so that no weather can pass for ageing.
+
+    A month's yield is the upper quartile of its days' energy over irradiation, which is that of clean, working panels.
+    It needs `min_days` such days. A device needs `min_months` compared months; otherwise its estimates are null and
+    `reason` is too_few_months, or no_irradiation if none of its days has a measurement.
+    """
+    sunlight = irradiation.where(finite("irradiation") > 0).withColumnRenamed("weather_day", "production_day")
+    located = production_by_day(daily_totals).join(sites, "device_sn", "left")
+    days = located.join(sunlight, ["site_id", "production_day"], "left")
+    day_yield = F.log(F.col("production_kwh") / F.col("irradiation"))
+    months = days.groupBy("device_sn", F.trunc("production_day", "month").alias("month")).agg(
+        F.when(F.count(day_yield) >= min_days, F.percentile(day_yield, 0.75)).alias("level"),
+        F.count("irradiation").alias("measured_days"),
     )
-    lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-    margin = F.try_divide(_NOTCH * (upper - lower), F.sqrt("compared_months"))
-    return estimates.select(
+    is_measured = (F.max("measured_days") > 0).alias("is_measured")
+    return _medians(_yearly_changes(months), F.col("change"), min_months, is_measured).select(
         "device_sn",
         "months",
         "compared_months",
-        _loss(median + fleet_trend).alias("annual_loss"),
-        _loss(median + fleet_trend + margin).alias("annual_loss_low"),
-        _loss(median + fleet_trend - margin).alias("annual_loss_high"),
-        _loss(median).alias("loss_against_fleet"),
+        *_annual_loss(F.col("median"), F.col("margin")),
+        F.when(F.col("is_measured"), F.col("reason")).otherwise("no_irradiation").alias("reason"),
     )
 
 
-def _yearly_changes(monthly_totals: DataFrame) -> DataFrame:
-    """Per device, month and number of `years_apart`, the logarithmic `change` per year; null without both months."""
-    month, level = F.col("month"), F.col("level")
-    per_device = Window.partitionBy("device_sn")
-    by_month = per_device.orderBy(F.year(month) * 12 + F.month(month))
-    # A device's first and last month are usually incomplete.
-    is_whole = (month > F.min(month).over(per_device)) & (month < F.max(month).over(per_device))
-    changes = {
-        f"since_{years}": (level - F.max(level).over(by_month.rangeBetween(-12 * years, -12 * years))) / years
-        for years in _YEARS_APART
-    }
+def _yearly_changes(months: DataFrame) -> DataFrame:
+    """For each month and earlier year, `years_apart` and the `change` of `level` per year; null without any."""
+    year, level = F.year("month"), F.col("level")
+    same_month = Window.partitionBy("device_sn", F.month("month")).orderBy(year)
+    known = F.collect_list(F.when(level.isNotNull(), F.struct(year.alias("year"), level)))
+    earlier = months.withColumn("earlier", known.over(same_month.rangeBetween(Window.unboundedPreceding, -1)))
+    years_apart = year - F.col("earlier.year")
     return (
-        production_by_day(monthly_totals)
-        .withColumnRenamed("production_day", "month")
-        .withColumn("level", F.when(is_whole, F.log("production_kwh")))
-        .withColumns(changes)
-        .select(
-            "device_sn",
-            month,
-            F.coalesce(*changes).isNotNull().alias("is_compared"),
-            stack(years_apart=map(F.lit, _YEARS_APART), change=map(F.col, changes)),
-        )
+        earlier.withColumn("earlier", F.explode_outer("earlier"))
+        .withColumns({"years_apart": years_apart, "change": (level - F.col("earlier.level")) / years_apart})
+        .drop("earlier", "level")
     )
 
 
+def _fleet_trend(weather: DataFrame, least_spread: float) -> tuple[float, float]:
+    """The fleet's logarithmic change per year and its 95 percent margin, if each year's weather is independent."""
+    # With these weights the mean change equals the least-squares slope through all the years.
+    weight = F.col("years_apart") ** 2
+    trend, span = weather.agg(F.sum(F.col("fleet_change") * weight) / F.sum(weight), F.max("years_apart")).first()
+    if trend is None:
+        return 0.0, 0.0
+    steps = weather.where("years_apart = 1").groupBy(F.year("month")).agg(F.avg("fleet_change").alias("step"))
+    count, deviation = steps.agg(F.count("*"), F.stddev("step")).first()
+    measured = _student(count - 1) * deviation / math.sqrt(2) if count > 1 else 0.0
+    years = span + 1
+    return trend, max(measured, _ERRORS * least_spread) * math.sqrt(12 / (years * (years**2 - 1)))
+
+
+def _student(freedom: int) -> float:
+    """`_ERRORS` for a spread that was estimated with few degrees of freedom, by the Cornish-Fisher expansion."""
+    return _ERRORS + 2.37 / freedom + 2.82 / freedom**2 + 2.56 / freedom**3
+
+
+def _medians(changes: DataFrame, change: Column, min_months: int, *also: Column) -> DataFrame:
+    """Each device's `median` of `change` and its `margin`, or the `reason` why it has none."""
+
+    def months_with(value: Column) -> Column:
+        return F.size(F.collect_set(F.when(value.isNotNull(), F.col("month")))).cast("bigint")
+
+    compared = months_with(change)
+    quartiles = F.when(compared >= min_months, F.percentile(change, [0.25, 0.5, 0.75]))
+    reason = F.when(months_with(F.col("change")) < min_months, "too_few_months")
+    return changes.groupBy("device_sn").agg(
+        months_with(F.col("month")).alias("months"),
+        compared.alias("compared_months"),
+        quartiles[1].alias("median"),
+        F.try_divide(_NOTCH * (quartiles[2] - quartiles[0]), F.sqrt(compared)).alias("margin"),
+        reason.when(compared < min_months, "too_few_peers").alias("reason"),
+        *also,
+    )
+
+
+def _annual_loss(log_change: Column, margin: Column) -> list[Column]:
+    return [
+        _loss(log_change).alias("annual_loss"),
+        _loss(log_change + margin).alias("annual_loss_low"),
+        _loss(log_change - margin).alias("annual_loss_high"),
+    ]
+
+
 def _loss(log_change: Column) -> Column:
     return 1 - F.exp(log_change)

@@ -1,4 +1,7 @@
-"""Queries that fit a model, store it and apply it. Where there is a cut-off, later rows are held out."""
+"""Queries that fit a model, store it and apply it.
+
+Where there is a cut-off, later rows are held out. A model lasts beyond the application if `store` names a folder.
+"""
 
 from __future__ import annotations
 
@@ -13,9 +16,9 @@ from wattloom.functions.numbers import is_finite
 from wattloom.functions.readings import has_plausible_power, reading_time
 from wattloom.models import alarms, anomalies, conversion, degradation, factors, forecast, profiles
 from wattloom.operators.keyed import keyed
+from wattloom.queries.sandbox import product_location
 from wattloom.schemas import KEY
 from wattloom.sources import scratch
-from wattloom.sources.files import Location
 from wattloom.sources.snapshot import Snapshot
 from wattloom.tiers import DAILY, MONTHLY
 
@@ -23,10 +26,6 @@ READINGS_HELD_OUT_FROM = date(2026, 9, 30)
 DAYS_HELD_OUT_FROM = date(2026, 9, 1)
 
 
-def _model_location(spark: SparkSession, name: str) -> Location:
-    return scratch.new_folder(spark, "model") / name
-
-
 def fit_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's AC output as a straight line of its DC input."""
     return conversion.conversion_lines(Snapshot(spark, folder).lake())
@@ -42,48 +41,65 @@ def estimate_degradation(spark: SparkSession, folder: str) -> DataFrame:
     return degradation.degradation(Snapshot(spark, folder).lake(MONTHLY))
 
 
-def cluster_daily_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def degradation_in_sunlight(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly loss of current and retired devices per unit of sunlight measured at their sites.
+
+    Also reads the tables `archived_totals`, `device_sites` and `site_irradiation`.
+    """
+    snapshot = Snapshot(spark, folder)
+    totals = snapshot.table("lake_totals").unionByName(snapshot.table("archived_totals"))
+    sites, irradiation = snapshot.table("device_sites"), snapshot.table("site_irradiation")
+    return degradation.degradation_in_sunlight(totals.where(F.col("tier") == DAILY.name), sites, irradiation)
+
+
+def cluster_daily_profiles(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Device-days in three groups by the shape of their power curve, each with its distance from the group's mean."""
     assigned = profiles.assign_clusters(scratch.materialize(profiles.daily_profiles(Snapshot(spark, folder).lake())))
-    means = scratch.store(profiles.cluster_means(assigned), _model_location(spark, "profile_means"))
+    means = scratch.store(profiles.cluster_means(assigned), product_location(spark, store, "profile_means"))
     return profiles.with_distance(assigned, means)
 
 
-def score_reading_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def score_reading_anomalies(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """How unusual each reading's load, input, voltage and frequency are together, for its device type."""
     features = anomalies.electrical_features(Snapshot(spark, folder).lake())
-    spread = scratch.store(anomalies.fit_spread(features), _model_location(spark, "electrical_spread"))
+    spread = scratch.store(anomalies.fit_spread(features), product_location(spark, store, "electrical_spread"))
     return anomalies.anomaly_scores(features, spread)
 
 
-def forecast_daily_production(spark: SparkSession, folder: str, cutoff: date = DAYS_HELD_OUT_FROM) -> DataFrame:
+def forecast_daily_production(
+    spark: SparkSession, folder: str, cutoff: date = DAYS_HELD_OUT_FROM, store: str | None = None
+) -> DataFrame:
     """One-day-ahead forecasts from the cut-off on, by a model that has seen only earlier days."""
     cases = forecast.forecast_cases(Snapshot(spark, folder).lake(DAILY))
     held_out = F.col("forecast_day") >= cutoff
     model = forecast.ProductionForecaster.fit(cases.where(~held_out))
-    model.save(_model_location(spark, "production_forecaster.json"))
+    model.save(product_location(spark, store, "production_forecaster.json"))
     return cases.where(held_out).select(
         "device_sn", "forecast_day", "previous_kwh", "actual_kwh", model.forecast().alias("forecast_kwh")
     )
 
 
-def infer_alarm_state(spark: SparkSession, folder: str, cutoff: date = READINGS_HELD_OUT_FROM) -> DataFrame:
+def infer_alarm_state(
+    spark: SparkSession, folder: str, cutoff: date = READINGS_HELD_OUT_FROM, store: str | None = None
+) -> DataFrame:
     """The probability of an alarm for readings without a state, and for the held-out ones as a test."""
     readings = keyed(Snapshot(spark, folder).lake())
     held_out = reading_time() >= epoch_of(cutoff)
     model = alarms.fit_alarm_model(readings.where(~held_out))
-    model.save(_model_location(spark, "alarms").uri)
+    model.save(product_location(spark, store, "alarms").uri)
     role = F.when(F.isnull("device_state"), "unlabelled").when(alarms.has_label() & held_out, "test")
     scored = alarms.with_alarm_probability(readings.where(role.isNotNull()), model)
     return scored.select(*KEY, role.alias("role"), "device_state", alarms.PROBABILITY)
 
 
-def impute_output_power(spark: SparkSession, folder: str, cutoff: date = READINGS_HELD_OUT_FROM) -> DataFrame:
+def impute_output_power(
+    spark: SparkSession, folder: str, cutoff: date = READINGS_HELD_OUT_FROM, store: str | None = None
+) -> DataFrame:
     """Estimated AC output for readings that lost it, and for the held-out ones as a test."""
     readings = keyed(Snapshot(spark, folder).lake()).where(is_finite("dc_power_pv1"))
     held_out = reading_time() >= epoch_of(cutoff)
     model = conversion.PowerImputer.fit(readings.where(has_plausible_power() & ~held_out))
-    model.save(_model_location(spark, "power_imputer.json"))
+    model.save(product_location(spark, store, "power_imputer.json"))
     role = F.when(F.isnull(POWER), "missing").when(has_plausible_power() & held_out, "test")
     return readings.where(role.isNotNull()).select(
         *KEY, role.alias("role"), F.col(POWER).alias("actual_power"), model.estimate().alias("estimated_power")

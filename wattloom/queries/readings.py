@@ -1,4 +1,4 @@
-"""Queries over the intraday lake."""
+"""Queries over the intraday lake. A table that one makes lasts beyond the application if `store` names a folder."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.analytics import availability, consistency, grid, inspection, power
 from wattloom.operators.backfill import DEFAULT_STARTS
-from wattloom.queries.sandbox import SNAPSHOT_TIME
+from wattloom.queries.sandbox import SNAPSHOT_TIME, product_location
 from wattloom.sources import scratch
 from wattloom.sources.layouts import DayChunks
 from wattloom.sources.snapshot import Snapshot
@@ -59,17 +59,18 @@ def frozen_readings(spark: SparkSession, folder: str) -> DataFrame:
     return scratch.materialize(availability.frozen_runs(Snapshot(spark, folder).lake()))
 
 
-def approx_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_devices(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store one small sketch per day and estimate from those the devices active each day, week and month."""
     sketches = availability.daily_device_sketches(Snapshot(spark, folder).lake())
-    return availability.active_devices(scratch.store(sketches, scratch.new_folder(spark, "sketches") / "daily_devices"))
+    return availability.active_devices(scratch.store(sketches, product_location(spark, store, "daily_devices")))
 
 
-def downsample_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def downsample_hourly(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store one summary row per device and hour, small enough to outlive serving's week, and return the table."""
     hourly = power.hourly_summary(Snapshot(spark, folder).lake())
-    chunks = DayChunks(30, "hour_start")
-    table = ChunkedTable(scratch.new_folder(spark, "hourly"), hourly.schema, chunks, key=("device_sn", "hour_start"))
+    location = product_location(spark, store, "hourly")
+    table = ChunkedTable(location, hourly.schema, DayChunks(30, "hour_start"), key=("device_sn", "hour_start"))
+    table.ensure()
     table.append(hourly)
     return table.read()
 

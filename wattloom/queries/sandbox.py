@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.sql import SparkSession
+
 from wattloom.parallel import side_by_side
 from wattloom.sources import scratch
+from wattloom.sources.files import Location
 from wattloom.sources.snapshot import Snapshot
 from wattloom.sources.warehouse import Warehouse
 from wattloom.tiers import Tier
@@ -27,3 +30,11 @@ def restore(snapshot: Snapshot, lake: Sequence[Tier] = (), serving: Sequence[Tie
         table.ensure()
     side_by_side(snapshot.spark, lambda copy: copy[0].append(copy[1]), copies)
     return warehouse
+
+
+def product_location(spark: SparkSession, store: str | None, name: str) -> Location:
+    """Where a query keeps a model or table that it makes: in the folder `store`, or else until the application ends."""
+    location = (Location(spark, store) if store else scratch.new_folder(spark, "products")) / name
+    if location.exists():
+        raise FileExistsError(f"{location} exists already")
+    return location
