@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests import builders as make
 from tests.builders import MIDNIGHT, tuples
-from tests.fake_service import FakeService
+from tests.fake_service import ENVIRONMENT, FakeService
 from tests.waiting import wait_until
 from wattloom import cli, queries, schemas
 from wattloom.catalog import POWER
@@ -50,15 +52,19 @@ def test_readings_flow_from_the_service_to_the_command_line(spark, root, tmp_pat
     run("view status --once", "topics", "folder")
     assert tuples(DeviceStatus(root / "folder").read(), *SHOWN) == [(MIDNIGHT, 1.0)]
 
-    run("repair --now 2026-10-03T12:00", "topics", "warehouse")
+    fleet.write.parquet(f"{root}/devices")
+    run("repair --now 2026-10-03T12:00", "devices", "topics", "warehouse")
+    run("maintain --now 2026-10-03T12:00", "warehouse")
     assert tuples(warehouse.serving[DAILY].read(), "collection_time", "source") == [(MIDNIGHT - DAY, "derived")]
 
     run("maintain --now 2026-10-10T00:00", "warehouse")
-    assert tuples(warehouse.serving[INTRADAY].read(), "collection_time") == [(MIDNIGHT,)]
+    assert capsys.readouterr().out.split() == [f"{root}/warehouse/serving/h1/chunk_start=2026-10-02"]
     run("latest h3", "warehouse")
     assert "2026-10-01 00:00:00" in capsys.readouterr().out
 
-    fleet.write.parquet(f"{root}/devices")
+    run(f"rebuild --warehouse={root}/rebuilt", "state")
+    assert tuples(Warehouse(root / "rebuilt").lake[INTRADAY].read()) == tuples(warehouse.lake[INTRADAY].read())
+
     run("export", "devices", "state", "topics", "warehouse", "snapshot")
     assert not any(Snapshot(spark, f"{root}/snapshot").table(name).isEmpty() for name in TABLES)
     run("query latest_from_raw_polls", "snapshot", "output")
@@ -74,3 +80,41 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["queries"])
     purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert purposes.keys() == queries.by_name().keys() >= {"run_loader", "latest_readings"}
+
+
+def test_kafka_options_reach_the_connector(spark, root, monkeypatch):
+    monkeypatch.setattr(cli, "Loader", loader := Mock())
+    options = "--first-position latest --tolerate-loss --unkeyed --kafka-option maxOffsetsPerTrigger=5"
+    cli.main(f"load --topics kafka://example.invalid:1 --warehouse {root} {options}".split())
+    topics = loader.call_args.args[1]
+    expected = {"startingOffsets": "latest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "5"}
+    assert expected.items() <= topics.subscription("raw_data").items() and not topics.keyed
+    assert int(topics.subscription("raw_data")["minPartitions"]) > spark.sparkContext.defaultParallelism
+    with pytest.raises(SystemExit, match="is a folder"):
+        cli.main(f"load --topics {root} --warehouse {root} {options}".split())
+
+
+def test_each_tier_can_have_its_own_start(root, monkeypatch):
+    for name, value in ENVIRONMENT.items():
+        monkeypatch.setenv(name, value)
+    monkeypatch.setattr(cli, "DeviceApi", Mock())
+    monkeypatch.setattr(cli, "Collector", collector := Mock())
+    places = f"--api-url https://example.invalid --devices {root} --state {root} --topics {root}"
+    cli.main(f"collect {places} --tiers h1 h4 --since h4=2010-01-01 2026-09-01".split())
+    assert collector.call_args.args[3].default_starts == {1: date(2026, 9, 1), 4: date(2010, 1, 1)}
+
+
+def test_a_new_session_gets_the_extension_that_delta_needs(root, monkeypatch):
+    monkeypatch.setattr(SparkSession, "getActiveSession", lambda: None)
+    monkeypatch.setattr(cli, "build_session", build := Mock(side_effect=SystemExit))
+    with pytest.raises(SystemExit):
+        cli.main(["latest", "--delta", f"--warehouse={root}"])
+    assert "Delta" in build.call_args.kwargs["settings"]["spark.sql.extensions"]
+
+
+def test_a_query_keeps_its_table_in_the_given_store(spark, root, snapshots):
+    arguments = ["query", "downsample_hourly", f"--snapshot={snapshots['awkward']}", f"--store={root}"]
+    cli.main(arguments)
+    assert spark.read.parquet(f"{root}/hourly").count() > 0
+    with pytest.raises(FileExistsError):
+        cli.main(arguments)

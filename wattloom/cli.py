@@ -15,23 +15,25 @@ from wattloom import queries, schemas
 from wattloom.analytics.inspection import latest_stored
 from wattloom.operators.backfill import DEFAULT_STARTS
 from wattloom.parallel import require_success
-from wattloom.plans import load, repair, sync
+from wattloom.plans import load, repair
 from wattloom.plans.collector import Collector
 from wattloom.plans.export import export_snapshot
-from wattloom.plans.history_backfill import BackfillSettings
+from wattloom.plans.history_backfill import BackfillSettings, response_journal
 from wattloom.plans.loader import Loader, LoaderSettings
-from wattloom.plans.maintenance import maintain
+from wattloom.plans.maintenance import Upkeep, merge_small_files
+from wattloom.plans.rebuild import rebuild_lake
 from wattloom.session import build_session
-from wattloom.sources.delta import DeltaTable
+from wattloom.sources.delta import DELTA_SETTINGS, DeltaTable
 from wattloom.sources.device_api import Credentials, DeviceApi
 from wattloom.sources.files import Location
 from wattloom.sources.jdbc import Database, JdbcTable
+from wattloom.sources.layouts import DividedDays
 from wattloom.sources.snapshot import Snapshot
-from wattloom.sources.topics import FileTopics, KafkaTopics, Topics
+from wattloom.sources.topics import ConsumerSettings, FileTopics, KafkaTopics, Topics
 from wattloom.sources.warehouse import Warehouse
 from wattloom.streaming import views
-from wattloom.streaming.poller import POLL_SECONDS
-from wattloom.tiers import DAILY, INTRADAY, PERIOD_TIERS, TIERS, Tier, tier_named
+from wattloom.streaming.poller import POLL_SECONDS, poll_journal
+from wattloom.tiers import DAILY, INTRADAY, TIERS, Tier, tier_named
 
 _KAFKA_SCHEME = "kafka://"
 _JDBC_LOGIN = {"user": "WATTLOOM_JDBC_USER", "password": "WATTLOOM_JDBC_PASSWORD"}
@@ -59,28 +61,47 @@ _SHARED_OPTIONS = {
         "default": [f"serving_{tier.name}" for tier in TIERS],
         "help": "names of the serving tables in the database",
     },
+    "part-hours": {
+        "type": int,
+        "default": DividedDays.hours,
+        "help": "the hours of intraday readings that one correction rewrites; fixed once the warehouse exists",
+    },
+    "kafka-option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "passed to the connector"},
+    "first-position": {
+        "choices": ["earliest", "latest"],
+        "default": ConsumerSettings.first_position,
+        "help": "where a new stream joins a Kafka topic",
+    },
+    "tolerate-loss": {"action": "store_true", "help": "carry on if the saved Kafka offsets have expired"},
+    "unkeyed": {"action": "store_true", "help": "Kafka messages are not keyed by device, so order them by time"},
     "once": {"action": "store_true", "help": "stop when all published messages are handled"},
     "batch-seconds": {"type": float, "default": LoaderSettings.batch_seconds},
 }
-_STORES = ("warehouse", "delta", "jdbc-url", "jdbc-tables")
+_STORES = ("warehouse", "delta", "jdbc-url", "jdbc-tables", "part-hours")
+_TOPICS = ("topics", "kafka-option")
+_STREAM = (*_TOPICS, "first-position", "tolerate-loss", "once", "batch-seconds")
 
 
-def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _spark(args: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(settings=DELTA_SETTINGS if args.delta else None)
 
 
 def _fleet(args: argparse.Namespace) -> DataFrame:
-    return _spark().read.schema(schemas.DEVICE).parquet(args.devices)
+    return _spark(args).read.schema(schemas.DEVICE).parquet(args.devices)
 
 
 def _topics(args: argparse.Namespace) -> Topics:
+    settings = ConsumerSettings(args.first_position, bool(args.tolerate_loss))
     if args.topics.startswith(_KAFKA_SCHEME):
-        return KafkaTopics(_spark(), args.topics.removeprefix(_KAFKA_SCHEME))
-    return FileTopics(Location(_spark(), args.topics))
+        options = dict(option.split("=", 1) for option in args.kafka_option)
+        return KafkaTopics(_spark(args), args.topics.removeprefix(_KAFKA_SCHEME), options, settings, not args.unkeyed)
+    if settings != ConsumerSettings() or args.kafka_option or args.unkeyed:
+        raise SystemExit(f"options for Kafka were given, but {args.topics} is a folder")
+    return FileTopics(Location(_spark(args), args.topics))
 
 
 def _warehouse(args: argparse.Namespace, may_be_new: bool = False) -> Warehouse:
-    root = Location(_spark(), args.warehouse)
+    root = Location(_spark(args), args.warehouse)
     if not (may_be_new or root.exists()):
         raise SystemExit(f"there is no warehouse in {root}")
 
@@ -92,15 +113,24 @@ def _warehouse(args: argparse.Namespace, may_be_new: bool = False) -> Warehouse:
         database = Database(root.spark, args.jdbc_url, login)
         return JdbcTable(database, args.jdbc_tables[TIERS.index(tier)], tier.serving_schema)
 
-    return Warehouse(root, lake=delta_lake if args.delta else None, serving=database_serving if args.jdbc_url else None)
+    lake, serving = delta_lake if args.delta else None, database_serving if args.jdbc_url else None
+    return Warehouse(root, lake, serving, part_hours=args.part_hours)
+
+
+def _default_starts(args: argparse.Namespace) -> dict[int, date]:
+    """A start for one tier goes before a start for all."""
+    given = {name: date.fromisoformat(day) for name, _, day in (start.rpartition("=") for start in args.since)}
+    own = {tier_named(name).granularity: day for name, day in given.items() if name}
+    granularities = (tier_named(name).granularity for name in args.tiers)
+    return {number: own.get(number) or given.get("") or DEFAULT_STARTS[number] for number in granularities}
 
 
 def _collect(args: argparse.Namespace) -> None:
     """Backfill history, then poll the fleet and publish its readings."""
     api = DeviceApi(args.api_url, Credentials.from_environment(), tasks=args.tasks)
-    granularities = (tier_named(name).granularity for name in args.tiers)
-    starts = {number: args.since or DEFAULT_STARTS[number] for number in granularities}
-    collector = Collector(Location(_spark(), args.state), api, _topics(args), BackfillSettings(default_starts=starts))
+    api.sign_in()
+    settings = BackfillSettings(default_starts=_default_starts(args))
+    collector = Collector(Location(_spark(args), args.state), api, _topics(args), settings)
     collector.follow(api, lambda: _fleet(args), args.poll_seconds).awaitTermination()
 
 
@@ -116,7 +146,7 @@ def _load(args: argparse.Namespace) -> None:
 
 def _view(args: argparse.Namespace) -> None:
     """Keep a stored view of the live topic up to date."""
-    view = _VIEWS[args.name](Location(_spark(), args.folder))
+    view = _VIEWS[args.name](Location(_spark(args), args.folder))
     if args.once:
         view.catch_up(_topics(args))
     else:
@@ -124,20 +154,27 @@ def _view(args: argparse.Namespace) -> None:
 
 
 def _repair(args: argparse.Namespace) -> None:
-    """Recover dead letters and missing daily totals, then bring serving in line with the lake."""
+    """Recover dead letters and derive missing daily totals in the lake."""
     warehouse = _warehouse(args)
-    lake, serving = warehouse.lake, warehouse.serving
     warehouse.ensure()
     load.replay_dead_letters(warehouse, _topics(args))
-    repair.fill_daily_totals(lake[INTRADAY], lake[DAILY], INTRADAY.retained_from(args.now), args.now.date())
-    sync.reconcile(lake[INTRADAY], serving[INTRADAY], INTRADAY, args.now)
-    for tier in PERIOD_TIERS:
-        sync.propagate_corrections(lake[tier], serving[tier], tier)
+    repair.fill_daily_totals(warehouse.lake[INTRADAY], warehouse.lake[DAILY], _fleet(args), args.now.date(), args.since)
 
 
 def _maintain(args: argparse.Namespace) -> None:
-    """Apply retention, settle corrections and compact aged chunks."""
-    require_success(maintain(_warehouse(args), args.now))
+    """Apply retention, repair serving from the lake and compact. Prints expired folders that are yours to delete."""
+    upkeep = Upkeep(_warehouse(args), args.now)
+    failures = upkeep.run() | merge_small_files(upkeep.warehouse)
+    for folder in sorted(folder.uri for folder in upkeep.undeleted):
+        print(folder)
+    require_success(failures)
+
+
+def _rebuild(args: argparse.Namespace) -> None:
+    """Rebuild the lake from every response that the collector has landed."""
+    state = Location(_spark(args), args.state)
+    warehouse = _warehouse(args, may_be_new=True)
+    require_success(rebuild_lake(warehouse, response_journal(state).read(), poll_journal(state).read()))
 
 
 def _latest(args: argparse.Namespace) -> None:
@@ -148,15 +185,16 @@ def _latest(args: argparse.Namespace) -> None:
 
 def _export(args: argparse.Namespace) -> None:
     """Copy all tables into a new snapshot."""
-    target = Snapshot(_spark(), args.snapshot)
+    target = Snapshot(_spark(args), args.snapshot)
     export_snapshot(target, _fleet(args), Location(target.spark, args.state), _topics(args), _warehouse(args))
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a snapshot."""
     query = queries.by_name()[args.name]
-    present = {"now": args.now} if args.now and "now" in inspect.signature(query).parameters else {}
-    rows = query(_spark(), args.snapshot, **present)
+    known = inspect.signature(query).parameters
+    options = {name: value for name in ("now", "store") if name in known and (value := getattr(args, name))}
+    rows = query(_spark(args), args.snapshot, **options)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -171,7 +209,9 @@ def _queries(args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattloom", description=__doc__)
-    parser.set_defaults(jdbc_url=None)
+    # Commands that do not offer a shared option still see its default.
+    defaults = {option.replace("-", "_"): how.get("default") for option, how in _SHARED_OPTIONS.items()}
+    parser.set_defaults(**defaults)
     commands = parser.add_subparsers(required=True)
     tier_names = [tier.name for tier in TIERS]
 
@@ -182,34 +222,39 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option}", **_SHARED_OPTIONS[option])
         return added
 
-    collect = command("collect", _collect, "devices", "state", "topics")
+    collect = command("collect", _collect, "devices", "state", *_TOPICS)
     collect.add_argument("--api-url", required=True, help="base address of the device service")
     collect.add_argument("--tiers", nargs="*", choices=tier_names, default=tier_names, help="tiers to backfill")
-    collect.add_argument("--since", type=date.fromisoformat, help="where devices without a cursor start")
+    collect.add_argument("--since", nargs="+", default=[], metavar="[TIER=]DAY", help="where new devices start")
     collect.add_argument("--tasks", type=int, help="tasks that call the service at once")
     collect.add_argument("--poll-seconds", type=float, default=POLL_SECONDS)
 
-    loading = command("load", _load, "topics", *_STORES, "once", "batch-seconds")
+    loading = command("load", _load, *_STREAM, "unkeyed", *_STORES)
     loading.add_argument("--reconcile", action="store_true", help="also repair serving below its high-water mark")
     loading.add_argument("--patch-history", action="store_true", help="let history fill holes but replace no value")
     loading.add_argument("--sync-seconds", type=float, default=LoaderSettings.sync_seconds)
 
-    view = command("view", _view, "topics", "once", "batch-seconds")
+    view = command("view", _view, *_STREAM)
     view.add_argument("name", choices=_VIEWS)
     view.add_argument("--folder", required=True, help="where the view and its position are stored")
 
-    for upkeep in (command("repair", _repair, "topics", *_STORES), command("maintain", _maintain, *_STORES)):
+    repairing = command("repair", _repair, "devices", *_TOPICS, *_STORES)
+    repairing.add_argument("--since", type=date.fromisoformat, help="derive no daily total for an earlier day")
+    for upkeep in (repairing, command("maintain", _maintain, *_STORES)):
         upkeep.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="act as of this time")
 
+    command("rebuild", _rebuild, "state", "warehouse", "delta", "part-hours")
+
     latest = command("latest", _latest, "warehouse", "delta")
     latest.add_argument("tier", nargs="?", choices=tier_names, default=INTRADAY.name)
     latest.add_argument("--count", type=int, default=5)
 
-    command("export", _export, "devices", "state", "topics", *_STORES, "snapshot")
+    command("export", _export, "devices", "state", *_TOPICS, *_STORES, "snapshot")
 
     query = command("query", _query, "snapshot")
     query.add_argument("name", choices=queries.by_name(), metavar="name", help="see the command `queries`")
     query.add_argument("--output", help="write the result as a new Parquet table instead of showing its first rows")
+    query.add_argument("--store", help="keep the model or table that the query makes in this folder")
     query.add_argument("--now", type=datetime.fromisoformat, help="when the snapshot was taken")
     command("queries", _queries)
     return parser
