@@ -32,6 +32,11 @@ class Location:
     def file_system(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_uri(self) -> str:
+        """The absolute address with its scheme, for programs that do not know the session's default file system."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -58,14 +63,17 @@ class Location:
         if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"cannot rename {self} to {target}")
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Write a new small file; it is an error if the file exists."""
         stream = self.file_system.create(self.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)
         try:
