@@ -194,8 +194,9 @@ class ParquetTable:
         if not self._stored_among(footprint.partitions):
             return {}, set()
         content = fingerprint(self.schema.names)
-        matched = self.read_near(footprint).join(rows.select(*self.key, content.alias("_offered")), self.key)
-        differs = (F.count("*") > 1) | F.bool_or(content != F.col("_offered"))
+        stored = self.read_near(footprint).select(*self.key, content.alias("stored"))
+        matched = stored.join(rows.select(*self.key, content.alias("offered")), self.key)
+        differs = (F.count("*") > 1) | F.bool_or(F.col("stored") != F.col("offered"))
         keys = matched.groupBy(self.key).agg(differs.alias("differs")).withColumns(self.layout.partition())
         summary = keys.groupBy(self._parts).agg(F.count("*").alias("keys"), F.bool_or("differs").alias("differs"))
         found = summary.select(self.layout.folder_name(), "keys", "differs").collect()
