@@ -6,11 +6,11 @@ A suffix array with an entry per byte would be many times the size of the corpus
 1. A phrase that occurs once is in no repeat. Such phrases are discarded, which leaves *runs* of repeated ones.
 2. The suffixes of the distinct runs are sorted by the difference-cover algorithm (see `suffix_array`).
 3. Adjacent suffixes are compared. A window inside a shared prefix is repeated; one whose body is not shared is not.
-4. That leaves the windows that overhang the ends of a shared prefix by part of a phrase. They are compared with the
-   other windows of the same body, which makes the result exact to the byte.
+4. That leaves the windows that overhang a shared prefix: by part of a phrase, or beyond the depth of the sort. They
+   are compared with the other windows of the same body, which makes the result exact to the byte.
 
 Phrases and overhanging windows are compared by 64-bit hashes. A collision cannot hide a repeat, and it can add only a
-window whose body is repeated anyway.
+window that step 3 left open.
 """
 
 from __future__ import annotations
@@ -33,18 +33,21 @@ from wattloom.llm.support.tally import Question
 
 # Rows are told apart by id and text, so that neither a null nor a repeated id can mix up two texts.
 _ROW = ["doc_id", "digest"]
-_RUNS = "doc_id long, digest long, first_phrase long, symbols array<long>, reach array<int>"
+_RUNS = "doc_id long, digest long, first_phrase long, symbols array<long>"
 _SPANS = "array<struct<start: long, end: long>>"
 # Step 4 may need a hash for every byte of a block.
 _EDGE_BLOCK_BYTES = 2 << 20
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def find_repeats(docs: DataFrame, min_bytes: int = 400, *, depth: int = 18) -> DataFrame:
     """Add `removed_spans`: the maximal byte ranges [start, end) of each text that repeats cover.
 
     A byte of the UTF-8 text is covered if it lies in a string of `min_bytes` bytes that also starts anywhere else, in
     any row. All occurrences count, overlapping ones too. No string crosses from one text into another.
 
+    Suffixes are sorted by their first `depth` phrases, which does not affect the result. A window of prose spans about
+    a dozen phrases, whatever its length; only periodic text is cut much finer.
+
     A null text, or one shorter than `min_bytes`, has no spans. Repeated rows are occurrences like any others, and rows
     with null or equal ids are treated each by its own text. An empty table gives no rows.
     """
@@ -55,13 +58,14 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
     with Workspace(docs.sparkSession) as work:
         blocks = tally.blocks_of(texts, partial(_phrase_block, min_bytes))
-        with tally.run(blocks, partial(_repeated_runs, min_bytes), 1, _RUNS) as found:
+        with tally.run(blocks, _repeated_runs, 1, _RUNS) as found:
             runs = work.store(found)
         with Workspace(docs.sparkSession) as sorting:
-            shared = work.store(_shared_prefixes(runs, sorting))
+            shared = work.store(_shared_prefixes(runs, depth, sorting))
         suspects = _joined(texts, shared, "runs", "inner")
         blocks = tally.blocks_of(suspects, _edge_block, _EDGE_BLOCK_BYTES)
-        with tally.run(blocks, partial(_spans, min_bytes), 2, f"doc_id long, digest long, spans {_SPANS}") as found:
+        schema = f"doc_id long, digest long, spans {_SPANS}"
+        with tally.run(blocks, partial(_spans, min_bytes, depth), 2, schema) as found:
             spans = keep(found.distinct().withColumnRenamed("spans", "removed_spans"))
 
     marked = _joined(docs.drop("removed_spans"), spans, "removed_spans", "left")
@@ -112,8 +116,8 @@ def _phrase_block(min_bytes: int, batch: pa.RecordBatch) -> list[np.ndarray]:
     return [*rows, phrases.names, np.diff(phrases.cuts), np.array([phrases.shortest_body])]
 
 
-def _repeated_runs(min_bytes: int, _: int, block: list[np.ndarray]) -> tally.Dialogue:
-    """The runs that can hold a body, with each phrase's *reach*: how many phrases its windows extend over."""
+def _repeated_runs(_: int, block: list[np.ndarray]) -> tally.Dialogue:
+    """The maximal runs of repeated phrases that are long enough to hold a body."""
     ids, is_null, digests, counts, names, lengths, [shortest_body] = block
     keys, key_of = arrays.distinct(names)
     [[occurrences]] = yield [Question(keys, [np.bincount(key_of)])]
@@ -126,30 +130,22 @@ def _repeated_runs(min_bytes: int, _: int, block: list[np.ndarray]) -> tally.Dia
 
     text, sizes = text_of[first], end - first
     members = arrays.ranges(first, sizes)
-    reach = np.minimum(np.searchsorted(cuts, cuts[members + 1] - 1 + min_bytes), np.repeat(end, sizes)) - members
     return pa.table(
         {
             "doc_id": with_nulls(ids[text], is_null[text]),
             "digest": digests[text],
             "first_phrase": first - arrays.offsets_of(counts)[text],
             "symbols": arrays.list_array((names[members] >> np.uint64(1)).astype(np.int64), sizes),
-            "reach": arrays.list_array(reach.astype(np.int32), sizes),
         }
     )
 
 
-def _shared_prefixes(runs: DataFrame, work: Workspace) -> DataFrame:
-    """The `runs` of each row: for each phrase, how many phrases from there on also occur elsewhere."""
-    folded = runs.groupBy("symbols", "reach").agg(F.count("*").alias("copies"))
+def _shared_prefixes(runs: DataFrame, depth: int, work: Workspace) -> DataFrame:
+    """The `runs` of each row: for each phrase, how many phrases from there on are known to occur elsewhere."""
+    folded = runs.groupBy("symbols").agg(F.count("*").alias("copies"))
     strings = work.store(folded.withColumn("string", F.monotonically_increasing_id()))
-    depth = strings.agg(F.max(F.array_max("reach"))).first()[0] or 1
-    places = sort_suffixes(strings.select("string", F.posexplode("symbols").alias("position", "symbol")), depth, work)
-
-    def prefix(reach: Column, position: Column) -> Column:
-        return F.transform(F.sequence(position, position + reach - 1), lambda at: F.get("symbols", at))
-
-    suffixes = strings.select("string", F.posexplode(F.transform("reach", prefix)).alias("position", "prefix"))
-    compared = shared_with_neighbours(suffixes.join(places, ["string", "position"]))
+    symbols = strings.select("string", F.posexplode("symbols").alias("position", "symbol"))
+    compared = shared_with_neighbours(symbols, sort_suffixes(symbols, depth, work), depth)
     in_order = F.sort_array(F.collect_list(F.struct("position", "shared")))["shared"]
     by_string = work.store(compared.groupBy("string").agg(in_order.alias("shared")))
     single = strings.where("copies = 1").join(by_string, "string").select("symbols", "shared")
@@ -167,7 +163,7 @@ def _edge_block(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [*split_nulls(batch["doc_id"]), *numbers, *arrays.flat_bytes(batch["text"])]
 
 
-def _spans(min_bytes: int, _: int, block: list[np.ndarray]) -> tally.Dialogue:
+def _spans(min_bytes: int, depth: int, _: int, block: list[np.ndarray]) -> tally.Dialogue:
     ids, is_null, digests, run_counts, first_phrases, run_sizes, shared, data, offsets = block
     phrases = Phrases(data.astype(np.uint8).tobytes(), offsets, min_bytes)
     cuts, names = phrases.cuts, phrases.names
@@ -175,8 +171,8 @@ def _spans(min_bytes: int, _: int, block: list[np.ndarray]) -> tally.Dialogue:
     shared_until[arrays.ranges(np.repeat(phrases.first_phrases[:-1], run_counts) + first_phrases, run_sizes)] += shared
 
     every = phrases.stretches()
-    has_shared_body = shared_until[every.body_start] >= every.body_end
-    start, end, lead, body_start, body_end = (column[has_shared_body] for column in every)
+    may_repeat = shared_until[every.body_start] >= np.minimum(every.body_end, every.body_start + depth)
+    start, end, lead, body_start, body_end = (column[may_repeat] for column in every)
     sure_end = np.clip(cuts[shared_until[lead]] - min_bytes + 1, start, end)
 
     # A window that is surely repeated may still be the only twin of an overhanging one, so whole bodies take part.

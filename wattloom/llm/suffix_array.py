@@ -34,23 +34,25 @@ def sort_suffixes(symbols: DataFrame, depth: int, work: Workspace) -> DataFrame:
         return _placed(ranks, ["rank"], work).select(*_SUFFIX, "place")
 
 
-def shared_with_neighbours(suffixes: DataFrame) -> DataFrame:
-    """For rows with a `place` and a `prefix` array: how many symbols are `shared` with either adjacent suffix."""
+def shared_with_neighbours(symbols: DataFrame, places: DataFrame, depth: int) -> DataFrame:
+    """How many of the first `depth` symbols of each suffix are `shared` with either adjacent suffix."""
     place, prefix = F.col("place"), F.col("prefix")
 
     def window_of(offset: int) -> Column:
         return F.floor((place + offset) / _SUFFIXES_PER_WINDOW)
 
-    def common(other: Column) -> Column:
-        agrees = F.zip_with(prefix, other, lambda left, right: left.eqNullSafe(right))
-        return F.array_position(F.array_append(agrees, False), False) - 1
+    def common(other: str) -> Column:
+        ends_at = "WHEN prefix[{0}] = {1} OR NOT prefix[{0}] <=> {2}[{0}] THEN {0}".format
+        return F.expr(f"CASE {' '.join(ends_at(at, _PAST_THE_END, other) for at in range(depth))} ELSE {depth} END")
 
+    leading = F.array("symbol", *_following("symbol", 1, depth - 1).values())
+    suffixes = symbols.join(places, _SUFFIX).withColumn("prefix", leading)
     # A suffix at the edge of its window is copied into the next one as a neighbour.
     spread = suffixes.withColumn("window", F.explode(F.sequence(window_of(-1), window_of(1))))
     in_order = Window.partitionBy("window").orderBy(place)
-    adjacent = spread.withColumns({"before": F.lag(prefix).over(in_order), "after": F.lead(prefix).over(in_order)})
-    shared = F.greatest(common(F.col("before")), common(F.col("after")), F.lit(0))
-    return adjacent.where(F.col("window") == window_of(0)).select(*_SUFFIX, shared.cast("int").alias("shared"))
+    adjacent = spread.withColumns({"below": F.lag(prefix).over(in_order), "above": F.lead(prefix).over(in_order)})
+    shared = F.greatest(common("below"), common("above"))
+    return adjacent.where(F.col("window") == window_of(0)).select(*_SUFFIX, shared.alias("shared"))
 
 
 def _ranks(symbols: DataFrame, stride: int, depth: int, work: Workspace) -> DataFrame:
