@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from wattloom.llm.lattice import Lattice, PieceMatcher
 from wattloom.llm.piece_codec import text_pieces
 from wattloom.llm.support.arrays import differs_from_previous, distinct, owners_of
-from wattloom.llm.support.batches import annotate, bounded, whole_text, with_rest
+from wattloom.llm.support.batches import annotate, bounded, restored, set_aside, whole_text
 from wattloom.llm.support.storage import Workspace
 from wattloom.llm.support.words import Words, split_terms
 
@@ -86,11 +86,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows whose language has at least `min_score`. A model without languages rejects only texts without letters."""
+    """The rows whose language has at least `min_score`. A model without languages keeps all texts with a letter."""
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return identify_languages(with_rest(docs), model).where(is_identified).select("rest.*")
+    return restored(identify_languages(set_aside(docs), model).where(is_identified), F.col("text"))
 
 
 def forward(lattice: Lattice, weights: np.ndarray) -> np.ndarray:

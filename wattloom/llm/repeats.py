@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from wattloom.llm.phrases import SHORTEST_WINDOW, Phrases
 from wattloom.llm.suffix_array import shared_with_neighbours, sort_suffixes
 from wattloom.llm.support import arrays, tally
-from wattloom.llm.support.batches import doc_id, split_nulls, with_nulls, with_rest
+from wattloom.llm.support.batches import doc_id, restored, set_aside, split_nulls, with_nulls
 from wattloom.llm.support.storage import Workspace, keep
 from wattloom.llm.support.tally import Question
 
@@ -87,10 +87,9 @@ def kept_bytes(whole_characters: bool = False) -> Column:
 def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """The documents with the spans of `find_repeats` cut out of their `text`. Those cut down to white space go."""
     is_whole = F.size("removed_spans") == 0
-    marked = find_repeats(with_rest(docs), min_bytes).withColumn("kept", kept_bytes(True).cast("string"))
-    text = F.when(is_whole, F.col("text")).otherwise(F.col("kept"))
+    marked = find_repeats(set_aside(docs), min_bytes).withColumn("kept", kept_bytes(True).cast("string"))
     remaining = marked.where(is_whole | F.col("kept").rlike(r"\S"))
-    return remaining.select(F.col("rest").withField("text", text).alias("rest")).select("rest.*")
+    return restored(remaining, F.when(is_whole, F.col("text")).otherwise(F.col("kept")))
 
 
 def _outside(text: bytes, spans: list[dict], whole_characters: bool) -> bytes:

@@ -26,9 +26,14 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
-def with_rest(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text`, and the whole row as the struct `rest`, where no added column can replace a part of it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("rest"))
+def set_aside(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text`, with the other columns in the struct `rest`, where no added column can replace them."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("rest"))
+
+
+def restored(rows: DataFrame, text: Column) -> DataFrame:
+    """The columns that were set aside, with this text."""
+    return rows.select(F.col("rest").withField("text", text).alias("rest")).select("rest.*")
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
