@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.support.arrays import differs_from_previous, distinct, offsets_of, owners_of, ranges
 from wattloom.llm.support.batches import bounded
+from wattloom.llm.support.shipping import ship_library
 from wattloom.llm.support.words import split_terms
 
 STRIP_TERMS = 12
@@ -109,6 +110,7 @@ def count_frequencies(texts: DataFrame) -> Frequencies:
         counts[0] = total
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
+    ship_library(texts.sparkSession)
     totals = texts.mapInArrow(count, "bucket long, count long").groupBy("bucket").agg(F.sum("count")).toArrow()
     counts = np.zeros(BUCKETS, np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()

@@ -10,7 +10,7 @@ A suffix array with an entry per byte would be many times the size of the corpus
    are compared with the other windows of the same body, which makes the result exact to the byte.
 
 Phrases and overhanging windows are compared by 64-bit hashes. A collision cannot hide a repeat, and it can add only a
-window that step 3 left open.
+window that is partly repeated anyway.
 """
 
 from __future__ import annotations

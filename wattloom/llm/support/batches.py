@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.llm.support.arrays import offsets_of
+from wattloom.llm.support.shipping import ship_library
 
 BATCH_BYTES = 4 << 20
 
@@ -55,6 +56,7 @@ def annotate(
     rows: DataFrame, source: Column, describe: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]], schema: str
 ) -> DataFrame:
     """Add the columns that `describe` computes from batches of `source`. Only that one column reaches Python."""
+    ship_library(rows.sparkSession)
     fields = StructType.fromDDL(schema)
 
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

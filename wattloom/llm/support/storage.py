@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.llm.support.shipping import ship_library
 from wattloom.sources import scratch
 
 # Once a step is stored, nothing reads its shuffle files again, so they need not wait for a garbage collection.
@@ -26,6 +27,7 @@ class Workspace:
     """The intermediate tables of one job. They cut its lineage, outlive any executor and end with the `with` block."""
 
     def __init__(self, spark: SparkSession):
+        ship_library(spark)
         self._folder = scratch.new_folder(spark, "corpus")
         self._tables = 0
 
@@ -61,8 +63,8 @@ def _step_settings(spark: SparkSession) -> Iterator[None]:
 
 
 def resolve(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and path for a location spelt as Spark spells it."""
-    if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", uri):
+    """The Arrow file system and path for the `qualified_uri` of a location."""
+    if local := re.fullmatch(r"file:(?://)?(/.*)", uri):
         return pyarrow.fs.LocalFileSystem(), local[1]
     return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 

@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 from wattloom.llm.plane_file import Layout, PlaneReader, PlaneWriter
 from wattloom.llm.support.arrays import binary_array, list_array, offsets_of, row_sums
 from wattloom.llm.support.batches import bounded, doc_id, slices, whole_text
+from wattloom.llm.support.shipping import ship_library
 from wattloom.llm.support.storage import resolve
 from wattloom.llm.support.words import split_words
 from wattloom.sources.files import Location
@@ -110,12 +111,13 @@ def write_tokens(
     spark = docs.sparkSession
     if Location(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
+    ship_library(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     layout = Layout(max(_encoder(definition, by_word).largest_id, end_id).bit_length(), by_bit, chunk_ids)
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = docs.select(doc_id(), whole_text()).repartitionByRange(*order).sortWithinPartitions(*order)
-    write_file = partial(_write_file, folder, definition, by_word, end_id, layout)
+    write_file = partial(_write_file, Location(spark, folder).qualified_uri, definition, by_word, end_id, layout)
     ordered.mapInArrow(write_file, _DOCUMENTS).write.parquet(f"{folder}/documents")
 
     files = _documents(spark, folder).groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
@@ -151,10 +153,12 @@ def read_tokens(spark: SparkSession, folder: str, *, where: str = "true", as_byt
     `where` is a condition on `doc_id` or `n_tokens`; only the chunks of matching documents are read. `ids` is an
     array, or with `as_bytes` the ids as little-endian unsigned 32-bit integers.
     """
+    ship_library(spark)
+    read = partial(_read, Location(spark, folder).qualified_uri, as_bytes)
     one_per_file = spark.read.schema(_FILES).parquet(f"{folder}/files")
     located = _documents(spark, folder).where(where).join(F.broadcast(one_per_file), "file")
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if as_bytes else 'array<long>'}"
-    return located.sortWithinPartitions("first_id", "offset").mapInArrow(partial(_read, folder, as_bytes), schema)
+    return located.sortWithinPartitions("first_id", "offset").mapInArrow(read, schema)
 
 
 def _read(folder: str, as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -95,7 +95,7 @@ def index_rules(rules: DataFrame, *, entries_per_file: int = 1_000_000, max_byte
     path = F.regexp_replace(whole_text("path"), r"^(?=[^/])", "/")
     value = F.array_position(F.array(*map(F.lit, VERDICTS)), F.col("verdict").cast("string")) - 1
     usable = rules.select(_lower_ascii(whole_text("host")).alias("host"), path.alias("path"), value.alias("value"))
-    folder = scratch.new_folder(spark, "url-rules").uri
+    folder = scratch.new_folder(spark, "url-rules").qualified_uri
 
     def write_file(group: pa.Table) -> pa.Table:
         name = f"url-rules-{uuid.uuid4().hex}.digests"
