@@ -61,3 +61,11 @@ def test_status_counts_a_later_message_with_a_lower_id(spark, root):
     for _ in range(2):
         view(live_messages(spark, body(time=MIDNIGHT + 60), first_id=7), 1)
     assert tuples(view.read(), "collection_time", "messages", "late_messages") == [(MIDNIGHT + 60, 2, 0)]
+
+
+def test_a_view_merges_its_own_small_files(spark, root):
+    view = views.PowerWindows(root)
+    view.merge_every, view.firsts.max_small_files = 2, 1
+    for number in range(2):
+        view(live_messages(spark, body(time=MIDNIGHT + number), first_id=number), number)
+    assert (len(view.firsts.read().inputFiles()), view.firsts.read().count()) == (1, 2)

@@ -37,7 +37,10 @@ def device_and_day_factors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def estimate_degradation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each device's lasting yearly loss of yield, apart from weather, seasons, soiling and outages."""
+    """Each device's lasting yearly loss of yield, apart from weather, seasons, soiling and outages.
+
+    It reads the monthly totals, which the service states for years further back than the daily ones.
+    """
     return degradation.degradation(Snapshot(spark, folder).lake(MONTHLY))
 
 

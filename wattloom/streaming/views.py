@@ -72,9 +72,12 @@ class LiveView(ABC):
 
     topics: tuple[str, ...] = (LIVE_TOPIC,)
     metrics: tuple[str, ...] = (POWER,)
+    # Being their only writer, a view merges the small files of its tables itself, once in so many batches.
+    merge_every = 120
 
     def __init__(self, root: Location):
         self.root = root
+        self._tables: list[ParquetTable] = []
 
     @abstractmethod
     def apply(self, batch: Arrivals) -> None:
@@ -89,6 +92,9 @@ class LiveView(ABC):
             batch = Arrivals.of(readings, batch_id)
             if batch.count:
                 self.apply(batch)
+        if (batch_id + 1) % self.merge_every == 0:
+            for table in self._tables:
+                table.merge_small_files()
 
     def catch_up(self, source: MessageSource) -> None:
         runner.catch_up(self._stream(source), self, self.root / "checkpoint")
@@ -104,6 +110,7 @@ class LiveView(ABC):
     ) -> ParquetTable:
         table = ParquetTable(self.root / name, columns, layout, key)
         table.ensure()
+        self._tables.append(table)
         return table
 
 
