@@ -26,7 +26,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        file = scratch.new_folder(spark, "code") / f"{package.name}-source.zip"
+        folder = scratch.new_folder(spark, "source")
+        file = folder / f"{folder.name}.zip"
         file.create(content.getvalue())
         context.addPyFile(file.qualified_uri)
         _applications.add(context.applicationId)
