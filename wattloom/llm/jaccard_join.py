@@ -35,6 +35,8 @@ from wattloom.llm.support.words import split_words
 # A block holds about this many documents at most, however short, which bounds the side of a tile's matrices.
 _MOST_PER_BLOCK = 750
 _COLUMNS_PER_PRODUCT = 1024
+# Signatures are cut to this many bits more than numbering the documents takes. A collision only adds a candidate.
+_SPARE_SIGNATURE_BITS = 24
 _LINKS = "doc_id long, other_id long, jaccard double"
 
 
@@ -61,8 +63,8 @@ def similar_groups(
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
-    join = _Join(Scheme(Fraction(threshold).limit_denominator(10_000)), shingle_words, block_shingles)
-    rows = docs.select(doc_id(), whole_text())
+    rows, scheme = docs.select(doc_id(), whole_text()), Scheme(Fraction(threshold).limit_denominator(10_000))
+    join = _Join(scheme, shingle_words, block_shingles, min(rows.count().bit_length() + _SPARE_SIGNATURE_BITS, 64))
     with Workspace(docs.sparkSession) as work:
         schema = "doc_id long, n_shingles long, leaders array<long>"
         with tally.run(tally.blocks_of(rows, _block), join.find_leaders, 1, schema) as found:
@@ -94,6 +96,7 @@ class _Join:
     scheme: Scheme
     shingle_words: int
     block_shingles: int
+    signature_bits: int
 
     def find_leaders(self, _: int, block: list[np.ndarray]) -> tally.Dialogue:
         """For each document, the *leaders* (smallest ids) of the signatures in its prefix that others have too."""
@@ -101,7 +104,7 @@ class _Join:
         sets = shingle_sets(np.cumsum(gaps)[index], counts, self.shingle_words)
         has_id = is_null == 0
         signed = self.scheme.signatures(Sets(sets.elements[np.repeat(has_id, sets.sizes)], sets.sizes * has_id))
-        keys, key_of = arrays.distinct(signed.keys)
+        keys, key_of = arrays.distinct(signed.keys << np.uint64(64 - self.signature_bits))
         entry_of = arrays.owners_of(signed.counts)
         smallest = arrays.grouped(np.minimum, key_of, ids[signed.owners][entry_of], len(keys), tally.NO_MINIMUM)
         [[holders, leaders]] = yield [Question(keys, [np.bincount(key_of)], [smallest])]
