@@ -28,6 +28,7 @@ from wattloom.llm.partenum import Scheme, Sets, shingle_sets
 from wattloom.llm.support import arrays, tally
 from wattloom.llm.support.batches import bounded, doc_id, split_nulls, whole_text, with_nulls
 from wattloom.llm.support.components import smallest_reachable
+from wattloom.llm.support.joins import join_back
 from wattloom.llm.support.storage import Workspace, keep
 from wattloom.llm.support.tally import Question
 from wattloom.llm.support.words import split_words
@@ -131,10 +132,10 @@ class _Join:
         following = signed.where(F.size("leaders") > 0)
         homes = following.groupBy(F.col("doc_id").alias("leader")).agg(F.min(F.array_min("leaders")).alias("home"))
         followers = following.select("doc_id", "n_shingles", F.explode("leaders").alias("leader"))
-        housed = followers.join(homes, "leader", "left")
+        housed = join_back(followers, homes, "leader", "left")
         members = housed.select(F.coalesce("home", "leader").alias("home"), "doc_id", "n_shingles").distinct()
         sizes = members.groupBy("home").agg(F.count("*").alias("size"), self._blocks(F.lit(True)).alias("blocks"))
-        return members.join(sizes.where("size > 1").drop("size"), "home")
+        return join_back(members, sizes.where("size > 1").drop("size"), "home")
 
     def able_to_link(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The members that may still link. A shingle that only one text has is in every union and no intersection."""
@@ -156,14 +157,14 @@ class _Join:
         most_common = F.col("n_shingles") - F.col("private")
         least_union = F.greatest("n_shingles", F.col("smallest") + F.col("private"))
         numerator, denominator = self.scheme.threshold.as_integer_ratio()
-        bounds = members.join(smallest, "home").join(private, "doc_id")
+        bounds = join_back(members, smallest, "home").join(private, "doc_id")
         return bounds.where(most_common * denominator >= least_union * numerator).select(members.columns)
 
     def remaining_tiles(self, members: DataFrame) -> DataFrame:
         """Pair each block of loose members with itself and with every later block. Loose blocks come first."""
         is_loose, loose_blocks, block = F.col("is_loose"), F.col("loose_blocks"), F.col("block")
         counts = [self._blocks(is_loose).alias("loose_blocks"), self._blocks(~is_loose).alias("main_blocks")]
-        sized = members.join(members.groupBy("home").agg(*counts).where(loose_blocks > 0), "home")
+        sized = join_back(members, members.groupBy("home").agg(*counts).where(loose_blocks > 0), "home")
         draw = F.xxhash64("doc_id")
         own_block = F.when(is_loose, F.pmod(draw, loose_blocks)).otherwise(loose_blocks + F.pmod(draw, "main_blocks"))
         partners = F.when(is_loose, loose_blocks + F.col("main_blocks")).otherwise(loose_blocks)
@@ -217,7 +218,7 @@ def _undecided(members: DataFrame) -> DataFrame:
     largest = F.max(F.struct("count", "component_id"))["component_id"]
     divided = groups.agg(F.count("*").alias("groups"), largest.alias("main")).where("groups > 1")
     is_loose = F.col("component_id") != F.col("main")
-    return members.join(divided, "home").select("home", "doc_id", "n_shingles", is_loose.alias("is_loose"))
+    return join_back(members, divided, "home").select("home", "doc_id", "n_shingles", is_loose.alias("is_loose"))
 
 
 def _intersections(sets: Sets) -> np.ndarray:

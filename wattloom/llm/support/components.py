@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.llm.support.joins import join_back
 from wattloom.llm.support.storage import Workspace
 
 
@@ -33,12 +34,12 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the larger neighbours of each node to the smallest node around it."""
-    moved = edges.join(_lowest_neighbours(edges), F.col("root") == F.col("centre"), "left")
+    moved = join_back(edges, _lowest_neighbours(edges), F.col("root") == F.col("centre"), "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    moved = edges.join(_lowest_neighbours(edges), F.col("node") == F.col("centre"))
+    moved = join_back(edges, _lowest_neighbours(edges), F.col("node") == F.col("centre"))
     attached = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return moved.select(attached.alias("node"), F.col("lowest").alias("root"))
