@@ -22,8 +22,8 @@ from sentencepiece import SentencePieceProcessor
 
 from wattloom.llm.lattice import Lattice, PieceMatcher
 from wattloom.llm.piece_codec import text_pieces
-from wattloom.llm.support.arrays import differs_from_previous, distinct, owners_of
-from wattloom.llm.support.batches import annotate, bounded, restored, set_aside, whole_text
+from wattloom.llm.support.arrays import distinct, owners_of
+from wattloom.llm.support.batches import annotate, bounded, restored, set_aside, slices, whole_text
 from wattloom.llm.support.storage import Workspace
 from wattloom.llm.support.words import Words, split_terms
 
@@ -32,7 +32,8 @@ UNDETERMINED = "und"
 # The shares of a language's probability that follow all languages together, and that are spread evenly.
 _POOLED_SHARE = 0.01
 _EVEN_SHARE = 0.001
-_LATTICE_BYTES = 1 << 19
+# A lattice takes about two hundred times the bytes of its text.
+_LATTICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -97,10 +98,13 @@ def forward(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
     """For each node, the log of the summed probability of all paths up to it, given each edge's log probability."""
     reach = np.full(lattice.node_count, -np.inf)
     reach[lattice.first_nodes] = 0
-    opens = differs_from_previous(lattice.ends)
+    totals = np.zeros(lattice.node_count)
     for step in lattice.steps():
-        (firsts,) = opens[step].nonzero()
-        reach[lattice.ends[step][firsts]] = np.logaddexp.reduceat(reach[lattice.starts[step]] + weights[step], firsts)
+        ends, offers = lattice.ends[step], reach[lattice.starts[step]] + weights[step]
+        np.maximum.at(reach, ends, offers)
+        largest = reach[ends]
+        np.add.at(totals, ends, np.exp(offers - largest))
+        reach[ends] = largest + np.log(totals[ends])
     return reach
 
 
@@ -158,11 +162,13 @@ def _identify(model: LanguageModel, texts: pa.Array) -> list[pa.Array | np.ndarr
     if not model.languages:
         return [pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))]
     segments = _segments(model.matcher, texts)
-    lattice, text_of = model.matcher.lattice(segments.vocabulary), owners_of(segments.counts)
-    likelihoods = np.zeros((len(model.languages) + 1, len(texts)))
-    for row, log_probabilities in enumerate([*model.log_probabilities, _even(model.matcher)]):
-        of_segment = forward(lattice, log_probabilities[lattice.pieces])[lattice.last_nodes]
-        likelihoods[row] = np.bincount(text_of, of_segment[segments.index], len(texts))
+    of_segments = np.zeros((len(model.languages) + 1, len(segments.vocabulary)))
+    for part in slices(pc.binary_length(segments.vocabulary).to_numpy(), _LATTICE_BYTES):
+        lattice = model.matcher.lattice(segments.vocabulary[part])
+        for row, log_probabilities in enumerate([*model.log_probabilities, _even(model.matcher)]):
+            of_segments[row, part] = forward(lattice, log_probabilities[lattice.pieces])[lattice.last_nodes]
+    text_of = owners_of(segments.counts)
+    likelihoods = np.array([np.bincount(text_of, own[segments.index], len(texts)) for own in of_segments], float)
 
     has_letter = segments.counts > 0
     best = np.where(has_letter, likelihoods[:-1].argmax(axis=0), len(model.languages))
