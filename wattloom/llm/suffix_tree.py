@@ -38,6 +38,8 @@ from wattloom.llm.support.words import split_words
 _END = np.uint64(2**64 - 1)
 # Divergences are summed as integers, so that no verdict depends on how the corpus is divided.
 _UNITS_PER_NAT = 4096
+# The larger a block, the more of its words and contexts repeat within it.
+_BLOCK_BYTES = 6 << 20
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double, perplexity double, mean_depth double"
@@ -72,7 +74,7 @@ def score_documents(docs: DataFrame, is_training: Column, settings: TreeSettings
     with probability 1. An empty table gives no rows.
     """
     rows = docs.select(doc_id(), whole_text(), F.coalesce(is_training, F.lit(False)).alias("trains"))
-    blocks = tally.blocks_of(rows, _block)
+    blocks = tally.blocks_of(rows, _block, _BLOCK_BYTES)
     with tally.run(blocks, partial(_grow_and_score, settings), settings.max_depth + 2, _SCORES) as scores:
         return keep(scores)
 
@@ -113,7 +115,12 @@ class _States:
         self.left_out = (np.maximum(counts - 1, 0) + settings.pseudo_count) / max(mass - 1, settings.pseudo_count)
         self.depth = np.zeros(len(counts), np.int16)
 
-    def divergences(self, level: _Level, follows: np.ndarray, tokens: _Tokens) -> Iterator[np.ndarray]:
+    def test(self, level: _Level, follows: np.ndarray, tokens: _Tokens) -> Question:
+        """The question of which is largest for each node: its divergence under one of the trusts, or the threshold."""
+        threshold = np.full(len(level.nodes), round(self.settings.min_divergence * _UNITS_PER_NAT))
+        return Question(level.nodes, self._divergences(level, follows, tokens), [threshold], largest_only=True)
+
+    def _divergences(self, level: _Level, follows: np.ndarray, tokens: _Tokens) -> Iterator[np.ndarray]:
         """For each trust, this block's part in the divergence of each node from its parent."""
         own = tokens.trains[level.at]
         ratio = (follows[own] - 1) / (level.support[own] - 1) / self.left_out[level.at[own]]
@@ -122,11 +129,10 @@ class _States:
             gain = np.rint(np.log(trust * ratio + (1 - trust)) * _UNITS_PER_NAT)
             yield grouped(np.add, node_of, gain, len(level.nodes))
 
-    def deepen(self, depth: int, level: _Level, follows: np.ndarray, divergences: list[np.ndarray]) -> None:
-        """Move the tokens whose context passes the test into that context's state."""
-        passes = np.max(divergences, axis=0) >= self.settings.min_divergence * _UNITS_PER_NAT
-        moved = passes[level.node_of]
-        trust = np.array(self.settings.trusts)[np.argmax(divergences, axis=0)][level.node_of[moved]]
+    def deepen(self, depth: int, level: _Level, follows: np.ndarray, verdicts: np.ndarray) -> None:
+        """Move the tokens whose context passed the test into that context's state."""
+        moved = (verdicts < len(self.settings.trusts))[level.node_of]
+        trust = np.array(self.settings.trusts)[verdicts[level.node_of[moved]]]
         at, follows, support = level.at[moved], follows[moved], level.support[moved]
         self.probability[at] = trust * follows / support + (1 - trust) * self.probability[at]
         self.left_out[at] = trust * np.maximum(follows - 1, 0) / (support - 1) + (1 - trust) * self.left_out[at]
@@ -155,15 +161,15 @@ def _grow_and_score(settings: TreeSettings, block: int, arrays: list[np.ndarray]
 
     for depth in range(1, settings.max_depth + 1):
         tested, follows = level, gram_counts[gram_of]
-        test = Question(tested.nodes, states.divergences(tested, follows, tokens))
+        test = states.test(tested, follows, tokens)
         if depth < settings.max_depth:
             goes_on = tokens.hashes[level.at] != _END
             level = _Level.of(level.at[goes_on] + 1, gram_of[goes_on], grams.keys, gram_counts, settings.min_count)
             grams, gram_of = _continuations(level, tokens)
-            divergences, [gram_counts] = yield [test, grams]
+            [verdicts], [gram_counts] = yield [test, grams]
         else:
-            [divergences] = yield [test]
-        states.deepen(depth, tested, follows, divergences)
+            [[verdicts]] = yield [test]
+        states.deepen(depth, tested, follows, verdicts)
 
     score = np.bincount(owners_of(n_tokens), np.log10(states.probability))
     return pa.table(

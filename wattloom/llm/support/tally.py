@@ -37,12 +37,14 @@ _MESSAGE_FIELDS = pa.schema({"asker": pa.int64(), "topic": pa.int64(), "shard":
 class Question(NamedTuple):
     """Sorted distinct 64-bit hashes, with a block's own integer columns to be summed and to be minimised.
 
-    The answer is the same columns over all blocks. Columns given by a generator are computed only when needed.
+    The answer is the same columns over all blocks, or with `largest_only` one column that says which of them is
+    largest (the first, in a tie). Columns given by a generator are computed only when needed.
     """
 
     keys: np.ndarray
     sums: Iterable[np.ndarray]
     minima: Iterable[np.ndarray] = ()
+    largest_only: bool = False
 
 
 type Dialogue = Generator[list[Question], list[list[np.ndarray]], pa.Table]
@@ -140,7 +142,8 @@ def _answers(messages: DataFrame, hops: list[int], work: Workspace) -> DataFrame
 def _reply_with_totals(group: pa.Table) -> pa.Table:
     messages = group.to_pylist()
     merged, places = _merge(messages)
-    return _replies(messages, places, [*merged.sums, *merged.minima])
+    totals = [*merged.sums, *merged.minima]
+    return _replies(messages, places, [np.argmax(totals, axis=0)] if merged.largest_only else totals)
 
 
 def _pass_totals_back(group: pa.Table) -> pa.Table:
@@ -160,12 +163,12 @@ def _replies(messages: list[dict], places: list[np.ndarray], totals: list[np.nda
 def _split(asker: int, topic: int, question: Question, bits: int) -> Iterator[dict]:
     """A message for each shard that has keys. A question without keys gets one too, so that it is answered."""
     keys, sums = question.keys, list(question.sums)
-    columns = [*sums, *question.minima]
+    form, columns = np.array([len(sums), question.largest_only]), [*sums, *question.minima]
     shards = keys >> np.uint64(64 - bits)
     starts = np.flatnonzero(differs_from_previous(shards)).tolist() or [0]
     for start, end in pairwise([*starts, len(keys)]):
         own = keys[start:end]
-        data = pack(np.array([len(sums)]), own[:1], np.diff(own), *(column[start:end] for column in columns))
+        data = pack(form, own[:1], np.diff(own), *(column[start:end] for column in columns))
         yield {"asker": asker, "topic": topic, "shard": int(shards[start]) if len(own) else 0, "data": data}
 
 
@@ -175,10 +178,11 @@ def _merge(messages: list[dict]) -> tuple[Question, list[np.ndarray]]:
     own_keys = [np.cumsum(np.concatenate(part[1:3])) for part in parts]
     keys, places = distinct(np.concatenate(own_keys))
     columns = [np.concatenate(pieces) for pieces in zip(*(part[3:] for part in parts), strict=True)]
-    summed = parts[0][0][0]
+    summed, largest_only = parts[0][0]
     sums = [grouped(np.add, places, column, len(keys)) for column in columns[:summed]]
     minima = [grouped(np.minimum, places, column, len(keys), NO_MINIMUM) for column in columns[summed:]]
-    return Question(keys, sums, minima), np.split(places, offsets_of([len(own) for own in own_keys])[1:-1])
+    own_places = np.split(places, offsets_of([len(own) for own in own_keys])[1:-1])
+    return Question(keys, sums, minima, bool(largest_only)), own_places
 
 
 def _joined(replies: Iterable[dict]) -> list[np.ndarray]:
