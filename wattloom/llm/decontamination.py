@@ -10,6 +10,7 @@ any of which may match. The corpus is scanned but never shuffled.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -70,18 +71,18 @@ class SearchSettings:
 
 
 class Excerpt(NamedTuple):
-    """Hashed terms of an item. Without a stated `answer`, the rarest third, its `key_terms`, stand in for one."""
+    """Hashed terms of an item. Without a stated `answer`, `key_terms` stand in: its rarest third, with IDF."""
 
     item_id: int | None
     terms: list[int]
     answer: list[int]
-    key_terms: frozenset[int]
+    key_terms: dict[int, float]
 
     def has_answer_in(self, terms: list[int]) -> bool:
-        """Whether the answer is there word for word, or else most of the key terms."""
+        """Whether the answer is there word for word, or else most of the weight of the key terms."""
         if self.answer:
             return any(terms[at : at + len(self.answer)] == self.answer for at in range(len(terms)))
-        return 2 * len(self.key_terms.intersection(terms)) > len(self.key_terms)
+        return 2 * sum(self.key_terms[term] for term in self.key_terms.keys() & terms) > sum(self.key_terms.values())
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
@@ -159,9 +160,8 @@ def _excerpts(items: pa.Table, idf: np.ndarray, min_terms: int) -> Iterator[Exce
         if len(terms) < max(min_terms, 1):
             continue
         for own in np.array_split(terms, -(-len(terms) // EXCERPT_TERMS)):
-            different = np.unique(own)
-            rarest = different[np.argsort(-idf[buckets_of(different)], kind="stable")[: len(different) // 3 + 1]]
-            yield Excerpt(item_id, own.tolist(), answer.tolist(), frozenset(rarest.tolist()))
+            weights = Counter(dict(zip(own.tolist(), idf[buckets_of(own)].tolist(), strict=True)))
+            yield Excerpt(item_id, own.tolist(), answer.tolist(), dict(weights.most_common(len(weights) // 3 + 1)))
 
 
 def _term_lists(texts: pa.Array) -> list[np.ndarray]:
@@ -188,23 +188,36 @@ class _Search:
 
     def matches(self, batch: pa.RecordBatch) -> list[dict]:
         terms, counts = hashed_terms(batch["text"])
-        offsets, ids, settings = offsets_of(counts), batch["doc_id"].to_pylist(), self._settings
+        offsets, ids = offsets_of(counts), batch["doc_id"].to_pylist()
         best: dict[tuple[int, int | None], tuple] = {}
         for text, first, excerpt, cosine in self._candidates(Strips.of(terms, counts)):
             margin = len(excerpt.terms) + len(excerpt.answer)
             own_terms = terms[offsets[text] : offsets[text + 1]]
             around = own_terms[max(first - margin, 0) : first + PASSAGE_TERMS + margin].tolist()
-            common = longest_common_subsequence(excerpt.terms, around)
-            overlap, has_answer = common / len(excerpt.terms), excerpt.has_answer_in(around)
-            needed = settings.paraphrase_overlap if has_answer else settings.copy_overlap
-            if common >= settings.min_terms and overlap >= needed:
+            if evidence := self._local_evidence(excerpt, around):
                 key = (text, excerpt.item_id)
-                best[key] = max(best.get(key, ()), (overlap, has_answer, -first, cosine))
+                best[key] = max(best.get(key, ()), (*evidence, -first, cosine))
         return [
             dict(zip(_MATCHES.names, (ids[text], item_id, -earliness, cosine, overlap, has_answer), strict=True))
             for (text, item_id), (overlap, has_answer, earliness, cosine) in best.items()
         ]
 
+    def _local_evidence(self, excerpt: Excerpt, terms: list[int]) -> tuple[float, bool] | None:
+        """The best evidence in a stretch half as long again as the excerpt. Terms further apart meet by chance."""
+        if not self._evidence(excerpt, terms):
+            return None
+        slack = len(excerpt.terms) // 2
+        width = len(excerpt.terms) + slack + len(excerpt.answer)
+        stretches = (terms[at : at + width] for at in range(0, len(terms), slack // 2 + 1))
+        return max(filter(None, (self._evidence(excerpt, stretch) for stretch in stretches)), default=None)
+
+    def _evidence(self, excerpt: Excerpt, terms: list[int]) -> tuple[float, bool] | None:
+        """The overlap and whether the answer is there, if the two make a match."""
+        common = longest_common_subsequence(excerpt.terms, terms)
+        overlap, has_answer = common / len(excerpt.terms), excerpt.has_answer_in(terms)
+        needed = self._settings.paraphrase_overlap if has_answer else self._settings.copy_overlap
+        return (overlap, has_answer) if common >= self._settings.min_terms and overlap >= needed else None
+
     def _candidates(self, strips: Strips) -> Iterator[tuple[int, int, Excerpt, float]]:
         """The text and first term of each passage that is close to an excerpt, that excerpt, and their cosine."""
         step = min(max(_COSINES_PER_STEP // len(self._excerpts), 64), 1024)
