@@ -12,11 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wattloom.llm.support.arrays import differs_from_previous, hash_slices
+from wattloom.llm.support.arrays import differs_from_previous, hash_slices, mix
 
 SHORTEST_WINDOW = 16
 
 _GRAM = 8
+_MULTIPLIER = 0x9E3779B97F4A7C15
 _GRAMS_PER_STEP = 1 << 15
 _PLACE_BITS = np.uint64((1 << 24) - 1)
 
@@ -64,6 +65,13 @@ class Phrases:
     def names(self) -> np.ndarray:
         return hash_slices(self.data, self.cuts[:-1], self.cuts[1:])
 
+    def window_hashes(self, starts: np.ndarray) -> np.ndarray:
+        """A hash of the window at each start: a polynomial in its scrambled grams, taken from running sums."""
+        grams = mix(_grams(self.data))
+        sums = np.cumsum(np.append(np.uint64(0), grams * _powers(_MULTIPLIER, len(grams))))
+        shifted = sums[starts + self.min_bytes - _GRAM + 1] - sums[starts]
+        return mix(shifted * _powers(pow(_MULTIPLIER, -1, 1 << 64), len(grams))[starts])
+
     def stretches(self) -> Stretches:
         """All windows of all texts."""
         last_choice = self.min_bytes - self._choice_bytes
@@ -78,13 +86,21 @@ class Phrases:
         return Stretches(start, end, np.searchsorted(self.cuts, start, "right") - 1, body_start, body_end)
 
 
+def _grams(data: bytes) -> np.ndarray:
+    return np.ndarray(len(data) - _GRAM + 1, "<u8", data, strides=1)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.broadcast_to(np.uint64(base), count))
+
+
 def _choices(data: bytes, grams: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the smallest of the next `grams` grams changes, and where that gram then is. The first wins a tie."""
-    every_gram = np.ndarray(len(data) - _GRAM + 1, "<u8", data, strides=1)
+    every_gram = _grams(data)
     places = np.arange(_GRAMS_PER_STEP + grams, dtype=np.uint64)
     since, chosen = [], []
     for start in range(0, len(every_gram) - grams + 1, _GRAMS_PER_STEP):
-        smallest = every_gram[start : start + _GRAMS_PER_STEP + grams - 1] * np.uint64(0x9E3779B97F4A7C15)
+        smallest = every_gram[start : start + _GRAMS_PER_STEP + grams - 1] * np.uint64(_MULTIPLIER)
         smallest &= ~_PLACE_BITS
         smallest |= places[: len(smallest)]
         width = 1

@@ -181,7 +181,7 @@ def _spans(min_bytes: int, depth: int, _: int, block: list[np.ndarray]) -> tally
 
     is_open = overhangs[body_of] > 0
     windows = arrays.ranges(start[is_open], (end - start)[is_open])
-    keys, key_of = arrays.distinct(arrays.hash_slices(phrases.data, windows, windows + min_bytes))
+    keys, key_of = arrays.distinct(phrases.window_hashes(windows))
     [[occurrences]] = yield [Question(keys, [np.bincount(key_of)])]
 
     is_repeated = np.zeros(len(data), bool)

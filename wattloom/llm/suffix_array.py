@@ -36,23 +36,21 @@ def sort_suffixes(symbols: DataFrame, depth: int, work: Workspace) -> DataFrame:
 
 def shared_with_neighbours(symbols: DataFrame, places: DataFrame, depth: int) -> DataFrame:
     """How many of the first `depth` symbols of each suffix are `shared` with either adjacent suffix."""
-    place, prefix = F.col("place"), F.col("prefix")
+    place = F.col("place")
 
     def window_of(offset: int) -> Column:
         return F.floor((place + offset) / _SUFFIXES_PER_WINDOW)
 
-    def common(other: str) -> Column:
-        ends_at = "WHEN prefix[{0}] = {1} OR NOT prefix[{0}] <=> {2}[{0}] THEN {0}".format
-        return F.expr(f"CASE {' '.join(ends_at(at, _PAST_THE_END, other) for at in range(depth))} ELSE {depth} END")
-
     leading = F.array("symbol", *_following("symbol", 1, depth - 1).values())
-    suffixes = symbols.join(places, _SUFFIX).withColumn("prefix", leading)
+    suffixes = symbols.join(places, _SUFFIX).withColumn("prefix", F.array_remove(leading, _PAST_THE_END))
     # A suffix at the edge of its window is copied into the next one as a neighbour.
     spread = suffixes.withColumn("window", F.explode(F.sequence(window_of(-1), window_of(1))))
     in_order = Window.partitionBy("window").orderBy(place)
-    adjacent = spread.withColumns({"below": F.lag(prefix).over(in_order), "above": F.lead(prefix).over(in_order)})
-    shared = F.greatest(common("below"), common("above"))
-    return adjacent.where(F.col("window") == window_of(0)).select(*_SUFFIX, shared.alias("shared"))
+    first_difference = " ".join(f"WHEN get(prefix, {at}) <> get(below, {at}) THEN {at}" for at in range(depth))
+    common = F.expr(f"CASE {first_difference} ELSE least(size(prefix), coalesce(array_size(below), 0)) END")
+    adjacent = spread.withColumn("below", F.lag("prefix").over(in_order)).withColumn("common", common)
+    shared = F.greatest("common", F.lead("common").over(in_order))
+    return adjacent.withColumn("shared", shared).where(F.col("window") == window_of(0)).select(*_SUFFIX, "shared")
 
 
 def _ranks(symbols: DataFrame, stride: int, depth: int, work: Workspace) -> DataFrame:
