@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from itertools import batched, combinations
 
 import pytest
 
@@ -90,3 +91,17 @@ def test_the_query_digests_what_is_left(spark, tables):
         for (_, text), (doc_id, spans, kept) in zip(rows, by_counting_every_window(rows, 400))
     ]
     assert sorted(map(tuple, queries.repeated_spans(spark, tables).collect())) == sorted(expected)
+
+
+def test_spans_are_cut_at_any_byte_or_around_whole_characters(spark):
+    text = "aé日🙂\ufffdz"
+    data, owners = text.encode(), [at for at, letter in enumerate(text) for _ in letter.encode()]
+    choices = [list(batched(edges, 2)) for count in (0, 2, 4) for edges in combinations(range(len(data) + 1), count)]
+    schema = "text string, removed_spans array<struct<start: long, end: long>>"
+    marked = spark.createDataFrame([(text, spans) for spans in choices], schema)
+
+    for spans, by_byte, by_character in marked.select("removed_spans", kept_bytes(), kept_bytes(True)).collect():
+        removed = {at for start, end in spans for at in range(start, end)}
+        touched = {owners[at] for at in removed}
+        assert by_byte == bytes(byte for at, byte in enumerate(data) if at not in removed)
+        assert by_character.decode() == "".join(letter for at, letter in enumerate(text) if at not in touched)

@@ -15,9 +15,7 @@ window that is partly repeated anyway.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -75,13 +73,21 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, *, depth: int = 18) -> D
 def kept_bytes(whole_characters: bool = False) -> Column:
     """The bytes outside a row's `removed_spans`. With `whole_characters`, a character that is partly covered goes."""
 
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spans in batches:
-            rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
-            yield pa.array([_outside(text, own, whole_characters) for text, own in rows], pa.binary())
+    def cut(data: Column) -> Column:
+        starts, ends = F.col("removed_spans")["start"], F.col("removed_spans")["end"]
+        if whole_characters:
+            starts = F.transform(starts, lambda start: _character_boundary(data, start, -1))
+            ends = F.transform(ends, lambda end: _character_boundary(data, end, 1))
+        # Casts between bytes and strings check nothing, so parts of characters pass through unchanged.
+        parts = F.zip_with(
+            F.array_prepend(ends, F.lit(0).cast("long")),
+            F.array_append(starts, F.length(data).cast("long")),
+            lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
+        )
+        return F.concat_ws("", parts).cast("binary")
 
-    # Spark would run a deterministic function a second time for a filter on its result.
-    return F.arrow_udf(cut, "binary").asNondeterministic()(_bytes(), "removed_spans")
+    # As the argument of a lambda, the text is copied into bytes once and not once per span.
+    return F.transform(F.array(_bytes()), cut)[0]
 
 
 def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -92,10 +98,10 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     return restored(remaining, F.when(is_whole, F.col("text")).otherwise(F.col("kept")))
 
 
-def _outside(text: bytes, spans: list[dict], whole_characters: bool) -> bytes:
-    edges = [0, *(span[side] for span in spans for side in ("start", "end")), len(text)]
-    parts = (text[start:end] for start, end in batched(edges, 2))
-    return b"".join(part.decode(errors="ignore").encode() if whole_characters and spans else part for part in parts)
+def _character_boundary(data: Column, offset: Column, direction: int) -> Column:
+    """The nearest offset in that direction, this one included, that does not hold a UTF-8 continuation byte."""
+    nearby = [offset + direction * distance for distance in range(4)]
+    return F.coalesce(*(F.when(~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in nearby), offset)
 
 
 def _bytes() -> Column:
