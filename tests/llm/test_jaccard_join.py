@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import Document, edited, frame, prose, with_odd_rows
-from wattloom.llm.jaccard_join import drop_near_copies, similar_groups
+from wattloom.llm.jaccard_join import count_links, drop_near_copies, similar_groups
 from wattloom.llm.partenum import Scheme, Sets
 
 
@@ -75,6 +75,23 @@ def test_groups_are_those_of_comparing_all_pairs(spark, rng, width, threshold, b
     assert Counter(map(tuple, kept)) == Counter(row for row in rows if roots[row[0]] == row[0])
 
 
+@pytest.mark.parametrize("block_shingles", [900, 400_000])
+def test_link_counts_are_those_of_comparing_all_pairs(spark, rng, block_shingles):
+    original, long_text, chain = prose(rng, 150), prose(rng, 20_000), [prose(rng, 100)]
+    while len(chain) < 40:
+        chain.append(edited(rng, chain[-1], 1))
+    tie = [f"word{number}" for number in range(24)]
+    texts = [*(edited(rng, original, rng.randrange(5)) for _ in range(90)), *chain, " ".join(tie), " ".join(tie[:20])]
+    rng.shuffle(texts)
+    rows = with_odd_rows([*texts, original.upper(), long_text, edited(rng, long_text, 100)])
+    links = all_links([(row, text) for row, (_, text) in enumerate(rows)], 5, 0.8)
+    degrees = Counter(row for *pair, _ in links for row in pair)
+
+    counted = count_links(frame(spark, rows, "n_links digest copies home"), block_shingles=block_shingles).collect()
+
+    assert Counter(map(tuple, counted)) == Counter((doc_id, degrees[row]) for row, (doc_id, _) in enumerate(rows))
+
+
 def test_thousands_of_copies_give_few_links(spark, rng):
     original = prose(rng, 200)
     groups = similar_groups(frame(spark, [(doc_id, edited(rng, original, doc_id % 2)) for doc_id in range(3000)]))
@@ -85,3 +102,4 @@ def test_thousands_of_copies_give_few_links(spark, rng):
 def test_an_empty_table_has_no_groups(spark):
     groups = similar_groups(frame(spark, []))
     assert groups.members.isEmpty() and groups.links.isEmpty()
+    assert count_links(frame(spark, [])).isEmpty()

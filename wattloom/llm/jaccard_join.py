@@ -62,14 +62,10 @@ def similar_groups(
     A null text, or one without words, links with nothing. So does a row without an id, whose `component_id` is null.
     Rows with the same id are in the same group, and each gets a row. An empty table gives no rows.
     """
-    if shingle_words < 1:
-        raise ValueError("shingle_words must be positive")
-    rows, scheme = docs.select(doc_id(), whole_text()), Scheme(Fraction(threshold).limit_denominator(10_000))
-    join = _Join(scheme, shingle_words, block_shingles, min(rows.count().bit_length() + _SPARE_SIGNATURE_BITS, 64))
+    rows = docs.select(doc_id(), whole_text())
+    join = _Join.of(rows, shingle_words, threshold, block_shingles)
     with Workspace(docs.sparkSession) as work:
-        schema = "doc_id long, n_shingles long, leaders array<long>"
-        with tally.run(tally.blocks_of(rows, _block), join.find_leaders, 1, schema) as found:
-            signed = work.store(found)
+        signed = join.sign(rows, work)
         members = work.store(join.neighbourhoods(signed))
         candidates = rows.join(members, "doc_id", "left_semi")
         texts = work.store(candidates.withColumn("row", F.monotonically_increasing_id()))
@@ -86,6 +82,31 @@ def similar_groups(
         return SimilarGroups(keep(_with_component(signed.drop("leaders"), roots)), links.distinct())
 
 
+def count_links(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, *, block_shingles: int = 400_000
+) -> DataFrame:
+    """`doc_id` and `n_links` for every row: with how many other rows it links, by the rule of `similar_groups`.
+
+    Equal texts are compared once, however many there are. Different texts of a neighbourhood are compared block by
+    block. No pair is listed, but the work is quadratic in a group of near copies, which the groups alone do not need.
+
+    Ids play no part: repeated rows link with each other, and null ids pass through. A null text, or one without words,
+    has no links. An empty table gives no rows.
+    """
+    rows, digest = docs.select(doc_id(), whole_text()), F.unhex(F.sha2("text", 256)).alias("digest")
+    with Workspace(docs.sparkSession) as work:
+        distinct = rows.groupBy("text").agg(F.count("*").alias("copies"))
+        texts = work.store(distinct.select(F.monotonically_increasing_id().alias("doc_id"), digest, "text", "copies"))
+        join = _Join.of(texts, shingle_words, threshold, block_shingles)
+        signed = join.sign(texts.select("doc_id", "text"), work)
+        partners = join.count_partners(work.store(join.neighbourhoods(signed)), texts)
+
+        twins = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
+        n_links = (twins + F.coalesce("partners", F.lit(0))).alias("n_links")
+        counts = texts.join(signed, "doc_id").join(partners, "doc_id", "left").select("digest", n_links)
+        return keep(join_back(rows.select("doc_id", digest), counts, "digest").select("doc_id", "n_links"))
+
+
 def drop_near_copies(docs: DataFrame, groups: SimilarGroups) -> DataFrame:
     """The rows of `docs` with the smallest id of their group, and those without an id."""
     copies = groups.members.where("doc_id <> component_id").select("doc_id")
@@ -99,6 +120,18 @@ class _Join:
     block_shingles: int
     signature_bits: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, shingle_words: int, threshold: float, block_shingles: int) -> _Join:
+        if shingle_words < 1:
+            raise ValueError("shingle_words must be positive")
+        scheme = Scheme(Fraction(threshold).limit_denominator(10_000))
+        return cls(scheme, shingle_words, block_shingles, min(rows.count().bit_length() + _SPARE_SIGNATURE_BITS, 64))
+
+    def sign(self, rows: DataFrame, work: Workspace) -> DataFrame:
+        schema = "doc_id long, n_shingles long, leaders array<long>"
+        with tally.run(tally.blocks_of(rows, _block), self.find_leaders, 1, schema) as found:
+            return work.store(found)
+
     def find_leaders(self, _: int, block: list[np.ndarray]) -> tally.Dialogue:
         """For each document, the *leaders* (smallest ids) of the signatures in its prefix that others have too."""
         ids, is_null, gaps, index, counts = block
@@ -179,7 +212,7 @@ class _Join:
             order = np.argsort(tile["doc_id"].to_numpy())
             ids, sets = tile["doc_id"].to_numpy()[order], self._sets(tile["text"].combine_chunks().take(order))
             common = _intersections(sets)
-            child, parent = _spanning_forest(self.scheme.links(common, sets.sizes[:, None], sets.sizes) & (common > 0))
+            child, parent = _spanning_forest(self._linked(common, sets))
             shared = common[child, parent]
             jaccard = shared / (sets.sizes[child] + sets.sizes[parent] - shared)
             return pa.table({"doc_id": ids[child], "other_id": ids[parent], "jaccard": jaccard})
@@ -187,6 +220,33 @@ class _Join:
         filled = tiles.join(texts.select("doc_id", "text"), "doc_id")
         return filled.groupBy("home", "tile_row", "tile_column").applyInArrow(links_in, _LINKS)
 
+    def count_partners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The summed `copies` of the texts that each links with. A pair counts in the first home that both have."""
+
+        def partners_in(tile: pa.Table) -> pa.Table:
+            sets, earlier = self._sets(tile["text"].combine_chunks()), tile["earlier"].combine_chunks()
+            met_before = _intersections(Sets(earlier.flatten().to_numpy(), earlier.value_lengths().to_numpy())) > 0
+            is_due = (tile["block"].to_numpy() == tile["other"].to_numpy()[:, None]) & ~met_before
+            np.fill_diagonal(is_due, False)
+            partners = (self._linked(_intersections(sets), sets) & is_due) @ tile["copies"].to_numpy()
+            return pa.table({"doc_id": tile["doc_id"], "partners": partners})
+
+        homes = members.groupBy("doc_id").agg(F.collect_list("home").alias("homes"))
+        paired = members.join(homes, "doc_id").join(texts, "doc_id").withColumns(
+            {
+                "earlier": F.filter("homes", lambda home: home < F.col("home")),
+                "block": F.pmod(F.xxhash64("doc_id"), "blocks"),
+                "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)),
+            }
+        )
+        tile = [F.least("block", "other").alias("tile_row"), F.greatest("block", "other").alias("tile_column")]
+        tiles = paired.select("home", *tile, "block", "other", "earlier", "doc_id", "text", "copies")
+        parts = tiles.groupBy("home", "tile_row", "tile_column").applyInArrow(partners_in, "doc_id long, partners long")
+        return parts.groupBy("doc_id").agg(F.sum("partners").alias("partners"))
+
+    def _linked(self, common: np.ndarray, sets: Sets) -> np.ndarray:
+        return self.scheme.links(common, sets.sizes[:, None], sets.sizes) & (common > 0)
+
     def _blocks(self, counts: Column) -> Column:
         """How many blocks the members for which `counts` holds need. A very long text fills one by itself."""
         share = F.least(F.col("n_shingles") / self.block_shingles + 1 / _MOST_PER_BLOCK, F.lit(1.0))
