@@ -14,7 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from wattloom.llm.support.arrays import binary_array, differs_from_previous, flat_bytes, owners_of, ranges
+from wattloom.llm.support.arrays import (
+    binary_array,
+    differs_from_previous,
+    flat_bytes,
+    owners_of,
+    ranges,
+    sorting_order,
+)
 from wattloom.llm.support.words import Words
 
 UNKNOWN = -1
@@ -66,7 +73,7 @@ class _Suffixes:
     def sorted(self, depth: int) -> np.ndarray:
         """The suffix array, by the first `depth` bytes. Each pass sorts only the suffixes that still tie."""
         words = self.word(np.arange(len(self.data)), 0)
-        order = np.argsort(words)
+        order = sorting_order(words)
         tied, opens = np.arange(len(order)), differs_from_previous(words[order])
         for skipped in range(_WORD, depth, _WORD):
             goes_on = ~(opens & np.append(opens[1:], True)) & (self.remaining[order[tied]] >= skipped)
@@ -128,7 +135,7 @@ class PieceMatcher:
 
         string = owners_of(text.lengths)[starts]
         distance = ends - text.offsets[string]
-        order = np.argsort(distance * (len(text.data) + 1) + ends)
+        order = sorting_order(distance * (len(text.data) + 1) + ends)
         steps = np.append(np.flatnonzero(differs_from_previous(distance[order])), len(order))
         first_nodes = text.offsets[:-1] + np.arange(len(strings))
         starts, ends = ((position + string)[order] for position in (starts, ends))

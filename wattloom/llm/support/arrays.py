@@ -45,9 +45,27 @@ def differs_from_previous(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def sorting_order(values: np.ndarray) -> np.ndarray:
+    """The stable `argsort` of integers. Each carries its place in its low bits through the much faster plain sort."""
+    if not len(values):
+        return np.empty(0, np.int64)
+    smallest, place_bits = int(values.min()), len(values).bit_length()
+    cut_bits = max((int(values.max()) - smallest).bit_length() + place_bits - 64, 0)
+    packed = values.astype(np.uint64)
+    packed -= np.uint64(smallest % (1 << 64))
+    packed >>= np.uint64(cut_bits)
+    packed <<= np.uint64(place_bits)
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= np.uint64((1 << place_bits) - 1)
+    order = packed.view(np.int64)
+    # Only values that differ in nothing but the cut bits can be out of order, and merging sorted runs is cheap.
+    return order[np.argsort(values[order], kind="stable")] if cut_bits else order
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values, and the place of each value among them."""
-    order = np.argsort(values)
+    """The sorted distinct integers, and the place of each value among them."""
+    order = sorting_order(values)
     ordered = values[order]
     is_first = differs_from_previous(ordered)
     places = np.empty(len(values), np.int64)
