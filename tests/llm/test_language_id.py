@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,14 @@ def test_new_and_odd_texts(spark, rng, piece_model, labelled):
     assert set(truth) <= {row.text for row in kept} and not {foreign, None, ""} & {row.text for row in kept}
 
 
+def test_words_scored_by_one_model_are_scored_again_by_another(spark, rng, piece_model, labelled):
+    model = fit_languages(labelled, piece_model, iterations=1)
+    mirrored = replace(model, log_probabilities=model.log_probabilities[::-1])
+    docs = frame(spark, [(1, prose(rng, 60, LANGUAGES["aa"]))])
+    first = identify_languages(docs, model).withColumnRenamed("lang_pred", "first")
+    assert identify_languages(first, mirrored).select("first", "lang_pred").collect() == [("aa", "cc")]
+
+
 def test_no_labels_and_too_many(spark, piece_model, labelled):
     model = fit_languages(spark.createDataFrame([], LABELLED), piece_model)
     docs = frame(spark, [(1, "some words"), (2, "42")])

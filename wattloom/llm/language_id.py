@@ -9,6 +9,7 @@ A text is read as its words that have a letter, in lower case. Punctuation and l
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,7 @@ from wattloom.llm.lattice import Lattice, PieceMatcher
 from wattloom.llm.piece_codec import text_pieces
 from wattloom.llm.support.arrays import distinct, owners_of
 from wattloom.llm.support.batches import annotate, bounded, restored, set_aside, slices, whole_text
+from wattloom.llm.support.memo import worker_memo
 from wattloom.llm.support.storage import Workspace
 from wattloom.llm.support.words import Words, split_terms
 
@@ -83,7 +85,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, a text without a letter and any text under a model without languages are `und` with score 0. Rows are
     judged independently and whole, so repeated rows and null ids pass through and an empty table gives no rows.
     """
-    return annotate(docs, whole_text(), partial(_identify, model), "lang_pred string, score double")
+    return annotate(docs, whole_text(), partial(_identify, model, uuid.uuid4().hex), "lang_pred string, score double")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -158,15 +160,22 @@ def _even(matcher: PieceMatcher) -> np.ndarray:
     return np.full(matcher.size + 1, -np.log(matcher.size + 1))
 
 
-def _identify(model: LanguageModel, texts: pa.Array) -> list[pa.Array | np.ndarray]:
+def _log_likelihoods(model: LanguageModel, segments: pa.Array) -> pa.FixedSizeListArray:
+    """For each segment, its log likelihood in each language and then in none of them."""
+    found = np.zeros((len(segments), len(model.languages) + 1))
+    for part in slices(pc.binary_length(segments).to_numpy(), _LATTICE_BYTES):
+        lattice = model.matcher.lattice(segments[part])
+        for column, log_probabilities in enumerate([*model.log_probabilities, _even(model.matcher)]):
+            found[part, column] = forward(lattice, log_probabilities[lattice.pieces])[lattice.last_nodes]
+    return pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1])
+
+
+def _identify(model: LanguageModel, memo_owner: str, texts: pa.Array) -> list[pa.Array | np.ndarray]:
     if not model.languages:
         return [pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))]
     segments = _segments(model.matcher, texts)
-    of_segments = np.zeros((len(model.languages) + 1, len(segments.vocabulary)))
-    for part in slices(pc.binary_length(segments.vocabulary).to_numpy(), _LATTICE_BYTES):
-        lattice = model.matcher.lattice(segments.vocabulary[part])
-        for row, log_probabilities in enumerate([*model.log_probabilities, _even(model.matcher)]):
-            of_segments[row, part] = forward(lattice, log_probabilities[lattice.pieces])[lattice.last_nodes]
+    recalled = worker_memo(memo_owner).recall(segments.vocabulary, partial(_log_likelihoods, model))
+    of_segments = recalled.flatten().to_numpy().reshape(-1, len(model.languages) + 1).T.copy()
     text_of = owners_of(segments.counts)
     likelihoods = np.array([np.bincount(text_of, own[segments.index], len(texts)) for own in of_segments], float)
 
