@@ -22,10 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wattloom.llm.plane_file import Layout, PlaneReader, PlaneWriter
 from wattloom.llm.support.arrays import binary_array, list_array, offsets_of, row_sums
 from wattloom.llm.support.batches import bounded, doc_id, slices, whole_text
+from wattloom.llm.support.memo import Memo
 from wattloom.llm.support.shipping import ship_library
 from wattloom.llm.support.storage import resolve
 from wattloom.llm.support.words import split_words
@@ -33,10 +35,11 @@ from wattloom.sources.files import Location
 
 _DOCUMENTS = "doc_id long, file string, offset long, n_tokens long"
 _FILES = "file string, first_id long"
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 96 << 20
 _CALL_BYTES = 16 << 10
 _IDS_PER_BATCH = 1 << 20
 _SPACING_PROBE = " One,  two\n\nthree's\t4 "
+_CLOSING_MARKS = ".,;:!?"
 
 
 class Encoder:
@@ -47,8 +50,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._words = pa.array([], pa.string())
-        self._word_ids = self._encode_each(self._words)
+        self._memo = Memo(_REMEMBERED_BYTES)
+        self._ends_word = _word_ends(self._tokenizer) if by_word else None
         probe = pa.array([_SPACING_PROBE])
         if self.encode(probe) != self._encode_each(probe):
             raise ValueError("by_word needs a tokenizer that splits at white space and drops it")
@@ -61,18 +64,26 @@ class Encoder:
         if not self._by_word:
             return self._encode_each(texts)
         words = split_words(texts)
-        ids = self._recall(words.vocabulary).take(words.index)
+        ids = self._memo.recall(words.vocabulary, self._encode_words).take(words.index)
         return list_array(ids.flatten(), row_sums(ids.value_lengths().to_numpy(), words.counts))
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new_words = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new_words)])
-        if self._words.nbytes + new_words.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
-        return word_ids.take(places)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of letters, with or without closing marks, are encoded as running text, which is a third faster."""
+        if self._ends_word is None:
+            return self._encode_each(words)
+        is_plain = pc.utf8_is_alpha(pc.ascii_rtrim(words, _CLOSING_MARKS)).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        runs = [self._encode_run(plain[part]) for part in slices(pc.binary_length(plain).to_numpy(), _CALL_BYTES)]
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([*runs, self._encode_each(words.filter(~is_plain))]).take(places)
+
+    def _encode_run(self, words: pa.Array) -> pa.ListArray:
+        """Letters and marks give at least one word end each. If there is none to spare, the ends divide the ids."""
+        text = " ".join(words.to_numpy(zero_copy_only=False))
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        due = np.cumsum(2 - pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False))
+        return list_array(ids, np.diff(ends[due - 1], prepend=0)) if len(ends) == due[-1] else self._encode_each(words)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         """The parts of a pre-split input are encoded independently, so many short texts can share one call."""
@@ -85,6 +96,17 @@ class Encoder:
         return list_array(np.concatenate(ids), np.concatenate(counts))
 
 
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Whether each id ends a word, if the tokenizer can end one at any byte and ends one before closing marks."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix or any(symbol + suffix not in vocabulary for symbol in ByteLevel.alphabet()):
+        return None
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    probes = (tokenizer.encode(f"word{mark}", add_special_tokens=False).ids for mark in _CLOSING_MARKS)
+    return ends_word if all(ends_word[ids].sum() == 2 for ids in probes) else None
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str, by_word: bool) -> Encoder:
     return Encoder(definition, by_word)
