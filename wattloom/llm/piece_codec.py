@@ -6,6 +6,7 @@ distinct segments of a batch (see `lattice`), and a path through the matches is
 
 from __future__ import annotations
 
+import uuid
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -20,6 +21,7 @@ from wattloom.llm.lattice import UNKNOWN, PieceMatcher
 from wattloom.llm.piece_paths import HighestScore, MergeOrder, trace_back
 from wattloom.llm.support.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges, row_sums
 from wattloom.llm.support.batches import annotate, whole_text
+from wattloom.llm.support.memo import worker_memo
 
 MODEL_TYPES = {"bpe": MergeOrder, "unigram": HighestScore}
 
@@ -45,6 +47,7 @@ class PieceCodec:
             raise ValueError(f"{model_file} has no byte fallback")
         pieces = text_pieces(model)
         self._matcher = PieceMatcher(pieces)
+        self._memo_owner = uuid.uuid4().hex
         self._path = MODEL_TYPES[model_type](pieces, np.array(model.get_score(list(range(len(model))))))
 
         # Each id is spelt twice: as it is within a text, and as it is at the start, without the space that was added.
@@ -60,7 +63,7 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalized = [self._model.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
         segments = self._matcher.segments(pa.array(normalized, pa.large_string()))
-        ids = self._encode_segments(segments.vocabulary).take(segments.index)
+        ids = worker_memo(self._memo_owner).recall(segments.vocabulary, self._encode_segments).take(segments.index)
         return list_array(ids.flatten(), row_sums(ids.value_lengths().to_numpy(), segments.counts))
 
     def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
