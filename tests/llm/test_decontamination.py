@@ -70,6 +70,30 @@ def test_copies_and_paraphrases_are_recalled_and_clean_documents_left_alone(spar
     assert recalled["copy"] == 100 and recalled["reworded"] >= 90 and recalled["reordered"] >= 90
 
 
+def test_every_copy_of_a_short_item_is_found_in_a_full_block(spark, rng):
+    long_words = [word * 4 for word in WORDS[:5_000]]
+    items = [prose(rng, 6 + number % 9, long_words) for number in range(11_000)]
+    assert 0.9 < sum(len(item) + 8 for item in items) / SearchSettings.block_bytes <= 1
+    texts = [f"{prose(rng, 24 + at % 13, long_words)} {items[at]} {prose(rng, 24, long_words)}" for at in range(270)]
+    first, rest = items[0].split(" ", 1)
+    rows = list(enumerate([*texts, items[0], first, rest]))
+    ids = {tuple(item.split()): item_id for item_id, item in enumerate(items)}
+    copied = {
+        (doc_id, ids[run])
+        for doc_id, words in ((doc_id, text.split()) for doc_id, text in rows)
+        for at in range(len(words))
+        for width in range(6, 15)
+        if (run := tuple(words[at : at + width])) in ids
+    }
+
+    matches = find_matches(frame(spark, rows), spark.createDataFrame(enumerate(items), ITEMS)).collect()
+
+    found = {(match.doc_id, match.item_id) for match in matches if match.overlap == 1}
+    assert len(found & copied) == len(copied)
+    for match in matches:
+        assert longest_common_subsequence(items[match.item_id].split(), rows[match.doc_id][1].split()) >= 6
+
+
 def test_a_reworded_question_counts_only_with_its_answer(spark, rng):
     question = " ".join(rng.sample(WORDS, 30))
     reworded = edited(rng, question, 11)

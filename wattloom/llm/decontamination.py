@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, whether copied or reworded.
 
 Every passage of every document is embedded in a latent semantic space (see `latent_space`) and compared with the items
-by cosine. A candidate is then checked on the words around it. It is a match if its longest common subsequence with the
-item is nearly the whole item, or if it is a good part of the item and the answer is there too.
+by cosine. The words around a short copy can drown its cosine, so copies are also looked up by hash (see `verbatim`).
+A candidate is then checked on the words around it. It is a match if its longest common subsequence with the item is
+nearly the whole item, or if it is a good part of the item and the answer is there too.
 
 Texts are compared as terms, so case, punctuation and spacing do not matter. A long item is searched for in *excerpts*,
 any of which may match. The corpus is scanned but never shuffled.
@@ -14,7 +15,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,16 +26,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattloom.llm import latent_space
-from wattloom.llm.latent_space import PASSAGE_TERMS, LatentSpace, Strips, buckets_of, hashed_terms
+from wattloom.llm.latent_space import PASSAGE_TERMS, STRIP_TERMS, LatentSpace, Strips, buckets_of, hashed_terms
 from wattloom.llm.support.arrays import offsets_of
 from wattloom.llm.support.batches import bounded, doc_id, whole_text
 from wattloom.llm.support.storage import Workspace, keep
+from wattloom.llm.verbatim import RunIndex
 
 EXCERPT_TERMS = 64
 
 # A candidate must carry this share of a passage's worth of the excerpt; one rare word can give a high cosine alone.
 _LEAST_WEIGHT = 0.25
 _COSINES_PER_STEP = 1 << 18
+_QUOTES_PER_STEP = 4_096
 _SAMPLE_PASSAGES_PER_TASK = 16_384
 _MATCHES = pa.schema(
     {
@@ -185,12 +188,16 @@ class _Search:
         self._directions = np.ascontiguousarray((vectors / norms[:, None]).T)
         passage_share = np.minimum([PASSAGE_TERMS / len(excerpt.terms) for excerpt in excerpts], 1)
         self._least_products = (_LEAST_WEIGHT * passage_share * norms).astype(np.float32)
+        lengths = np.array([len(excerpt.terms) for excerpt in excerpts])
+        terms = np.fromiter(chain.from_iterable(excerpt.terms for excerpt in excerpts), np.uint64)
+        self._runs = RunIndex(terms, offsets_of(lengths)[:-1], lengths)
 
     def matches(self, batch: pa.RecordBatch) -> list[dict]:
         terms, counts = hashed_terms(batch["text"])
         offsets, ids = offsets_of(counts), batch["doc_id"].to_pylist()
         best: dict[tuple[int, int | None], tuple] = {}
-        for text, first, excerpt, cosine in self._candidates(Strips.of(terms, counts)):
+        strips = Strips.of(terms, counts)
+        for text, first, excerpt, cosine in chain(self._quotes(strips, terms, counts), self._candidates(strips)):
             margin = len(excerpt.terms) + len(excerpt.answer)
             own_terms = terms[offsets[text] : offsets[text + 1]]
             around = own_terms[max(first - margin, 0) : first + PASSAGE_TERMS + margin].tolist()
@@ -218,6 +225,26 @@ class _Search:
         needed = self._settings.paraphrase_overlap if has_answer else self._settings.copy_overlap
         return (overlap, has_answer) if common >= self._settings.min_terms and overlap >= needed else None
 
+    def _quotes(
+        self, strips: Strips, terms: np.ndarray, counts: np.ndarray
+    ) -> Iterator[tuple[int, int, Excerpt, float]]:
+        """As `_candidates`, for each passage in which a word-for-word quote starts, whatever its cosine."""
+        for texts, places, runs in self._runs.find(terms, counts):
+            rows = np.searchsorted(strips.texts, texts) + places // STRIP_TERMS
+            # The last of several strips opens no passage; it lies in the one before.
+            pairs = np.unique(np.where(strips.opens_passage[rows], rows, rows - 1) * len(self._excerpts) + runs)
+            for start in range(0, len(pairs), _QUOTES_PER_STEP):
+                passages, query = np.divmod(pairs[start : start + _QUOTES_PER_STEP], len(self._excerpts))
+                vectors = self._space.embed(strips.buckets[passages]) + self._space.embed(strips.buckets[passages + 1])
+                products = np.einsum("ij,ji->i", vectors, self._directions[:, query])
+                yield from zip(
+                    strips.texts[passages].tolist(),
+                    strips.first_terms[passages].tolist(),
+                    map(self._excerpts.__getitem__, query.tolist()),
+                    (products / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)).tolist(),
+                    strict=True,
+                )
+
     def _candidates(self, strips: Strips) -> Iterator[tuple[int, int, Excerpt, float]]:
         """The text and first term of each passage that is close to an excerpt, that excerpt, and their cosine."""
         step = min(max(_COSINES_PER_STEP // len(self._excerpts), 64), 1024)
