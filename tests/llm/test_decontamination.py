@@ -94,6 +94,20 @@ def test_every_copy_of_a_short_item_is_found_in_a_full_block(spark, rng):
         assert longest_common_subsequence(items[match.item_id].split(), rows[match.doc_id][1].split()) >= 6
 
 
+def test_a_long_quote_from_any_part_of_an_item_is_a_match(spark, rng):
+    words = rng.sample(WORDS, 150)
+    others = sorted(set(WORDS) - set(words))
+    quotes = [words[at : at + width] for width in (12, 13) for at in range(len(words) - width + 1)]
+    texts = [
+        " ".join([prose(rng, at % 31, others), *quote, prose(rng, at % 7, others)]) for at, quote in enumerate(quotes)
+    ]
+
+    matches = find_matches(frame(spark, list(enumerate(texts))), spark.createDataFrame([(1, " ".join(words))], ITEMS))
+
+    found = sorted(match.doc_id for match in matches.collect())
+    assert found == [doc_id for doc_id, quote in enumerate(quotes) if len(quote) == 13]
+
+
 def test_a_reworded_question_counts_only_with_its_answer(spark, rng):
     question = " ".join(rng.sample(WORDS, 30))
     reworded = edited(rng, question, 11)

@@ -3,7 +3,8 @@
 Every passage of every document is embedded in a latent semantic space (see `latent_space`) and compared with the items
 by cosine. The words around a short copy can drown its cosine, so copies are also looked up by hash (see `verbatim`).
 A candidate is then checked on the words around it. It is a match if its longest common subsequence with the item is
-nearly the whole item, or if it is a good part of the item and the answer is there too.
+nearly the whole item, or if it is a good part of the item and the answer is there too. A long word-for-word quote from
+an item is a match by itself.
 
 Texts are compared as terms, so case, punctuation and spacing do not matter. A long item is searched for in *excerpts*,
 any of which may match. The corpus is scanned but never shuffled.
@@ -15,7 +16,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain, pairwise
+from itertools import chain, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattloom.llm import latent_space
 from wattloom.llm.latent_space import PASSAGE_TERMS, STRIP_TERMS, LatentSpace, Strips, buckets_of, hashed_terms
-from wattloom.llm.support.arrays import offsets_of
+from wattloom.llm.support.arrays import offsets_of, owners_of, ranges
 from wattloom.llm.support.batches import bounded, doc_id, whole_text
 from wattloom.llm.support.storage import Workspace, keep
 from wattloom.llm.verbatim import RunIndex
@@ -56,7 +57,8 @@ class SearchSettings:
     """What counts as a match, and the size of the index.
 
     A match shares at least `min_terms` terms with an excerpt, in order. They must be `copy_overlap` of the excerpt, or
-    `paraphrase_overlap` if the answer is found too.
+    `paraphrase_overlap` if the answer is found too. Any `quote_terms` adjacent terms of an item, word for word, are
+    also a match, whatever the overlap.
 
     Term frequencies cover the whole corpus, and every passage is searched. Only the SVD is fitted on a sample: the
     distinct texts drawn by hash to give about `sample_passages` passages. The benchmark is searched for in blocks of
@@ -71,15 +73,20 @@ class SearchSettings:
     common_terms: int = 16_384
     sample_passages: int = 100_000
     block_bytes: int = 2 << 20
+    quote_terms: int = 13
 
 
 class Excerpt(NamedTuple):
-    """Hashed terms of an item. Without a stated `answer`, `key_terms` stand in: its rarest third, with IDF."""
+    """Hashed terms of an item. Without a stated `answer`, `key_terms` stand in: its rarest third, with IDF.
+
+    `terms_after` is how many terms of the item the following excerpts hold.
+    """
 
     item_id: int | None
     terms: list[int]
     answer: list[int]
     key_terms: dict[int, float]
+    terms_after: int
 
     def has_answer_in(self, terms: list[int]) -> bool:
         """Whether the answer is there word for word, or else most of the weight of the key terms."""
@@ -162,9 +169,12 @@ def _excerpts(items: pa.Table, idf: np.ndarray, min_terms: int) -> Iterator[Exce
     for item_id, terms, answer in zip(items["item_id"].to_pylist(), texts, answers, strict=True):
         if len(terms) < max(min_terms, 1):
             continue
+        terms_after = len(terms)
         for own in np.array_split(terms, -(-len(terms) // EXCERPT_TERMS)):
             weights = Counter(dict(zip(own.tolist(), idf[buckets_of(own)].tolist(), strict=True)))
-            yield Excerpt(item_id, own.tolist(), answer.tolist(), dict(weights.most_common(len(weights) // 3 + 1)))
+            key_terms = dict(weights.most_common(len(weights) // 3 + 1))
+            terms_after -= len(own)
+            yield Excerpt(item_id, own.tolist(), answer.tolist(), key_terms, terms_after)
 
 
 def _term_lists(texts: pa.Array) -> list[np.ndarray]:
@@ -179,6 +189,18 @@ def _as_rows(excerpts: list[Excerpt]) -> np.ndarray:
     return rows
 
 
+def _index_quotes(excerpts: list[Excerpt], width: int) -> tuple[RunIndex, np.ndarray]:
+    """All runs of `width` terms of an item, or the whole of a shorter one, and the excerpt at each one's middle."""
+    lengths = np.array([len(excerpt.terms) for excerpt in excerpts])
+    reaches = lengths + [excerpt.terms_after for excerpt in excerpts]
+    opens_item = np.roll(reaches == lengths, 1)
+    widths = np.where(opens_item, np.minimum(reaches, width), width)
+    counts = np.clip(reaches - widths + 1, 0, lengths)
+    starts, widths = ranges(offsets_of(lengths)[:-1], counts), np.repeat(widths, counts)
+    terms = np.fromiter(chain.from_iterable(excerpt.terms for excerpt in excerpts), np.uint64)
+    return RunIndex(terms, starts, widths), owners_of(lengths)[starts + widths // 2]
+
+
 class _Search:
     """One block of the benchmark, as the tasks get it."""
 
@@ -188,20 +210,19 @@ class _Search:
         self._directions = np.ascontiguousarray((vectors / norms[:, None]).T)
         passage_share = np.minimum([PASSAGE_TERMS / len(excerpt.terms) for excerpt in excerpts], 1)
         self._least_products = (_LEAST_WEIGHT * passage_share * norms).astype(np.float32)
-        lengths = np.array([len(excerpt.terms) for excerpt in excerpts])
-        terms = np.fromiter(chain.from_iterable(excerpt.terms for excerpt in excerpts), np.uint64)
-        self._runs = RunIndex(terms, offsets_of(lengths)[:-1], lengths)
+        self._runs, self._quoted = _index_quotes(excerpts, max(settings.quote_terms, settings.min_terms, 1))
 
     def matches(self, batch: pa.RecordBatch) -> list[dict]:
         terms, counts = hashed_terms(batch["text"])
         offsets, ids = offsets_of(counts), batch["doc_id"].to_pylist()
         best: dict[tuple[int, int | None], tuple] = {}
         strips = Strips.of(terms, counts)
-        for text, first, excerpt, cosine in chain(self._quotes(strips, terms, counts), self._candidates(strips)):
+        quotes = zip(self._quotes(strips, terms, counts), repeat(True))
+        for (text, first, excerpt, cosine), is_quote in chain(quotes, zip(self._candidates(strips), repeat(False))):
             margin = len(excerpt.terms) + len(excerpt.answer)
             own_terms = terms[offsets[text] : offsets[text + 1]]
             around = own_terms[max(first - margin, 0) : first + PASSAGE_TERMS + margin].tolist()
-            if evidence := self._local_evidence(excerpt, around):
+            if evidence := self._local_evidence(excerpt, around, is_quote):
                 key = (text, excerpt.item_id)
                 best[key] = max(best.get(key, ()), (*evidence, -first, cosine))
         return [
@@ -209,21 +230,22 @@ class _Search:
             for (text, item_id), (overlap, has_answer, earliness, cosine) in best.items()
         ]
 
-    def _local_evidence(self, excerpt: Excerpt, terms: list[int]) -> tuple[float, bool] | None:
+    def _local_evidence(self, excerpt: Excerpt, terms: list[int], is_quote: bool) -> tuple[float, bool] | None:
         """The best evidence in a stretch half as long again as the excerpt. Terms further apart meet by chance."""
-        if not self._evidence(excerpt, terms):
+        if not self._evidence(excerpt, terms, is_quote):
             return None
         slack = len(excerpt.terms) // 2
         width = len(excerpt.terms) + slack + len(excerpt.answer)
         stretches = (terms[at : at + width] for at in range(0, len(terms), slack // 2 + 1))
-        return max(filter(None, (self._evidence(excerpt, stretch) for stretch in stretches)), default=None)
+        return max(filter(None, (self._evidence(excerpt, stretch, is_quote) for stretch in stretches)), default=None)
 
-    def _evidence(self, excerpt: Excerpt, terms: list[int]) -> tuple[float, bool] | None:
-        """The overlap and whether the answer is there, if the two make a match."""
+    def _evidence(self, excerpt: Excerpt, terms: list[int], is_quote: bool) -> tuple[float, bool] | None:
+        """The overlap and whether the answer is there, if the two make a match or a quote already does."""
         common = longest_common_subsequence(excerpt.terms, terms)
         overlap, has_answer = common / len(excerpt.terms), excerpt.has_answer_in(terms)
         needed = self._settings.paraphrase_overlap if has_answer else self._settings.copy_overlap
-        return (overlap, has_answer) if common >= self._settings.min_terms and overlap >= needed else None
+        is_match = is_quote or (common >= self._settings.min_terms and overlap >= needed)
+        return (overlap, has_answer) if is_match else None
 
     def _quotes(
         self, strips: Strips, terms: np.ndarray, counts: np.ndarray
@@ -232,7 +254,8 @@ class _Search:
         for texts, places, runs in self._runs.find(terms, counts):
             rows = np.searchsorted(strips.texts, texts) + places // STRIP_TERMS
             # The last of several strips opens no passage; it lies in the one before.
-            pairs = np.unique(np.where(strips.opens_passage[rows], rows, rows - 1) * len(self._excerpts) + runs)
+            rows = np.where(strips.opens_passage[rows], rows, rows - 1)
+            pairs = np.unique(rows * len(self._excerpts) + self._quoted[runs])
             for start in range(0, len(pairs), _QUOTES_PER_STEP):
                 passages, query = np.divmod(pairs[start : start + _QUOTES_PER_STEP], len(self._excerpts))
                 vectors = self._space.embed(strips.buckets[passages]) + self._space.embed(strips.buckets[passages + 1])
