@@ -1,11 +1,17 @@
 from __future__ import annotations
 
+from unittest.mock import Mock, patch
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.llm.corpora import frame
+from wattloom.llm import piece_codec, token_store
+from wattloom.llm.queries import WORD_TOKENIZER
 from wattloom.llm.support.memo import Memo, worker_memo
+from wattloom.llm.support.storage import tokenizer_file
 
 
 def computed_words(memo: Memo, *batches: str) -> list[str]:
@@ -39,3 +45,33 @@ def test_a_full_memo_keeps_only_the_latest_batch():
 def test_a_worker_keeps_the_memo_of_one_owner():
     found = [computed_words(worker_memo(owner), "a") for owner in ("first", "first", "second", "first")]
     assert found == [["a"], [], ["a"], ["a"]]
+
+
+def test_pieces_are_remembered_within_a_call_only(piece_model):
+    codec, encoded = piece_codec.load_codec(piece_model), []
+    for _ in range(2):
+        with patch.object(piece_codec, "annotate") as annotate, patch.object(piece_codec, "whole_text"):
+            piece_codec.encode_documents(Mock(), codec)
+        for _ in range(2):
+            with patch.object(codec, "_encode_segments", wraps=codec._encode_segments) as encode:
+                annotate.call_args.args[2](pa.array(["one two"]))
+            encoded.append(len(encode.call_args.args[0]))
+    assert encoded == [2, 0, 2, 0]
+
+
+def test_token_ids_are_remembered_within_a_call_only(spark, tmp_path):
+    docs, encoded = frame(spark, [(1, "one two")]), []
+
+    def spy(owner: type, name: str):
+        return patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+    for name in ("first", "second"):
+        with spy(type(docs), "mapInArrow") as mapped:
+            token_store.write_tokens(docs, str(tmp_path / name), tokenizer_file(WORD_TOKENIZER), 1, by_word=True)
+        # This process stands in for a worker that gets two tasks of each call.
+        for number in (100, 101):
+            task = Mock(**{"partitionId.return_value": number, "taskAttemptId.return_value": 0})
+            with patch("pyspark.TaskContext.get", lambda: task), spy(token_store.Encoder, "_encode_words") as encode:
+                list(mapped.call_args.args[1]([pa.record_batch({"doc_id": [1], "text": ["red fox"]})]))
+            encoded.append(len(encode.call_args.args[1]))
+    assert encoded == [2, 0, 2, 0]

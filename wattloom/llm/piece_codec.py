@@ -21,7 +21,7 @@ from wattloom.llm.lattice import UNKNOWN, PieceMatcher
 from wattloom.llm.piece_paths import HighestScore, MergeOrder, trace_back
 from wattloom.llm.support.arrays import binary_array, flat_bytes, list_array, offsets_of, ranges, row_sums
 from wattloom.llm.support.batches import annotate, whole_text
-from wattloom.llm.support.memo import worker_memo
+from wattloom.llm.support.memo import Memo, worker_memo
 
 MODEL_TYPES = {"bpe": MergeOrder, "unigram": HighestScore}
 
@@ -47,7 +47,6 @@ class PieceCodec:
             raise ValueError(f"{model_file} has no byte fallback")
         pieces = text_pieces(model)
         self._matcher = PieceMatcher(pieces)
-        self._memo_owner = uuid.uuid4().hex
         self._path = MODEL_TYPES[model_type](pieces, np.array(model.get_score(list(range(len(model))))))
 
         # Each id is spelt twice: as it is within a text, and as it is at the start, without the space that was added.
@@ -60,10 +59,10 @@ class PieceCodec:
             spellings[number] = spellings[number + len(model)] = spelling
         self._spellings = pa.array(spellings, pa.large_binary())
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array, memo: Memo | None = None) -> pa.ListArray:
         normalized = [self._model.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
         segments = self._matcher.segments(pa.array(normalized, pa.large_string()))
-        ids = worker_memo(self._memo_owner).recall(segments.vocabulary, self._encode_segments).take(segments.index)
+        ids = (memo or Memo()).recall(segments.vocabulary, self._encode_segments).take(segments.index)
         return list_array(ids.flatten(), row_sums(ids.value_lengths().to_numpy(), segments.counts))
 
     def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
@@ -104,11 +103,12 @@ def encode_documents(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     A null or empty text has no ids. Rows are encoded independently and whole, so repeated rows and null ids pass
     through and an empty table gives no rows.
     """
-    return annotate(docs, whole_text(), partial(_encoded, codec), "ids array<int>, n_pieces long, round_trip boolean")
+    encoded = partial(_encoded, codec, uuid.uuid4().hex)
+    return annotate(docs, whole_text(), encoded, "ids array<int>, n_pieces long, round_trip boolean")
 
 
-def _encoded(codec: PieceCodec, texts: pa.Array) -> list[pa.Array]:
-    ids = codec.encode(texts)
+def _encoded(codec: PieceCodec, memo_owner: str, texts: pa.Array) -> list[pa.Array]:
+    ids = codec.encode(texts, worker_memo(memo_owner))
     return [ids, ids.value_lengths().cast(pa.int64()), pc.equal(codec.decode(ids), texts.cast(pa.binary()))]
 
 

@@ -41,6 +41,6 @@ class Memo:
 
 
 @lru_cache(maxsize=1)
-def worker_memo(owner: str) -> Memo:
+def worker_memo(owner: str, max_bytes: int = MEMO_BYTES) -> Memo:
     """The memo that a worker keeps from task to task. A task with another `owner` replaces it."""
-    return Memo()
+    return Memo(max_bytes)

@@ -10,6 +10,7 @@ a lost or repeated task can leave an unused file behind, but cannot damage the s
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import chain, pairwise
@@ -27,7 +28,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from wattloom.llm.plane_file import Layout, PlaneReader, PlaneWriter
 from wattloom.llm.support.arrays import binary_array, list_array, offsets_of, row_sums
 from wattloom.llm.support.batches import bounded, doc_id, slices, whole_text
-from wattloom.llm.support.memo import Memo
+from wattloom.llm.support.memo import Memo, worker_memo
 from wattloom.llm.support.shipping import ship_library
 from wattloom.llm.support.storage import resolve
 from wattloom.llm.support.words import split_words
@@ -43,14 +44,13 @@ _CLOSING_MARKS = ".,;:!?"
 
 
 class Encoder:
-    """Encodes batches of texts. `by_word` encodes each distinct word once and remembers a bounded number of them."""
+    """Encodes batches of texts. `by_word` encodes each distinct word once, unless the given `memo` has it."""
 
     def __init__(self, definition: str, by_word: bool):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._memo = Memo(_REMEMBERED_BYTES)
         self._ends_word = _word_ends(self._tokenizer) if by_word else None
         probe = pa.array([_SPACING_PROBE])
         if self.encode(probe) != self._encode_each(probe):
@@ -60,11 +60,11 @@ class Encoder:
     def largest_id(self) -> int:
         return max(self._tokenizer.get_vocab().values())
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array, memo: Memo | None = None) -> pa.ListArray:
         if not self._by_word:
             return self._encode_each(texts)
         words = split_words(texts)
-        ids = self._memo.recall(words.vocabulary, self._encode_words).take(words.index)
+        ids = (memo or Memo()).recall(words.vocabulary, self._encode_words).take(words.index)
         return list_array(ids.flatten(), row_sums(ids.value_lengths().to_numpy(), words.counts))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -139,7 +139,8 @@ def write_tokens(
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = docs.select(doc_id(), whole_text()).repartitionByRange(*order).sortWithinPartitions(*order)
-    write_file = partial(_write_file, Location(spark, folder).qualified_uri, definition, by_word, end_id, layout)
+    uri = Location(spark, folder).qualified_uri
+    write_file = partial(_write_file, uri, definition, by_word, uuid.uuid4().hex, end_id, layout)
     ordered.mapInArrow(write_file, _DOCUMENTS).write.parquet(f"{folder}/documents")
 
     files = _documents(spark, folder).groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
@@ -148,7 +149,13 @@ def write_tokens(
 
 
 def _write_file(
-    folder: str, definition: str, by_word: bool, end_id: int, layout: Layout, batches: Iterator[pa.RecordBatch]
+    folder: str,
+    definition: str,
+    by_word: bool,
+    memo_owner: str,
+    end_id: int,
+    layout: Layout,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     parts = bounded(batches)
     if (first := next(parts, None)) is None:
@@ -160,7 +167,7 @@ def _write_file(
     with file_system.open_output_stream(f"{path}/{name}") as stream:
         writer = PlaneWriter(stream, layout)
         for batch in chain([first], parts):
-            ids = _encoder(definition, by_word).encode(batch["text"])
+            ids = _encoder(definition, by_word).encode(batch["text"], worker_memo(memo_owner, _REMEMBERED_BYTES))
             counts = ids.value_lengths().to_numpy().astype(np.int64)
             offsets = writer.count + offsets_of(counts + 1)[:-1]
             writer.append(np.insert(ids.flatten().to_numpy(), offsets_of(counts)[1:], end_id))
