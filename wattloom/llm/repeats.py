@@ -11,21 +11,25 @@ A suffix array with an entry per byte would be many times the size of the corpus
 
 Phrases and overhanging windows are compared by 64-bit hashes. A collision cannot hide a repeat, and it can add only a
 window that is partly repeated anyway.
+
+A limit in words can be set as well. Windows of that many words that are too short for the limit in bytes are rare in
+prose, so they are simply grouped by their 64-bit hash.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.phrases import SHORTEST_WINDOW, Phrases
 from wattloom.llm.suffix_array import shared_with_neighbours, sort_suffixes
 from wattloom.llm.support import arrays, tally
-from wattloom.llm.support.batches import doc_id, restored, set_aside, split_nulls, with_nulls
+from wattloom.llm.support.batches import bounded, doc_id, restored, set_aside, split_nulls, with_nulls
 from wattloom.llm.support.storage import Workspace, keep
 from wattloom.llm.support.tally import Question
 
@@ -33,15 +37,17 @@ from wattloom.llm.support.tally import Question
 _ROW = ["doc_id", "digest"]
 _RUNS = "doc_id long, digest long, first_phrase long, symbols array<long>"
 _SPANS = "array<struct<start: long, end: long>>"
+_WINDOWS = "doc_id long, digest long, start long, end long, name long"
 # Step 4 may need a hash for every byte of a block.
 _EDGE_BLOCK_BYTES = 2 << 20
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 400, *, depth: int = 18) -> DataFrame:
+def find_repeats(docs: DataFrame, min_bytes: int = 400, *, min_words: int | None = None, depth: int = 18) -> DataFrame:
     """Add `removed_spans`: the maximal byte ranges [start, end) of each text that repeats cover.
 
     A byte of the UTF-8 text is covered if it lies in a string of `min_bytes` bytes that also starts anywhere else, in
-    any row. All occurrences count, overlapping ones too. No string crosses from one text into another.
+    any row. All occurrences count, overlapping ones too. No string crosses from one text into another. With
+    `min_words`, a repeated string of that many whole words counts however short it is. ASCII white space parts words.
 
     Suffixes are sorted by their first `depth` phrases, which does not affect the result. A window of prose spans about
     a dozen phrases, whatever its length; only periodic text is cut much finer.
@@ -51,8 +57,10 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, *, depth: int = 18) -> D
     """
     if min_bytes < SHORTEST_WINDOW:
         raise ValueError(f"min_bytes must be at least {SHORTEST_WINDOW}")
-    texts = docs.select(doc_id(), F.xxhash64(_bytes()).alias("digest"), _bytes().alias("text"))
-    texts = texts.where(F.length("text") >= min_bytes)
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    all_texts = docs.select(doc_id(), F.xxhash64(_bytes()).alias("digest"), _bytes().alias("text"))
+    texts = all_texts.where(F.length("text") >= min_bytes)
 
     with Workspace(docs.sparkSession) as work:
         blocks = tally.blocks_of(texts, partial(_phrase_block, min_bytes))
@@ -65,6 +73,10 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, *, depth: int = 18) -> D
         schema = f"doc_id long, digest long, spans {_SPANS}"
         with tally.run(blocks, partial(_spans, min_bytes, depth), 2, schema) as found:
             spans = keep(found.distinct().withColumnRenamed("spans", "removed_spans"))
+        if min_words is not None:
+            windows = work.store(all_texts.mapInArrow(partial(_short_windows, min_words, min_bytes), _WINDOWS))
+            repeated = windows.groupBy("name").count().where("count > 1")
+            spans = keep(_merged(spans, windows.join(repeated, "name", "left_semi")))
 
     marked = _joined(docs.drop("removed_spans"), spans, "removed_spans", "left")
     return marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS)))
@@ -90,10 +102,11 @@ def kept_bytes(whole_characters: bool = False) -> Column:
     return F.transform(F.array(_bytes()), cut)[0]
 
 
-def cut_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def cut_repeats(docs: DataFrame, min_bytes: int = 400, *, min_words: int | None = None) -> DataFrame:
     """The documents with the spans of `find_repeats` cut out of their `text`. Those cut down to white space go."""
     is_whole = F.size("removed_spans") == 0
-    marked = find_repeats(set_aside(docs), min_bytes).withColumn("kept", kept_bytes(True).cast("string"))
+    marked = find_repeats(set_aside(docs), min_bytes, min_words=min_words)
+    marked = marked.withColumn("kept", kept_bytes(True).cast("string"))
     remaining = marked.where(is_whole | F.col("kept").rlike(r"\S"))
     return restored(remaining, F.when(is_whole, F.col("text")).otherwise(F.col("kept")))
 
@@ -114,6 +127,36 @@ def _joined(docs: DataFrame, found: DataFrame, column: str, how: str) -> DataFra
     return docs.alias("docs").join(found.alias("found"), is_same, how).select("docs.*", f"found.{column}")
 
 
+def _short_windows(words: int, min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place and hash of every window of `words` words that has fewer than `min_bytes` bytes."""
+    for batch in bounded(batches, _EDGE_BLOCK_BYTES):
+        data, offsets = arrays.flat_bytes(batch["text"])
+        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        # A gap before each text keeps its words from those of its neighbours, and shifts text i by i + 1.
+        edges = np.flatnonzero(np.diff(np.insert(in_word, offsets, False))) + 1
+        ends = edges[1::2][words - 1 :]
+        starts = edges[::2][: len(ends)]
+        is_short = ends - starts < min_bytes
+        starts, ends, gaps = starts[is_short], ends[is_short], offsets + np.arange(len(offsets))
+        rows = np.searchsorted(gaps, starts) - 1
+        is_within = ends <= gaps[rows + 1]
+        starts, ends, rows = (starts - rows - 1)[is_within], (ends - rows - 1)[is_within], rows[is_within]
+        names = arrays.hash_slices(data.tobytes(), starts, ends).view(np.int64)
+        owners = {name: batch[name].take(rows) for name in _ROW}
+        yield pa.record_batch({**owners, "start": starts - offsets[rows], "end": ends - offsets[rows], "name": names})
+
+
+def _merged(spans: DataFrame, windows: DataFrame) -> DataFrame:
+    """The maximal ranges that each row's `removed_spans` and `windows` cover together."""
+    parts = spans.select(*_ROW, F.inline("removed_spans")).unionByName(windows.drop("name"))
+    in_order = Window.partitionBy(*_ROW).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("follows_gap", F.col("start") > reach)
+    numbered = parts.withColumn("span", F.count_if("follows_gap").over(in_order))
+    joined = numbered.groupBy(*_ROW, "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return joined.groupBy(*_ROW).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans"))
+
+
 def _phrase_block(min_bytes: int, batch: pa.RecordBatch) -> list[np.ndarray]:
     data, offsets = arrays.flat_bytes(batch["text"])
     phrases = Phrases(data.tobytes(), offsets, min_bytes)
