@@ -84,6 +84,13 @@ def test_windows_are_as_long_as_the_unfinished_devices_allow(spark):
     assert list(backfill.window_lengths(due, date(2026, 10, 10), periods_per_window=3)) == [1, 1, 2, 3, 3]
 
 
+@pytest.mark.parametrize("devices", [10, 10_000])
+def test_a_larger_fleet_gets_larger_windows_and_not_more(spark, devices):
+    due = spark.range(devices).selectExpr("2 as granularity", "date '2026-04-01' as start_day")
+    lengths = list(backfill.window_lengths(due, date(2026, 10, 3), periods_per_window=100))
+    assert lengths == [23] * 6 + [24] * 2
+
+
 def test_a_crash_part_way_keeps_the_windows_before_it_and_the_restart_begins_there(spark, root, tmp_path):
     service = FakeService(tmp_path)
     job = _day_by_day(root, service)

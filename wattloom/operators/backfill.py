@@ -25,6 +25,8 @@ CURSOR_KEY = ("device_sn", "granularity")
 # Where the history of a device without a usable cursor begins, by granularity.
 DEFAULT_STARTS = {tier.granularity: date(2026, 4, 1) for tier in TIERS}
 
+MAX_WINDOWS = 8
+
 
 def resolve_cursors(
     devices: DataFrame, cursors: DataFrame, default_starts: Mapping[int, date] = DEFAULT_STARTS
@@ -62,18 +64,23 @@ def due_periods(starts: DataFrame, today: date, limit: int | None = None) -> Dat
     return positions.select(*CURSOR_KEY, _label_at(F.col("col")).alias("period_label"))
 
 
-def window_lengths(starts: DataFrame, today: date, periods_per_window: int) -> Iterator[int]:
+def window_lengths(
+    starts: DataFrame, today: date, periods_per_window: int, max_windows: int = MAX_WINDOWS
+) -> Iterator[int]:
     """Divide all due periods into windows, each of which takes every device equally many periods further.
 
     A window has about `periods_per_window` periods over the whole fleet, but at least one for each unfinished device.
+    Where that would make more than `max_windows`, the windows grow instead, since each costs a fixed number of jobs.
     """
     devices_by_due = dict(starts.groupBy(_periods_due(today)).count().collect())
     length = periods = 0
     unfinished = sum(devices_by_due.values())
+    periods_left, windows_left = sum(due * devices for due, devices in devices_by_due.items()), max_windows
     for position in range(max(devices_by_due, default=0)):
         unfinished -= devices_by_due.get(position, 0)
-        if length and periods + unfinished > periods_per_window:
+        if length and periods + unfinished > max(periods_per_window, periods_left // windows_left):
             yield length
+            periods_left, windows_left = periods_left - periods, windows_left - 1
             length = periods = 0
         length, periods = length + 1, periods + unfinished
     if length:

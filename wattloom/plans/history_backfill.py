@@ -38,12 +38,14 @@ class BackfillSettings:
     """A granularity missing from `default_starts` is not backfilled; `attempts` is the limit per request.
 
     Progress is saved after about `requests_per_window` requests, or after each period if the fleet needs more for one.
+    A tier whose backlog would need more than `max_windows` such windows is divided into that many larger ones.
     """
 
     today: date = field(default_factory=lambda: datetime.now(UTC).date())
     default_starts: Mapping[int, date] = field(default_factory=backfill.DEFAULT_STARTS.copy)
     attempts: int = 3
     requests_per_window: int = 100_000
+    max_windows: int = backfill.MAX_WINDOWS
 
 
 class HistoryBackfill:
@@ -117,7 +119,7 @@ class HistoryBackfill:
         today, starts = self.settings.today, starts.where(F.col("granularity") == tier.granularity)
         periods = self.settings.requests_per_window // (len(METRIC_GROUPS) if tier.is_intraday else 1)
         with ExitStack() as stages:
-            for length in backfill.window_lengths(starts, today, periods):
+            for length in backfill.window_lengths(starts, today, periods, self.settings.max_windows):
                 with stages.pop_all(), self.fetched(self.requests(starts, length)) as answers:
                     together(
                         starts.sparkSession,
