@@ -70,6 +70,31 @@ def test_copies_and_paraphrases_are_recalled_and_clean_documents_left_alone(spar
     assert recalled["copy"] == 100 and recalled["reworded"] >= 90 and recalled["reordered"] >= 90
 
 
+def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, rng, monkeypatch):
+    def watched(*arguments):
+        product, passages = multiply(*arguments)
+        fitted_on.append(passages)
+        return product, passages
+
+    fitted_on, multiply = [], latent_space._distributed_product
+    monkeypatch.setattr(latent_space, "_distributed_product", watched)
+    texts = [" ".join(rng.choices(WORDS[:500], k=1_001 * latent_space.STRIP_TERMS)) for _ in range(150)]
+    benchmark = spark.createDataFrame([(1, " ".join(WORDS[500:520]))], ITEMS)
+    assert find_matches(frame(spark, list(enumerate(texts))), benchmark).isEmpty()
+    assert fitted_on == [150_000, 150_000]
+
+
+def test_the_product_over_strips_is_that_of_the_whole_matrix(rng):
+    texts = [" ".join(rng.choices(WORDS[:40], k=length)) for length in (0, 1, 12, 13, 100_000, 25, 0)]
+    strips = latent_space.Strips.of(*latent_space.hashed_terms(pa.array(texts)))
+    strips = strips._replace(buckets=strips.buckets % 31)
+    idf, directions = np.arange(31, dtype=np.float32), np.random.default_rng(0).random((31, 5), np.float32)
+    matrix = (strips.passages()[:, :, None] == np.arange(31)).sum(axis=1) * idf
+    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
+    expected = matrix.T @ matrix @ directions
+    assert latent_space._strips_product(strips, idf, directions) == pytest.approx(expected, rel=1e-5)
+
+
 def test_every_copy_of_a_short_item_is_found_in_a_full_block(spark, rng):
     long_words = [word * 4 for word in WORDS[:5_000]]
     items = [prose(rng, 6 + number % 9, long_words) for number in range(11_000)]

@@ -7,7 +7,7 @@ nearly the whole item, or if it is a good part of the item and the answer is the
 an item is a match by itself.
 
 Texts are compared as terms, so case, punctuation and spacing do not matter. A long item is searched for in *excerpts*,
-any of which may match. The corpus is scanned but never shuffled.
+any of which may match. The corpus is split into terms once, and those are scanned but never shuffled.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wattloom.llm import latent_space
 from wattloom.llm.latent_space import PASSAGE_TERMS, STRIP_TERMS, LatentSpace, Strips, buckets_of, hashed_terms
 from wattloom.llm.support.arrays import offsets_of, owners_of, ranges
-from wattloom.llm.support.batches import bounded, doc_id, whole_text
+from wattloom.llm.support.batches import doc_id, whole_text
 from wattloom.llm.support.storage import Workspace, keep
 from wattloom.llm.verbatim import RunIndex
 
@@ -60,9 +60,9 @@ class SearchSettings:
     `paraphrase_overlap` if the answer is found too. Any `quote_terms` adjacent terms of an item, word for word, are
     also a match, whatever the overlap.
 
-    Term frequencies cover the whole corpus, and every passage is searched. Only the SVD is fitted on a sample: the
-    distinct texts drawn by hash to give about `sample_passages` passages. The benchmark is searched for in blocks of
-    about `block_bytes`, each with a space and a scan of its own, which bounds what is broadcast.
+    Term frequencies, the SVD and the search cover every passage of the corpus. Only a caller who sets `sample_passages`
+    gets an SVD of fewer: of distinct texts drawn by hash to give about that many. The benchmark is searched for in
+    blocks of about `block_bytes`, each with a space and scans of its own, which bounds what is broadcast.
     """
 
     min_cosine: float = 0.5
@@ -71,7 +71,7 @@ class SearchSettings:
     min_terms: int = 6
     rank: int = 128
     common_terms: int = 16_384
-    sample_passages: int = 100_000
+    sample_passages: int | None = None
     block_bytes: int = 2 << 20
     quote_terms: int = 13
 
@@ -110,21 +110,23 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings
     items = benchmark.select(F.col("item_id").cast("long"), whole_text(), answer)
     size = items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + 8)).first()[0] or 0
     blocks = -(-size // settings.block_bytes)
-    frequencies = latent_space.count_frequencies(rows.select("text"))
 
     found = [spark.createDataFrame(_MATCHES.empty_table())]
     with Workspace(spark) as work:
-        sample = work.store(_sample(rows, frequencies.passages, settings.sample_passages))
+        training = corpus = work.store(latent_space.term_blocks(rows))
+        frequencies = latent_space.count_frequencies(corpus)
+        if settings.sample_passages is not None:
+            training = work.store(_sample(rows, frequencies.passages, settings.sample_passages))
         for block in range(blocks):
             own_items = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).distinct().toArrow()
             excerpts = list(_excerpts(own_items, frequencies.idf(), settings.min_terms))
             if not excerpts:
                 continue
             queries = _as_rows(excerpts)
-            space = latent_space.fit_space(sample, queries, frequencies, settings.rank, settings.common_terms)
+            space = latent_space.fit_space(training, queries, frequencies, settings.rank, settings.common_terms)
             shared = spark.sparkContext.broadcast(_Search(settings, space, excerpts, space.embed(queries)))
             try:
-                found.append(keep(rows.mapInArrow(partial(_search, shared), from_arrow_schema(_MATCHES))))
+                found.append(keep(corpus.mapInArrow(partial(_search, shared), from_arrow_schema(_MATCHES))))
             finally:
                 shared.destroy()
     return reduce(DataFrame.union, found)
@@ -212,9 +214,8 @@ class _Search:
         self._least_products = (_LEAST_WEIGHT * passage_share * norms).astype(np.float32)
         self._runs, self._quoted = _index_quotes(excerpts, max(settings.quote_terms, settings.min_terms, 1))
 
-    def matches(self, batch: pa.RecordBatch) -> list[dict]:
-        terms, counts = hashed_terms(batch["text"])
-        offsets, ids = offsets_of(counts), batch["doc_id"].to_pylist()
+    def matches(self, doc_ids: pa.Array, terms: np.ndarray, counts: np.ndarray) -> list[dict]:
+        offsets, ids = offsets_of(counts), doc_ids.to_pylist()
         best: dict[tuple[int, int | None], tuple] = {}
         strips = Strips.of(terms, counts)
         quotes = zip(self._quotes(strips, terms, counts), repeat(True))
@@ -289,5 +290,5 @@ class _Search:
 
 
 def _search(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches):
-        yield pa.RecordBatch.from_pylist(shared.value.matches(batch), _MATCHES)
+    for block in latent_space.read_blocks(batches):
+        yield pa.RecordBatch.from_pylist(shared.value.matches(*block), _MATCHES)

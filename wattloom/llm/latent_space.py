@@ -2,6 +2,8 @@
 
 A text is cut into *strips* of a dozen terms, and every two adjacent strips are a *passage*. Terms are hashed into a
 fixed number of buckets, so no collected or broadcast array grows with the corpus.
+
+A *corpus* is a table with a column `text`, or its `term_blocks`, which spare every pass the splitting of the texts.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.support.arrays import differs_from_previous, distinct, offsets_of, owners_of, ranges
-from wattloom.llm.support.batches import bounded
+from wattloom.llm.support.arrays import differs_from_previous, distinct, offsets_of, owners_of, ranges, sorting_order
+from wattloom.llm.support.batches import split_nulls, with_nulls
+from wattloom.llm.support.planes import unpack
 from wattloom.llm.support.shipping import ship_library
+from wattloom.llm.support.tally import blocks_of
 from wattloom.llm.support.words import split_terms
 
 STRIP_TERMS = 12
@@ -29,6 +34,9 @@ BUCKETS = 1 << 20
 
 _OVERSAMPLING = 8
 _PASSAGES_PER_PRODUCT = 128
+_STRIPS_PER_PRODUCT = 8_192
+_ROWS_PER_SUM = 256
+_FAN_IN = 4
 _TERMS_PER_SLAB = 256
 
 
@@ -80,10 +88,7 @@ class LatentSpace:
 
     def embed(self, buckets: np.ndarray) -> np.ndarray:
         """The latent vector of each row of buckets."""
-        embedded = np.zeros((len(buckets), self.vectors.shape[1]), np.float32)
-        for column in self.rows[buckets].T:
-            embedded += self.vectors.take(column, axis=0)
-        return embedded
+        return _sum_rows(self.vectors, self.rows[buckets])
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,13 +101,35 @@ def buckets_of(terms: np.ndarray) -> np.ndarray:
     return np.maximum(terms & np.uint64(BUCKETS - 1), 1).astype(np.int32)
 
 
-def count_frequencies(texts: DataFrame) -> Frequencies:
-    """Count over every passage of the column `text`. Each task sends one count per bucket."""
+def term_blocks(docs: DataFrame) -> DataFrame:
+    """One row for every few megabytes of `text`, with its hashed terms and each text's `doc_id` packed as `data`."""
+
+    def arrays_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [*split_nulls(batch["doc_id"]), *split_terms(batch["text"]).hashed()]
+
+    ship_library(docs.sparkSession)
+    return blocks_of(docs, arrays_of)
+
+
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The ids and the `hashed_terms` of each row of `term_blocks`."""
+    for batch in batches:
+        for block in batch["data"]:
+            ids, is_null, gaps, index, counts = unpack(block.as_py())
+            yield with_nulls(ids, is_null), np.cumsum(gaps)[index], counts
+
+
+def _as_blocks(corpus: DataFrame) -> DataFrame:
+    return term_blocks(corpus.select(F.lit(0).alias("doc_id"), "text")) if "text" in corpus.columns else corpus
+
+
+def count_frequencies(corpus: DataFrame) -> Frequencies:
+    """Count over every passage of the corpus. Each task sends one count per bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total = np.zeros(BUCKETS, np.int64), 0
-        for batch in bounded(batches):
-            ordered = np.sort(Strips.of(*hashed_terms(batch["text"])).passages()).ravel()
+        for _, terms, lengths in read_blocks(batches):
+            ordered = np.sort(Strips.of(terms, lengths).passages()).ravel()
             is_first = differs_from_previous(ordered)
             is_first[::PASSAGE_TERMS] = True
             counts += np.bincount(ordered[is_first], minlength=BUCKETS)
@@ -110,19 +137,19 @@ def count_frequencies(texts: DataFrame) -> Frequencies:
         counts[0] = total
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    ship_library(texts.sparkSession)
-    totals = texts.mapInArrow(count, "bucket long, count long").groupBy("bucket").agg(F.sum("count")).toArrow()
+    by_task = _as_blocks(corpus).mapInArrow(count, "bucket long, count long")
+    totals = by_task.groupBy("bucket").agg(F.sum("count")).toArrow()
     counts = np.zeros(BUCKETS, np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     return Frequencies(counts, int(counts[0]))
 
 
 def fit_space(
-    sample: DataFrame, queries: np.ndarray, frequencies: Frequencies, rank: int, common_terms: int
+    corpus: DataFrame, queries: np.ndarray, frequencies: Frequencies, rank: int, common_terms: int
 ) -> LatentSpace:
-    """The leading singular vectors of the unit TF-IDF rows of the sample's passages and of the `queries`.
+    """The leading singular vectors of the unit TF-IDF rows of all the corpus's passages and of the `queries`.
 
-    The queries, given as rows of buckets, weigh as much together as the sample, so that the space tells them apart.
+    The queries, given as rows of buckets, weigh as much together as the corpus, so that the space tells them apart.
     The vocabulary is their terms and the `common_terms` most frequent ones of the corpus. The matrix A is only ever
     multiplied, in tasks: once to find its range from random directions, and once to decompose it within that range.
     """
@@ -133,8 +160,8 @@ def fit_space(
     idf = frequencies.idf()[vocabulary]
 
     def gram_times(directions: np.ndarray) -> np.ndarray:
-        of_sample, passages = _distributed_product(sample, rows, idf, directions)
-        return of_sample + max(passages / len(queries), 1) * _gram_product(rows[queries], idf, directions)
+        of_corpus, passages = _distributed_product(_as_blocks(corpus), rows, idf, directions)
+        return of_corpus + max(passages / len(queries), 1) * _gram_product(rows[queries], idf, directions)
 
     random = np.random.default_rng(0).standard_normal((len(vocabulary), rank + _OVERSAMPLING), np.float32)
     basis = np.ascontiguousarray(np.linalg.qr(gram_times(random)).Q)
@@ -157,14 +184,74 @@ def _gram_product(passages: np.ndarray, idf: np.ndarray, directions: np.ndarray)
     return product
 
 
+def _sum_rows(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each row of `places`, the sum of those rows of `values`."""
+    sums = np.empty((len(places), values.shape[1]), np.float32)
+    for first in range(0, len(places), _ROWS_PER_SUM):
+        own = slice(first, first + _ROWS_PER_SUM)
+        values.take(places[own].T, axis=0).sum(axis=0, out=sums[own])
+    return sums
+
+
+def _squared_norms(passages: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The squared length of the TF-IDF vector of each row of vocabulary places."""
+    columns = np.ascontiguousarray(np.sort(passages).T)
+    squares, odd = np.square(idf), np.ones(len(passages), np.float32)
+    norms = squares.take(columns[0])
+    # The square of a term's count is the sum of that many odd numbers.
+    for before, column in pairwise(columns):
+        odd = (odd + 1) * (column == before) + 1
+        norms += odd * squares.take(column)
+    return norms
+
+
+def _add_to_terms(totals: np.ndarray, strips: np.ndarray, values: np.ndarray) -> None:
+    """Add each strip's row of `values` to the total of each of its terms. A row of zeros follows the values.
+
+    A term's rows are summed a few at a time until one is left, which is many times faster than `np.add.at`.
+    """
+    used = np.flatnonzero(strips)
+    sources = used[sorting_order(strips.ravel()[used])] // STRIP_TERMS
+    counts = np.bincount(strips.ravel())
+    terms = np.flatnonzero(counts[1:]) + 1
+    counts = counts[terms]
+    while len(terms):
+        groups = -(-counts // _FAN_IN)
+        first, is_done = offsets_of(groups)[:-1], groups == 1
+        places = np.full((groups.sum() + 1) * _FAN_IN, len(values) - 1)
+        places[ranges(first * _FAN_IN, counts)] = sources
+        values = _sum_rows(values, places.reshape(-1, _FAN_IN))
+        totals[terms[is_done]] += values[first[is_done]]
+        terms, counts = terms[~is_done], groups[~is_done]
+        sources = ranges(first[~is_done], counts)
+
+
+def _strips_product(strips: Strips, idf: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """`_gram_product` of the passages of strips that hold vocabulary places, without ever forming their rows."""
+    scales = np.zeros((len(strips.buckets), 1), np.float32)
+    scales[strips.opens_passage, 0] = 1 / np.maximum(_squared_norms(strips.passages(), idf), 1)
+    weighted, product = idf[:, None] * directions, np.zeros_like(directions)
+    for first in range(0, len(strips.buckets) - 1, _STRIPS_PER_PRODUCT):
+        own = strips.buckets[first : first + _STRIPS_PER_PRODUCT + 1]
+        halves = _sum_rows(weighted, own)
+        passages = halves[:-1] + halves[1:]
+        passages *= scales[first : first + len(passages)]
+        around = np.zeros((len(own) + 1, directions.shape[1]), np.float32)
+        around[:-2] = passages
+        around[1:-1] += passages
+        _add_to_terms(product, own, around)
+    product *= idf[:, None]
+    return product
+
+
 def _distributed_product(
-    sample: DataFrame, rows: np.ndarray, idf: np.ndarray, directions: np.ndarray
+    blocks: DataFrame, rows: np.ndarray, idf: np.ndarray, directions: np.ndarray
 ) -> tuple[np.ndarray, int]:
-    """`_gram_product` over the sample's passages, and their number. Tasks' products are summed slab by slab."""
+    """`_gram_product` over the blocks' passages, and their number. Tasks' products are summed slab by slab."""
     schema = "first long, passages long, slab binary"
-    shared = sample.sparkSession.sparkContext.broadcast((rows, idf, directions))
+    shared = blocks.sparkSession.sparkContext.broadcast((rows, idf, directions))
     try:
-        parts = sample.mapInArrow(partial(_product_slabs, shared), schema)
+        parts = blocks.mapInArrow(partial(_product_slabs, shared), schema)
         slabs = parts.groupBy("first").applyInArrow(_sum_slabs, schema).toArrow().sort_by("first")
     finally:
         shared.destroy()
@@ -176,10 +263,11 @@ def _distributed_product(
 
 def _product_slabs(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     product, total = 0, 0
-    for batch in bounded(batches):
+    for _, terms, counts in read_blocks(batches):
         rows, idf, directions = shared.value
-        passages = rows[Strips.of(*hashed_terms(batch["text"])).passages()]
-        product, total = product + _gram_product(passages, idf, directions), total + len(passages)
+        strips = Strips.of(terms, counts)
+        product += _strips_product(strips._replace(buckets=rows[strips.buckets]), idf, directions)
+        total += int(strips.opens_passage.sum())
     if total:
         firsts = range(0, len(product), _TERMS_PER_SLAB)
         slabs = [product[first : first + _TERMS_PER_SLAB].tobytes() for first in firsts]
