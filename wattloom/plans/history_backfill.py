@@ -130,7 +130,8 @@ class HistoryBackfill:
                     progress = stages.enter_context(staged(advanced))
                 self.save_cursors(progress.where("is_unbroken"))
                 is_unbroken = F.col("is_unbroken") & (F.col("periods_done") == length)
-                starts = backfill.after_window(progress.withColumn("is_unbroken", is_unbroken), length)
+                unfinished = progress.where(F.col("periods_due") > length)
+                starts = backfill.after_window(unfinished.withColumn("is_unbroken", is_unbroken), length)
 
 
 def _messages(tier: Tier, answers: DataFrame) -> DataFrame:
