@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from wattloom.schemas import REQUEST_KEY
 
+_PERIOD = ["granularity", "period_label"]
+
 
 class HistoryService(Protocol):
     def fetch(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
@@ -25,6 +27,8 @@ class RecordedHistory:
 
     def fetch(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
         order = F.desc("response_id") if self.newest_first else F.asc("response_id")
+        # The calendar bounds the periods, whatever the fleet. Payloads of other periods never reach the shuffle.
+        wanted = self.responses.join(F.broadcast(requests.select(_PERIOD).distinct()), _PERIOD, "left_semi")
         # Spark keeps only `attempt` rows per request and task ahead of the shuffle, however many are recorded.
-        ranked = self.responses.withColumn("rank", F.row_number().over(Window.partitionBy(*REQUEST_KEY).orderBy(order)))
+        ranked = wanted.withColumn("rank", F.row_number().over(Window.partitionBy(*REQUEST_KEY).orderBy(order)))
         return ranked.where(F.col("rank") == attempt).drop("rank").join(requests, list(REQUEST_KEY), "left_semi")
