@@ -88,6 +88,20 @@ def test_plain_readers_see_a_correction_to_a_large_day_at_once_and_its_other_hou
     assert {file.parent.name for file in before ^ _files(table, "2026-10-03")} == {"first_hour=12"}
 
 
+@pytest.mark.parametrize("max_broadcast_keys, expected", [(1, ["A", "D"]), (0, ["A", "B", "C", "D"])])
+def test_a_few_corrections_shuffle_only_the_changed_rows(spark, table, monkeypatch, max_broadcast_keys, expected):
+    def watched(rows):
+        shuffled.extend(serial for (serial,) in tuples(rows, "device_sn"))
+        return ChunkedTable._balanced(table, rows)
+
+    shuffled, table.max_broadcast_keys = [], max_broadcast_keys
+    table.append(readings(spark, reading("B", TODAY), reading("C", TODAY)))
+    monkeypatch.setattr(table, "_balanced", watched)
+    table.upsert(readings(spark, reading("A", TODAY, 2.0), reading("B", TODAY), reading("D", TODAY, 3.0)))
+    assert tuples(table.read_between(TODAY), "device_sn", POWER) == [("A", 2.0), ("B", 1.0), ("C", 1.0), ("D", 3.0)]
+    assert shuffled == expected
+
+
 def test_a_batch_reads_only_its_own_partitions_and_pushes_its_times_into_the_scan(spark, table):
     table.append(readings(spark, reading("A", TODAY + 13 * HOUR)))
     nearby = table.read_near(table.footprint(readings(spark, reading("B", TODAY + 5), reading("B", TODAY + 9))))
