@@ -75,3 +75,11 @@ def test_a_saved_position_goes_before_the_first_one_and_its_expiry_is_an_error_u
     assert (tuples(consumer.positions.read()), tuples(consumer.lost.read())) == ([(0, 5)], [])
     seek(8, 9, "latest", True)
     assert (tuples(consumer.positions.read()), tuples(consumer.lost.read())) == ([(0, 8)], [(0, 5, 8)])
+
+
+def test_stored_readings_are_encoded_in_tasks_of_bounded_size(spark):
+    count = 150_000 * spark.sparkContext.defaultParallelism
+    blank = F.broadcast(make.readings(spark, make.reading("A", 0)).drop("collection_time"))
+    encoded = messages.encode_stored(spark.range(count).toDF("collection_time").crossJoin(blank))
+    sizes = [size for _, size in encoded.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(sizes) == count and max(sizes) < 110_000
