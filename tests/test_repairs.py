@@ -79,6 +79,16 @@ def test_daily_totals_reach_back_without_limit_and_count_a_misspelt_device_once(
         assert tuples(daily.read().where("source = 'derived'"), *schemas.KEY, PRODUCTION) == expected
 
 
+def test_the_stated_days_are_not_broadcast_however_small_their_files(spark, root, monkeypatch):
+    daily = Warehouse(root).lake[DAILY]
+    daily.append(make.frame(spark, [reading("A", 0)], schemas.PERIOD_TOTAL))
+    intraday = make.readings(spark, reading("A", DAY, **{DAILY_PRODUCTION: 1.0}))
+    monkeypatch.setattr(repair, "staged", staged := Mock(wraps=repair.staged))
+    repair.fill_daily_totals(FrozenTable(intraday), daily, _fleet(spark, "A"), date(2026, 10, 3))
+    plan = staged.call_args.args[0]._jdf.queryExecution().sparkPlan().toString()
+    assert ["SortMergeJoin" in line for line in plan.splitlines() if "LeftAnti" in line] == [True]
+
+
 def test_balance_of_no_totals_still_has_its_fleet_row(spark):
     balance = energy.balance_rollup(_fleet(spark, "A"), make.frame(spark, [], schemas.PERIOD_TOTAL))
     assert tuples(balance) == [("fleet", "all", "all", 0, 0, None, None, None, None, None)]

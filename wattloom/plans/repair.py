@@ -66,7 +66,8 @@ def fill_daily_totals(
     span = (epoch_of(since) if since else EARLIEST, epoch_of(today))
     counters = keyed(intraday.read_between(*span)).where(is_finite(DAILY_PRODUCTION))
     readings = with_listed_serials(counters.select(*KEY, "device_type", DAILY_PRODUCTION), devices)
-    stated = with_listed_serials(daily.read_between(*span).select(*KEY), devices)
+    # Keys compress so well that Spark would take millions of them for a table small enough to broadcast.
+    stated = with_listed_serials(daily.read_between(*span).select(*KEY), devices).hint("merge")
     typed = F.when(F.isnotnull("device_type"), F.struct(reading_time(), "device_type"))
     totals = readings.groupBy("device_sn", floor_to(reading_time(), DAY).alias("day_start")).agg(
         F.max(typed)["device_type"].alias("device_type"),

@@ -41,5 +41,5 @@ def fill_daily_totals(spark: SparkSession, folder: str, now: datetime = SNAPSHOT
     snapshot = Snapshot(spark, folder)
     daily = restore(snapshot, lake=[DAILY]).lake[DAILY]
     repair.fill_daily_totals(FrozenTable(snapshot.lake()), daily, snapshot.table("devices"), now.date())
-    added = keyed(daily.read()).join(snapshot.lake(DAILY), list(KEY), "left_anti")
+    added = keyed(daily.read()).join(snapshot.lake(DAILY).hint("merge"), list(KEY), "left_anti")
     return added.select(*KEY, "device_type", "granularity", "source", PRODUCTION)
