@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from wattloom.llm.support.arrays import sorting_order
+from wattloom.llm.support.arrays import distinct, sorting_order
 
 
 @given(arrays(st.sampled_from([np.int32, np.int64, np.uint64]), st.integers(0, 200)))
@@ -16,3 +16,10 @@ def test_the_order_is_that_of_a_stable_argsort(values):
 def test_wide_values_that_differ_only_in_their_lowest_bits():
     values = np.array([2**64 - 1, 3, 2**64 - 2, 2, 3, 0], np.uint64)
     assert sorting_order(values).tolist() == [5, 3, 1, 4, 2, 0]
+
+
+def test_distinct_values_of_a_long_array():
+    random = np.random.default_rng(0)
+    values = random.choice(random.integers(-(2**63), 2**63, 5_000), 100_000)
+    for found, expected in zip(distinct(values), np.unique(values, return_inverse=True), strict=True):
+        assert np.array_equal(found, expected)

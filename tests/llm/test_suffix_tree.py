@@ -3,11 +3,15 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from functools import cache
+from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, prose, with_odd_rows
+from wattloom.llm import suffix_tree
 from wattloom.llm.suffix_tree import TreeSettings, score_documents
 
 START, END = "start", "end"
@@ -91,3 +95,17 @@ def test_independent_words_leave_the_tree_at_its_root(spark, rng):
 def test_without_training_rows_every_text_has_probability_one(spark, rows):
     scores = score_documents(frame(spark, rows), F.lit(False), TreeSettings(max_depth=1)).collect()
     assert [(row.n_known, row.train_tokens, row.score) for row in scores] == [(0, 0, 0.0)] * len(rows)
+
+
+def test_no_text_is_scored_before_the_last_round(rng, monkeypatch):
+    settings, texts = TreeSettings(), [prose(rng, 500), "red sky at night " * 20]
+    block = suffix_tree._block(pa.record_batch({"doc_id": [1, 2], "text": texts, "trains": [True, True]}))
+    monkeypatch.setattr(np, "log10", scoring := Mock(wraps=np.log10))
+    dialogue, answers = suffix_tree._grow_and_score(settings, 0, block), None
+    for _ in range(settings.max_depth + 2):
+        asked = [([*question.sums, *question.minima], question.largest_only) for question in dialogue.send(answers)]
+        answers = [[np.argmax(columns, axis=0)] if largest_only else columns for columns, largest_only in asked]
+    assert scoring.call_count == 0
+    with pytest.raises(StopIteration):
+        dialogue.send(answers)
+    assert scoring.call_count == 2

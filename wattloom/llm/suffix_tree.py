@@ -19,7 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from operator import call
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.support import tally
-from wattloom.llm.support.arrays import distinct, extend, grouped, offsets_of, owners_of, row_sums
+from wattloom.llm.support.arrays import distinct, extend, offsets_of, owners_of, row_sums
 from wattloom.llm.support.batches import doc_id, split_nulls, whole_text, with_nulls
 from wattloom.llm.support.storage import keep
 from wattloom.llm.support.tally import Question
@@ -40,6 +41,8 @@ _END = np.uint64(2**64 - 1)
 _UNITS_PER_NAT = 4096
 # The larger a block, the more of its words and contexts repeat within it.
 _BLOCK_BYTES = 6 << 20
+# Few enough for the arrays of one step to stay in the processor's cache.
+_TOKENS_PER_STEP = 1 << 14
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double, perplexity double, mean_depth double"
@@ -85,109 +88,164 @@ def _block(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 
 class _Tokens(NamedTuple):
-    hashes: np.ndarray
+    """The tokens of a block as places in its `vocabulary` of hashes, and whether each one `trains`."""
+
+    vocabulary: np.ndarray
+    index: np.ndarray
     trains: np.ndarray
 
 
 class _Level(NamedTuple):
-    """The tokens of a block, `at`, whose context of one depth is frequent: that context's node, and its count."""
+    """The tokens of a block, `at`, whose context of one depth is frequent; those contexts' nodes and their counts."""
 
     at: np.ndarray
     nodes: np.ndarray
     node_of: np.ndarray
-    support: np.ndarray
+    supports: np.ndarray
 
     @classmethod
     def of(cls, at: np.ndarray, context_of: np.ndarray, keys: np.ndarray, counts: np.ndarray, least: int) -> _Level:
-        is_frequent = counts >= least
-        stays = is_frequent[context_of]
-        context_of = context_of[stays]
-        return cls(at[stays], keys[is_frequent], (np.cumsum(is_frequent) - 1)[context_of], counts[context_of])
+        """Every context in `context_of` must have a count of at least `least`."""
+        frequent, numbers = np.flatnonzero(counts >= least), np.empty(len(keys), np.int32)
+        numbers[frequent] = np.arange(len(frequent))
+        return cls(at, keys.take(frequent), numbers.take(context_of), counts.take(frequent))
 
 
-class _States:
-    """For each token of a block, the depth of its state in the tree so far and its probability there."""
+class _Counted(NamedTuple):
+    """A level with the place of each of its tokens in `gram_counts`: how often it follows its context."""
 
-    def __init__(self, settings: TreeSettings, counts: np.ndarray, total: int, types: int):
-        self.settings = settings
-        mass = total + settings.pseudo_count * (types + 1)
-        self.probability = (counts + settings.pseudo_count) / mass
-        self.left_out = (np.maximum(counts - 1, 0) + settings.pseudo_count) / max(mass - 1, settings.pseudo_count)
-        self.depth = np.zeros(len(counts), np.int16)
+    level: _Level
+    gram_of: np.ndarray
+    gram_counts: np.ndarray
 
-    def test(self, level: _Level, follows: np.ndarray, tokens: _Tokens) -> Question:
-        """The question of which is largest for each node: its divergence under one of the trusts, or the threshold."""
-        threshold = np.full(len(level.nodes), round(self.settings.min_divergence * _UNITS_PER_NAT))
-        return Question(level.nodes, self._divergences(level, follows, tokens), [threshold], largest_only=True)
+    def where(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The wanted tokens a step at a time, with their nodes, their counts after the context and its own count."""
+        level = self.level
+        for first in range(0, len(wanted), _TOKENS_PER_STEP):
+            own = first + np.flatnonzero(wanted[first : first + _TOKENS_PER_STEP])
+            node_of, follows = level.node_of.take(own), self.gram_counts.take(self.gram_of.take(own))
+            yield level.at.take(own), node_of, follows, level.supports.take(node_of)
+
+
+class _Tree:
+    """The part of the tree that a block has met so far.
 
-    def _divergences(self, level: _Level, follows: np.ndarray, tokens: _Tokens) -> Iterator[np.ndarray]:
+    A block's program starts over in every round, so probabilities are computed only where that round needs them.
+    """
+
+    def __init__(self, settings: TreeSettings, tokens: _Tokens, counts: np.ndarray, total: int, types: int):
+        self.settings, self.tokens, self.counts = settings, tokens, counts
+        self.mass = total + settings.pseudo_count * (types + 1)
+        self.levels: list[tuple[_Counted, np.ndarray]] = []
+
+    def test(self, counted: _Counted) -> Question:
+        """The question of which is largest for each node: its divergence under one of the trusts, or the threshold."""
+        nodes = counted.level.nodes
+        threshold = np.full(len(nodes), round(self.settings.min_divergence * _UNITS_PER_NAT))
+        return Question(nodes, self._divergences(counted), [threshold], largest_only=True)
+
+    def at_root(self, left_out: int = 0) -> np.ndarray:
+        """The probability of each word of the vocabulary, with so many of its occurrences left out of the counts."""
+        pseudo_count = self.settings.pseudo_count
+        return (np.maximum(self.counts - left_out, 0) + pseudo_count) / max(self.mass - left_out, pseudo_count)
+
+    def states(self, wanted: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's probability in its state, and that state's depth. Tokens not `wanted` stay at the root."""
+        probability, trusts = self.at_root(left_out).take(self.tokens.index), np.array(self.settings.trusts)
+        depths = np.zeros(len(probability), np.int16)
+        for depth, (counted, verdicts) in enumerate(self.levels, 1):
+            moved = (verdicts < len(trusts))[counted.level.node_of] & wanted.take(counted.level.at)
+            for at, node_of, follows, support in counted.where(moved):
+                trust = trusts.take(verdicts.take(node_of))
+                own_share = trust * np.maximum(follows - left_out, 0) / (support - left_out)
+                probability[at] = own_share + (1 - trust) * probability.take(at)
+                depths[at] = depth
+        return probability, depths
+
+    def _divergences(self, counted: _Counted) -> Iterator[np.ndarray]:
         """For each trust, this block's part in the divergence of each node from its parent."""
-        own = tokens.trains[level.at]
-        ratio = (follows[own] - 1) / (level.support[own] - 1) / self.left_out[level.at[own]]
-        node_of = level.node_of[own]
-        for trust in self.settings.trusts:
-            gain = np.rint(np.log(trust * ratio + (1 - trust)) * _UNITS_PER_NAT)
-            yield grouped(np.add, node_of, gain, len(level.nodes))
-
-    def deepen(self, depth: int, level: _Level, follows: np.ndarray, verdicts: np.ndarray) -> None:
-        """Move the tokens whose context passed the test into that context's state."""
-        moved = (verdicts < len(self.settings.trusts))[level.node_of]
-        trust = np.array(self.settings.trusts)[verdicts[level.node_of[moved]]]
-        at, follows, support = level.at[moved], follows[moved], level.support[moved]
-        self.probability[at] = trust * follows / support + (1 - trust) * self.probability[at]
-        self.left_out[at] = trust * np.maximum(follows - 1, 0) / (support - 1) + (1 - trust) * self.left_out[at]
-        self.depth[at] = depth
+        level, trusts = counted.level, self.settings.trusts
+        own, wanted = self.tokens.trains.take(level.at), np.zeros_like(self.tokens.trains)
+        wanted[level.at] = own
+        in_parent, _ = self.states(wanted, left_out=1)
+        divergences = np.zeros((len(trusts), len(level.nodes)), np.int64)
+        for at, node_of, follows, support in counted.where(own):
+            ratio = (follows - 1) / (support - 1) / in_parent.take(at)
+            for trust, divergence in zip(trusts, divergences, strict=True):
+                gain = np.rint(np.log(trust * ratio + (1 - trust)) * _UNITS_PER_NAT)
+                np.add.at(divergence, node_of, gain.astype(np.int64))
+        yield from divergences
 
 
 def _grow_and_score(settings: TreeSettings, block: int, arrays: list[np.ndarray]) -> tally.Dialogue:
     ids, is_null, trains, gaps, index, n_words = arrays
-    n_tokens, trains = n_words + 1, trains.astype(bool)
+    n_tokens, trains, least = n_words + 1, trains.astype(bool), settings.min_count
     vocabulary = np.append(np.cumsum(gaps), _END)
     index = np.insert(index, offsets_of(n_words)[1:], len(gaps))
-    tokens = _Tokens(vocabulary[index], np.repeat(trains, n_tokens))
+    tokens, is_word = _Tokens(vocabulary, index, np.repeat(trains, n_tokens)), index < len(gaps)
 
-    # A word counts towards the size of the vocabulary in the first block that trains on it.
-    own_counts = np.bincount(index[tokens.trains], minlength=len(vocabulary))
-    claims = np.where(own_counts > 0, block, tally.NO_MINIMUM)
-    [[counts, first_block]] = yield [Question(vocabulary, [own_counts], [claims])]
-    sizes = [own_counts.sum(keepdims=True), (first_block == block).sum(keepdims=True)]
+    [[counts, first_block]] = yield [_word_counts(block, tokens)]
+    sizes = [n_tokens[trains].sum(keepdims=True), (first_block == block).sum(keepdims=True)]
 
     # The end token before a text stands for its start, which is exactly as frequent.
-    level = _Level.of(np.arange(len(index)), np.roll(index, 1), vocabulary, counts, settings.min_count)
+    at = np.flatnonzero(np.roll((counts >= least).take(index), 1))
+    level = _Level.of(at, index.take(at - 1), vocabulary, counts, least)
     grams, gram_of = _continuations(level, tokens)
     [[total], [types]], [gram_counts] = yield [Question(np.array([_END]), sizes), grams]
-    states = _States(settings, counts[index], total, types)
-    base_score = np.bincount(owners_of(n_tokens), np.log10(states.probability))
+    tree = _Tree(settings, tokens, counts, total, types)
 
     for depth in range(1, settings.max_depth + 1):
-        tested, follows = level, gram_counts[gram_of]
-        test = states.test(tested, follows, tokens)
+        tested = _Counted(level, gram_of, gram_counts)
         if depth < settings.max_depth:
-            goes_on = tokens.hashes[level.at] != _END
-            level = _Level.of(level.at[goes_on] + 1, gram_of[goes_on], grams.keys, gram_counts, settings.min_count)
+            goes_on = np.flatnonzero(is_word.take(level.at) & (gram_counts >= least).take(gram_of))
+            level = _Level.of(level.at.take(goes_on) + 1, gram_of.take(goes_on), grams.keys, gram_counts, least)
             grams, gram_of = _continuations(level, tokens)
-            [verdicts], [gram_counts] = yield [test, grams]
+            [verdicts], [gram_counts] = yield [tree.test(tested), grams]
         else:
-            [[verdicts]] = yield [test]
-        states.deepen(depth, tested, follows, verdicts)
+            [[verdicts]] = yield [tree.test(tested)]
+        tree.levels.append((tested, verdicts))
 
-    score = np.bincount(owners_of(n_tokens), np.log10(states.probability))
+    probability, depths = tree.states(np.ones(len(index), bool))
+    text_of = owners_of(n_tokens)
+    score = np.bincount(text_of, np.log10(probability, out=probability))
     return pa.table(
         {
             "doc_id": with_nulls(ids, is_null),
             "held_out": ~trains,
             "n_tokens": n_tokens,
-            "n_known": row_sums(counts[index] > 0, n_tokens),
+            "n_known": row_sums((counts > 0).take(index), n_tokens),
             "train_tokens": np.full(len(ids), total),
-            "base_score": base_score,
+            "base_score": np.bincount(text_of, np.log10(tree.at_root()).take(index)),
             "score": score,
             "perplexity": 10 ** (-score / n_tokens),
-            "mean_depth": row_sums(states.depth, n_tokens) / n_tokens,
+            "mean_depth": row_sums(depths, n_tokens) / n_tokens,
         }
     )
 
 
+def _word_counts(block: int, tokens: _Tokens) -> Question:
+    """The question of how often each word trains, and in which block first. There it adds to the vocabulary's size."""
+
+    @cache
+    def counts() -> np.ndarray:
+        return np.bincount(tokens.index[tokens.trains], minlength=len(tokens.vocabulary))
+
+    def claims() -> np.ndarray:
+        return np.where(counts() > 0, block, tally.NO_MINIMUM)
+
+    return Question(tokens.vocabulary, map(call, [counts]), map(call, [claims]))
+
+
 def _continuations(level: _Level, tokens: _Tokens) -> tuple[Question, np.ndarray]:
     """The question of how often each context is followed by its token, and each token's place in it."""
-    keys, places = distinct(extend(level.nodes[level.node_of], tokens.hashes[level.at]))
-    return Question(keys, [np.bincount(places[tokens.trains[level.at]], minlength=len(keys))]), places
+    grams = np.empty(len(level.at), np.uint64)
+    for first in range(0, len(grams), _TOKENS_PER_STEP):
+        own = slice(first, first + _TOKENS_PER_STEP)
+        hashes = tokens.vocabulary.take(tokens.index.take(level.at[own]))
+        grams[own] = extend(level.nodes.take(level.node_of[own]), hashes)
+    keys, places = distinct(grams)
+
+    def counts() -> Iterator[np.ndarray]:
+        yield np.bincount(places[tokens.trains.take(level.at)], minlength=len(keys))
+
+    return Question(keys, counts()), places

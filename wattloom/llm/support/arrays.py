@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+# Few enough for the arrays of one step to stay in the processor's cache.
+_VALUES_PER_STEP = 1 << 15
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by where the last one ends."""
@@ -46,31 +49,46 @@ def differs_from_previous(values: np.ndarray) -> np.ndarray:
 
 
 def sorting_order(values: np.ndarray) -> np.ndarray:
-    """The stable `argsort` of integers. Each carries its place in its low bits through the much faster plain sort."""
+    """The stable `argsort` of integers."""
+    return _in_order(values)[0]
+
+
+def _in_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order and the sorted values. Each carries its place in its low bits through a plain sort, which is faster."""
     if not len(values):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), values
     smallest, place_bits = int(values.min()), len(values).bit_length()
     cut_bits = max((int(values.max()) - smallest).bit_length() + place_bits - 64, 0)
-    packed = values.astype(np.uint64)
-    packed -= np.uint64(smallest % (1 << 64))
-    packed >>= np.uint64(cut_bits)
-    packed <<= np.uint64(place_bits)
-    packed |= np.arange(len(values), dtype=np.uint64)
+    packed = np.empty(len(values), np.uint64)
+    for first in range(0, len(values), _VALUES_PER_STEP):
+        own = packed[first : first + _VALUES_PER_STEP]
+        own[:] = values[first : first + _VALUES_PER_STEP]
+        own -= np.uint64(smallest % (1 << 64))
+        own >>= np.uint64(cut_bits)
+        own <<= np.uint64(place_bits)
+        own |= np.arange(first, first + len(own), dtype=np.uint64)
     packed.sort()
     packed &= np.uint64((1 << place_bits) - 1)
     order = packed.view(np.int64)
-    # Only values that differ in nothing but the cut bits can be out of order, and merging sorted runs is cheap.
-    return order[np.argsort(values[order], kind="stable")] if cut_bits else order
+    ordered = values.take(order)
+    if cut_bits and (ordered[1:] < ordered[:-1]).any():
+        # Only values that differ in nothing but the cut bits can be out of order, and merging sorted runs is cheap.
+        merged = np.argsort(ordered, kind="stable")
+        return order[merged], ordered[merged]
+    return order, ordered
 
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct integers, and the place of each value among them."""
-    order = sorting_order(values)
-    ordered = values[order]
+    order, ordered = _in_order(values)
     is_first = differs_from_previous(ordered)
-    places = np.empty(len(values), np.int64)
-    places[order] = np.cumsum(is_first) - 1
-    return ordered[is_first], places
+    places, last = np.empty(len(values), np.int64), -1
+    for first in range(0, len(values), _VALUES_PER_STEP):
+        own = is_first[first : first + _VALUES_PER_STEP].astype(np.int64)
+        own[0] += last
+        places[order[first : first + _VALUES_PER_STEP]] = np.cumsum(own, out=own)
+        last = own[-1]
+    return ordered.compress(is_first), places
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -58,6 +58,8 @@ def unpack(packed: bytes) -> list[np.ndarray]:
         count, smallest, width, unsigned, size = _HEADER.unpack_from(packed, at)
         at += _HEADER.size + size
         planes = np.frombuffer(decompressor.decompress(packed[at - size : at]), np.uint8).reshape(width, count)
-        values = from_byte_planes(planes, 8) + np.uint64(smallest)
+        values = from_byte_planes(planes, 1 << max(width - 1, 0).bit_length()).astype(np.uint64, copy=False)
+        if smallest:
+            values += np.uint64(smallest)
         arrays.append(values if unsigned else values.view(np.int64))
     return arrays
