@@ -84,6 +84,20 @@ def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, rng, monk
     assert fitted_on == [150_000, 150_000]
 
 
+def test_a_corpus_in_many_small_partitions_sends_one_partial_product(spark, rng, monkeypatch):
+    def watched(blocks, *arguments):
+        tasks.append(blocks.rdd.getNumPartitions())
+        return multiply(blocks, *arguments)
+
+    tasks, multiply = [], latent_space._distributed_product
+    monkeypatch.setattr(latent_space, "_distributed_product", watched)
+    texts = [prose(rng, 40, WORDS) for _ in range(100)]
+    benchmark = spark.createDataFrame([(1, texts[7])], ITEMS)
+    matches = find_matches(frame(spark, list(enumerate(texts))).repartition(20), benchmark)
+    assert [match.doc_id for match in matches.collect()] == [7]
+    assert tasks == [1, 1]
+
+
 def test_the_product_over_strips_is_that_of_the_whole_matrix(rng):
     texts = [" ".join(rng.choices(WORDS[:40], k=length)) for length in (0, 1, 12, 13, 100_000, 25, 0)]
     strips = latent_space.Strips.of(*latent_space.hashed_terms(pa.array(texts)))

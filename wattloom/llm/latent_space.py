@@ -38,6 +38,8 @@ _STRIPS_PER_PRODUCT = 8_192
 _ROWS_PER_SUM = 256
 _FAN_IN = 4
 _TERMS_PER_SLAB = 256
+# A task sends a row for each term of the vocabulary, some ten megabytes, however few passages it has read.
+_PASSAGES_PER_TASK = 1 << 19
 
 
 class Strips(NamedTuple):
@@ -158,9 +160,10 @@ def fit_space(
     rows = np.zeros(BUCKETS, np.int32)
     rows[vocabulary] = np.arange(len(vocabulary))
     idf = frequencies.idf()[vocabulary]
+    blocks = _as_blocks(corpus).coalesce(frequencies.passages // _PASSAGES_PER_TASK + 1)
 
     def gram_times(directions: np.ndarray) -> np.ndarray:
-        of_corpus, passages = _distributed_product(_as_blocks(corpus), rows, idf, directions)
+        of_corpus, passages = _distributed_product(blocks, rows, idf, directions)
         return of_corpus + max(passages / len(queries), 1) * _gram_product(rows[queries], idf, directions)
 
     random = np.random.default_rng(0).standard_normal((len(vocabulary), rank + _OVERSAMPLING), np.float32)
