@@ -16,3 +16,12 @@ def test_responses_of_other_periods_and_tiers_are_not_ranked(spark):
     requests = make.frame(spark, rows[:1], schemas.HISTORY_RESPONSE).select(*schemas.REQUEST_KEY)
     for attempt, expected in enumerate(["newer", "older"], 1):
         assert make.tuples(RecordedHistory(guarded).fetch(requests, attempt), "payload") == [(expected,)]
+
+
+def test_responses_of_other_devices_in_the_same_period_are_not_ranked(spark):
+    rows = [make.response(1, "older"), make.response(2, "newer"), make.response(3, "", device_sn="other")]
+    recorded = scratch.materialize(make.frame(spark, rows, schemas.HISTORY_RESPONSE))
+    guarded = recorded.selectExpr("* except (payload)", "if(payload = '', raise_error('unwanted'), payload) as payload")
+    requests = make.frame(spark, rows[:2], schemas.HISTORY_RESPONSE).select(*schemas.REQUEST_KEY)
+    for service in (RecordedHistory(guarded), RecordedHistory(recorded, max_broadcast_requests=0)):
+        assert make.tuples(service.fetch(requests), "payload") == [("newer",)]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.schemas import REQUEST_KEY
+from wattloom.sources.scratch import materialize
 
 _PERIOD = ["granularity", "period_label"]
 
@@ -20,15 +21,23 @@ class HistoryService(Protocol):
 
 @dataclass(frozen=True)
 class RecordedHistory:
-    """Answers attempt n of a request with its n-th recorded response, counted from the newest or the oldest."""
+    """Answers attempt n of a request with its n-th recorded response, counted from the newest or the oldest.
+
+    If at most `max_broadcast_requests` of the requests have a response, only their payloads are shuffled; otherwise
+    those of their periods, which the calendar bounds whatever the fleet.
+    """
 
     responses: DataFrame
     newest_first: bool = True
+    max_broadcast_requests: int = 500_000
 
     def fetch(self, requests: DataFrame, attempt: int = 1) -> DataFrame:
         order = F.desc("response_id") if self.newest_first else F.asc("response_id")
-        # The calendar bounds the periods, whatever the fleet. Payloads of other periods never reach the shuffle.
-        wanted = self.responses.join(F.broadcast(requests.select(_PERIOD).distinct()), _PERIOD, "left_semi")
+        key = list(REQUEST_KEY)
+        # Spark takes the requests to be as small as the cursors that they are planned from, and would broadcast them.
+        answered = materialize(self.responses.select(key).distinct().join(requests.hint("merge"), key).select(key))
+        narrowing = key if answered.count() <= self.max_broadcast_requests else _PERIOD
+        wanted = self.responses.join(F.broadcast(answered.select(narrowing).distinct()), narrowing, "left_semi")
         # Spark keeps only `attempt` rows per request and task ahead of the shuffle, however many are recorded.
         ranked = wanted.withColumn("rank", F.row_number().over(Window.partitionBy(*REQUEST_KEY).orderBy(order)))
-        return ranked.where(F.col("rank") == attempt).drop("rank").join(requests, list(REQUEST_KEY), "left_semi")
+        return ranked.where(F.col("rank") == attempt).drop("rank").join(answered.hint("merge"), key, "left_semi")
