@@ -22,3 +22,16 @@ def test_partitions_are_swapped_by_renaming_only_in_own_scratch_space(spark, roo
     table.replace_partitions(readings(spark, reading("A", MIDNIGHT, 2.0), reading("C", 0, 3.0)))
     assert tuples(table.read(), "device_sn", POWER) == [("A", 2.0), ("B", 1.0), ("C", 3.0)]
     assert (table._save.call_count, table.location.names("_rewrite*")) == (writes, [])
+
+
+def test_an_upsert_rewrites_in_small_splits_and_leaves_the_session_as_it_was(spark, root):
+    def watched(*arguments):
+        limits.append(spark.conf.get(setting))
+        save(*arguments)
+
+    table = ChunkedTable(root, schemas.READING, DividedDays())
+    table.append(readings(spark, reading("A", MIDNIGHT)))
+    setting, limits, save = "spark.sql.files.maxPartitionBytes", [], table._save
+    table._save = watched
+    table.upsert(readings(spark, reading("A", MIDNIGHT, 2.0)))
+    assert (set(limits), spark.conf.get(setting, None)) == ({str(24 << 20)}, None)
