@@ -32,3 +32,19 @@ def test_an_upsert_compares_only_the_stored_rows_of_its_keys(spark, root, monkey
     table.append(readings(spark, reading("A", MIDNIGHT), reading("B", MIDNIGHT)))
     table.upsert(readings(spark, reading("A", MIDNIGHT, 2.0)))
     assert tuples(table.read(), "device_sn", POWER) == [("A", 2.0), ("B", 1.0)]
+
+
+@pytest.mark.parametrize("limit, most", [(99, 150), (4, 600)])
+def test_too_many_corrections_to_broadcast_shuffle_only_the_sifted_rows(spark, root, monkeypatch, limit, most):
+    def watched(rows):
+        shuffled.append(rows.count())
+        return balance(rows)
+
+    table = tables.ChunkedTable(root, schemas.READING, DividedDays())
+    table.append(readings(spark, *(reading("A", MIDNIGHT + second) for second in range(1_000))))
+    shuffled, balance = [], table._balanced
+    table.max_broadcast_keys, table._balanced = limit, watched
+    table.upsert(readings(spark, *(reading("A", MIDNIGHT + second, 2.0) for second in range(0, 1_000, 10))))
+    expected = [(MIDNIGHT + second, 1.0 if second % 10 else 2.0) for second in range(1_000)]
+    assert tuples(table.read(), "collection_time", POWER) == expected
+    assert 100 <= sum(shuffled) <= most
