@@ -109,6 +109,27 @@ def test_the_product_over_strips_is_that_of_the_whole_matrix(rng):
     assert latent_space._strips_product(strips, idf, directions) == pytest.approx(expected, rel=1e-5)
 
 
+def test_the_second_pass_sums_only_a_small_square_and_gives_the_exact_singular_values(spark, rng, monkeypatch):
+    def watched(*arguments):
+        product, passages = multiply(*arguments)
+        shapes.append(product.shape)
+        return product, passages
+
+    shapes, multiply = [], latent_space._distributed_product
+    monkeypatch.setattr(latent_space, "_distributed_product", watched)
+    texts = [" ".join(rng.choices(WORDS[:60], k=length)) for length in (0, 5, 24, 30, 48)]
+    passages = latent_space.Strips.of(*latent_space.hashed_terms(pa.array(texts))).passages()
+    corpus = frame(spark, list(enumerate(texts)))
+    frequencies = latent_space.count_frequencies(corpus)
+    space = latent_space.fit_space(corpus, passages, frequencies, rank=4, common_terms=100)
+
+    terms = np.unique(passages)
+    matrix = (np.vstack([passages, passages])[:, :, None] == terms).sum(axis=1) * frequencies.idf()[terms]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert space.singular_values == pytest.approx(np.linalg.svdvals(matrix)[:4], rel=1e-4)
+    assert shapes == [(len(terms), 12), (12, 12)]
+
+
 def test_every_copy_of_a_short_item_is_found_in_a_full_block(spark, rng):
     long_words = [word * 4 for word in WORDS[:5_000]]
     items = [prose(rng, 6 + number % 9, long_words) for number in range(11_000)]

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from itertools import chain, pairwise, repeat
 from typing import NamedTuple
 
@@ -148,9 +148,7 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
 
 def longest_common_subsequence(pattern: Sequence[int], terms: Sequence[int]) -> int:
     """Its length, with one bit for each place of the pattern (Crochemore et al., 2001)."""
-    places: dict[int, int] = {}
-    for at, term in enumerate(pattern):
-        places[term] = places.get(term, 0) | 1 << at
+    places = _places_of(tuple(pattern))
     unmatched = everything = (1 << len(pattern)) - 1
     for own in filter(None, map(places.get, terms)):
         matched = unmatched & own
@@ -158,6 +156,15 @@ def longest_common_subsequence(pattern: Sequence[int], terms: Sequence[int]) ->
     return len(pattern) - unmatched.bit_count()
 
 
+@lru_cache(maxsize=256)
+def _places_of(pattern: tuple[int, ...]) -> dict[int, int]:
+    """Each term's places as bits. One candidate is compared with the same pattern in many stretches."""
+    places: dict[int, int] = {}
+    for at, term in enumerate(pattern):
+        places[term] = places.get(term, 0) | 1 << at
+    return places
+
+
 def _sample(rows: DataFrame, passages: int, wanted: int) -> DataFrame:
     draws = 1 << 40
     is_drawn = F.pmod(F.xxhash64("text"), F.lit(draws)) < draws * wanted // max(passages, wanted, 1)
@@ -220,31 +227,43 @@ class _Search:
         strips = Strips.of(terms, counts)
         quotes = zip(self._quotes(strips, terms, counts), repeat(True))
         for (text, first, excerpt, cosine), is_quote in chain(quotes, zip(self._candidates(strips), repeat(False))):
+            key, rank = (text, excerpt.item_id), (-first, cosine)
+            known = best.get(key, ())
+            if known >= (1.0, True, *rank):
+                continue
             margin = len(excerpt.terms) + len(excerpt.answer)
             own_terms = terms[offsets[text] : offsets[text + 1]]
             around = own_terms[max(first - margin, 0) : first + PASSAGE_TERMS + margin].tolist()
-            if evidence := self._local_evidence(excerpt, around, is_quote):
-                key = (text, excerpt.item_id)
-                best[key] = max(best.get(key, ()), (*evidence, -first, cosine))
+            # No stretch has better evidence than all the terms around the passage together.
+            most = self._evidence(excerpt, around, is_quote)
+            if most and known < (*most, *rank) and (evidence := self._local_evidence(excerpt, around, is_quote, most)):
+                best[key] = max(known, (*evidence, *rank))
         return [
             dict(zip(_MATCHES.names, (ids[text], item_id, -earliness, cosine, overlap, has_answer), strict=True))
             for (text, item_id), (overlap, has_answer, earliness, cosine) in best.items()
         ]
 
-    def _local_evidence(self, excerpt: Excerpt, terms: list[int], is_quote: bool) -> tuple[float, bool] | None:
+    def _local_evidence(
+        self, excerpt: Excerpt, terms: list[int], is_quote: bool, most: tuple[float, bool]
+    ) -> tuple[float, bool] | None:
         """The best evidence in a stretch half as long again as the excerpt. Terms further apart meet by chance."""
-        if not self._evidence(excerpt, terms, is_quote):
-            return None
         slack = len(excerpt.terms) // 2
         width = len(excerpt.terms) + slack + len(excerpt.answer)
-        stretches = (terms[at : at + width] for at in range(0, len(terms), slack // 2 + 1))
-        return max(filter(None, (self._evidence(excerpt, stretch, is_quote) for stretch in stretches)), default=None)
+        found = []
+        for at in range(0, len(terms), slack // 2 + 1):
+            found.append(self._evidence(excerpt, terms[at : at + width], is_quote))
+            if found[-1] == most:
+                break
+        return max(filter(None, found), default=None)
 
     def _evidence(self, excerpt: Excerpt, terms: list[int], is_quote: bool) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if the two make a match or a quote already does."""
-        common = longest_common_subsequence(excerpt.terms, terms)
-        overlap, has_answer = common / len(excerpt.terms), excerpt.has_answer_in(terms)
+        has_answer = excerpt.has_answer_in(terms)
         needed = self._settings.paraphrase_overlap if has_answer else self._settings.copy_overlap
+        if not is_quote and sum(map(set(terms).__contains__, excerpt.terms)) / len(excerpt.terms) < needed:
+            return None
+        common = longest_common_subsequence(excerpt.terms, terms)
+        overlap = common / len(excerpt.terms)
         is_match = is_quote or (common >= self._settings.min_terms and overlap >= needed)
         return (overlap, has_answer) if is_match else None
 

@@ -8,7 +8,7 @@ A *corpus* is a table with a column `text`, or its `term_blocks`, which spare ev
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -35,8 +35,8 @@ BUCKETS = 1 << 20
 _OVERSAMPLING = 8
 _PASSAGES_PER_PRODUCT = 128
 _STRIPS_PER_PRODUCT = 8_192
-_ROWS_PER_SUM = 256
-_FAN_IN = 4
+# Few enough for the gathered rows to stay in the processor's cache until they are summed.
+_ROWS_PER_GATHER = 768
 _TERMS_PER_SLAB = 256
 # A task sends a row for each term of the vocabulary, some ten megabytes, however few passages it has read.
 _PASSAGES_PER_TASK = 1 << 19
@@ -162,13 +162,12 @@ def fit_space(
     idf = frequencies.idf()[vocabulary]
     blocks = _as_blocks(corpus).coalesce(frequencies.passages // _PASSAGES_PER_TASK + 1)
 
-    def gram_times(directions: np.ndarray) -> np.ndarray:
-        of_corpus, passages = _distributed_product(blocks, rows, idf, directions)
-        return of_corpus + max(passages / len(queries), 1) * _gram_product(rows[queries], idf, directions)
-
     random = np.random.default_rng(0).standard_normal((len(vocabulary), rank + _OVERSAMPLING), np.float32)
-    basis = np.ascontiguousarray(np.linalg.qr(gram_times(random)).Q)
-    squares, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
+    product, passages = _distributed_product(blocks, rows, idf, random, _strips_product)
+    query_weight = max(passages / len(queries), 1)
+    basis = np.ascontiguousarray(np.linalg.qr(product + query_weight * _gram_product(rows[queries], idf, random)).Q)
+    moments, _ = _distributed_product(blocks, rows, idf, basis, _strips_moments)
+    squares, rotation = np.linalg.eigh(moments + query_weight * (basis.T @ _gram_product(rows[queries], idf, basis)))
     leading = np.argsort(-squares)[:rank]
     vectors = np.ascontiguousarray(idf[:, None] * (basis @ rotation[:, leading]))
     return LatentSpace(rows, vectors, np.sqrt(np.maximum(squares[leading], 0)))
@@ -189,9 +188,9 @@ def _gram_product(passages: np.ndarray, idf: np.ndarray, directions: np.ndarray)
 
 def _sum_rows(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For each row of `places`, the sum of those rows of `values`."""
-    sums = np.empty((len(places), values.shape[1]), np.float32)
-    for first in range(0, len(places), _ROWS_PER_SUM):
-        own = slice(first, first + _ROWS_PER_SUM)
+    sums, step = np.empty((len(places), values.shape[1]), np.float32), -(-_ROWS_PER_GATHER // places.shape[1])
+    for first in range(0, len(places), step):
+        own = slice(first, first + step)
         values.take(places[own].T, axis=0).sum(axis=0, out=sums[own])
     return sums
 
@@ -209,67 +208,79 @@ def _squared_norms(passages: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def _add_to_terms(totals: np.ndarray, strips: np.ndarray, values: np.ndarray) -> None:
-    """Add each strip's row of `values` to the total of each of its terms. A row of zeros follows the values.
+    """Add each strip's row of `values` to the total of each of its terms.
 
-    A term's rows are summed a few at a time until one is left, which is many times faster than `np.add.at`.
+    Terms that occur equally often are summed together, which is many times faster than `np.add.at`.
     """
     used = np.flatnonzero(strips)
-    sources = used[sorting_order(strips.ravel()[used])] // STRIP_TERMS
-    counts = np.bincount(strips.ravel())
-    terms = np.flatnonzero(counts[1:]) + 1
-    counts = counts[terms]
-    while len(terms):
-        groups = -(-counts // _FAN_IN)
-        first, is_done = offsets_of(groups)[:-1], groups == 1
-        places = np.full((groups.sum() + 1) * _FAN_IN, len(values) - 1)
-        places[ranges(first * _FAN_IN, counts)] = sources
-        values = _sum_rows(values, places.reshape(-1, _FAN_IN))
-        totals[terms[is_done]] += values[first[is_done]]
-        terms, counts = terms[~is_done], groups[~is_done]
-        sources = ranges(first[~is_done], counts)
-
-
-def _strips_product(strips: Strips, idf: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """`_gram_product` of the passages of strips that hold vocabulary places, without ever forming their rows."""
+    terms = strips.ravel()[used]
+    counts = np.bincount(terms)[terms]
+    order = sorting_order(counts * len(totals) + terms)
+    terms, counts, sources = terms[order], counts[order], used[order] // STRIP_TERMS
+    for start, end in pairwise([*np.flatnonzero(differs_from_previous(counts)), len(counts)]):
+        totals[terms[start : end : counts[start]]] += _sum_rows(values, sources[start:end].reshape(-1, counts[start]))
+
+
+def _projections(
+    strips: Strips, idf: np.ndarray, directions: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some strips at a time, their passages' TF-IDF rows times `directions`, and those rows' inverse squared norms."""
     scales = np.zeros((len(strips.buckets), 1), np.float32)
     scales[strips.opens_passage, 0] = 1 / np.maximum(_squared_norms(strips.passages(), idf), 1)
-    weighted, product = idf[:, None] * directions, np.zeros_like(directions)
+    weighted = idf[:, None] * directions
     for first in range(0, len(strips.buckets) - 1, _STRIPS_PER_PRODUCT):
         own = strips.buckets[first : first + _STRIPS_PER_PRODUCT + 1]
         halves = _sum_rows(weighted, own)
-        passages = halves[:-1] + halves[1:]
-        passages *= scales[first : first + len(passages)]
-        around = np.zeros((len(own) + 1, directions.shape[1]), np.float32)
-        around[:-2] = passages
-        around[1:-1] += passages
+        yield own, halves[:-1] + halves[1:], scales[first : first + len(own) - 1]
+
+
+def _strips_moments(strips: Strips, idf: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """The transposed `directions` times `_strips_product`: a small square, which needs no total for each term."""
+    moments = np.zeros((directions.shape[1],) * 2, np.float32)
+    for _, passages, scales in _projections(strips, idf, directions):
+        passages *= np.sqrt(scales)
+        moments += passages.T @ passages
+    return moments
+
+
+def _strips_product(strips: Strips, idf: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """`_gram_product` of the passages of strips that hold vocabulary places, without ever forming their rows."""
+    product = np.zeros_like(directions)
+    for own, passages, scales in _projections(strips, idf, directions):
+        passages *= scales
+        around = np.empty((len(own), directions.shape[1]), np.float32)
+        around[0], around[-1] = passages[0], passages[-1]
+        np.add(passages[:-1], passages[1:], out=around[1:-1])
         _add_to_terms(product, own, around)
     product *= idf[:, None]
     return product
 
 
 def _distributed_product(
-    blocks: DataFrame, rows: np.ndarray, idf: np.ndarray, directions: np.ndarray
+    blocks: DataFrame, rows: np.ndarray, idf: np.ndarray, directions: np.ndarray, multiply: Callable[..., np.ndarray]
 ) -> tuple[np.ndarray, int]:
-    """`_gram_product` over the blocks' passages, and their number. Tasks' products are summed slab by slab."""
+    """The sum of `multiply` over the blocks' passages, and their number. Tasks' products are summed slab by slab."""
     schema = "first long, passages long, slab binary"
     shared = blocks.sparkSession.sparkContext.broadcast((rows, idf, directions))
     try:
-        parts = blocks.mapInArrow(partial(_product_slabs, shared), schema)
+        parts = blocks.mapInArrow(partial(_product_slabs, shared, multiply), schema)
         slabs = parts.groupBy("first").applyInArrow(_sum_slabs, schema).toArrow().sort_by("first")
     finally:
         shared.destroy()
     if not len(slabs):
-        return np.zeros_like(directions), 0
-    product = np.frombuffer(b"".join(slabs["slab"].to_pylist()), np.float32).reshape(directions.shape)
+        return np.zeros((), np.float32), 0
+    product = np.frombuffer(b"".join(slabs["slab"].to_pylist()), np.float32).reshape(-1, directions.shape[1])
     return product, slabs["passages"][0].as_py()
 
 
-def _product_slabs(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _product_slabs(
+    shared: Broadcast, multiply: Callable[..., np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     product, total = 0, 0
     for _, terms, counts in read_blocks(batches):
         rows, idf, directions = shared.value
         strips = Strips.of(terms, counts)
-        product += _strips_product(strips._replace(buckets=rows[strips.buckets]), idf, directions)
+        product += multiply(strips._replace(buckets=rows[strips.buckets]), idf, directions)
         total += int(strips.opens_passage.sum())
     if total:
         firsts = range(0, len(product), _TERMS_PER_SLAB)
