stream_serving_recovery: reread less when filling serving

Symptom: Repairing serving scanned the retained lake three times, and each live batch was scanned twice just to find its partitions.
Evidence: With 1.2 million lake rows the query read 19,177,231 rows in 108 scans and 194 stages and shuffled 427 MB; the repair read 2,779,220 rows, with 72 MB in its largest task.
Fix: Tell insert_absent where the rows lie when that is known. The repair names its first time and becomes one anti join; the stream finds a batch's partitions once for both stores.
Effect: at 1 GB of input CPU 1404 -> 1689 s, shuffle 4.46 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 5.35 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7797 -> 5584 s, shuffle 27.84 -> 27.20 GB, spill 0.00 -> 0.00 GB, read 30.41 -> 30.00 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 2176 -> 1372 s, shuffle 4.46 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 5.35 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -14,7 +14,7 @@ from wattloom.functions.epochs import epoch_of, instant
 from wattloom.operators.keyed import collapse_repeats, keyed
 from wattloom.schemas import KEY
 from wattloom.sources.scratch import materialize
-from wattloom.sources.tables import ReadableTable, TierTable
+from wattloom.sources.tables import ChunkedTable, ReadableTable, TierTable
 from wattloom.tiers import Tier
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,12 @@ def sync_above_mark(lake: ReadableTable, serving: TierTable, tier: Tier) -> int:
 
 def reconcile(lake: ReadableTable, serving: TierTable, tier: Tier, now: datetime) -> None:
     """Copy every lake row that serving lacks and its retention would keep."""
-    serving.insert_absent(servable(lake.read_between(epoch_of(tier.retained_from(now))), tier))
+    start = epoch_of(tier.retained_from(now))
+    retained = servable(lake.read_between(start), tier)
+    if isinstance(serving, ChunkedTable):
+        serving.insert_absent(retained, since=start)
+    else:
+        serving.insert_absent(retained)
 
 
 def propagate_corrections(lake: ReadableTable, serving: TierTable, tier: Tier) -> DataFrame:

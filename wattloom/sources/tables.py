@@ -73,7 +73,8 @@ class ParquetTable:
 
     New keys are appended, rows equal to the stored ones are skipped, and a partition is rewritten only if one of its
     rows changes. Rows offered to `upsert` and `insert_absent` need unique, non-null keys. They are read several
-    times, so anything costly or derived from this table should be staged first.
+    times, so anything costly or derived from this table should be staged first. Passing their `footprint`, from any
+    table of the same layout, saves one of those reads.
     """
 
     # `merge_small_files` rewrites a partition whose files are small and more than this many.
@@ -133,13 +134,13 @@ class ParquetTable:
         with self._writing():
             self._save(self._balanced(rows), self.location, "append")
 
-    def insert_absent(self, rows: DataFrame) -> None:
+    def insert_absent(self, rows: DataFrame, footprint: Footprint | None = None) -> None:
         with self._writing():
-            self._insert_absent(rows, self.footprint(rows))
+            self._insert_absent(rows, footprint or self.footprint(rows))
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, footprint: Footprint | None = None) -> None:
         with self._writing(), in_small_splits(self.location.spark):
-            offered = self.footprint(rows)
+            offered = footprint or self.footprint(rows)
             if self._stored_among(offered.partitions):
                 with scratch.staged(self._compare(rows, offered), self.location) as known:
                     self._write_differences(rows, offered, known)
@@ -296,6 +297,17 @@ class ChunkedTable(ParquetTable):
         rows = self.read(name for name in self.partitions() if str(first) <= _chunk_of(name) <= str(last))
         return rows.where(in_span(F.expr(self.layout.time), start, end))
 
+    def insert_absent(self, rows: DataFrame, footprint: Footprint | None = None, *, since: int | None = None) -> None:
+        """With `since`, the rows are a whole table's from that time on, none older, and are read only once.
+
+        Such rows lie in all later chunks and match most keys there, so passes to narrow either down would not pay.
+        """
+        if since is None:
+            super().insert_absent(rows, footprint)
+            return
+        with self._writing():
+            self.append(rows.join(self.read_between(since).select(self.key), self.key, "left_anti"))
+
     def high_water_mark(self) -> int:
         last_chunk = self.read(self._in_chunks(self.chunks_before(date.max)[-1:]))
         return last_chunk.agg(F.max(F.expr(self.layout.time))).first()[0] or 0
