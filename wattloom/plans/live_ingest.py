run_collector: publish without repeated passes

Symptom: Every published batch was read back to number the next one, and the refusals of a live batch were worked out three times from all its entries.
Evidence: With 4,001 devices the query read 3,560,974 rows in 164 scans and 352 stages; 195,616 rows were messages read back and 99,600 were polls searched for refusals.
Fix: Reuse what publishing has already produced. The next partition number comes from the names of the written files, and refusals are stored once for both the topic and the quarantine.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2054 -> 1944 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.89 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 7306 -> 4704 s, shuffle 15.55 -> 13.95 GB, spill 3.80 -> 3.85 GB, read 22.27 -> 21.15 GB, longest task 117 -> 52 s, peak JVM execution memory of a task 944 -> 709 MB; with hot keys, at 1 GB of input CPU 2064 -> 1400 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.13 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 388 -> 388 MB.

@@ -53,8 +53,10 @@ class LiveIngest:
         self.ingest(polls, f"polls-{batch_id}")
 
     def ingest(self, polls: DataFrame, label: str) -> None:
-        with staged(live.judge_polls(polls.drop("device_list"))) as judged:
-            refused = live.dead_letters(judged)
+        with (
+            staged(live.judge_polls(polls.drop("device_list"))) as judged,
+            staged(live.dead_letters(judged)) as refused,
+        ):
             readings = live.readings(judged, "poll_id")
             accepted = messages.encode(readings, F.lit(LIVE_TOPIC), messages.live_body(), _ORIGIN, reading=KEY)
             together(

@@ -74,8 +74,7 @@ class FileTopics:
             numbered = self._numbered(_versions_in_order(messages), first).withColumn("folder", F.col("topic"))
             with tuned_for_wide_rows(messages.sparkSession):
                 numbered.write.partitionBy("folder").parquet(written.uri)
-            stored = folder.spark.read.schema(schemas.PUBLISHED_MESSAGE).parquet(written.uri, recursiveFileLookup=True)
-            self._next_partition = self._partition_after(stored, first)
+            self._next_partition = first + self._partitions_taken(written)
             for name in written.names("folder=*"):
                 if not (journal := self._journal(name.partition("=")[2])).has(label):
                     journal.take_over(written / name, label)
@@ -99,6 +98,12 @@ class FileTopics:
         number = F.monotonically_increasing_id() + (first_partition << self._OFFSET_BITS)
         return messages.withColumn("message_id", number).withColumns(place).select(schemas.PUBLISHED_MESSAGE.names)
 
+    @staticmethod
+    def _partitions_taken(batch: Location) -> int:
+        """Spark names a file `part-<task>-…`, so the last task that had messages is known without reading them."""
+        files = (path.rpartition("/")[2] for path in batch.names("folder=*/part-*"))
+        return max((int(file.split("-")[1]) + 1 for file in files), default=0)
+
     @staticmethod
     def _partition_after(messages: DataFrame, if_empty: int) -> int:
         return messages.agg(F.coalesce(F.max("partition_no") + 1, F.lit(if_empty))).first()[0]
