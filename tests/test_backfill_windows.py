@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import Mock
 
 from tests import builders as make
+from tests.scans import recorded_scans
 from wattloom import schemas
 from wattloom.plans.history_backfill import BackfillSettings, HistoryBackfill
 from wattloom.sources.recorded import RecordedHistory
@@ -27,3 +29,45 @@ def test_a_device_that_is_up_to_date_leaves_the_later_windows(spark, root):
     assert job.run(make.frame(spark, [{"device_sn": "A"}, {"device_sn": "B"}], schemas.DEVICE)) == {}
     assert carried == [[("A",), ("B",)], [("B",)]]
     assert make.tuples(job.cursors.read()) == [("A", 2, "2026-10-03")]
+
+
+def _daily_answer(day: int, **changes: object) -> dict:
+    label = f"2026-10-{day:02}"
+    payload = make.history_payload(make.record(label), granularity=2)
+    return make.response(day, payload, granularity=2, metric_group=0, period_label=label) | changes
+
+
+def _daily_backfill(root, *answers: dict, **settings: int) -> HistoryBackfill:
+    service = RecordedHistory(make.frame(root.spark, answers, schemas.HISTORY_RESPONSE))
+    three_days = BackfillSettings(date(2026, 10, 3), {2: date(2026, 10, 1)}, attempts=1, **settings)
+    return HistoryBackfill(root, service, FileTopics(root / "topics"), three_days)
+
+
+def _fleet(spark, *serials: str | None):
+    return make.frame(spark, ({"device_sn": serial} for serial in serials), schemas.DEVICE)
+
+
+def test_answers_are_read_once_each_for_messages_refusals_and_cursors(spark, root):
+    job = _daily_backfill(root, _daily_answer(1), _daily_answer(2, payload=""))
+    with recorded_scans() as scans:
+        assert job.run(_fleet(spark, "A")) == {}
+    # The fourth scan asks only for a first row.
+    assert sum("records" in scan.columns for scan in scans) == 4
+
+
+def test_a_window_without_answers_is_neither_published_nor_saved_and_holds_the_cursor_back(spark, root):
+    job = _daily_backfill(root, _daily_answer(1), _daily_answer(3), requests_per_window=1)
+    job.topics.publish, job.save_cursors = Mock(wraps=job.topics.publish), Mock(wraps=job.save_cursors)
+    assert job.run(_fleet(spark, "A")) == {}
+    assert (make.tuples(job.cursors.read()), job.topics.read("h2_data").count()) == ([("A", 2, "2026-10-01")], 2)
+    assert job.topics.publish.call_count == job.save_cursors.call_count == 2
+
+
+def test_null_and_empty_payloads_are_refused_once_whatever_is_repeated(spark, root):
+    answers = [_daily_answer(1), _daily_answer(2, payload=None), _daily_answer(3, payload="", fetched_at=None)]
+    unusable = [_daily_answer(1, device_sn=None), _daily_answer(1, device_sn="B", http_status=None)]
+    job = _daily_backfill(root, *answers, *answers, *unusable)
+    assert job.run(_fleet(spark, "A", "B", "B", None)) == {}
+    assert make.tuples(job.topics.read("h2_data", "dead_letter"), "topic") == [("dead_letter",)] * 2 + [("h2_data",)]
+    assert make.tuples(job.refused.read(), "payload", "verdict") == [("", "bad_json"), (None, "bad_json")]
+    assert make.tuples(job.cursors.read()) == [("A", 2, "2026-10-01")]

@@ -121,22 +121,31 @@ class HistoryBackfill:
         with ExitStack() as stages:
             for length in backfill.window_lengths(starts, today, periods, self.settings.max_windows):
                 with stages.pop_all(), self.fetched(self.requests(starts, length)) as answers:
-                    together(
-                        starts.sparkSession,
-                        partial(self.topics.publish, _messages(tier, answers), f"{tier.name}-{uuid.uuid4().hex}"),
-                        partial(self.refused.insert_absent, answers.where(history.is_refused())),
-                    )
+                    # Unlike `isEmpty`, this stops at the first file that has a row.
+                    is_answered = answers.select("granularity").first() is not None
+                    if is_answered:
+                        self._publish(tier, answers)
                     advanced = backfill.advance_cursors(starts, answers, today, "start_day", "is_unbroken")
                     progress = stages.enter_context(staged(advanced))
-                self.save_cursors(progress.where("is_unbroken"))
+                if is_answered:
+                    self.save_cursors(progress.where("is_unbroken"))
                 is_unbroken = F.col("is_unbroken") & (F.col("periods_done") == length)
                 unfinished = progress.where(F.col("periods_due") > length)
                 starts = backfill.after_window(unfinished.withColumn("is_unbroken", is_unbroken), length)
 
+    def _publish(self, tier: Tier, answers: DataFrame) -> None:
+        """The malformed answers are picked out once, for both their dead letters and the quarantine."""
+        with staged(answers.where(history.is_refused()).select(self.refused.schema.names)) as refused:
+            together(
+                answers.sparkSession,
+                partial(self.topics.publish, _messages(tier, answers, refused), f"{tier.name}-{uuid.uuid4().hex}"),
+                partial(self.refused.insert_absent, refused),
+            )
 
-def _messages(tier: Tier, answers: DataFrame) -> DataFrame:
+
+def _messages(tier: Tier, answers: DataFrame, refused: DataFrame) -> DataFrame:
     rows = history.stitch_periods(answers, tier.metrics)
-    letters = answers.where(history.is_refused()).selectExpr(
+    letters = refused.selectExpr(
         "device_sn", "device_sn as requested_sn", "period_label", "payload", "verdict as error_code", "error as _error"
     )
     published = messages.encode(rows, F.lit(tier.topic), messages.history_body(tier.metrics), _ORIGIN, reading=KEY)
